@@ -1,0 +1,101 @@
+"""How each table follows from the stored layer before it, and what each layer reports."""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse import schemas
+from tillhouse.models.rfm import rfm_values
+from tillhouse.models.segments import SegmentModel, segment_share
+from tillhouse.operators import cleaning, metrics, quality, summaries
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import run_together
+
+log = logging.getLogger(__name__)
+
+
+def segment_report(rfm: DataFrame) -> DataFrame:
+    """The rows of ``ads_rfm``: every customer with a newly learned segment."""
+    return SegmentModel.fit(rfm).score(rfm).select(*schemas.CUSTOMER_SEGMENT)
+
+
+# For each derived table: the table that it is built from, and how.
+RECIPES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "dwd_retail_detail": ("ods_retail", cleaning.clean_sales),
+    "dwd_return_detail": ("ods_retail", cleaning.clean_returns),
+    "dws_user": ("dwd_retail_detail", summaries.summarise_customers),
+    "dws_product": ("dwd_retail_detail", summaries.summarise_products),
+    "dws_daily": ("dwd_retail_detail", summaries.summarise_days),
+    "dws_country": ("dwd_retail_detail", summaries.summarise_countries),
+    "ads_rfm": ("dws_user", lambda customers: segment_report(rfm_values(customers))),
+    "ads_monthly_trend": ("dws_daily", metrics.monthly_trend),
+    "ads_top_products": ("dws_product", metrics.top_products),
+    "ads_repurchase_rate": ("dws_user", metrics.repurchase_rate),
+}
+
+
+def derive(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows that a table should hold, given what is stored before it."""
+    source, recipe = RECIPES[name]
+    return recipe(warehouse.read(source))
+
+
+def layer_figures(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
+    """Short tables, by title, that tell an operator whether a stored layer looks right."""
+    figures = {"ods": _raw, "dwd": _detail, "dws": _summaries, "ads": _reports}
+    return figures[layer](warehouse)
+
+
+def log_figures(warehouse: Warehouse, layer: str) -> None:
+    """Compute a layer's figures and write them to the log."""
+    figures = layer_figures(warehouse, layer)
+    results = run_together(warehouse.spark, (rows.collect for rows in figures.values()))
+    for title, rows in zip(figures, results):
+        for row in rows:
+            values = ", ".join(f"{name}={value}" for name, value in row.asDict().items())
+            log.info("%s %s: %s", layer, title, values)
+
+
+def _raw(warehouse: Warehouse) -> dict[str, DataFrame]:
+    lines = warehouse.read("ods_retail")
+    size = lines.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(lines.columns)).alias("column_count"),
+        F.lit(lines.columns).alias("column_names"),
+    )
+    return {
+        "size": size,
+        "quarantine": warehouse.quarantine.read().agg(F.count("*").alias("row_count")),
+        "monthly volume": quality.raw_monthly_volume(lines).orderBy("year", "month"),
+    }
+
+
+def _detail(warehouse: Warehouse) -> dict[str, DataFrame]:
+    sales = warehouse.read("dwd_retail_detail")
+    return {
+        "cleaning audit": quality.cleaning_audit(warehouse.read("ods_retail")),
+        "sales quality": quality.sales_quality(sales),
+        "sample": sales.limit(5),
+    }
+
+
+def _summaries(warehouse: Warehouse) -> dict[str, DataFrame]:
+    customers, days, products, countries = map(
+        warehouse.read, ("dws_user", "dws_daily", "dws_product", "dws_country")
+    )
+    return {
+        "headline figures": metrics.headline_figures(customers, days, products, countries),
+        "best products": metrics.top_products(products, 10),
+        "best countries": metrics.top_countries(countries, 10),
+    }
+
+
+def _reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "segments": segment_share(warehouse.read("ads_rfm")),
+        "monthly trend": warehouse.read("ads_monthly_trend"),
+        "top products": warehouse.read("ads_top_products"),
+        "repurchase rate": warehouse.read("ads_repurchase_rate"),
+    }
