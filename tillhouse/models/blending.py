@@ -29,9 +29,7 @@ def _fit_weights(training: DataFrame, values: Sequence[Column], target: Column)
     A row counts in inverse proportion to its size, or the largest account would decide alone.
     """
     importance = 1 / (1 + sum(values) / len(values))
-    scaled = training.select(
-        F.array(*values, target).alias("row"), importance.alias("importance")
-    )
+    scaled = training.select(F.array(*values, target).alias("row"), importance.alias("importance"))
     size = len(values)
     sums = scaled.selectExpr(
         *(
@@ -45,7 +43,8 @@ def _fit_weights(training: DataFrame, values: Sequence[Column], target: Column)
     weights = np.zeros(size)
     active = list(range(size))
     while active:
-        solution = np.linalg.lstsq(equations[np.ix_(active, active)], equations[active, -1], 1e-10)[0]
+        gram = equations[np.ix_(active, active)]
+        solution = np.linalg.lstsq(gram, equations[active, -1], rcond=1e-10)[0]
         if solution.min() >= 0:
             weights[active] = solution
             break

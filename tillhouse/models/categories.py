@@ -27,7 +27,7 @@ RATE_SMOOTHING = 0.1
 
 
 def categorise(products: DataFrame, min_names: int = 2) -> DataFrame:
-    """Add a ``category`` to rows with a ``product_name``: a word of at least ``min_names`` names."""
+    """Add the ``category`` of each ``product_name``: a word in at least ``min_names`` names."""
     words = checkpoint(_phrase_ends(products.select("product_name").distinct()))
     closing = (F.avg(F.col("closes").cast("int")) + RATE_SMOOTHING).alias("closing")
     rates = words.groupBy("word").agg(closing, F.count("*").alias("names"))
@@ -55,7 +55,8 @@ def with_category_totals(products: DataFrame) -> DataFrame:
     """Add each category's number of products and the sum of their ``total_amount``."""
     products = checkpoint(products)
     totals = products.groupBy("category").agg(
-        F.count("*").alias("category_products"), money.total("total_amount").alias("category_amount")
+        F.count("*").alias("category_products"),
+        money.total("total_amount").alias("category_amount"),
     )
     return products.join(totals, "category").select(
         *products.columns, "category_products", "category_amount"
@@ -63,9 +64,10 @@ def with_category_totals(products: DataFrame) -> DataFrame:
 
 
 def _phrase_ends(names: DataFrame) -> DataFrame:
-    """Each ``word`` of each name, with the word ``before`` it and whether it ``closes`` a phrase."""
+    """Each ``word`` of each name, the word ``before`` it, and whether it ``closes`` a phrase."""
+    split = F.regexp_extract_all(F.upper("product_name"), F.lit(WORD_PATTERN), 0)
     words = (
-        names.withColumn("words", F.regexp_extract_all(F.upper("product_name"), F.lit(WORD_PATTERN), 0))
+        names.withColumn("words", split)
         .select("*", F.posexplode("words").alias("position", "word"))
         .selectExpr(
             "product_name",

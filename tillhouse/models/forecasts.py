@@ -62,6 +62,7 @@ def forecast_spend(sales: DataFrame, horizon: int = 90, holdout: int = 90) -> Da
     """
     days = sales.groupBy("customer_id", "order_date").agg(money.total("amount").alias("amount"))
     periods_known = F.max("age") / horizon + 1
+    periods_of_year = F.least(periods_known, F.lit(4))
     snapshots = checkpoint(
         _seen_from(_aged(days, "customer_id", holdout), [0, horizon])
         .groupBy("origin", "customer_id")
@@ -69,7 +70,7 @@ def forecast_spend(sales: DataFrame, horizon: int = 90, holdout: int = 90) -> Da
             F.max("age").alias("tenure"),
             money.total("amount", where=_last(horizon)).alias("recent_amount"),
             money.total("amount", where=_next(horizon)).alias("actual_amount"),
-            _rate("amount", _last(4 * horizon), F.least(periods_known, F.lit(4))).alias("year_rate"),
+            _rate("amount", _last(4 * horizon), periods_of_year).alias("year_rate"),
             _rate("amount", F.col("age") >= 0, periods_known).alias("life_rate"),
         )
         .where("tenure >= 0")

@@ -25,7 +25,7 @@ POPULARITY_WEIGHT = 0.1
 def recommend_products(sales: DataFrame, count: int = 10, holdout: int = 90) -> DataFrame:
     """Each customer's ``count`` best products among those that they haven't bought.
 
-    The last ``holdout`` days of sales are ignored, so that they can serve to judge the result.
+    The last ``holdout`` days of sales are ignored, so that the result can be tested on them.
     """
     lines = checkpoint(dated(sales).select("order_date", "invoice_no", "customer_id", "stock_code"))
     cut_off = F.date_sub(F.lit(lines.agg(F.max("order_date")).first()[0]), holdout)
@@ -68,18 +68,21 @@ def recommend_products(sales: DataFrame, count: int = 10, holdout: int = 90) ->
 def _links(sales: DataFrame) -> DataFrame:
     """Links in both directions. Confidence is in parts per million, so that its sums are exact."""
     pairs = Baskets.of(sales, MIN_SHARED_ORDERS).frequent_pairs()
-    close = pairs.where(F.expr("pair_orders / sqrt(first.orders) / sqrt(second.orders)") >= MIN_COSINE)
-    return close.selectExpr("stack(2, first, second, second, first) AS (own, other)", "pair_orders").selectExpr(
-        "own.stock_code",
-        "other.stock_code AS partner",
-        "pair_orders * 1000000 div own.orders AS confidence_ppm",
+    return (
+        pairs.where(F.expr("pair_orders / sqrt(first.orders) / sqrt(second.orders)") >= MIN_COSINE)
+        .selectExpr("stack(2, first, second, second, first) AS (own, other)", "pair_orders")
+        .selectExpr(
+            "own.stock_code",
+            "other.stock_code AS partner",
+            "pair_orders * 1000000 div own.orders AS confidence_ppm",
+        )
     )
 
 
 def _popular_candidates(
     purchases: DataFrame, customers: DataFrame, popular: DataFrame, count: int
 ) -> DataFrame:
-    """For each customer, a top of the popularity list that is sure to hold ``count`` new products."""
+    """Per customer, a top of the popularity list that is sure to hold ``count`` new products."""
     depths = (
         purchases.join(popular, "stock_code")
         .join(customers, "customer_id")

@@ -52,10 +52,10 @@ class Scaling:
         The sums are decimal. Sums of doubles would change with the partitioning, and would give
         a constant measure a tiny deviation instead of none.
         """
-        values = [
-            F.log1p(name).cast("decimal(14,12)") if logarithmic else F.col(name).cast("decimal(18,2)")
-            for name in MEASURES
-        ]
+        if logarithmic:
+            values = [F.log1p(name).cast("decimal(14,12)") for name in MEASURES]
+        else:
+            values = [F.col(name).cast("decimal(18,2)") for name in MEASURES]
         count, sums, squares = (
             rfm.where(F.isnotnull("r"))
             .agg(

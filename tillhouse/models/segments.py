@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.models.clustering import Centre, fit_centres, nearest_centre, with_centre
-from tillhouse.models.rfm import MEASURES, Scaling, rfm_from_sales
+from tillhouse.models.clustering import (
+    CENTRE_COLUMNS,
+    Centre,
+    fit_centres,
+    nearest_centre,
+    with_centre,
+)
+from tillhouse.models.rfm import MEASURES, Z_SCORES, Scaling, rfm_from_sales
 from tillhouse.models.training import SEED
 from tillhouse.operators.relational import by_revenue, join_null_safe, top_per_group
 from tillhouse.operators.summaries import CUSTOMER_KEY, order_totals
@@ -88,16 +94,8 @@ class SegmentModel:
         return rows.withColumn("user_segment", F.get(names, "cluster"))
 
     def profile(self, rfm: DataFrame) -> DataFrame:
-        """One row per segment with members: its size, unscaled means and centre."""
-        segments = (
-            self.score(rfm.where(F.isnotnull("r")))
-            .groupBy("cluster", "user_segment")
-            .agg(
-                F.count("*").alias("user_count"),
-                *(money.fraction(F.sum(name), F.count("*")).alias(f"avg_{name}") for name in MEASURES),
-            )
-        )
-        return with_centre(segments, self.centres)
+        """The rows of ``describe_segments``, with the model's own centres."""
+        return with_centre(describe_segments(self.score(rfm)), self.centres)
 
     @classmethod
     def _named(
@@ -121,6 +119,20 @@ def assign_segments(rfm: DataFrame, centres: Sequence[Centre] = STANDARD_CENTRES
     return scored.select(*rfm.columns, "cluster", "user_segment")
 
 
+def describe_segments(scored: DataFrame) -> DataFrame:
+    """Each segment's size, its unscaled means, and the centre of its members' z-scores."""
+    size = F.count("*")
+    return (
+        scored.where(F.isnotnull("r"))
+        .groupBy("cluster", "user_segment")
+        .agg(
+            size.alias("user_count"),
+            *(money.fraction(F.sum(name), size).alias(f"avg_{name}") for name in MEASURES),
+            *(F.avg(score).alias(name) for score, name in zip(Z_SCORES, CENTRE_COLUMNS)),
+        )
+    )
+
+
 def segment_share(segments: DataFrame) -> DataFrame:
     """Each segment's size and its share of customers and revenue. The unsegmented form a row."""
     overall = Window.partitionBy()

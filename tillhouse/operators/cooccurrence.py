@@ -60,8 +60,9 @@ class Baskets:
         count, long_count = lengths.agg(F.count("*"), F.count_if(is_long)).first()
         min_orders = max(min_orders, math.ceil(min_share * count), 1)
 
-        longest = lengths.orderBy(F.desc("count"), "invoice_no")
-        giants = [row.invoice_no for row in longest.take(min(long_count, min_orders - 1, _MASK_BITS))]
+        giant_count = min(long_count, min_orders - 1, _MASK_BITS)
+        longest = lengths.orderBy(F.desc("count"), "invoice_no").take(giant_count)
+        giants = [row.invoice_no for row in longest]
         position = F.array_position(F.lit(giants).cast("array<string>"), F.col("invoice_no"))
         products = (
             contents.withColumn("position", position.cast("int"))

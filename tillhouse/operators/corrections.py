@@ -18,13 +18,20 @@ from tillhouse.operators.relational import join_null_safe
 _VERSION = ("corrected_at", "correction_id")
 
 
-def corrected_survivors(lines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per line key: its latest correction, or else its usual survivor.
+def with_corrections(lines: DataFrame, corrections: DataFrame | None) -> DataFrame:
+    """Received lines and their corrections, if there are any, as one table."""
+    rows = lines.selectExpr(
+        "*", *(f"CAST(NULL AS {schemas.CORRECTION[name]}) AS {name}" for name in _VERSION)
+    )
+    return rows if corrections is None else rows.unionByName(corrections, allowMissingColumns=True)
+
+
+def corrected_survivors(rows: DataFrame) -> DataFrame:
+    """One row per line key of ``with_corrections``: its latest correction or its usual survivor.
 
     ``corrected`` tells which. Corrections simply compete in the deduplication, ahead of all
-    received rows, so they cost no join.
+    received lines, so they cost no join.
     """
-    rows = lines.unionByName(corrections, allowMissingColumns=True)
     order = [*map(F.desc_nulls_last, _VERSION), *survivor_order(rows)]
     survivors = deduplicate(rows, order)
     return survivors.withColumn("corrected", F.isnotnull("correction_id")).drop(*_VERSION)

@@ -86,7 +86,8 @@ def frequent_products(lines: DataFrame, min_share: float = 0.0015) -> DataFrame:
             F.count("*").alias("lines"),
         )
     )
-    merged = sketches.agg(
+    # Combining no sketches at all is an error, which grouping by a constant avoids.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_CODES}) AS sketch"),
         F.sum("lines").alias("total_lines"),
     )

@@ -55,19 +55,23 @@ def summarise_customers(
     return with_recency(customer_totals(sales, by_country), as_of or latest_order_date(sales))
 
 
-def summarise_products(sales: DataFrame) -> DataFrame:
-    """Units, revenue, orders, buyers and the unweighted mean price of each product.
-
-    The description is the product's most frequent one that isn't empty. It is picked separately,
-    since aggregating text would force the distinct counts into a sort.
-    """
-    totals = sales.groupBy("stock_code").agg(
+def product_totals(sales: DataFrame) -> DataFrame:
+    """The product summary without descriptions."""
+    return sales.groupBy("stock_code").agg(
         F.sum("quantity").alias("total_quantity"),
         money.total("amount").alias("total_amount"),
         F.count_distinct("invoice_no").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.avg("unit_price").alias("avg_unit_price"),
     )
+
+
+def summarise_products(sales: DataFrame) -> DataFrame:
+    """Units, revenue, orders, buyers and the unweighted mean price of each product.
+
+    The description is the product's most frequent one that isn't empty. It is picked separately,
+    since aggregating text would force the distinct counts into a sort.
+    """
     preference = F.struct(F.expr("nvl(description, '') = ''"), -F.col("count"), "description")
     descriptions = (
         sales.groupBy("stock_code", "description")
@@ -75,7 +79,8 @@ def summarise_products(sales: DataFrame) -> DataFrame:
         .groupBy("stock_code")
         .agg(F.min(preference)["description"].alias("description"))
     )
-    return join_null_safe(totals, descriptions, ["stock_code"]).select(*schemas.PRODUCT_SUMMARY)
+    products = join_null_safe(product_totals(sales), descriptions, ["stock_code"])
+    return products.select(*schemas.PRODUCT_SUMMARY)
 
 
 def summarise_days(sales: DataFrame) -> DataFrame:

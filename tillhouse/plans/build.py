@@ -4,13 +4,12 @@ import logging
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.records import parse_records, quarantined_records
 from tillhouse.plans import progress
-from tillhouse.plans.layers import derive
+from tillhouse.plans.incremental import open_warehouse
 from tillhouse.plans.warehouse import LAYERS, Warehouse, tables_of
 from tillhouse.session import run_together
 from tillhouse.sources.exports import read_exports
@@ -20,9 +19,14 @@ log = logging.getLogger(__name__)
 DERIVED_LAYERS = LAYERS[1:]
 
 
-def build_warehouse(spark: SparkSession, data_path: str, output: str) -> Warehouse:
-    """Build all four layers in the folder ``output`` from the CSV exports at ``data_path``."""
-    warehouse = Warehouse(spark, output)
+def build_warehouse(
+    spark: SparkSession, data_path: str, output: str, incremental: bool = False
+) -> Warehouse:
+    """Build all four layers in the folder ``output`` from the CSV exports at ``data_path``.
+
+    An ``incremental`` warehouse can take in deliveries and corrections afterwards.
+    """
+    warehouse = open_warehouse(spark, output, incremental)
     with _timed("build"):
         load_exports(warehouse, data_path)
         for layer in DERIVED_LAYERS:
@@ -61,12 +65,12 @@ def run_layer(warehouse: Warehouse, layer: str, only: Sequence[str] | None = Non
     if not set(names) <= set(tables):
         raise ValueError(f"The tables of {layer} are {tables}, not {names}")
     with _timed(layer), progress.building(warehouse, layer, whole=set(names) == set(tables)):
-        warehouse.store_together({name: partial(derive, warehouse, name) for name in names})
+        warehouse.rebuild(*names)
 
 
 def resume(spark: SparkSession, output: str) -> tuple[str, ...]:
     """Finish the build in ``output`` without touching finished layers. Returns those it ran."""
-    warehouse = Warehouse(spark, output)
+    warehouse = open_warehouse(spark, output)
     pending = progress.pending_layers(warehouse)
     if "ods" in pending:
         raise progress.UnfinishedLayerError(f"The raw layer in {output} must be loaded again")

@@ -1,49 +1,21 @@
-"""How each table follows from the stored layer before it, and what each layer reports."""
+"""The figures that a layer reports, so that an operator can see whether it looks right."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
-from tillhouse.models.rfm import rfm_values
-from tillhouse.models.segments import SegmentModel, segment_share
-from tillhouse.operators import cleaning, metrics, quality, summaries
+from tillhouse.models.rfm import standardise
+from tillhouse.models.segments import describe_segments, segment_share
+from tillhouse.operators import metrics, quality
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_together
 
 log = logging.getLogger(__name__)
 
 
-def segment_report(rfm: DataFrame) -> DataFrame:
-    """The rows of ``ads_rfm``: every customer with a newly learned segment."""
-    return SegmentModel.fit(rfm).score(rfm).select(*schemas.CUSTOMER_SEGMENT)
-
-
-# For each derived table: the table that it is built from, and how.
-RECIPES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "dwd_retail_detail": ("ods_retail", cleaning.clean_sales),
-    "dwd_return_detail": ("ods_retail", cleaning.clean_returns),
-    "dws_user": ("dwd_retail_detail", summaries.summarise_customers),
-    "dws_product": ("dwd_retail_detail", summaries.summarise_products),
-    "dws_daily": ("dwd_retail_detail", summaries.summarise_days),
-    "dws_country": ("dwd_retail_detail", summaries.summarise_countries),
-    "ads_rfm": ("dws_user", lambda customers: segment_report(rfm_values(customers))),
-    "ads_monthly_trend": ("dws_daily", metrics.monthly_trend),
-    "ads_top_products": ("dws_product", metrics.top_products),
-    "ads_repurchase_rate": ("dws_user", metrics.repurchase_rate),
-}
-
-
-def derive(warehouse: Warehouse, name: str) -> DataFrame:
-    """The rows that a table should hold, given what is stored before it."""
-    source, recipe = RECIPES[name]
-    return recipe(warehouse.read(source))
-
-
 def layer_figures(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
-    """Short tables, by title, that tell an operator whether a stored layer looks right."""
+    """A stored layer's figures by title. None of them grows with the number of lines."""
     figures = {"ods": _raw, "dwd": _detail, "dws": _summaries, "ads": _reports}
     return figures[layer](warehouse)
 
@@ -93,8 +65,10 @@ def _summaries(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def _reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    segments = warehouse.read("ads_rfm")
     return {
-        "segments": segment_share(warehouse.read("ads_rfm")),
+        "segment profiles": describe_segments(standardise(segments)),
+        "segment sizes": segment_share(segments),
         "monthly trend": warehouse.read("ads_monthly_trend"),
         "top products": warehouse.read("ads_top_products"),
         "repurchase rate": warehouse.read("ads_repurchase_rate"),

@@ -6,21 +6,26 @@ from it again. That makes each step idempotent and independent of the order of d
 stop, repeat the delivery under the same name.
 """
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import dates
 from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import LINE_KEY, select_returns, select_sales
-from tillhouse.operators.corrections import corrected_survivors
+from tillhouse.operators.corrections import corrected_survivors, with_corrections
 from tillhouse.operators.metrics import monthly_trend
 from tillhouse.operators.relational import join_null_safe
-from tillhouse.plans.warehouse import Warehouse, layer_of
+from tillhouse.plans import progress
+from tillhouse.plans.warehouse import Warehouse, layer_of, tables_of
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Table
+from tillhouse.sources import files
+from tillhouse.sources.tables import Partition, Table
 
 _DELIVERY_FOLDERS = schemas.MONTH | {"delivery": "string"}
 
@@ -56,8 +61,8 @@ class Change:
 class IncrementalWarehouse(Warehouse):
     """A warehouse whose raw and detail tables lie in folders by year and month.
 
-    Its sales and returns have one more column, ``corrected``. The existing history is simply the
-    first delivery.
+    Its sales and returns have one more column, ``corrected``. A full build counts as the delivery
+    "history", and replaces all earlier deliveries of lines.
     """
 
     def table(self, name: str) -> Table:
@@ -74,17 +79,23 @@ class IncrementalWarehouse(Warehouse):
         """All corrections received. They keep their effect when their month is derived again."""
         return self._received("ods_corrections", schemas.CORRECTION)
 
+    def store(self, name: str, rows: DataFrame) -> None:
+        super().store(name, _filed(rows, "history") if layer_of(name) == "ods" else rows)
+
+    def derive(self, name: str) -> DataFrame:
+        return self._detail(name) if layer_of(name) == "dwd" else super().derive(name)
+
     def merge(self, lines: DataFrame, delivery: str) -> Change:
         """Merge invoice lines into the stored sales and returns.
 
         ``delivery`` must name these rows and no others. The sender's fields may be absent.
         """
-        absent = {
-            name: F.lit(None).cast(kind)
+        absent = [
+            f"CAST(NULL AS {kind}) AS {name}"
             for name, kind in schemas.SENDER_FIELDS.items()
             if name not in lines.columns
-        }
-        return self._take_in(self.table("ods_retail"), lines.withColumns(absent), delivery)
+        ]
+        return self._take_in(self.table("ods_retail"), lines.selectExpr("*", *absent), delivery)
 
     def correct(self, corrections: DataFrame, delivery: str) -> Change:
         """Upsert corrections into the stored sales and returns. The latest per line counts."""
@@ -108,7 +119,7 @@ class IncrementalWarehouse(Warehouse):
         Affected is whoever is named on any received row with a touched key. That includes the
         customer who just lost a line, and stays true when the step is repeated.
         """
-        received = self._rows_received(change)
+        received = self._rows_received(change.months)
         affected = join_null_safe(received, change.keys, LINE_KEY, "semi")
         affected = affected.select("customer_id").distinct()
         sales = self.table("dwd_retail_detail").read()
@@ -126,34 +137,57 @@ class IncrementalWarehouse(Warehouse):
         columns = {**columns, **_DELIVERY_FOLDERS}
         return Table(self.spark, self.path(name), columns, tuple(_DELIVERY_FOLDERS))
 
-    def _rows_received(self, change: Change) -> DataFrame:
-        lines, corrections = (
-            table.read(change.months).select(*LINE_KEY, "customer_id")
-            for table in (self.table("ods_retail"), self.corrections)
-        )
-        return lines.union(corrections)
+    def _rows_received(self, months: Collection[Partition] | None) -> DataFrame:
+        """The lines and the corrections of some months, or of all."""
+        lines = self.table("ods_retail").read(months)
+        corrections = self.corrections.read(months) if self.corrections.exists() else None
+        return with_corrections(lines, corrections).drop(*_DELIVERY_FOLDERS)
+
+    def _detail(self, name: str, months: Collection[Partition] | None = None) -> DataFrame:
+        received = self._rows_received(months)
+        if name == "dwd_retail_detail":
+            return select_sales(corrected_survivors(received.drop(*schemas.SENDER_FIELDS)))
+        return select_returns(corrected_survivors(received)).withColumns(dates.month_fields())
 
     def _take_in(self, table: Table, rows: DataFrame, delivery: str) -> Change:
-        filed = rows.withColumns({**dates.month_fields(), "delivery": F.lit(delivery)})
-        change, _ = run_together(
-            self.spark, [lambda: Change.of(rows), lambda: table.overwrite_partitions(filed)]
-        )
-        self._derive_detail(change)
+        def keep() -> None:
+            table.overwrite_partitions(_filed(rows, delivery))
+
+        def rewrite(name: str) -> None:
+            self.table(name).overwrite_partitions(self._detail(name, change.months), change.months)
+            self.publish(name)
+
+        with self._delivering(delivery):
+            with progress.building(self, "ods"):
+                change, _ = run_together(self.spark, [partial(Change.of, rows), keep])
+            with progress.building(self, "dwd"):
+                run_together(self.spark, (partial(rewrite, name) for name in tables_of("dwd")))
         return change
 
-    def _derive_detail(self, change: Change) -> None:
-        months = change.months
-        lines = self.table("ods_retail").read(months).drop(*_DELIVERY_FOLDERS)
-        corrections = self.corrections.read(months).drop(*_DELIVERY_FOLDERS)
-
-        def store_sales() -> None:
-            survivors = corrected_survivors(lines.drop(*schemas.SENDER_FIELDS), corrections)
-            self.table("dwd_retail_detail").overwrite_partitions(select_sales(survivors), months)
-
-        def store_returns() -> None:
-            returns = select_returns(corrected_survivors(lines, corrections))
-            returns = returns.withColumns(dates.month_fields())
-            self.table("dwd_return_detail").overwrite_partitions(returns, months)
-
-        run_together(self.spark, [store_sales, store_returns])
-        self.publish("dwd_retail_detail")
+    @contextmanager
+    def _delivering(self, delivery: str) -> Iterator[None]:
+        """Only the touched months are derived, so all the others have to be in order already."""
+        path = f"{self.root}/ods/_delivery.json"
+        unfinished = files.read_json(self.spark, path).get("unfinished")
+        if unfinished not in (None, delivery):
+            raise progress.UnfinishedLayerError(f"The delivery {unfinished} must be repeated first")
+        if unfinished is None and self.has("ods_retail") and not progress.is_current(self, "dwd"):
+            raise progress.UnfinishedLayerError(f"The build in {self.root} must be resumed first")
+        files.write_json(self.spark, path, {"unfinished": delivery})
+        yield
+        files.write_json(self.spark, path, {"unfinished": None})
+
+
+def open_warehouse(spark: SparkSession, root: str, incremental: bool = False) -> Warehouse:
+    """The warehouse in ``root``, whatever its layout. A new one can be made ``incremental``."""
+    plain = Warehouse(spark, root)
+    stored = files.list_names(spark, plain.path("ods_retail"))
+    if incremental and any(name.endswith(".parquet") for name in stored):
+        raise FileExistsError(f"{root} holds a warehouse that wasn't built as an incremental one")
+    if incremental or any(name.startswith("year=") for name in stored):
+        return IncrementalWarehouse(spark, root)
+    return plain
+
+
+def _filed(rows: DataFrame, delivery: str) -> DataFrame:
+    return rows.withColumns({**dates.month_fields(), "delivery": F.lit(delivery)})

@@ -7,6 +7,8 @@ half-written layer look complete.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import dropwhile
 from typing import Any
 from uuid import uuid4
 
@@ -25,13 +27,15 @@ def is_finished(warehouse: Warehouse, layer: str) -> bool:
     return completed and all(map(warehouse.has, tables_of(layer)))
 
 
+def is_current(warehouse: Warehouse, layer: str) -> bool:
+    """Whether the layer is finished, and was built from the latest run of the layer before it."""
+    outdated = _status(warehouse, layer).get("source_run") != _source_run(warehouse, layer)
+    return not outdated and is_finished(warehouse, layer)
+
+
 def pending_layers(warehouse: Warehouse) -> tuple[str, ...]:
-    """The first layer that is unfinished or older than its source, and all layers after it."""
-    for position, layer in enumerate(LAYERS):
-        outdated = _status(warehouse, layer).get("source_run") != _source_run(warehouse, layer)
-        if outdated or not is_finished(warehouse, layer):
-            return LAYERS[position:]
-    return ()
+    """The first layer that isn't current, and all layers after it."""
+    return tuple(dropwhile(partial(is_current, warehouse), LAYERS))
 
 
 @contextmanager

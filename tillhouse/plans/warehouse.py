@@ -8,7 +8,6 @@ ads  business reports: segments, monthly trend, top products, repurchase rate
 ===  ==========================================================================
 """
 
-from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import money
+from tillhouse.plans.recipes import RECIPES
 from tillhouse.session import run_together
-from tillhouse.sources import files
 from tillhouse.sources.spreadsheets import read_spreadsheet, write_spreadsheet
 from tillhouse.sources.tables import Table
 
@@ -85,39 +84,42 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether anything is stored for a table."""
-        extension = "csv" if name in SHORT_REPORTS else "parquet"
-        return files.exists(self.spark, self.path(name, extension))
+        return self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
         """A table as stored."""
         if not self.has(name):
             raise FileNotFoundError(f"{name} has not been built in {self.root}")
-        return self.read_report(name) if name in SHORT_REPORTS else self.table(name).read()
+        return self.table(name).read()
 
     def read_report(self, name: str) -> DataFrame:
         """A business report as its CSV files hold it."""
         return read_spreadsheet(self.spark, self.path(name, "csv"), TABLES[name])
 
     def store(self, name: str, rows: DataFrame) -> None:
-        """Overwrite a table in its formats, and publish what was stored as a view."""
+        """Overwrite a table as Parquet, a report as CSV too, and publish it as a view."""
         if name == "ods_retail" and self.raw_path:
             raise ValueError(f"The raw table at {self.raw_path} is an input and is never written")
-        if name in SHORT_REPORTS:
-            ordered = rows.repartition(1).sortWithinPartitions(*SHORT_REPORTS[name])
-            write_spreadsheet(ordered, self.path(name, "csv"))
-        else:
-            self.table(name).overwrite(rows)
-            if layer_of(name) == "ads":
-                write_spreadsheet(self.read(name), self.path(name, "csv"))
+        self.table(name).overwrite(rows)
+        if layer_of(name) == "ads":
+            report = self.read(name)
+            if name in SHORT_REPORTS:
+                report = report.coalesce(1).sortWithinPartitions(*SHORT_REPORTS[name])
+            write_spreadsheet(report, self.path(name, "csv"))
         self.publish(name)
 
-    def store_together(self, recipes: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Compute and store several independent tables at the same time."""
+    def derive(self, name: str) -> DataFrame:
+        """The rows that a table should hold, given what is stored before it."""
+        source, recipe = RECIPES[name]
+        return recipe(self.read(source))
 
-        def store(name: str) -> None:
-            self.store(name, recipes[name]())
+    def rebuild(self, *names: str) -> None:
+        """Derive and store tables that don't depend on each other, all at the same time."""
 
-        run_together(self.spark, (partial(store, name) for name in recipes))
+        def rebuild_one(name: str) -> None:
+            self.store(name, self.derive(name))
+
+        run_together(self.spark, (partial(rebuild_one, name) for name in names))
 
     def publish(self, *names: str) -> None:
         """Create or replace the session views of some tables, by default of all stored ones."""

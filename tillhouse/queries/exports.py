@@ -6,7 +6,7 @@ from tillhouse import schemas
 from tillhouse.operators import records
 from tillhouse.operators.cleaning import DETAILS
 from tillhouse.plans.build import load_exports
-from tillhouse.plans.layers import log_figures
+from tillhouse.plans.figures import log_figures
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries._facts import SALES_SQL, read_sales
 from tillhouse.sources.exports import unpack_exports

@@ -7,7 +7,6 @@ from tillhouse.functions import dates
 from tillhouse.operators import corrections
 from tillhouse.operators.cleaning import DETAILS
 from tillhouse.plans.incremental import IncrementalWarehouse
-from tillhouse.plans.layers import derive
 from tillhouse.queries._facts import (
     LINE_KEY_SQL,
     SALES_SQL,
@@ -50,9 +49,9 @@ NIGHTLY_SALES_MERGE_SQL = sales_sql(
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily summary and monthly trend current, redoing only the days a delivery touches."""
+    """Keep the daily summary and monthly trend current, redoing only each delivery's days."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    warehouse.store("dws_daily", derive(warehouse, "dws_daily"))
+    warehouse.rebuild("dws_daily")
     refreshed: set[str | None] = set()
     for name, lines in _deliveries(spark, data_dir, 2):
         change = warehouse.merge(lines, name)
@@ -73,7 +72,7 @@ FROM ({daily_summary_sql(NIGHTLY_SALES_MERGE_SQL)})
 def customer_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer summary current, redoing only affected customers and everyone's recency."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    warehouse.store("dws_user", derive(warehouse, "dws_user"))
+    warehouse.rebuild("dws_user")
     for name, lines in _deliveries(spark, data_dir, 2):
         warehouse.refresh_customers(warehouse.merge(lines, name))
     return warehouse.read("dws_user")

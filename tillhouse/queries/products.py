@@ -54,7 +54,7 @@ FROM named GROUP BY stock_code
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's category as learned from the names, with its own and the category's revenue."""
+    """Each product's category, learned from the names, with its own and the category's revenue."""
     sales = read_sales(spark, data_dir, "description")
     revenue = sales.groupBy("stock_code").agg(money.total("amount").alias("total_amount"))
     named = products.product_names(sales).select("stock_code", "product_name")

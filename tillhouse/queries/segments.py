@@ -9,7 +9,7 @@ from tillhouse.models.segments import SEGMENT_NAMES, STANDARD_CENTRES, SegmentMo
 from tillhouse.operators.cleaning import clean_sales, narrow
 from tillhouse.operators.rankings import quintile_scores
 from tillhouse.operators.summaries import CUSTOMER_KEY
-from tillhouse.plans.layers import segment_report
+from tillhouse.plans.recipes import segment_report
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries._facts import SALES_SQL, percent_sql, read_lines, read_sales, total_sql
 from tillhouse.queries.summaries import customer_summary_sql
@@ -173,7 +173,7 @@ WHERE a.user_segment IS NOT NULL GROUP BY 1, 2
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores from 1 to 5 for recency, frequency and spend, by exact rank so outliers don't count."""
+    """Recency, frequency and spend scored from 1 to 5 by exact rank, which resists outliers."""
     return quintile_scores(_read_rfm(spark, data_dir))
 
 

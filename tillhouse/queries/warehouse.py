@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.plans import build, gate
-from tillhouse.plans.layers import log_figures
+from tillhouse.plans.figures import log_figures
 from tillhouse.plans.warehouse import LAYERS, TABLES, Warehouse, layer_of
 from tillhouse.queries import summaries
 from tillhouse.queries._facts import RETURNS_SQL, SALES_SQL, read_lines, total_sql

@@ -1,15 +1,17 @@
 """The invoice feed: messages that each carry one invoice line, as Parquet files."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 
 
-def stream_feed(spark: SparkSession, folder: str, bytes_per_batch: int = 16 << 30) -> DataFrame:
+def stream_feed(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The messages that land in ``folder`` as a stream. A large backlog comes in many batches."""
     reader = spark.readStream.schema(schemas.ddl(schemas.FEED_MESSAGE))
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def split_deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -21,4 +23,4 @@ def split_deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
         for part in range(count + 1)
     ]
     sent_at = F.col("sent_at")
-    return [feed.where((sent_at >= start) & (sent_at < end)) for start, end in zip(limits, limits[1:])]
+    return [feed.where((sent_at >= start) & (sent_at < end)) for start, end in pairwise(limits)]

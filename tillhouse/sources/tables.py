@@ -36,7 +36,7 @@ class Table:
         rows = read_parquet(self.spark, self.path, self.columns)
         if partitions is not None:
             rows = rows.where(" OR ".join(map(self._condition, partitions)) or "false")
-        return rows.select(*self.columns) if self.partition_by else rows
+        return rows.selectExpr(*self.columns) if self.partition_by else rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -90,7 +90,7 @@ class Table:
         files.write_json(self.spark, self._journal, {"pending": False})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.columns)
+        rows = rows.selectExpr(*self.columns)
         if not self.partition_by:
             writer = rows.write
         else:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their folder, their checkpoints, starting and catching up."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse import schemas
 from tillhouse.sources.tables import Table
 
-# Messages count however late they are, so no watermark ever clears the state. RocksDB keeps it on
-# disk instead of the heap, and checkpoints only each batch's changes.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Messages count however late they are, so no watermark ever clears the state. Unless the session
+# names a store, RocksDB keeps it on disk, checkpoints only each batch's changes, and holds both
+# sides of a join in one instance.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -39,18 +41,30 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Run a batch ``every`` interval, such as "5 minutes", or else until caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Run a batch ``every`` interval, such as "5 minutes", or else until caught up.
+
+        The first start fixes the number of state ``partitions`` for good. It defaults to the
+        session's number of shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_settings(self.spark):
+        settings = {} if self.spark.conf.get(_STATE_STORE, None) else dict(STATE_SETTINGS)
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        writers = self.writers(stream)
+        with _settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/_progress/{name}")
-                for name, writer in self.writers(stream).items()
+                for name, writer in writers.items()
             ]
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """Start the queries and wait for their end. If one fails, the others are stopped."""
-        queries = self.start(stream, every)
+    def run(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> None:
+        """``start`` the queries and wait for their end. If one fails, the others are stopped."""
+        queries = self.start(stream, every, partitions)
         try:
             running = queries
             while running:
@@ -72,13 +86,16 @@ def append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the caller left open. A query copies them when it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A query keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -4,17 +4,19 @@ A later message can win a line key and so take back an earlier sale, which strea
 can't express. Each batch is therefore merged into an ``IncrementalWarehouse`` like a delivery.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
-from tillhouse.models.clustering import CENTRE_COLUMNS, Clusters, refine_centres
+from tillhouse.models.clustering import CENTRE_COLUMNS, Centre, Clusters, refine_centres
 from tillhouse.models.rfm import rfm_values
 from tillhouse.models.segments import SegmentModel
 from tillhouse.operators.summaries import CUSTOMER_KEY
 from tillhouse.plans.incremental import Change, IncrementalWarehouse
-from tillhouse.plans.layers import derive
+from tillhouse.sources import files
 from tillhouse.streaming.job import StreamingJob
 
 
@@ -85,18 +87,24 @@ class LiveSegments(LiveCustomers):
         self.steps = self.table("segment_centres", self._STEP, partition_by=("step",))
 
     def initialise(self, history: DataFrame) -> None:
-        """Before the first start: take in the invoice lines so far, and fit step 0 on them."""
+        """Before the first start: take in the invoice lines so far, and fit step 0 on them.
+
+        It does nothing if that has been done before.
+        """
+        if files.read_json(self.spark, self.model_path):
+            return
         self.warehouse.merge(history, "history")
-        self.warehouse.store("dws_user", derive(self.warehouse, "dws_user"))
+        self.warehouse.rebuild("dws_user")
         model = SegmentModel.fit(self._rfm())
-        model.save(self.spark, self.model_path)
         self._store_step(0, model, self._move(model, model.centres))
+        model.save(self.spark, self.model_path)
 
     def refresh(self, change: Change, batch_id: int) -> None:
         super().refresh(change, batch_id)
         model = SegmentModel.load(self.spark, self.model_path)
-        previous = sorted(self.steps.read([(batch_id,)]).select("cluster", *CENTRE_COLUMNS).collect())
-        self._store_step(batch_id + 1, model, self._move(model, [row[1:] for row in previous]))
+        previous = self.steps.read([(batch_id,)]).select("cluster", *CENTRE_COLUMNS).collect()
+        centres = [row[1:] for row in sorted(previous)]
+        self._store_step(batch_id + 1, model, self._move(model, centres))
 
     def result(self) -> DataFrame:
         """One row per step and segment, with its centre and size."""
@@ -105,7 +113,7 @@ class LiveSegments(LiveCustomers):
     def _rfm(self) -> DataFrame:
         return rfm_values(self.warehouse.read("dws_user"))
 
-    def _move(self, model: SegmentModel, centres: list[tuple[float, ...]]) -> Clusters:
+    def _move(self, model: SegmentModel, centres: Sequence[Centre]) -> Clusters:
         if not centres:
             return Clusters([], [])
         return refine_centres(model.scaling.apply(self._rfm()), centres, max_iterations=1)

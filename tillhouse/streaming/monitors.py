@@ -17,7 +17,12 @@ from tillhouse.streaming.job import StreamingJob, append_to
 from tillhouse.streaming.messages import dated_sales, once_each
 
 _REVENUE = {"line_count": "bigint", "total_amount": schemas.TOTAL}
-_PRODUCT_TOTALS = {"stock_code": "string", "total_amount": schemas.TOTAL, "total_quantity": "bigint"}
+_LATE_LINE = schemas.FEED_MESSAGE | {"amount": schemas.AMOUNT}
+_PRODUCT_TOTALS = {
+    "stock_code": "string",
+    "total_amount": schemas.TOTAL,
+    "total_quantity": "bigint",
+}
 
 
 class HourlyRevenue(StreamingJob):
@@ -33,7 +38,7 @@ class HourlyRevenue(StreamingJob):
         key = {"window_start": "timestamp_ntz", "country": "string"}
         late = {"late_lines": "bigint", "late_amount": schemas.TOTAL}
         self.hours = self.table("hourly_revenue", key | _REVENUE | late)
-        self.late_lines = self.table("late_lines", schemas.FEED_MESSAGE | {"amount": schemas.AMOUNT})
+        self.late_lines = self.table("late_lines", _LATE_LINE)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sales = dated_sales(stream)

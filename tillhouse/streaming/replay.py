@@ -1,38 +1,51 @@
 """Backfills: play archived input through a streaming job, as if it were arriving now.
 
-The input lands in several steps. After each one the job is started, catches up and stops, just as
-under a scheduler, so every step but the first resumes from the checkpoints.
+Part of the input lands, and the job catches up and stops, just as under a scheduler. Then the rest
+lands and the job resumes from its checkpoints, which proves that it can.
 """
 
+import fnmatch
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources import files
 from tillhouse.sources.exports import stream_exports, unpack_exports
 from tillhouse.sources.feed import split_deliveries, stream_feed
 from tillhouse.streaming.job import StreamingJob
 
+# A state partition has a fixed cost in every batch, so it should hold at least the first number of
+# messages. With more than the second it gets slow to restore.
+MESSAGES_PER_PARTITION = (20_000, 20_000_000)
+
 
 def replay_feed(job: StreamingJob, feed: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Send all archived messages to ``job`` in the order of their days, and return its result."""
+    """Send all archived messages to ``job``, about a delivery per batch, and return its result."""
     inbox = f"{job.root}/inbox"
-    for delivery in split_deliveries(feed, deliveries):
+    partitions = _state_partitions(feed)
+    for landed, delivery in enumerate(split_deliveries(feed, deliveries), start=1):
         delivery.write.parquet(inbox, mode="append")
-        job.run(stream_feed(job.spark, inbox))
+        if landed >= deliveries - 1:
+            parts = fnmatch.filter(files.list_names(job.spark, inbox), "*.parquet")
+            stream = stream_feed(job.spark, inbox, files_per_batch=math.ceil(len(parts) / landed))
+            job.run(stream, partitions=partitions)
     return job.result()
 
 
-def replay_exports(job: StreamingJob, archive: DataFrame, landings: int = 2) -> DataFrame:
-    """Land all archived exports for ``job``, some files at a time, and return its result."""
+def replay_exports(job: StreamingJob, archive: DataFrame) -> DataFrame:
+    """Land all archived exports for ``job``, in two halves by name, and return its result."""
     inbox = f"{job.root}/inbox"
-    names = F.col("file_name")
-    by_name = archive.select("file_name").distinct().orderBy("file_name")
-    file_count = by_name.count()
-    later = archive
-    for landing in range(1, landings + 1):
-        # The name that the next landing starts with. The last landing has none.
-        following = by_name.offset(file_count * landing // landings).first()
-        unpack_exports(later.where(names < following.file_name) if following else later, inbox)
+    names = archive.select("file_name").distinct()
+    middle = names.orderBy("file_name").offset(names.count() // 2).first()
+    in_first_half = F.col("file_name") < (middle.file_name if middle else "")
+    for landing in (archive.where(in_first_half), archive.where(~in_first_half)):
+        unpack_exports(landing, inbox)
         job.run(stream_exports(job.spark, inbox))
-        if following:
-            later = archive.where(names >= following.file_name)
     return job.result()
+
+
+def _state_partitions(feed: DataFrame) -> int:
+    messages = feed.count()
+    most, fewest = (math.ceil(messages / size) for size in MESSAGES_PER_PARTITION)
+    return max(1, fewest, min(most, feed.sparkSession.sparkContext.defaultParallelism))
