@@ -24,7 +24,7 @@ def field_count(record: Column) -> Column:
     bare = F.when(
         record.contains('"'), F.regexp_replace(record, _QUOTED_FIELD_PATTERN, "")
     ).otherwise(record)
-    return F.size(F.split(bare, ","))
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def to_int(text: Column) -> Column:

@@ -137,7 +137,7 @@ def forecast_demand(sales: DataFrame, weeks: int = 4, holdout: int = 28) -> Data
 
 def _aged(days: DataFrame, subject: str, holdout: int) -> DataFrame:
     """The dated rows with a known ``subject``, and their age. All rows decide the cut-off."""
-    days = checkpoint(dated(days))
+    days = checkpoint(dated(days).hint("rebalance", subject))
     latest = F.lit(days.agg(F.max("order_date")).first()[0])
     age = F.datediff(latest, "order_date") - holdout
     return days.where(F.isnotnull(subject)).withColumn("age", age)

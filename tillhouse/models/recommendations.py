@@ -32,9 +32,8 @@ def recommend_products(sales: DataFrame, count: int = 10, holdout: int = 90) ->
     learning = lines.where(F.col("order_date") <= cut_off)
     learning = learning.dropna(subset=["customer_id", "stock_code"])
 
-    purchases = checkpoint(
-        learning.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines"))
-    )
+    purchases = learning.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines"))
+    purchases = checkpoint(purchases.hint("rebalance", "customer_id"))
     customers = purchases.groupBy("customer_id").agg(
         F.count("*").alias("range_size"), F.sum("lines").alias("customer_lines")
     )
@@ -67,7 +66,7 @@ def recommend_products(sales: DataFrame, count: int = 10, holdout: int = 90) ->
 
 def _links(sales: DataFrame) -> DataFrame:
     """Links in both directions. Confidence is in parts per million, so that its sums are exact."""
-    pairs = Baskets.of(sales, MIN_SHARED_ORDERS).frequent_pairs()
+    pairs = Baskets(sales, MIN_SHARED_ORDERS).frequent_pairs()
     return (
         pairs.where(F.expr("pair_orders / sqrt(first.orders) / sqrt(second.orders)") >= MIN_COSINE)
         .selectExpr("stack(2, first, second, second, first) AS (own, other)", "pair_orders")

@@ -13,7 +13,7 @@ from tillhouse.sources.scratch import checkpoint
 
 def product_pairs(sales: DataFrame, min_orders: int = 10) -> DataFrame:
     """The pairs in at least ``min_orders`` baskets, with confidence in both directions and lift."""
-    baskets = Baskets.of(sales, min_orders)
+    baskets = Baskets(sales, min_orders)
     by_code = baskets.frequent_pairs().selectExpr(
         "least(first, second) AS a", "greatest(first, second) AS b", "pair_orders"
     )
@@ -37,7 +37,7 @@ def product_groups(
     Two products are linked if at least ``min_orders`` baskets hold both, and those are at least
     ``min_overlap`` of the baskets that hold either.
     """
-    baskets = Baskets.of(sales, min_orders)
+    baskets = Baskets(sales, min_orders)
     either = F.expr("first.orders + second.orders - pair_orders")
     links = (
         baskets.frequent_pairs()
@@ -69,7 +69,7 @@ def frequent_itemsets(
     ``rest`` of its items that are known to extend that prefix, and equal rests merge into one
     weighted row. So the work follows the frequent sets, not the subsets of the baskets.
     """
-    baskets = Baskets.of(sales, min_orders, min_share)
+    baskets = Baskets(sales, min_orders, min_share)
     # At most (mean basket length) / min_share products are frequent, which bounds these lists.
     projections = (
         baskets.members()

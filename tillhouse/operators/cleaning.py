@@ -13,6 +13,7 @@ from tillhouse import schemas
 from tillhouse.functions import dates, money
 from tillhouse.functions.lines import is_rejected, is_return, is_sale, reject_reason
 from tillhouse.operators.relational import first_per_group
+from tillhouse.operators.skew import is_hot
 
 LINE_KEY = ("invoice_no", "stock_code", "invoice_date")
 
@@ -30,9 +31,22 @@ def survivor_order(lines: DataFrame) -> list[Column]:
     ]
 
 
-def deduplicate(lines: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
-    """One unchanged row per line key: the first in ``order``, by default ``survivor_order``."""
-    return first_per_group(lines, LINE_KEY, order or survivor_order(lines))
+def deduplicate(
+    lines: DataFrame, order: Sequence[Column] | None = None, keep_together: str | None = None
+) -> DataFrame:
+    """One unchanged row per line key: the first in ``order``, by default ``survivor_order``.
+
+    Shuffling by the whole key scatters each invoice and each product over all tasks. Naming one of
+    the two as ``keep_together`` shuffles by that column alone, so that summing over it afterwards
+    needs no second shuffle of the lines, also once they are stored. Its hot values still go by the
+    whole key, where copies are dropped before the shuffle.
+    """
+    order = order or survivor_order(lines)
+    if keep_together is None:
+        return first_per_group(lines, LINE_KEY, order)
+    hot = is_hot(lines, keep_together)
+    usual = first_per_group(lines.where(~hot).repartition(keep_together), LINE_KEY, order)
+    return usual.union(first_per_group(lines.where(hot), LINE_KEY, order))
 
 
 def narrow(lines: DataFrame, *details: str) -> DataFrame:
@@ -66,9 +80,10 @@ def select_returns(lines: DataFrame) -> DataFrame:
     return lines.where(is_return()).withColumn("is_return", F.lit(1))
 
 
-def clean_sales(lines: DataFrame) -> DataFrame:
+def clean_sales(lines: DataFrame, keep_together: str | None = "invoice_no") -> DataFrame:
     """The sales fact: one row per line key whose survivor is a valid sale."""
-    return select_sales(deduplicate(lines.drop(*schemas.SENDER_FIELDS)))
+    lines = lines.drop(*schemas.SENDER_FIELDS)
+    return select_sales(deduplicate(lines, keep_together=keep_together))
 
 
 def clean_returns(lines: DataFrame) -> DataFrame:

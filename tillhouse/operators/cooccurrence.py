@@ -14,7 +14,6 @@ Three exact measures keep any one basket or product from swamping a task:
 """
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -28,71 +27,58 @@ BASKETS_PER_TASK = 200_000
 _MASK_BITS = 62
 
 
-@dataclass(frozen=True)
 class Baskets:
-    """The baskets of a set of sales, indexed for a given minimum support.
-
-    ``contents``: the distinct ``(invoice_no, stock_code)`` rows.
-    ``count``: the number of baskets.
-    ``products``: for each product in at least ``min_orders`` baskets, its ``stock_code``, its
-    number of ``orders``, its number as an ``item``, and the mask of the ``giants`` that hold it.
+    """The invoices of some sales, indexed for a support of ``min_orders`` and ``min_share``.
+
+    Attributes:
+        contents: The distinct ``(invoice_no, stock_code)`` rows.
+        count: The number of baskets.
+        min_orders: The support as a number of baskets.
+        products: For each product with that support: ``stock_code``, its number of ``orders``,
+            a bit mask of the ``giants`` that hold it, and its number as an ``item``.
     """
 
-    contents: DataFrame
-    count: int
-    min_orders: int
-    products: DataFrame
-    giants: tuple[str, ...]
-    piece_length: int
-
-    @classmethod
-    def of(
-        cls,
+    def __init__(
+        self,
         sales: DataFrame,
         min_orders: int,
         min_share: Fraction = Fraction(0),
         piece_length: int = PIECE_LENGTH,
-    ) -> "Baskets":
-        """Index the invoices of ``sales``, for a support of ``min_orders`` and ``min_share``."""
-        contents = checkpoint(sales.select("invoice_no", "stock_code").dropna().distinct())
-        lengths = contents.groupBy("invoice_no").count()
-        is_long = F.col("count") > piece_length
-        count, long_count = lengths.agg(F.count("*"), F.count_if(is_long)).first()
-        min_orders = max(min_orders, math.ceil(min_share * count), 1)
-
-        giant_count = min(long_count, min_orders - 1, _MASK_BITS)
-        longest = lengths.orderBy(F.desc("count"), "invoice_no").take(giant_count)
-        giants = [row.invoice_no for row in longest]
-        position = F.array_position(F.lit(giants).cast("array<string>"), F.col("invoice_no"))
-        products = (
-            contents.withColumn("position", position.cast("int"))
-            .groupBy("stock_code")
-            .agg(
-                F.count("*").alias("orders"),
-                F.expr("bit_or(if(position > 0, shiftleft(1L, position), 0)) AS giants"),
-            )
-            .where(F.col("orders") >= min_orders)
-            .orderBy("orders", "stock_code")
-            .withColumn("item", F.monotonically_increasing_id())
-        )
-        return cls(contents, count, min_orders, checkpoint(products), tuple(giants), piece_length)
+    ) -> None:
+        self.contents = checkpoint(sales.select("invoice_no", "stock_code").dropna().distinct())
+        pieces = F.ceil(F.count("*") / piece_length).alias("pieces")
+        baskets = self.contents.groupBy("invoice_no").agg(pieces)
+        self.count, long_count = baskets.selectExpr("count(*)", "count_if(pieces > 1)").first()
+        self.min_orders = max(min_orders, math.ceil(min_share * self.count), 1)
+
+        giant_count = min(long_count, self.min_orders - 1, _MASK_BITS)
+        longest = baskets.orderBy(F.desc("pieces"), "invoice_no").take(giant_count)
+        self._giants = [row.invoice_no for row in longest]
+        self._long_baskets = baskets.where("pieces > 1") if long_count > giant_count else None
+        self.products = checkpoint(self._number_products())
 
     def members(self) -> DataFrame:
-        """The rows of ``contents`` with a frequent product, with the columns of ``products``."""
-        return self.contents.join(self.products, "stock_code")
+        """The frequent products of each basket, as ``(invoice_no, item)`` rows."""
+        return self.contents.join(self.products, "stock_code").select("invoice_no", "item")
 
     def frequent_pairs(self, baskets_per_task: int = BASKETS_PER_TASK) -> DataFrame:
         """The pairs that share at least ``min_orders`` baskets, and that count as ``pair_orders``.
 
         ``first`` and ``second`` are the two rows of ``products``, in item order.
         """
+        tasks = F.ceil(F.col("orders") / baskets_per_task).alias("tasks")
+        hot_items = self.products.select("item", tasks).where("tasks > 1")
+        # Without a salt, a task has the whole count but for the giants, and can rule pairs out.
+        promising = F.isnotnull("salt") | (F.col("count") >= self.min_orders - len(self._giants))
         counted = (
-            self._later_items(baskets_per_task)
+            self._later_items()
+            .join(hot_items, "item", "left")
+            .select("item", F.pmod(F.hash("invoice_no"), "tasks").alias("salt"), "later")
             .repartition("item", "salt")
-            .select("item", "salt", "needed", F.explode("later").alias("partner"))
-            .groupBy("item", "salt", "needed", "partner")
+            .select("item", "salt", F.explode("later").alias("partner"))
+            .groupBy("item", "salt", "partner")
             .count()
-            .where("count >= needed")
+            .where(promising)
             .groupBy("item", "partner")
             .agg(F.sum("count").alias("count"))
         )
@@ -107,34 +93,44 @@ class Baskets:
             .where(F.col("pair_orders") >= self.min_orders)
         )
 
-    def _later_items(self, baskets_per_task: int) -> DataFrame:
-        """For each item and piece of its basket: the ``later`` items in that piece.
-
-        ``salt`` picks the counting task, and ``needed`` is the least count that it must pass on.
-        """
-        long_baskets = (
-            self.contents.groupBy("invoice_no")
-            .agg(F.ceil(F.count("*") / self.piece_length).alias("pieces"))
-            .where("pieces > 1")
-        )
-        members = (
-            self.members()
-            .where(~F.col("invoice_no").isin(*self.giants))
-            .join(long_baskets, "invoice_no", "left")
-            .fillna({"pieces": 1})
-        )
-        pieces = members.groupBy("invoice_no", F.expr("pmod(hash(item), pieces) AS piece")).agg(
-            F.collect_list("item").alias("items")
-        )
-        tasks = F.ceil(F.col("orders") / baskets_per_task)
-        needed = F.when(tasks == 1, self.min_orders - F.bit_count("giants")).otherwise(1)
+    def _number_products(self) -> DataFrame:
+        giants = F.lit(self._giants).cast("array<string>")
         return (
-            members.withColumn("piece", F.explode(F.expr("sequence(0, pieces - 1)")))
-            .join(pieces, ["invoice_no", "piece"])
-            .select(
-                "item",
-                F.pmod(F.hash("invoice_no"), tasks).alias("salt"),
-                needed.alias("needed"),
-                F.expr("filter(items, other -> other > item) AS later"),
+            self.contents.withColumn("giant", F.array_position(giants, F.col("invoice_no")))
+            .groupBy("stock_code")
+            .agg(
+                F.count("*").alias("orders"),
+                F.expr("bit_or(if(giant > 0, shiftleft(1L, int(giant)), 0)) AS giants"),
             )
+            .where(F.col("orders") >= self.min_orders)
+            .orderBy("orders", "stock_code")
+            .withColumn("item", F.monotonically_increasing_id())
         )
+
+    def _later_items(self) -> DataFrame:
+        """Each ``item`` of each basket but the giants, with lists of the ``later`` ones in it."""
+        members = self.members().where(~F.col("invoice_no").isin(self._giants))
+        if self._long_baskets is None:
+            return _later_in_basket(members)
+        short = members.join(self._long_baskets, "invoice_no", "anti")
+        long = members.join(self._long_baskets, "invoice_no")
+        return _later_in_basket(short).union(_later_in_pieces(long))
+
+
+def _later_in_basket(members: DataFrame) -> DataFrame:
+    return (
+        members.groupBy("invoice_no")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("*", F.posexplode("items").alias("position", "item"))
+        .selectExpr("invoice_no", "item", "slice(items, position + 2, size(items)) AS later")
+    )
+
+
+def _later_in_pieces(members: DataFrame) -> DataFrame:
+    piece = F.pmod(F.hash("item"), "pieces").alias("piece")
+    pieces = members.groupBy("invoice_no", piece).agg(F.collect_list("item").alias("items"))
+    return (
+        members.withColumn("piece", F.explode(F.expr("sequence(0, pieces - 1)")))
+        .join(pieces, ["invoice_no", "piece"])
+        .selectExpr("invoice_no", "item", "filter(items, other -> other > item) AS later")
+    )

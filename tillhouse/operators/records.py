@@ -63,19 +63,23 @@ def audit_load(lines: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and field position: the narrowest type that fits every non-empty value."""
-    fields = F.array(*map(_field, schemas.RAW_LINE))
+    names = [*_INFERRED_TYPES, "string"]
+    fitting = (
+        F.when(read(F.col("value")).isNotNull(), number)
+        for number, read in enumerate(_INFERRED_TYPES.values())
+    )
     values = (
         _with_fields(lines.where(_is_loadable()))
-        .select("file_name", F.posexplode(fields).alias("position", "value"))
+        .select("file_name", F.posexplode(F.array("fields.*")).alias("position", "value"))
         .where(F.isnotnull("value"))
+        .withColumn("narrowest", F.coalesce(*fitting, F.lit(names.index("string"))))
     )
-    fitting = (
-        F.when(F.bool_and(read(F.col("value")).isNotNull()), name)
-        for name, read in _INFERRED_TYPES.items()
-    )
+    # Each number type holds the narrower ones, but a timestamp holds no number.
+    lowest, highest = F.min("narrowest"), F.max("narrowest")
+    mixed = (highest == names.index("timestamp")) & (lowest < highest)
     return values.groupBy("file_name", (F.col("position") + 1).alias("field_no")).agg(
         F.count("*").alias("value_count"),
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        F.when(mixed, "string").otherwise(F.lit(names)[highest]).alias("inferred_type"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import join_null_safe
+from tillhouse.session import cached
 from tillhouse.sources.scratch import checkpoint
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -36,8 +37,9 @@ def with_preceding(
     values = {**sums, **maxima}
     aggregates = {name: F.sum if name in sums else F.max for name in values}
 
-    sliced = rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = checkpoint(sliced)
+    with cached(rows):
+        ranges = rows.repartitionByRange(*within, *order)
+        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
     part = (*within, "_slice")
 
     # Only a slice's first group can have begun earlier, so there is at most one carry per slice.

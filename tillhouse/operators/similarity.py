@@ -6,6 +6,7 @@ always true, while a neighbour at 0.3 is missed about three times in a hundred a
 far less often.
 """
 
+import json
 import random
 from fractions import Fraction
 from functools import reduce
@@ -39,7 +40,9 @@ def similar_customers(
 
     More ``bands`` miss fewer neighbours, at a cost in proportion. Ties go to the lowest customer.
     """
-    purchases = checkpoint(sales.select("customer_id", "stock_code").dropna().distinct())
+    # A signature is far wider than a purchase, so each range is brought together before it is made.
+    purchases = sales.select("customer_id", "stock_code").dropna().distinct()
+    purchases = checkpoint(purchases.hint("rebalance", "customer_id"))
     customers = checkpoint(_describe_ranges(purchases).where(F.col("size") >= min_products))
 
     leaders = customers.groupBy("fingerprint").agg(F.min("customer_id").alias("leader"))
@@ -63,7 +66,8 @@ def similar_customers(
             (F.col("shared_products") / either).alias("similarity"),
         )
     )
-    return first_per_group(neighbours, ["customer_id"], [F.desc("similarity"), F.asc("neighbour_id")])
+    closest = [F.desc("similarity"), F.asc("neighbour_id")]
+    return first_per_group(neighbours, ["customer_id"], closest)
 
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
@@ -110,9 +114,8 @@ def _bounded_buckets(customers: DataFrame, bands: int, bucket_size: int) -> Data
     settled = []
     width = BAND_WIDTH
     while True:
-        positions = F.from_json(F.lit(str([order[:width] for order in orders])), "array<array<int>>")
-        hashes = F.transform(positions[F.col("band")], lambda position: F.col("signature")[position])
-        members = pending.select(F.xxhash64("band", hashes).alias("bucket"), "customer_id", "size", "band")
+        bucket = _bucket([order[:width] for order in orders])
+        members = pending.select(bucket.alias("bucket"), "customer_id", "size", "band")
         shared = members.groupBy("bucket").count().where("count > 1")
         members = checkpoint(members.join(shared, "bucket"))
         crowded = members.where(F.col("count") > bucket_size)
@@ -125,6 +128,12 @@ def _bounded_buckets(customers: DataFrame, bands: int, bucket_size: int) -> Data
         width = min(HASHES, width + width // 2)
 
 
+def _bucket(positions_by_band: list[list[int]]) -> Column:
+    table = F.from_json(F.lit(json.dumps(positions_by_band)), "array<array<int>>")
+    hashes = F.transform(table[F.col("band")], lambda position: F.col("signature")[position])
+    return F.xxhash64("band", hashes)
+
+
 def _chunk_count(size: str, chunk_size: int) -> Column:
     """A power of two, so that each chunk of a wider range falls within one of a narrower range."""
     return F.expr(f"shiftleft(1, int(greatest(0, ceil(log2({size} / {chunk_size:d})))))")

@@ -11,17 +11,22 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "invoice_lines")
 
 
-def read_sales(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    """The sales, with as many of customer, country and description as the ``details`` need."""
-    return clean_sales(narrow(read_lines(spark, data_dir), *details))
+def read_sales(
+    spark: SparkSession, data_dir: str, *details: str, by: str = "invoice_no"
+) -> DataFrame:
+    """The sales, with as many of customer, country and description as the ``details`` need.
+
+    Lines with the same value of ``by`` lie together.
+    """
+    return clean_sales(narrow(read_lines(spark, data_dir), *details), keep_together=by)
 
 
 def read_sales_and_returns(
-    spark: SparkSession, data_dir: str, *details: str
+    spark: SparkSession, data_dir: str, *details: str, by: str = "invoice_no"
 ) -> tuple[DataFrame, DataFrame]:
-    """Both facts, narrowed like those of ``read_sales``."""
+    """The sales of ``read_sales``, and the returns with the same details."""
     lines = narrow(read_lines(spark, data_dir), *details)
-    return clean_sales(lines), clean_returns(lines)
+    return clean_sales(lines, keep_together=by), clean_returns(lines)
 
 
 LINE_KEY_SQL = "invoice_no, stock_code, invoice_date"

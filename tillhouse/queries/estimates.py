@@ -38,7 +38,7 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's units in the last four weeks, as forecast before them and as sold."""
-    return forecasts.forecast_demand(read_sales(spark, data_dir))
+    return forecasts.forecast_demand(read_sales(spark, data_dir, by="stock_code"))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tillhouse.sources.scratch import checkpoint
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products as A (the first 80% of revenue), B (up to 95%) or C."""
-    sales = read_sales(spark, data_dir)
+    sales = read_sales(spark, data_dir, by="stock_code")
     revenue = sales.groupBy("stock_code").agg(money.total("amount").alias("total_amount"))
     return rankings.abc_classes(revenue)
 
@@ -38,7 +38,7 @@ FROM products
 
 def product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dependable name and the selling period of each product, as a dimension for reports."""
-    return products.product_names(read_sales(spark, data_dir, "description"))
+    return products.product_names(read_sales(spark, data_dir, "description", by="stock_code"))
 
 
 PRODUCT_NAMES_SQL = f"""
@@ -55,7 +55,7 @@ FROM named GROUP BY stock_code
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category, learned from the names, with its own and the category's revenue."""
-    sales = read_sales(spark, data_dir, "description")
+    sales = read_sales(spark, data_dir, "description", by="stock_code")
     revenue = sales.groupBy("stock_code").agg(money.total("amount").alias("total_amount"))
     named = products.product_names(sales).select("stock_code", "product_name")
     categorised = categories.categorise(checkpoint(named.join(revenue, "stock_code")))
@@ -64,7 +64,7 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's usual selling price over time, as periods of validity."""
-    return products.price_history(read_sales(spark, data_dir))
+    return products.price_history(read_sales(spark, data_dir, by="stock_code"))
 
 
 PRODUCT_PRICE_HISTORY_SQL = f"""
@@ -86,7 +86,8 @@ FROM runs GROUP BY stock_code, unit_price, run
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with an extreme quantity for their product, and whether they were cancelled at once."""
-    return products.quantity_outliers(*read_sales_and_returns(spark, data_dir, "customer_id"))
+    facts = read_sales_and_returns(spark, data_dir, "customer_id", by="stock_code")
+    return products.quantity_outliers(*facts)
 
 
 QUANTITY_OUTLIERS_SQL = f"""

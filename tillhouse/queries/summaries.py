@@ -30,7 +30,8 @@ CUSTOMER_SUMMARY_SQL = customer_summary_sql(SALES_SQL)
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue, orders, buyers and mean price per product."""
-    return summaries.summarise_products(read_sales(spark, data_dir, "customer_id", "description"))
+    sales = read_sales(spark, data_dir, "customer_id", "description", by="stock_code")
+    return summaries.summarise_products(sales)
 
 
 PRODUCT_SUMMARY_SQL = f"""
