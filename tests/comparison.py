@@ -50,6 +50,13 @@ def sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 
 
+def stored_files(folder: str | Path) -> dict[Path, int]:
+    """Each file under a folder with the time of its last change. There must be some."""
+    found = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert found, f"{folder} is empty"
+    return found
+
+
 def _sort_key(value: object) -> tuple:
     if value is None:
         return ()

@@ -1,12 +1,24 @@
 import os
 from collections.abc import Callable, Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_shop
 from tillhouse.session import create_session
 
+# Each example is a Spark job, so the properties run on a few large examples, the same every time.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -2,9 +2,9 @@
 
 A name such as "WAXED BADGER LADLE TEAL, PAIR" has one word that says what the thing is. Words
 before it describe it and can't close the phrase, while words after it only tell variants apart.
-So the model measures how often each word closes a phrase, which it does at the end of a name or
-where the name parts from its nearest relative. The head words are those that close far more often
-than the words before them, and a product's best head word is its category.
+So the model measures how often each word closes a phrase, which it does before punctuation, at the
+end of a name, or where the name parts from its nearest relative. The head words are those that
+close far more often than the words before them, and a product's best head word is its category.
 
 Clustering the words instead would group products by colour or motif as readily as by kind.
 """
@@ -17,7 +17,8 @@ from tillhouse.sources.scratch import checkpoint
 
 UNCATEGORISED = "(uncategorised)"
 
-WORD_PATTERN = r"\p{L}[\p{L}\p{M}]+"
+# A word of at least two letters, and the punctuation that ends a phrase if any follows.
+WORD_PATTERN = r"(\p{L}[\p{L}\p{M}]+)\s*([,;:(]?)"
 
 # Names are relatives if they start with at least this many equal words.
 MIN_STEM_WORDS = 2
@@ -65,16 +66,19 @@ def with_category_totals(products: DataFrame) -> DataFrame:
 
 def _phrase_ends(names: DataFrame) -> DataFrame:
     """Each ``word`` of each name, the word ``before`` it, and whether it ``closes`` a phrase."""
-    split = F.regexp_extract_all(F.upper("product_name"), F.lit(WORD_PATTERN), 0)
+    parts = {
+        name: F.regexp_extract_all(F.upper("product_name"), F.lit(WORD_PATTERN), group)
+        for group, name in enumerate(("words", "marks"), start=1)
+    }
     words = (
-        names.withColumn("words", split)
+        names.withColumns(parts)
         .select("*", F.posexplode("words").alias("position", "word"))
         .selectExpr(
             "product_name",
             "position",
             "word",
             "get(words, position - 1) AS before",
-            "position + 1 = size(words) AS is_last",
+            "position + 1 = size(words) OR marks[position] != '' AS is_last",
             "xxhash64(slice(words, 1, position + 1)) AS stem",
             "xxhash64(words) AS wording",
         )

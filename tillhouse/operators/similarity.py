@@ -2,27 +2,22 @@
 
 Customers with the same range are folded into one first. MinHash then proposes candidates among the
 rest, and each candidate's Jaccard similarity is computed exactly. So a reported similarity is
-always true, while a neighbour at 0.3 is missed about three times in a hundred and a closer one
-far less often.
+always true, while a neighbour at 0.3 is missed a few times in a hundred and a closer one far less
+often.
 """
 
-import json
-import random
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import minhash
 from tillhouse.operators.relational import first_per_group
 from tillhouse.sources.scratch import checkpoint
 
-HASHES = 96
-BANDS = 176
-BAND_WIDTH = 3
-
-# Only buckets up to this size are compared. Larger ones are split by further hashes.
-BUCKET_SIZE = 128
+# A customer is compared with whole crowds if splitting them may have hidden a better neighbour
+# with more than this chance.
+MAX_MISS_CHANCE = 0.02
 
 # A wide range is compared in chunks of about this many products.
 CHUNK_SIZE = 4_096
@@ -32,129 +27,101 @@ def similar_customers(
     sales: DataFrame,
     min_products: int = 10,
     min_similarity: Fraction = Fraction(3, 10),
-    bands: int = BANDS,
-    bucket_size: int = BUCKET_SIZE,
+    bands: int = minhash.BANDS,
+    bucket_size: int = minhash.BUCKET_SIZE,
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Each customer's most similar neighbour, among ranges of at least ``min_products``.
 
-    More ``bands`` miss fewer neighbours, at a cost in proportion. Ties go to the lowest customer.
+    Ties go to the lowest customer. More ``bands`` miss fewer neighbours, at a cost in proportion,
+    and a lower ``min_similarity`` needs many more of them.
     """
     # A signature is far wider than a purchase, so each range is brought together before it is made.
     purchases = sales.select("customer_id", "stock_code").dropna().distinct()
     purchases = checkpoint(purchases.hint("rebalance", "customer_id"))
-    customers = checkpoint(_describe_ranges(purchases).where(F.col("size") >= min_products))
-
-    leaders = customers.groupBy("fingerprint").agg(F.min("customer_id").alias("leader"))
-    folded = customers.join(leaders, "fingerprint")
-    copies = folded.where("customer_id != leader").selectExpr(
-        "leader AS a", "customer_id AS b", "size AS size_a", "size AS size_b"
-    )
-    originals = folded.where("customer_id = leader").select("customer_id", "size", "signature")
-    candidates = _candidates(originals, bands, bucket_size).where(
-        _reaches(F.col("size_a"), F.col("size_b"), min_similarity)
-    )
-
-    chunks = _chunks(purchases, customers, chunk_size)
-    either = F.expr("size_a + size_b - shared_products")
-    neighbours = (
-        _count_shared(candidates.union(copies).distinct(), chunks, chunk_size)
-        .where(_reaches(F.col("shared_products"), either, min_similarity))
-        .select(
-            F.expr("stack(2, a, b, b, a) AS (customer_id, neighbour_id)"),
-            "shared_products",
-            (F.col("shared_products") / either).alias("similarity"),
-        )
+    ranges = checkpoint(_describe_ranges(purchases).where(F.col("size") >= min_products))
+
+    leaders = ranges.groupBy("size", "fingerprint").agg(F.min("customer_id").alias("leader"))
+    folded = ranges.join(leaders, ["size", "fingerprint"])
+    copies = folded.where("customer_id != leader").select("leader", "customer_id")
+    originals = folded.where("customer_id = leader").selectExpr("leader AS member", "signature")
+
+    def neighbours_among(pairs: DataFrame) -> DataFrame:
+        sizes = ranges.select("customer_id", "size")
+        return _neighbours(pairs, purchases, sizes, min_similarity, chunk_size)
+
+    buckets = minhash.Buckets(originals, bands, bucket_size)
+    closest = _closest(neighbours_among(buckets.close_pairs().union(copies)))
+    if not buckets.has_crowds:
+        return closest
+
+    closest = checkpoint(closest)
+    targets = (
+        originals.select("member")
+        .join(closest.selectExpr("customer_id AS member", "similarity"), "member", "left")
+        .fillna({"similarity": float(min_similarity)})
     )
-    closest = [F.desc("similarity"), F.asc("neighbour_id")]
-    return first_per_group(neighbours, ["customer_id"], closest)
-
-
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
+    unsure = buckets.miss_chance(targets).where(F.col("chance") > MAX_MISS_CHANCE)
+    return _closest(closest.union(neighbours_among(buckets.crowd_pairs(unsure))))
 
 
 def _describe_ranges(purchases: DataFrame) -> DataFrame:
-    """Each range's ``size``, a ``fingerprint`` of the whole set, and its MinHash ``signature``."""
-    minima = ", ".join(f"min(hash({number}, code_hash))" for number in range(HASHES))
     return (
         purchases.withColumn("code_hash", F.xxhash64("stock_code"))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("size"),
-            F.struct(F.count("*"), F.bit_xor("code_hash")).alias("fingerprint"),
-            F.expr(f"array({minima}) AS signature"),
+            F.bit_xor("code_hash").alias("fingerprint"),
+            minhash.signature("code_hash").alias("signature"),
         )
     )
 
 
-def _candidates(customers: DataFrame, bands: int, bucket_size: int) -> DataFrame:
-    """The pairs that share a bucket in some band, with ``a`` the one with the smaller range."""
-    members = _bounded_buckets(customers, bands, bucket_size)
-    return (
-        members.toDF("bucket", "a", "size_a")
-        .join(members.toDF("bucket", "b", "size_b"), "bucket")
-        .where("size_a < size_b OR size_a = size_b AND a < b")
-        .select("a", "b", "size_a", "size_b")
-    )
+def _closest(neighbours: DataFrame) -> DataFrame:
+    order = [F.desc("similarity"), F.asc("neighbour_id")]
+    return first_per_group(neighbours, ["customer_id"], order)
 
 
-def _bounded_buckets(customers: DataFrame, bands: int, bucket_size: int) -> DataFrame:
-    """Put each customer into one ``bucket`` per band, of about ``bucket_size`` members at most.
+def _neighbours(
+    pairs: DataFrame, purchases: DataFrame, sizes: DataFrame, minimum: Fraction, chunk_size: int
+) -> DataFrame:
+    """The ``pairs`` whose exact similarity reaches the ``minimum``, in both directions."""
 
-    A band reads the signature in its own order, and customers share a bucket if the first hashes
-    agree. A crowded bucket reads on, which keeps its most similar members together. Those who agree
-    in every hash are all but identical, and are dealt out evenly.
-    """
-    generator = random.Random(0)
-    orders = [generator.sample(range(HASHES), HASHES) for _ in range(bands)]
-    signatures = customers.select("customer_id", "signature")
-    pending = customers.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-
-    settled = []
-    width = BAND_WIDTH
-    while True:
-        bucket = _bucket([order[:width] for order in orders])
-        members = pending.select(bucket.alias("bucket"), "customer_id", "size", "band")
-        shared = members.groupBy("bucket").count().where("count > 1")
-        members = checkpoint(members.join(shared, "bucket"))
-        crowded = members.where(F.col("count") > bucket_size)
-        if width == HASHES or crowded.isEmpty():
-            hand = F.pmod(F.hash("customer_id", "band"), F.ceil(F.col("count") / bucket_size))
-            settled.append(members.withColumn("bucket", F.xxhash64("bucket", hand)))
-            return reduce(DataFrame.union, settled).select("bucket", "customer_id", "size")
-        settled.append(members.where(F.col("count") <= bucket_size))
-        pending = crowded.join(signatures, "customer_id")
-        width = min(HASHES, width + width // 2)
-
-
-def _bucket(positions_by_band: list[list[int]]) -> Column:
-    table = F.from_json(F.lit(json.dumps(positions_by_band)), "array<array<int>>")
-    hashes = F.transform(table[F.col("band")], lambda position: F.col("signature")[position])
-    return F.xxhash64("band", hashes)
-
-
-def _chunk_count(size: str, chunk_size: int) -> Column:
-    """A power of two, so that each chunk of a wider range falls within one of a narrower range."""
-    return F.expr(f"shiftleft(1, int(greatest(0, ceil(log2({size} / {chunk_size:d})))))")
-
-
-def _chunks(purchases: DataFrame, customers: DataFrame, chunk_size: int) -> DataFrame:
-    chunk = F.pmod(F.hash("stock_code"), _chunk_count("size", chunk_size))
+    def reaches(part: Column, whole: Column) -> Column:
+        return part * minimum.denominator >= whole * minimum.numerator
+
+    plausible = (
+        pairs.join(sizes.toDF("a", "size_a"), "a")
+        .join(sizes.toDF("b", "size_b"), "b")
+        .where(reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
+        .distinct()
+    )
+    shared, either = F.col("shared_products"), F.expr("size_a + size_b - shared_products")
     return (
-        purchases.join(customers.select("customer_id", "size"), "customer_id")
-        .groupBy("customer_id", chunk.alias("chunk"))
-        .agg(F.collect_list("stock_code").alias("products"))
+        _count_shared(plausible, purchases.join(sizes, "customer_id"), chunk_size)
+        .where(reaches(shared, either))
+        .select(
+            F.expr("stack(2, a, b, b, a) AS (customer_id, neighbour_id)"),
+            shared,
+            (shared / either).alias("similarity"),
+        )
     )
 
 
-def _count_shared(pairs: DataFrame, chunks: DataFrame, chunk_size: int) -> DataFrame:
-    every_chunk = F.sequence(F.lit(0), _chunk_count("size_b", chunk_size) - 1)
+def _count_shared(pairs: DataFrame, purchases: DataFrame, chunk_size: int) -> DataFrame:
+    def chunk_count(size: str) -> Column:
+        # A power of two, so that each chunk of a wider range falls within one of a narrower range.
+        return F.expr(f"shiftleft(1, int(greatest(0, ceil(log2({size} / {chunk_size:d})))))")
+
+    chunk = F.pmod(F.hash("stock_code"), chunk_count("size"))
+    chunks = purchases.groupBy("customer_id", chunk).agg(F.collect_list("stock_code"))
+    chunks_a, chunks_b = chunk_count("size_a"), chunk_count("size_b")
+    every_chunk = F.sequence(F.lit(0), F.greatest(chunks_a, chunks_b) - 1)
     return (
-        pairs.withColumn("chunk_b", F.explode(every_chunk))
-        .withColumn("chunk_a", F.col("chunk_b") % _chunk_count("size_a", chunk_size))
+        pairs.withColumn("chunk", F.explode(every_chunk))
+        .withColumns({"chunk_a": F.col("chunk") % chunks_a, "chunk_b": F.col("chunk") % chunks_b})
         .join(chunks.toDF("a", "chunk_a", "products_a"), ["a", "chunk_a"])
         .join(chunks.toDF("b", "chunk_b", "products_b"), ["b", "chunk_b"])
         .groupBy(*pairs.columns)
-        .agg(F.sum(F.size(F.array_intersect("products_b", "products_a"))).alias("shared_products"))
+        .agg(F.sum(F.size(F.array_intersect("products_a", "products_b"))).alias("shared_products"))
     )

@@ -181,11 +181,11 @@ class IncrementalWarehouse(Warehouse):
 def open_warehouse(spark: SparkSession, root: str, incremental: bool = False) -> Warehouse:
     """The warehouse in ``root``, whatever its layout. A new one can be made ``incremental``."""
     plain = Warehouse(spark, root)
-    stored = files.list_names(spark, plain.path("ods_retail"))
-    if incremental and any(name.endswith(".parquet") for name in stored):
+    stored = files.list_names(spark, plain.path("ods_retail")) - {"_temporary"}
+    if not any(name.endswith(".parquet") for name in stored):
+        return IncrementalWarehouse(spark, root) if incremental or stored else plain
+    if incremental:
         raise FileExistsError(f"{root} holds a warehouse that wasn't built as an incremental one")
-    if incremental or any(name.startswith("year=") for name in stored):
-        return IncrementalWarehouse(spark, root)
     return plain
 
 
