@@ -9,13 +9,13 @@ import pytest
 
 @contextmanager
 def start_cases(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
-    """Call ``check`` with the parameters of each selected test. The outcomes are keyed by test."""
+    """Call ``check`` with the parameters of each selected test that uses the asking fixture."""
     pool = ThreadPoolExecutor(5)
     try:
         yield {
             item.nodeid: pool.submit(check, **item.callspec.params)
             for item in request.session.items
-            if item.path == request.path
+            if item.path == request.path and request.fixturename in item.fixturenames
         }
     finally:
         pool.shutdown(cancel_futures=True)

@@ -44,7 +44,7 @@ def test_itemsets_equal_the_frequent_subsets_of_all_baskets(spark):
     generator = random.Random(1)
     baskets = [sorted(generator.sample(CODES[:9], generator.randint(1, 7))) for _ in range(80)]
     counts = Counter(
-        subset for basket in baskets for size in range(2, 8) for subset in combinations(basket, size)
+        subset for basket in baskets for n in range(2, 8) for subset in combinations(basket, n)
     )
     expected = [(list(subset), len(subset), n) for subset, n in counts.items() if n >= 10]
     assert max(size for _, size, _ in expected) >= 4

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.background import start_cases
-from tests.comparison import assert_matches_sql
+from tests.builders import arrow_table, at, line
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tillhouse import cli, schemas
 from tillhouse.queries.catalog import sql_definition
 from tillhouse.queries.segments import rfm_assign
 from tillhouse.sources.feed import stream_feed
@@ -70,3 +72,23 @@ def outcomes(request, spark, odd_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_arrival_and_crashes_do_not_change_the_result(request, outcomes, name):
     outcomes[request.node.nodeid].result()
+
+
+def test_a_horizon_expires_message_numbers_but_not_late_lines(spark, tmp_path):
+    january = (1, at("2024-01-02 09:05"), *line(time="2024-01-02 09:00"))
+    march = (2, at("2024-03-02 09:05"), *line(time="2024-03-02 09:00"))
+    sent_late = (3, at("2024-03-02 09:10"), *line(time="2024-01-02 09:30"))
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    options = ["--inbox", str(inbox), "--output", root, "--horizon", "7 days", "--partitions", "1"]
+    for name, messages in {"a": [january, march], "b": [january, march, sent_late]}.items():
+        pq.write_table(arrow_table(messages, schemas.FEED_MESSAGE), inbox / f"{name}.parquet")
+        assert cli.main(["stream", "hourly-revenue", *options]) == 0
+
+    hours = monitors.HourlyRevenue(spark, root).result()
+    assert_same_rows(
+        hours.select("window_start", "line_count", "late_lines"),
+        [(at("2024-01-02 09:00"), 1, 1), (at("2024-03-02 09:00"), 1, 0)],
+    )
+    state = spark.read.format("statestore").load(f"{root}/_progress/hours", operatorId=1)
+    assert_same_rows(state.select("key.feed_id"), [(2,), (3,)])

@@ -111,7 +111,8 @@ def test_short_reports_are_single_ordered_files(built):
 
 def test_tables_are_snappy_parquet_and_ten_are_views(spark, built):
     parts = [pq.read_metadata(path) for path in Path(built.root).glob("*/*/*.parquet")]
-    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"SNAPPY"}
+    compressions = {part.row_group(0).column(0).compression for part in parts if part.num_rows}
+    assert compressions == {"SNAPPY"}
 
     session = spark.newSession()
     Warehouse(session, built.root).publish()
@@ -186,6 +187,7 @@ def test_the_command_line_answers_sql_and_runs_queries(built, small_dir, tmp_pat
     printed = capsys.readouterr().out
     assert "21.52" in printed and "monthly_trend: " in printed
 
-    assert cli.main(["query", "top_countries", "--data-dir", small_dir, "--csv", str(tmp_path)]) == 0
+    options = ["--data-dir", small_dir, "--csv", str(tmp_path)]
+    assert cli.main(["query", "top_countries", *options]) == 0
     [path] = tmp_path.glob("*.csv")
     assert len(path.read_bytes().splitlines()) == 11

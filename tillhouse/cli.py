@@ -116,9 +116,11 @@ def _merge(arguments: Arguments) -> None:
 def _stream(arguments: Arguments) -> None:
     """Run a streaming job over the files that land in a folder."""
     spark = create_session()
-    source = stream_exports if arguments.job == "exports" else stream_feed
-    job = _streaming_job(spark, arguments)
-    job.run(source(spark, arguments.inbox), arguments.every, arguments.partitions)
+    if arguments.job == "exports":
+        stream = stream_exports(spark, arguments.inbox)
+    else:
+        stream = stream_feed(spark, arguments.inbox, horizon=arguments.horizon)
+    _streaming_job(spark, arguments).run(stream, arguments.every, arguments.partitions)
 
 
 def _sql(arguments: Arguments) -> None:
@@ -204,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=_STREAMING_JOBS)
     options.add_argument("--inbox", required=True, help="the folder in which the input lands")
     options.add_argument("--every", help='keep running, with a batch every e.g. "5 minutes"')
+    options.add_argument("--horizon", help='forget message numbers after e.g. "7 days"')
     options.add_argument("--partitions", type=int, help="state partitions, set at the first start")
     options.add_argument("--warehouse", help="the nightly warehouse, for the two segment jobs")
 

@@ -4,6 +4,8 @@ Spark's casts are lenient: they trim, and take "1d" or "NaN" for numbers. Each v
 checked against its written form first, and becomes null if it doesn't fit.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def to_double(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
+def to_finite_double(text: Column) -> Column:
+    """Like ``to_double``, but null for a number that is too large for one."""
+    return F.when(F.abs(text.try_cast("double")) < math.inf, to_double(text))
+
+
 def to_iso_time(text: Column) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss``."""
     return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
@@ -67,7 +74,7 @@ def read_as(text: Column, sql_type: str) -> Column:
     readers = {
         "int": to_int,
         "bigint": to_identifier,
-        "double": to_double,
+        "double": to_finite_double,
         "timestamp_ntz": to_time,
     }
     return readers[sql_type](text)

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ class Clusters(NamedTuple):
     centres: list[Centre]
     sizes: list[int]
 
+    def has_members_of(self, other: "Clusters") -> bool:
+        """Whether the sizes are equal, and the means too but for the noise of summing doubles."""
+        same_means = np.allclose(self.centres, other.centres, rtol=1e-12, atol=1e-12)
+        return same_means and self.sizes == other.sizes
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per cluster, with its centre and ``user_count``."""
         clusters = spark.range(0, len(self.sizes), numPartitions=1).selectExpr("int(id) AS cluster")
@@ -37,8 +43,8 @@ class Clusters(NamedTuple):
 
 def nearest_centre(centres: Sequence[Centre]) -> Column:
     """The number of the nearest centre, the lower one on a tie. Null without z-scores."""
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    distances = _distances_sql(centres)
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
 def with_centre(rows: DataFrame, centres: Sequence[Centre]) -> DataFrame:
@@ -66,25 +72,17 @@ def refine_centres(
     It stops after an iteration that moves no point to another cluster. A centre without points
     stays where it is. Each iteration is one scan that shuffles a row per task and cluster.
     """
-    centres, sizes = list(centres), [0] * len(centres)
-    means = F.array(*map(F.avg, Z_SCORES))
-    previous = F.lit(-1)
+    clusters = Clusters(list(centres), [0] * len(centres))
+    summary = (F.array(*map(F.avg, Z_SCORES)), F.count("*"))
     with cached(features.where(F.isnotnull("z_r")).select(*Z_SCORES)) as points:
         for _ in range(max_iterations):
-            cluster = nearest_centre(centres)
-            groups = (
-                points.withColumns({"cluster": cluster, "previous": previous})
-                .groupBy("cluster")
-                .agg(means, F.count("*"), F.expr("count_if(cluster != previous) AS moved"))
-                .collect()
-            )
-            sizes = [0] * len(centres)
-            for number, mean, size, _ in groups:
-                centres[number], sizes[number] = tuple(mean), size
-            if not any(group.moved for group in groups):
+            before, clusters = clusters, Clusters(list(clusters.centres), [0] * len(centres))
+            groups = points.groupBy(nearest_centre(before.centres)).agg(*summary)
+            for number, mean, size in groups.collect():
+                clusters.centres[number], clusters.sizes[number] = tuple(mean), size
+            if clusters.has_members_of(before):
                 break
-            previous = cluster
-    return Clusters(centres, sizes)
+    return clusters
 
 
 def compare_cluster_counts(
@@ -166,11 +164,15 @@ def _silhouette(shapes: Column, cluster: Column) -> Column:
 
 
 def _squared_distances(centres: Sequence[Centre]) -> Column:
+    return F.expr(_distances_sql(centres))
+
+
+def _distances_sql(centres: Sequence[Centre]) -> str:
     distances = (
         " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(Z_SCORES, centre))
         for centre in centres
     )
-    return F.expr(f"CAST(array({', '.join(distances)}) AS array<double>)")
+    return f"CAST(array({', '.join(distances)}) AS array<double>)"
 
 
 def _centre_array(centres: Sequence[Centre]) -> Column:

@@ -9,11 +9,13 @@ is therefore exact without scoring every product for every customer.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import Baskets
+from tillhouse.operators.cooccurrence import PIECE_LENGTH, Baskets
 from tillhouse.operators.relational import top_per_group
 from tillhouse.operators.running import with_rank
+from tillhouse.operators.skew import spread
 from tillhouse.operators.trends import dated
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.session import run_together
+from tillhouse.sources.scratch import scratch_table
 
 # Two products are linked if they share this many baskets, with this cosine between their baskets.
 MIN_SHARED_ORDERS = 5
@@ -21,51 +23,71 @@ MIN_COSINE = 0.1
 
 POPULARITY_WEIGHT = 0.1
 
+# Chances are summed as whole parts of this, since sums of doubles depend on their order.
+_CERTAINTY = 10**9
+
 
 def recommend_products(sales: DataFrame, count: int = 10, holdout: int = 90) -> DataFrame:
     """Each customer's ``count`` best products among those that they haven't bought.
 
     The last ``holdout`` days of sales are ignored, so that the result can be tested on them.
     """
-    lines = checkpoint(dated(sales).select("order_date", "invoice_no", "customer_id", "stock_code"))
+    lines = dated(sales).select("order_date", "invoice_no", "customer_id", "stock_code")
+    lines = scratch_table(lines)
     cut_off = F.date_sub(F.lit(lines.agg(F.max("order_date")).first()[0]), holdout)
     learning = lines.where(F.col("order_date") <= cut_off)
     learning = learning.dropna(subset=["customer_id", "stock_code"])
 
-    purchases = learning.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines"))
-    purchases = checkpoint(purchases.hint("rebalance", "customer_id"))
-    customers = purchases.groupBy("customer_id").agg(
-        F.count("*").alias("range_size"), F.sum("lines").alias("customer_lines")
-    )
+    purchases = _purchases(learning)
     buyers = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-    popular = checkpoint(with_rank(buyers, [F.desc("buyers"), "stock_code"]))
+    links, popular, customer_count = run_together(
+        sales.sparkSession,
+        [
+            lambda: scratch_table(_links(learning)),
+            lambda: scratch_table(with_rank(buyers, [F.desc("buyers"), "stock_code"])),
+            purchases.select("customer_id").distinct().count,
+        ],
+    )
 
-    linked = purchases.join(_links(learning), "stock_code").selectExpr(
-        "customer_id", "partner AS stock_code", "lines * confidence_ppm AS affinity"
+    linked = purchases.join(links, "stock_code").selectExpr(
+        "customer_id",
+        "partner AS stock_code",
+        f"bigint(lines / all_lines * confidence * {_CERTAINTY}) AS affinity",
     )
-    unlinked = _popular_candidates(purchases, customers, popular, count)
     bought = purchases.select("customer_id", "stock_code", F.lit(True).alias("bought"))
     candidates = (
-        linked.unionByName(unlinked, allowMissingColumns=True)
+        linked.unionByName(_popular_candidates(purchases, popular, count), allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
         .groupBy("customer_id", "stock_code")
         .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("bought").alias("bought"))
         .where("bought = 0")
     )
 
-    popularity = F.col("buyers") / max(customers.count(), 1)
-    score = F.expr("affinity / customer_lines / 1e6") + popularity * POPULARITY_WEIGHT
-    scored = (
-        candidates.join(popular, "stock_code")
-        .join(customers, "customer_id")
-        .select("customer_id", "stock_code", score.alias("score"))
+    popularity = F.col("buyers") / max(customer_count, 1)
+    score = F.col("affinity") / _CERTAINTY + popularity * POPULARITY_WEIGHT
+    scored = candidates.join(popular, "stock_code").select(
+        "customer_id", "stock_code", score.alias("score")
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("stock_code")], count)
     return best.select("customer_id", "rank", "stock_code", "score")
 
 
+def _purchases(sales: DataFrame) -> DataFrame:
+    """Each customer's ``lines`` per product, beside their ``range_size`` and ``all_lines``.
+
+    A customer's rows lie together, so that their candidates are summed before any shuffle. A very
+    wide range is cut into pieces.
+    """
+    purchases = sales.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines"))
+    customers = purchases.groupBy("customer_id").agg(
+        F.count("*").alias("range_size"), F.sum("lines").alias("all_lines")
+    )
+    piece = F.pmod(F.hash("stock_code"), F.ceil(F.col("range_size") / PIECE_LENGTH))
+    return scratch_table(spread(purchases.join(customers, "customer_id"), "customer_id", piece))
+
+
 def _links(sales: DataFrame) -> DataFrame:
-    """Links in both directions. Confidence is in parts per million, so that its sums are exact."""
+    """Links in both directions, with the share of a product's baskets that hold its partner."""
     pairs = Baskets(sales, MIN_SHARED_ORDERS).frequent_pairs()
     return (
         pairs.where(F.expr("pair_orders / sqrt(first.orders) / sqrt(second.orders)") >= MIN_COSINE)
@@ -73,18 +95,15 @@ def _links(sales: DataFrame) -> DataFrame:
         .selectExpr(
             "own.stock_code",
             "other.stock_code AS partner",
-            "pair_orders * 1000000 div own.orders AS confidence_ppm",
+            "pair_orders / own.orders AS confidence",
         )
     )
 
 
-def _popular_candidates(
-    purchases: DataFrame, customers: DataFrame, popular: DataFrame, count: int
-) -> DataFrame:
+def _popular_candidates(purchases: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Per customer, a top of the popularity list that is sure to hold ``count`` new products."""
     depths = (
         purchases.join(popular, "stock_code")
-        .join(customers, "customer_id")
         .groupBy("customer_id")
         .agg((F.count_if(F.col("rank") <= F.col("range_size") + count) + count).alias("depth"))
     )

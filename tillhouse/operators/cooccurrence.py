@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import scratch_table
 
 PIECE_LENGTH = 1_000
 BASKETS_PER_TASK = 200_000
@@ -45,7 +45,7 @@ class Baskets:
         min_share: Fraction = Fraction(0),
         piece_length: int = PIECE_LENGTH,
     ) -> None:
-        self.contents = checkpoint(sales.select("invoice_no", "stock_code").dropna().distinct())
+        self.contents = scratch_table(sales.select("invoice_no", "stock_code").dropna().distinct())
         pieces = F.ceil(F.count("*") / piece_length).alias("pieces")
         baskets = self.contents.groupBy("invoice_no").agg(pieces)
         self.count, long_count = baskets.selectExpr("count(*)", "count_if(pieces > 1)").first()
@@ -55,7 +55,7 @@ class Baskets:
         longest = baskets.orderBy(F.desc("pieces"), "invoice_no").take(giant_count)
         self._giants = [row.invoice_no for row in longest]
         self._long_baskets = baskets.where("pieces > 1") if long_count > giant_count else None
-        self.products = checkpoint(self._number_products())
+        self.products = scratch_table(self._number_products())
 
     def members(self) -> DataFrame:
         """The frequent products of each basket, as ``(invoice_no, item)`` rows."""

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import scratch_table
 
 HASHES = 96
 BANDS = 176
@@ -103,4 +103,4 @@ def _shared_buckets(sets: DataFrame, positions_by_band: list[list[int]]) -> Data
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("count"), F.min("member").alias("leader")
     )
-    return checkpoint(members.join(buckets.where("count > 1"), "bucket"))
+    return scratch_table(members.join(buckets.where("count > 1"), "bucket"))

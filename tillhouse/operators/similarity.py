@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import minhash
 from tillhouse.operators.relational import first_per_group
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.operators.skew import spread
+from tillhouse.sources.scratch import scratch_table
 
 # A customer is compared with whole crowds if splitting them may have hidden a better neighbour
 # with more than this chance.
@@ -38,8 +39,8 @@ def similar_customers(
     """
     # A signature is far wider than a purchase, so each range is brought together before it is made.
     purchases = sales.select("customer_id", "stock_code").dropna().distinct()
-    purchases = checkpoint(purchases.hint("rebalance", "customer_id"))
-    ranges = checkpoint(_describe_ranges(purchases).where(F.col("size") >= min_products))
+    purchases = scratch_table(purchases.hint("rebalance", "customer_id"))
+    ranges = scratch_table(_describe_ranges(purchases).where(F.col("size") >= min_products))
 
     leaders = ranges.groupBy("size", "fingerprint").agg(F.min("customer_id").alias("leader"))
     folded = ranges.join(leaders, ["size", "fingerprint"])
@@ -55,7 +56,7 @@ def similar_customers(
     if not buckets.has_crowds:
         return closest
 
-    closest = checkpoint(closest)
+    closest = scratch_table(closest)
     targets = (
         originals.select("member")
         .join(closest.selectExpr("customer_id AS member", "similarity"), "member", "left")
@@ -94,6 +95,7 @@ def _neighbours(
         pairs.join(sizes.toDF("a", "size_a"), "a")
         .join(sizes.toDF("b", "size_b"), "b")
         .where(reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
+        .transform(spread, "a", "b")
         .distinct()
     )
     shared, either = F.col("shared_products"), F.expr("size_a + size_b - shared_products")
@@ -114,7 +116,11 @@ def _count_shared(pairs: DataFrame, purchases: DataFrame, chunk_size: int) -> Da
         return F.expr(f"shiftleft(1, int(greatest(0, ceil(log2({size} / {chunk_size:d})))))")
 
     chunk = F.pmod(F.hash("stock_code"), chunk_count("size"))
-    chunks = purchases.groupBy("customer_id", chunk).agg(F.collect_list("stock_code"))
+    chunks = (
+        spread(purchases.withColumn("chunk", chunk), "customer_id", "chunk")
+        .groupBy("customer_id", "chunk")
+        .agg(F.collect_list("stock_code"))
+    )
     chunks_a, chunks_b = chunk_count("size_a"), chunk_count("size_b")
     every_chunk = F.sequence(F.lit(0), F.greatest(chunks_a, chunks_b) - 1)
     return (

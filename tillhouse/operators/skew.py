@@ -1,4 +1,4 @@
-"""Finding the values of a key that are too frequent for one task."""
+"""Keeping the work even: finding hot keys, and spreading rows that are small but costly."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,23 @@ def is_hot(rows: DataFrame, key: str) -> Column:
     It is estimated now, from a sample of that one column, so use it only to choose between plans
     with the same result. Fewer than two values per partition can be hot.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
-    half_partition = counts.agg(F.sum("count")).scalar() / (2 * partitions)
+    half_partition = counts.agg(F.sum("count")).scalar() / (2 * _shuffle_partitions(rows))
     limit = F.greatest(half_partition, F.lit(MIN_HOT_ROWS * SAMPLED_SHARE))
     values = [row[key] for row in counts.where(F.col("count") > limit).collect()]
 
     known = [value for value in values if value is not None]
     listed = F.isnotnull(key) & F.col(key).isin(known) if known else F.lit(False)
     return listed | F.isnull(key) if None in values else listed
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by ``keys`` into all shuffle partitions, ahead of a step that multiplies the work.
+
+    Adaptive execution would merge the partitions by their bytes, which say nothing about that step.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -48,7 +48,7 @@ class Change:
             .collect()
         )
         return cls(
-            lines.select(*LINE_KEY),
+            lines.select(*LINE_KEY).distinct(),
             frozenset(row.day for row in periods),
             frozenset((row.year, row.month) for row in periods),
         )
@@ -120,8 +120,11 @@ class IncrementalWarehouse(Warehouse):
         customer who just lost a line, and stays true when the step is repeated.
         """
         received = self._rows_received(change.months)
-        affected = join_null_safe(received, change.keys, LINE_KEY, "semi")
-        affected = affected.select("customer_id").distinct()
+        competing = join_null_safe(received, change.keys, LINE_KEY, "semi")
+        # Once the list is stored Spark knows its size, and broadcasts it if it is short enough.
+        listed = Table(self.spark, f"{self.root}/dws/_staged/affected", {"customer_id": "bigint"})
+        listed.overwrite(competing.select("customer_id").distinct())
+        affected = listed.read()
         sales = self.table("dwd_retail_detail").read()
         fresh = summaries.customer_totals(sales.join(affected, "customer_id", "semi"))
 

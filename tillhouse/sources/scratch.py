@@ -32,6 +32,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, for plans that read them often."""
+    """Compute ``rows`` now and keep them in the shared folder, which cuts their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet.
+
+    That takes a little longer to write and pays off for rows that are read often or joined: they
+    are read by column, and Spark knows their true size when it decides what to broadcast.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows.parquet"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -64,22 +64,14 @@ class Table:
         stops while they are copied in, the next update completes the copy first. An idempotent
         ``change`` can therefore be retried at any point.
         """
-        self._publish_staged()
+        self.finish_update()
         self._staged.overwrite(change(self.read(partitions)))
         scope = None if partitions is None else list(partitions)
         files.write_json(self.spark, self._journal, {"pending": True, "partitions": scope})
-        self._publish_staged()
+        self.finish_update()
 
-    @property
-    def _staged(self) -> "Table":
-        folder, _, name = self.path.rpartition("/")
-        return replace(self, path=f"{folder}/_staged/{name}", partition_by=())
-
-    @property
-    def _journal(self) -> str:
-        return f"{self._staged.path}.json"
-
-    def _publish_staged(self) -> None:
+    def finish_update(self) -> None:
+        """Copy in the staged rows of an update, unless that is already done."""
         journal = files.read_json(self.spark, self._journal)
         if not journal.get("pending"):
             return
@@ -89,6 +81,15 @@ class Table:
             self.overwrite_partitions(self._staged.read(), journal["partitions"])
         files.write_json(self.spark, self._journal, {"pending": False})
 
+    @property
+    def _staged(self) -> "Table":
+        folder, _, name = self.path.rpartition("/")
+        return replace(self, path=f"{folder}/_staged/{name}", partition_by=())
+
+    @property
+    def _journal(self) -> str:
+        return f"{self._staged.path}.json"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(*self.columns)
         if not self.partition_by:

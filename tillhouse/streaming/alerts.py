@@ -33,9 +33,8 @@ def quick_returns(messages: DataFrame) -> DataFrame:
     matchable = messages.dropna(subset=["customer_id", "stock_code", "invoice_date"])
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.select("feed_id", "customer_id", "stock_code", "quantity", "invoice_date")
-        own = ("feed_id", "quantity", "invoice_date")
-        return once_each(rows).withColumnsRenamed({column: f"{name}_{column}" for column in own})
+        own = {column: f"{name}_{column}" for column in ("feed_id", "quantity", "invoice_date")}
+        return once_each(rows, "customer_id", "stock_code", *own).withColumnsRenamed(own)
 
     sales = (
         side(matchable.where(is_sale()), "sale")

@@ -12,9 +12,9 @@ from tillhouse.sources.tables import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-# Messages count however late they are, so no watermark ever clears the state. Unless the session
-# names a store, RocksDB keeps it on disk, checkpoints only each batch's changes, and holds both
-# sides of a join in one instance.
+# Lines count however late they are, so the state gets large. Unless the session names a store,
+# RocksDB keeps it on disk, checkpoints only each batch's changes, and holds both sides of a join
+# in one instance.
 STATE_SETTINGS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

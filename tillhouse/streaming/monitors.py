@@ -44,7 +44,7 @@ class HourlyRevenue(StreamingJob):
         sales = dated_sales(stream)
         late = F.expr(f"sent_at - invoice_date > INTERVAL {self.late_after_hours:d} HOURS")
         hours = (
-            once_each(sales.select("feed_id", "sent_at", "invoice_date", "country", "amount"))
+            once_each(sales, "sent_at", "invoice_date", "country", "amount")
             .groupBy(F.window("invoice_date", "1 hour"), "country")
             .agg(
                 F.count_if(~late).alias("line_count"),
@@ -56,7 +56,7 @@ class HourlyRevenue(StreamingJob):
         )
         return {
             "hours": _mirror(self.hours, hours),
-            "late_lines": append_to(self.late_lines, once_each(sales.where(late))),
+            "late_lines": append_to(self.late_lines, once_each(sales.where(late), *_LATE_LINE)),
         }
 
     def result(self) -> DataFrame:
@@ -76,8 +76,8 @@ class SegmentRevenue(StreamingJob):
         self.batches = self.table("segment_revenue", columns, partition_by=("batch",))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        sales = dated_sales(stream).select("feed_id", "order_date", *CUSTOMER_KEY, "amount")
-        return {"segments": once_each(sales).writeStream.foreachBatch(self._attribute)}
+        sales = once_each(dated_sales(stream), "order_date", *CUSTOMER_KEY, "amount")
+        return {"segments": sales.writeStream.foreachBatch(self._attribute)}
 
     def result(self) -> DataFrame:
         return self._by_segment(self.batches.read())
@@ -121,7 +121,7 @@ class TrendingProducts(StreamingJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sales = dated_sales(stream).where(F.isnotnull("stock_code"))
         totals = (
-            once_each(sales.select("feed_id", "order_date", "stock_code", "amount", "quantity"))
+            once_each(sales, "order_date", "stock_code", "amount", "quantity")
             .groupBy("order_date", "stock_code")
             .agg(*self._totals("amount", "quantity"))
             .withColumns(dates.month_fields("order_date"))

@@ -31,8 +31,8 @@ class OrderSessions(StreamingJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sales = dated_sales(stream).where(F.isnotnull("customer_id"))
-        sales = sales.select("feed_id", "customer_id", "invoice_date", "invoice_no", "amount")
-        return {"visits": once_each(sales).writeStream.foreachBatch(self._take_in)}
+        sales = once_each(sales, "customer_id", "invoice_date", "invoice_no", "amount")
+        return {"visits": sales.writeStream.foreachBatch(self._take_in)}
 
     def result(self) -> DataFrame:
         return self.visits.read().select(*visits.VISIT)
@@ -41,6 +41,7 @@ class OrderSessions(StreamingJob):
         folders = {**dates.month_fields(), "batch": F.lit(batch_id)}
         self.activity.overwrite_partitions(visits.activity(sales).withColumns(folders))
         new_activity = self.activity.read().where(F.col("batch") == batch_id)
+        self.visits.finish_update()
         with cached(self._reach(new_activity)) as reach:
             self._regroup(reach)
 
