@@ -1,10 +1,10 @@
 """Business reports that read the summaries instead of the sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.operators.relational import by_revenue, top
+from tillhouse.operators.relational import by_revenue, fill_calendar, top
 
 
 def monthly_trend(days: DataFrame) -> DataFrame:
@@ -79,3 +79,23 @@ def peak_month(months: DataFrame) -> DataFrame:
         mean_amount.alias("avg_monthly_amount"),
         *(F.max_by(source, merit).alias(name) for name, source in peak_columns.items()),
     )
+
+
+def unusual_days(days: DataFrame, weeks: int = 8, factor: float = 2.0) -> DataFrame:
+    """The calendar days whose revenue is over ``factor`` times higher or lower than usual.
+
+    Usual is the median of the same weekday in the ``weeks`` before. A day that is missing from the
+    daily summary counts as 0, so it stands out unless the shop is closed on that weekday.
+    """
+    traded = days.where(F.isnotnull("order_date")).select("order_date", "total_amount")
+    before = Window.partitionBy(F.weekday("order_date")).orderBy("order_date")
+    before = before.rowsBetween(-weeks, -1)
+    amount, usual = F.col("total_amount"), F.col("usual_amount")
+    return (
+        fill_calendar(traded, "order_date", "day")
+        .withColumn("usual_amount", F.percentile(amount, 0.5).over(before))
+        .withColumn("weeks_known", F.count("*").over(before))
+        .where((F.col("weeks_known") == weeks) & ~amount.between(usual / factor, usual * factor))
+        .withColumn("direction", F.when(amount > usual, "high").otherwise("low"))
+        .drop("weeks_known")
+    )

@@ -13,6 +13,8 @@ PADDING = " \t\N{NO-BREAK SPACE}"
 # The sender's amounts are unrounded, so they agree with ours when less than half a cent apart.
 AMOUNT_TOLERANCE = 0.005
 
+LATENESS_DAYS = (1, 7, 30)
+
 
 def raw_monthly_volume(lines: DataFrame) -> DataFrame:
     """Raw rows per month and in all. The sender's year and month count where there are any."""
@@ -137,6 +139,29 @@ def revenue_reconciliation(lines: DataFrame) -> DataFrame:
     )
 
 
+def feed_lateness(feed: DataFrame) -> DataFrame:
+    """Per sending day: the messages and redeliveries, and how long after their invoice they came.
+
+    ``oldest_invoice_day`` shows how far back that day's delivery changes the stored history.
+    """
+    messages = (
+        feed.groupBy("feed_id", "sent_at", "invoice_date")
+        .count()
+        .withColumn("delay", F.col("sent_at") - F.col("invoice_date"))
+    )
+    return messages.groupBy(F.to_date("sent_at").alias("sent_day")).agg(
+        F.count("*").alias("messages"),
+        F.expr("sum(count - 1) AS redeliveries"),
+        F.expr("count_if(delay IS NULL) AS undated"),
+        F.expr("count_if(delay < INTERVAL 0 DAYS) AS sent_early"),
+        *(
+            F.expr(f"count_if(delay > INTERVAL {days} DAYS) AS late_over_{days}d")
+            for days in LATENESS_DAYS
+        ),
+        F.to_date(F.min("invoice_date")).alias("oldest_invoice_day"),
+    )
+
+
 def _field_tally(name: str, expected: Column) -> Column:
     given = F.col(name)
     if name == "src_amount":

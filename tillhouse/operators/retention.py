@@ -40,17 +40,8 @@ def cohort_summary(sales: DataFrame) -> DataFrame:
 
 def repurchase_by_cohort(sales: DataFrame, horizons: Sequence[int] = (30, 60, 90)) -> DataFrame:
     """Per month of first purchase: how many came back on a later day, and after how many days."""
-    history = Window.partitionBy("customer_id").orderBy("order_date")
-    first_visits = (
-        _customer_days(sales)
-        .select(
-            F.trunc("order_date", "month").alias("cohort_month"),
-            F.row_number().over(history).alias("visit"),
-            F.datediff(F.lead("order_date").over(history), "order_date").alias("wait"),
-        )
-        .where("visit = 1")
-    )
-    return first_visits.groupBy("cohort_month").agg(
+    cohorts = _first_visits(sales).groupBy(F.trunc("order_date", "month").alias("cohort_month"))
+    return cohorts.agg(
         F.count("*").alias("cohort_size"),
         F.count("wait").alias("repeat_customers"),
         *(F.count_if(F.col("wait") <= days).alias(f"within_{days}") for days in horizons),
@@ -58,6 +49,31 @@ def repurchase_by_cohort(sales: DataFrame, horizons: Sequence[int] = (30, 60, 90
     )
 
 
+def repurchase_curve(sales: DataFrame) -> DataFrame:
+    """The share of new customers who are back within each number of days (Kaplan-Meier).
+
+    Someone who hasn't come back counts as waiting only for the days that the data covers, so
+    recent customers don't drag the curve down. There is a row for each wait that occurs.
+    """
+    observed = F.coalesce("wait", F.datediff(latest_order_date(sales), "order_date"))
+    waiting = F.sum("customers").over(Window.orderBy(F.desc("days")))
+    still_away = F.product(F.expr("1 - returning / waiting")).over(Window.orderBy("days"))
+    return (
+        _first_visits(sales)
+        .withColumn("days", observed)
+        .groupBy("days")
+        .agg(F.count("*").alias("customers"), F.count("wait").alias("returning"))
+        .withColumn("waiting", waiting)
+        .where("returning > 0")
+        .select(
+            "days",
+            F.col("waiting").alias("waiting_customers"),
+            F.col("returning").alias("returning_customers"),
+            (1 - still_away).alias("repurchased_share"),
+        )
+    )
+
+
 def monthly_activity(sales: DataFrame) -> DataFrame:
     """Distinct customers of each calendar month as new, retained or reactivated, and the lapsed."""
     history = Window.partitionBy("customer_id").orderBy("month_start")
@@ -107,6 +123,17 @@ def overdue_customers(
     )
 
 
+def _first_visits(sales: DataFrame) -> DataFrame:
+    """Each customer's first ``order_date``, and the ``wait`` in days for their second, if any."""
+    history = Window.partitionBy("customer_id").orderBy("order_date")
+    visits = _customer_days(sales).select(
+        "order_date",
+        F.row_number().over(history).alias("visit"),
+        F.datediff(F.lead("order_date").over(history), "order_date").alias("wait"),
+    )
+    return visits.where("visit = 1").drop("visit")
+
+
 def _customer_days(sales: DataFrame) -> DataFrame:
     known = sales.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
     return known.groupBy("customer_id", "order_date").agg(money.total("amount").alias("amount"))

@@ -57,6 +57,43 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each month's revenue differs from a year before, where both months have sales.
+
+    Products sold in both months contribute a volume effect, which is the change in units at the old
+    mean price, and a price effect, which is the rest. The other products are new or dropped. The
+    four effects add up to the difference to the cent.
+    """
+    products = (
+        dated(sales)
+        .groupBy("stock_code", "year", "month")
+        .agg(F.sum("quantity").alias("quantity"), money.total("amount").alias("amount"))
+        .withColumn("years_ago", F.explode(F.lit([0, 1])))
+        .groupBy("stock_code", F.expr("year + years_ago AS year"), "month")
+        .agg(
+            F.expr("sum(quantity) FILTER (WHERE years_ago = 1) AS old_units"),
+            F.expr("sum(quantity) FILTER (WHERE years_ago = 0) AS new_units"),
+            money.total("amount", where=F.col("years_ago") == 1).alias("old"),
+            money.total("amount", where=F.col("years_ago") == 0).alias("new"),
+        )
+        .withColumn("at_old_price", F.expr("round(old * new_units / old_units, 2)"))
+    )
+    return (
+        products.groupBy("year", "month")
+        .agg(
+            F.expr("count(old_units) > 0 AND count(new_units) > 0 AS comparable"),
+            money.total("old").alias("year_ago_amount"),
+            money.total(F.expr("at_old_price - old")).alias("volume_effect"),
+            money.total(F.expr("new - at_old_price")).alias("price_effect"),
+            money.total("new", where=F.isnull("old_units")).alias("new_products_effect"),
+            money.total(-F.col("old"), F.isnull("new_units")).alias("dropped_products_effect"),
+            money.total("new").alias("total_amount"),
+        )
+        .where("comparable")
+        .drop("comparable")
+    )
+
+
 def rolling_daily_kpis(sales: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Revenue and exact distinct customers of the ``spans`` days that end with each calendar day.
 

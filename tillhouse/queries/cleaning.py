@@ -17,6 +17,7 @@ from tillhouse.queries._facts import (
     read_sales,
     total_sql,
 )
+from tillhouse.sources.inputs import read_input
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +174,21 @@ SELECT year(invoice_date)::INT AS year, month(invoice_date)::INT AS month,
     {total_sql("value", "kept AND sold AND customer_id IS NULL")} AS anonymous_amount
 FROM lines GROUP BY 1, 2
 """
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often each day's messages came, and how far back they change history."""
+    return quality.feed_lateness(read_input(spark, data_dir, "invoice_feed"))
+
+
+FEED_LATENESS_SQL = """
+SELECT sent_at::DATE AS sent_day, count(DISTINCT feed_id) AS messages,
+    count(*) - messages AS redeliveries,
+    count(DISTINCT feed_id) FILTER (WHERE delay IS NULL) AS undated,
+    count(DISTINCT feed_id) FILTER (WHERE sent_at < invoice_date) AS sent_early,
+    count(DISTINCT feed_id) FILTER (WHERE delay > INTERVAL 1 DAY) AS late_over_1d,
+    count(DISTINCT feed_id) FILTER (WHERE delay > INTERVAL 7 DAYS) AS late_over_7d,
+    count(DISTINCT feed_id) FILTER (WHERE delay > INTERVAL 30 DAYS) AS late_over_30d,
+    min(invoice_date)::DATE AS oldest_invoice_day
+FROM (SELECT *, sent_at - invoice_date AS delay FROM invoice_feed) GROUP BY 1
+"""

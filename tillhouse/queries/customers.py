@@ -49,6 +49,28 @@ FROM customers GROUP BY cohort_month
 """
 
 
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of new customers who are back after so many days, fair to the recent ones."""
+    return retention.repurchase_curve(read_sales(spark, data_dir, "customer_id"))
+
+
+REPURCHASE_CURVE_SQL = f"""
+WITH customers AS (
+    SELECT min(gap) FILTER (WHERE visit = 2) AS wait,
+        coalesce(wait, (SELECT max(order_date) FROM ({SALES_SQL})) - min(order_date)) AS observed
+    FROM ({_CUSTOMER_DAYS_SQL}) GROUP BY customer_id),
+steps AS (
+    SELECT days, count(*) AS waiting_customers,
+        count(*) FILTER (WHERE wait = days) AS returning_customers
+    FROM (SELECT DISTINCT wait::INT AS days FROM customers) JOIN customers ON observed >= days
+    GROUP BY days)
+SELECT *,
+    1 - product(1 - returning_customers / waiting_customers) OVER (ORDER BY days)
+        AS repurchased_share
+FROM steps
+"""
+
+
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """True distinct customers per month, as new, retained or reactivated, and those who lapsed."""
     return retention.monthly_activity(read_sales(spark, data_dir, "customer_id"))

@@ -26,7 +26,8 @@ EXPORTED_COLUMNS = (
 )
 
 _SPLIT_LINES_SQL = """
-SELECT file_name, raw_line = '' OR ltrim(raw_line, chr(65279)) LIKE 'InvoiceNo,%' AS skipped,
+SELECT file_name, raw_line,
+    raw_line = '' OR ltrim(raw_line, chr(65279)) LIKE 'InvoiceNo,%' AS skipped,
     [nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
      FOR f IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"?|[^,]*),', 1)] AS fields,
     NOT skipped AND len(fields) IN (8, 14) AS loaded
@@ -82,6 +83,17 @@ FROM (SELECT *, {_TYPED_FIELDS_SQL} FROM ({_SPLIT_LINES_SQL})) GROUP BY file_nam
 """
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that loading sets aside, unchanged, so that the sender can repair them."""
+    return records.quarantined_records(read_input(spark, data_dir, "invoice_csv"))
+
+
+QUARANTINED_RECORDS_SQL = f"""
+SELECT file_name, raw_line, len(fields)::INT AS field_count
+FROM ({_SPLIT_LINES_SQL}) WHERE NOT skipped AND NOT loaded
+"""
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each export's fields, from all their values, to reveal files that drift."""
     return records.infer_types(read_input(spark, data_dir, "invoice_csv"))

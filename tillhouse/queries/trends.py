@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import trends
-from tillhouse.queries._facts import DATED_SALES_SQL, percent_sql, read_sales, total_sql
+from tillhouse.operators import metrics, trends
+from tillhouse.queries._facts import (
+    DATED_SALES_SQL,
+    percent_sql,
+    quotient_sql,
+    read_sales,
+    total_sql,
+)
+from tillhouse.queries.summaries import daily_summary
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +32,53 @@ FROM months m JOIN months o ON o.country IS NOT DISTINCT FROM m.country GROUP BY
 """
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change on the year before, as volume, price, new and dropped products."""
+    return trends.revenue_bridge(read_sales(spark, data_dir, by="stock_code"))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH months AS (
+    SELECT [stock_code] AS product, year, month, sum(quantity) AS units, sum(amount) AS amount
+    FROM ({DATED_SALES_SQL}) GROUP BY ALL),
+compared AS (
+    SELECT year, month, a.amount AS old_amount, b.amount AS new_amount,
+        {quotient_sql("a.amount * b.units::BIGINT", "a.units")} AS at_old_price
+    FROM (SELECT * REPLACE (year + 1 AS year) FROM months) a
+    FULL JOIN months b USING (product, year, month))
+SELECT year, month, {total_sql("old_amount")} AS year_ago_amount,
+    {total_sql("at_old_price - old_amount")} AS volume_effect,
+    {total_sql("new_amount - at_old_price")} AS price_effect,
+    {total_sql("new_amount", "old_amount IS NULL")} AS new_products_effect,
+    {total_sql("-old_amount", "new_amount IS NULL")} AS dropped_products_effect,
+    {total_sql("new_amount")} AS total_amount
+FROM compared GROUP BY year, month HAVING count(old_amount) > 0 AND count(new_amount) > 0
+"""
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with under half or over twice their weekday's usual revenue, such as a lost export."""
+    return metrics.unusual_days(daily_summary(spark, data_dir))
+
+
+UNUSUAL_DAYS_SQL = f"""
+WITH sales AS ({DATED_SALES_SQL}),
+calendar AS (
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+        AS order_date
+    FROM sales),
+days AS (
+    SELECT order_date, {total_sql("amount")} AS total_amount
+    FROM calendar LEFT JOIN sales USING (order_date) GROUP BY order_date)
+SELECT d.order_date, d.total_amount, median(e.total_amount::DOUBLE) AS usual_amount,
+    CASE WHEN d.total_amount > usual_amount THEN 'high' ELSE 'low' END AS direction
+FROM days d JOIN days e
+    ON d.order_date - e.order_date BETWEEN 7 AND 56 AND (d.order_date - e.order_date) % 7 = 0
+GROUP BY 1, 2
+HAVING count(*) = 8 AND d.total_amount NOT BETWEEN usual_amount / 2 AND usual_amount * 2
+"""
+
+
 def rolling_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and distinct customers of the last 7 and 28 days, for every calendar day."""
     return trends.rolling_daily_kpis(read_sales(spark, data_dir, "customer_id"))
