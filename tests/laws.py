@@ -14,7 +14,7 @@ from pyspark.sql import Row
 
 from tests.comparison import assert_same_rows, run_sql
 from tillhouse.models.segments import SEGMENT_NAMES, STANDARD_CENTRES
-from tillhouse.queries._facts import DATED_SALES_SQL, SALES_SQL
+from tillhouse.queries._facts import DATED_SALES_SQL, SALES_SQL, sales_sql
 from tillhouse.queries.incremental import CUSTOMER_SUMMARY_REFRESH_SQL
 from tillhouse.queries.segments import RFM_FEATURES_SQL
 
@@ -144,8 +144,17 @@ def rfm_model_scoring(rows: list[Row], data_dir: str) -> None:
 def stream_segment_learning(rows: list[Row], data_dir: str) -> None:
     _, values, _ = customers(data_dir)
     current = run_sql(
-        f"""SELECT recency_days, total_orders, total_amount
-        FROM ({CUSTOMER_SUMMARY_REFRESH_SQL}) WHERE recency_days IS NOT NULL""",
+        f"""
+        WITH sales AS (
+            SELECT *, 'history ' AS source FROM ({SALES_SQL})
+            UNION ALL
+            SELECT *, 'feed ' FROM ({sales_sql("SELECT DISTINCT * FROM invoice_feed")})
+            WHERE order_date IS NOT NULL)
+        SELECT (SELECT max(order_date) FROM sales) - max(order_date),
+            count(DISTINCT source || invoice_no), sum(amount)
+        FROM sales WHERE customer_id IS NOT NULL
+        GROUP BY customer_id, country HAVING count(order_date) > 0
+        """,
         data_dir,
     )
     points = z_scores(np.array(current, dtype=float), values)

@@ -13,7 +13,7 @@ from tillhouse.models.rfm import rfm_values
 from tillhouse.models.segments import assign_segments
 from tillhouse.plans import build, gate
 from tillhouse.plans.figures import log_figures
-from tillhouse.plans.incremental import open_warehouse
+from tillhouse.plans.incremental import open_incremental_warehouse, open_warehouse
 from tillhouse.plans.progress import UnfinishedLayerError
 from tillhouse.plans.warehouse import LAYERS
 from tillhouse.queries.catalog import QUERIES
@@ -27,6 +27,7 @@ from tillhouse.streaming import live_tables, monitors
 from tillhouse.streaming.alerts import QuickReturns
 from tillhouse.streaming.ingest import ExportIngest
 from tillhouse.streaming.job import StreamingJob
+from tillhouse.streaming.segments import LiveSegments
 from tillhouse.streaming.visits import OrderSessions
 
 Arguments = argparse.Namespace
@@ -39,7 +40,7 @@ _STREAMING_JOBS = {
     "sales": live_tables.LiveSales,
     "daily-summary": live_tables.LiveDailySummary,
     "customers": live_tables.LiveCustomers,
-    "segments": live_tables.LiveSegments,
+    "segments": LiveSegments,
     "hourly-revenue": monitors.HourlyRevenue,
     "segment-revenue": monitors.SegmentRevenue,
     "trending-products": monitors.TrendingProducts,
@@ -101,7 +102,7 @@ def _resume(arguments: Arguments) -> None:
 def _merge(arguments: Arguments) -> None:
     """Take a Parquet delivery of lines or corrections into an incremental warehouse."""
     spark = create_session()
-    warehouse = open_warehouse(spark, arguments.output, incremental=True)
+    warehouse = open_incremental_warehouse(spark, arguments.output)
     if arguments.corrections:
         rows = read_parquet(spark, arguments.corrections, schemas.CORRECTION)
         change = warehouse.correct(rows, arguments.name)
@@ -141,16 +142,16 @@ def _list(arguments: Arguments) -> None:
 
 def _streaming_job(spark: SparkSession, arguments: Arguments) -> StreamingJob:
     kind = _STREAMING_JOBS[arguments.job]
-    if kind not in (monitors.SegmentRevenue, live_tables.LiveSegments):
+    if kind not in (monitors.SegmentRevenue, LiveSegments):
         return kind(spark, arguments.output)
     if not arguments.warehouse:
         raise FileNotFoundError(f"The {arguments.job} job needs the nightly --warehouse")
-    nightly = open_warehouse(spark, arguments.warehouse)
+    customers = open_warehouse(spark, arguments.warehouse).read("dws_user")
     if kind is monitors.SegmentRevenue:
-        segments = assign_segments(checkpoint(rfm_values(nightly.read("dws_user"))))
-        return kind(spark, arguments.output, segments)
+        # A copy, because the next nightly build replaces the table's files.
+        return kind(spark, arguments.output, assign_segments(checkpoint(rfm_values(customers))))
     job = kind(spark, arguments.output)
-    job.initialise(nightly.read("ods_retail"))
+    job.initialise(customers)
     return job
 
 

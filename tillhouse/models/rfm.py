@@ -21,9 +21,9 @@ def rfm_values(customers: DataFrame) -> DataFrame:
     return customers.selectExpr(*key, "recency_days AS r", "total_orders AS f", "total_amount AS m")
 
 
-def rfm_from_sales(sales: DataFrame) -> DataFrame:
-    """The rows of ``rfm_values`` in one pass over the sales, checkpointed for repeated reading."""
-    buyers = checkpoint(
+def buyer_totals(sales: DataFrame) -> DataFrame:
+    """The last order, orders and spend per customer and country, anonymous buyers included."""
+    return (
         sales.groupBy(*CUSTOMER_KEY, "invoice_no")
         .agg(F.max("order_date").alias("order_date"), money.total("amount").alias("amount"))
         .groupBy(*CUSTOMER_KEY)
@@ -33,6 +33,11 @@ def rfm_from_sales(sales: DataFrame) -> DataFrame:
             money.total("amount").alias("total_amount"),
         )
     )
+
+
+def rfm_from_sales(sales: DataFrame) -> DataFrame:
+    """The rows of ``rfm_values`` in one pass over the sales, checkpointed for repeated reading."""
+    buyers = checkpoint(buyer_totals(sales))
     latest = buyers.agg(F.max("last_order_date")).first()[0]
     return rfm_values(with_recency(buyers.where(F.isnotnull("customer_id")), latest))
 

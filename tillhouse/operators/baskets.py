@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import Baskets
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint, scratch_table
 
 
 def product_pairs(sales: DataFrame, min_orders: int = 10) -> DataFrame:
@@ -80,7 +80,7 @@ def frequent_itemsets(
     pairs = baskets.frequent_pairs().selectExpr(
         "array(first.item) AS prefix", "second.item AS item", "pair_orders AS order_count"
     )
-    levels = [checkpoint(pairs)]
+    levels = [scratch_table(pairs)]
     while not levels[-1].isEmpty():
         projections = checkpoint(_keep_extensions(_descend(projections), levels[-1]))
         counted = (
@@ -89,7 +89,7 @@ def frequent_itemsets(
             .groupBy("prefix", "item")
             .agg(F.sum("weight").alias("order_count"))
         )
-        levels.append(checkpoint(counted.where(F.col("order_count") >= baskets.min_orders)))
+        levels.append(scratch_table(counted.where(F.col("order_count") >= baskets.min_orders)))
 
     return (
         reduce(DataFrame.union, levels)

@@ -5,6 +5,7 @@ same key. Every survivor is then exactly one of sale, return or reject.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse import schemas
 from tillhouse.functions import dates, money
 from tillhouse.functions.lines import is_rejected, is_return, is_sale, reject_reason
 from tillhouse.operators.relational import first_per_group
-from tillhouse.operators.skew import is_hot
+from tillhouse.operators.skew import in_one_shuffle
 
 LINE_KEY = ("invoice_no", "stock_code", "invoice_date")
 
@@ -41,12 +42,8 @@ def deduplicate(
     needs no second shuffle of the lines, also once they are stored. Its hot values still go by the
     whole key, where copies are dropped before the shuffle.
     """
-    order = order or survivor_order(lines)
-    if keep_together is None:
-        return first_per_group(lines, LINE_KEY, order)
-    hot = is_hot(lines, keep_together)
-    usual = first_per_group(lines.where(~hot).repartition(keep_together), LINE_KEY, order)
-    return usual.union(first_per_group(lines.where(hot), LINE_KEY, order))
+    survivors = partial(first_per_group, keys=LINE_KEY, order=order or survivor_order(lines))
+    return in_one_shuffle(lines, keep_together, survivors) if keep_together else survivors(lines)
 
 
 def narrow(lines: DataFrame, *details: str) -> DataFrame:
@@ -93,5 +90,5 @@ def clean_returns(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The survivors that are neither sale nor return, each with the ``reason``."""
-    survivors = deduplicate(lines.drop(*schemas.SENDER_FIELDS))
+    survivors = deduplicate(lines.drop(*schemas.SENDER_FIELDS), keep_together="invoice_no")
     return survivors.where(is_rejected()).withColumn("reason", reject_reason())

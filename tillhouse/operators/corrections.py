@@ -26,14 +26,14 @@ def with_corrections(lines: DataFrame, corrections: DataFrame | None) -> DataFra
     return rows if corrections is None else rows.unionByName(corrections, allowMissingColumns=True)
 
 
-def corrected_survivors(rows: DataFrame) -> DataFrame:
+def corrected_survivors(rows: DataFrame, keep_together: str | None = None) -> DataFrame:
     """One row per line key of ``with_corrections``: its latest correction or its usual survivor.
 
     ``corrected`` tells which. Corrections simply compete in the deduplication, ahead of all
     received lines, so they cost no join.
     """
     order = [*map(F.desc_nulls_last, _VERSION), *survivor_order(rows)]
-    survivors = deduplicate(rows, order)
+    survivors = deduplicate(rows, order, keep_together)
     return survivors.withColumn("corrected", F.isnotnull("correction_id")).drop(*_VERSION)
 
 

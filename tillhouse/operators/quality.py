@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import dates, money
 from tillhouse.functions.lines import is_rejected, is_return, is_sale
 from tillhouse.operators.cleaning import LINE_KEY, deduplicate, narrow
+from tillhouse.operators.skew import in_one_shuffle
 
 # The padding that two spellings of one country may differ in.
 PADDING = " \t\N{NO-BREAK SPACE}"
@@ -27,7 +28,7 @@ def raw_monthly_volume(lines: DataFrame) -> DataFrame:
 
 def cleaning_audit(lines: DataFrame) -> DataFrame:
     """One row that accounts for every raw row as duplicate, sale, return or reject."""
-    fates = deduplicate(narrow(lines)).agg(
+    fates = deduplicate(narrow(lines), keep_together="invoice_no").agg(
         F.count("*").alias("deduped_rows"),
         F.count_if(is_sale()).alias("sale_rows"),
         F.count_if(is_return()).alias("return_rows"),
@@ -74,22 +75,7 @@ def country_spellings(sales: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(lines: DataFrame) -> DataFrame:
     """The line keys whose rows disagree on quantity or price, with the revenue kept and dropped."""
-    versions = (
-        lines.groupBy(*LINE_KEY, "quantity", "unit_price")
-        .count()
-        .withColumn("amount", F.when(is_sale(), money.line_value()).otherwise(0))
-    )
-    kept = F.max_by("amount", F.struct("quantity", "unit_price"))
-    return (
-        versions.groupBy(*LINE_KEY)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("version_count"),
-            kept.cast(money.amount_type()).alias("kept_amount"),
-            money.as_total(F.sum("amount") - kept).alias("dropped_amount"),
-        )
-        .where("version_count > 1")
-    )
+    return in_one_shuffle(lines, "invoice_no", _conflicts)
 
 
 def source_field_audit(lines: DataFrame) -> DataFrame:
@@ -117,7 +103,8 @@ def revenue_reconciliation(lines: DataFrame) -> DataFrame:
         .otherwise("sale")
     )
     raw = lines.select(*month, value, F.lit("raw").alias("fate"))
-    survivors = deduplicate(narrow(lines, "customer_id")).select(*month, value, fate.alias("fate"))
+    survivors = deduplicate(narrow(lines, "customer_id"), keep_together="invoice_no")
+    survivors = survivors.select(*month, value, fate.alias("fate"))
 
     def total(*fates: str) -> Column:
         return money.total("value", where=F.col("fate").isin(*fates))
@@ -162,6 +149,25 @@ def feed_lateness(feed: DataFrame) -> DataFrame:
     )
 
 
+def _conflicts(lines: DataFrame) -> DataFrame:
+    versions = (
+        lines.groupBy(*LINE_KEY, "quantity", "unit_price")
+        .count()
+        .withColumn("amount", F.when(is_sale(), money.line_value()).otherwise(0))
+    )
+    kept = F.max_by("amount", F.struct("quantity", "unit_price"))
+    return (
+        versions.groupBy(*LINE_KEY)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("version_count"),
+            kept.cast(money.amount_type()).alias("kept_amount"),
+            money.as_total(F.sum("amount") - kept).alias("dropped_amount"),
+        )
+        .where("version_count > 1")
+    )
+
+
 def _field_tally(name: str, expected: Column) -> Column:
     given = F.col(name)
     if name == "src_amount":

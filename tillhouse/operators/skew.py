@@ -1,5 +1,7 @@
 """Keeping the work even: finding hot keys, and spreading rows that are small but costly."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def is_hot(rows: DataFrame, key: str) -> Column:
     return listed | F.isnull(key) if None in values else listed
 
 
+def in_one_shuffle(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work`` that never combines rows of different ``key``, after shuffling by that alone.
+
+    Every grouping or window that includes the key then runs in place, also in later steps. Rows
+    with a hot key skip this shuffle and take the finer ones that ``work`` needs by itself.
+    """
+    hot = is_hot(rows, key)
+    return work(rows.where(~hot).repartition(key)).union(work(rows.where(hot)))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle by ``keys`` into all shuffle partitions, ahead of a step that multiplies the work.
 

@@ -149,7 +149,8 @@ class IncrementalWarehouse(Warehouse):
     def _detail(self, name: str, months: Collection[Partition] | None = None) -> DataFrame:
         received = self._rows_received(months)
         if name == "dwd_retail_detail":
-            return select_sales(corrected_survivors(received.drop(*schemas.SENDER_FIELDS)))
+            received = received.drop(*schemas.SENDER_FIELDS)
+            return select_sales(corrected_survivors(received, keep_together="invoice_no"))
         return select_returns(corrected_survivors(received)).withColumns(dates.month_fields())
 
     def _take_in(self, table: Table, rows: DataFrame, delivery: str) -> Change:
@@ -183,13 +184,22 @@ class IncrementalWarehouse(Warehouse):
 
 def open_warehouse(spark: SparkSession, root: str, incremental: bool = False) -> Warehouse:
     """The warehouse in ``root``, whatever its layout. A new one can be made ``incremental``."""
-    plain = Warehouse(spark, root)
-    stored = files.list_names(spark, plain.path("ods_retail")) - {"_temporary"}
-    if not any(name.endswith(".parquet") for name in stored):
-        return IncrementalWarehouse(spark, root) if incremental or stored else plain
-    if incremental:
+    if incremental or _is_filed_by_month(spark, root):
+        return open_incremental_warehouse(spark, root)
+    return Warehouse(spark, root)
+
+
+def open_incremental_warehouse(spark: SparkSession, root: str) -> IncrementalWarehouse:
+    """The incremental warehouse in ``root``, or a new one. It refuses the other layout."""
+    if _is_filed_by_month(spark, root) is False:
         raise FileExistsError(f"{root} holds a warehouse that wasn't built as an incremental one")
-    return plain
+    return IncrementalWarehouse(spark, root)
+
+
+def _is_filed_by_month(spark: SparkSession, root: str) -> bool | None:
+    """Whether the raw table has folders instead of files, or None if it was never stored."""
+    names = files.list_names(spark, Warehouse(spark, root).path("ods_retail")) - {"_temporary"}
+    return not any(name.endswith(".parquet") for name in names) if names else None
 
 
 def _filed(rows: DataFrame, delivery: str) -> DataFrame:

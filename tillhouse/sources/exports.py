@@ -35,7 +35,8 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
     """Add archived ``(file_name, line_no, raw_line)`` rows to ``folder`` as CSV files.
 
     Each export becomes a folder ``file_name=<name>`` of parts, so a huge one is written in
-    parallel. No record spans lines, which makes every part a valid CSV file.
+    parallel. No record spans lines, which makes every part a valid CSV file. An archive without
+    lines gives one empty file, since that input is empty and not missing.
     """
     (
         archive.hint("rebalance", "file_name")
@@ -45,6 +46,8 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
         .partitionBy("file_name")
         .text(folder)
     )
+    if archive.isEmpty():
+        archive.select("raw_line").write.mode("append").text(folder)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse import schemas
 from tillhouse.sources import files
-from tillhouse.sources.inputs import read_parquet
 
 # The values of a table's first partition columns, such as (2024, 12) for a year and month.
 Partition = Sequence[int | None]
@@ -30,13 +29,18 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written is empty."""
-        if not self.exists():
+        """All rows, or those of some partitions without listing the files of the others.
+
+        A table that was never written is empty.
+        """
+        folders = [self.path] if partitions is None else map(self._path, partitions)
+        stored = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not stored:
             return self._no_rows()
-        rows = read_parquet(self.spark, self.path, self.columns)
-        if partitions is not None:
-            rows = rows.where(" OR ".join(map(self._condition, partitions)) or "false")
-        return rows.selectExpr(*self.columns) if self.partition_by else rows
+        reader = self.spark.read.schema(schemas.ddl(self.columns))
+        if not self.partition_by:
+            return reader.parquet(*stored)
+        return reader.option("basePath", self.path).parquet(*stored).selectExpr(*self.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -103,15 +107,9 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], schemas.ddl(self.columns)).limit(0)
 
-    def _condition(self, partition: Partition) -> str:
-        return " AND ".join(
-            f"{name} IS NULL" if value is None else f"{name} = {value:d}"
-            for name, value in zip(self.partition_by, partition)
-        )
-
     def _path(self, partition: Partition) -> str:
         folders = (
             f"{name}={_NULL_FOLDER if value is None else value}"
-            for name, value in zip(self.partition_by, partition, strict=True)
+            for name, value in zip(self.partition_by, partition)
         )
         return "/".join((self.path, *folders))

@@ -4,19 +4,12 @@ A later message can win a line key and so take back an earlier sale, which strea
 can't express. Each batch is therefore merged into an ``IncrementalWarehouse`` like a delivery.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
-from tillhouse.models.clustering import CENTRE_COLUMNS, Centre, Clusters, refine_centres
-from tillhouse.models.rfm import rfm_values
-from tillhouse.models.segments import SegmentModel
 from tillhouse.operators.summaries import CUSTOMER_KEY
-from tillhouse.plans.incremental import Change, IncrementalWarehouse
-from tillhouse.sources import files
+from tillhouse.plans.incremental import Change, open_incremental_warehouse
 from tillhouse.streaming.job import StreamingJob
 
 
@@ -25,7 +18,7 @@ class LiveSales(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.warehouse = IncrementalWarehouse(spark, root)
+        self.warehouse = open_incremental_warehouse(spark, root)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"merge": stream.writeStream.foreachBatch(self._take_in)}
@@ -33,17 +26,17 @@ class LiveSales(StreamingJob):
     def result(self) -> DataFrame:
         return self.warehouse.table("dwd_retail_detail").read().select(*schemas.SALE)
 
-    def refresh(self, change: Change, batch_id: int) -> None:
+    def refresh(self, change: Change) -> None:
         """Update what depends on the sales, after each batch. It must be safe to repeat."""
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        self.refresh(self.warehouse.merge(batch, f"batch-{batch_id}"), batch_id)
+        self.refresh(self.warehouse.merge(batch, f"batch-{batch_id}"))
 
 
 class LiveDailySummary(LiveSales):
     """Keep the daily summary current, however late a line comes."""
 
-    def refresh(self, change: Change, batch_id: int) -> None:
+    def refresh(self, change: Change) -> None:
         self.warehouse.refresh_days(change)
 
     def result(self) -> DataFrame:
@@ -53,7 +46,7 @@ class LiveDailySummary(LiveSales):
 class LiveCustomers(LiveSales):
     """Keep the customer summary current. The result shows recency, frequency and spend."""
 
-    def refresh(self, change: Change, batch_id: int) -> None:
+    def refresh(self, change: Change) -> None:
         self.warehouse.refresh_customers(change)
 
     def result(self) -> DataFrame:
@@ -63,61 +56,3 @@ class LiveCustomers(LiveSales):
             .withColumnsRenamed({"recency_days": "r", "total_orders": "f", "total_amount": "m"})
             .select(*CUSTOMER_KEY, "last_order_date", "r", "f", "m")
         )
-
-
-class LiveSegments(LiveCustomers):
-    """Let the segment centres follow the customers as orders arrive.
-
-    After each batch the centres take one k-means step over all customers. Stepping only towards
-    those who just bought would drag every centre to a recency of 0. Scaling, cluster numbers and
-    names stay those of the first fit, so the steps are comparable.
-    """
-
-    _STEP = {
-        "step": "int",
-        "cluster": "int",
-        "user_segment": "string",
-        **dict.fromkeys(CENTRE_COLUMNS, "double"),
-        "user_count": "bigint",
-    }
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.model_path = f"{root}/segment_model.json"
-        self.steps = self.table("segment_centres", self._STEP, partition_by=("step",))
-
-    def initialise(self, history: DataFrame) -> None:
-        """Before the first start: take in the invoice lines so far, and fit step 0 on them.
-
-        It does nothing if that has been done before.
-        """
-        if files.read_json(self.spark, self.model_path):
-            return
-        self.warehouse.merge(history, "history")
-        self.warehouse.rebuild("dws_user")
-        model = SegmentModel.fit(self._rfm())
-        self._store_step(0, model, self._move(model, model.centres))
-        model.save(self.spark, self.model_path)
-
-    def refresh(self, change: Change, batch_id: int) -> None:
-        super().refresh(change, batch_id)
-        model = SegmentModel.load(self.spark, self.model_path)
-        previous = self.steps.read([(batch_id,)]).select("cluster", *CENTRE_COLUMNS).collect()
-        centres = [row[1:] for row in sorted(previous)]
-        self._store_step(batch_id + 1, model, self._move(model, centres))
-
-    def result(self) -> DataFrame:
-        """One row per step and segment, with its centre and size."""
-        return self.steps.read()
-
-    def _rfm(self) -> DataFrame:
-        return rfm_values(self.warehouse.read("dws_user"))
-
-    def _move(self, model: SegmentModel, centres: Sequence[Centre]) -> Clusters:
-        if not centres:
-            return Clusters([], [])
-        return refine_centres(model.scaling.apply(self._rfm()), centres, max_iterations=1)
-
-    def _store_step(self, step: int, model: SegmentModel, clusters: Clusters) -> None:
-        rows = model.name_clusters(clusters.to_frame(self.spark)).withColumn("step", F.lit(step))
-        self.steps.overwrite_partitions(rows)

@@ -73,17 +73,20 @@ class SegmentRevenue(StreamingJob):
         super().__init__(spark, root)
         self.segments = segments.select(*CUSTOMER_KEY, "user_segment")
         columns = {"order_date": "date", "user_segment": "string", **_REVENUE, "batch": "bigint"}
-        self.batches = self.table("segment_revenue", columns, partition_by=("batch",))
+        self.totals = self.table("segment_revenue", columns)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sales = once_each(dated_sales(stream), "order_date", *CUSTOMER_KEY, "amount")
         return {"segments": sales.writeStream.foreachBatch(self._attribute)}
 
     def result(self) -> DataFrame:
-        return self._by_segment(self.batches.read())
+        return self._by_segment(self.totals.read())
 
     def _attribute(self, sales: DataFrame, batch_id: int) -> None:
-        """Store a batch's own totals. Summing before the join keeps a hot account out of it."""
+        """Add a batch to the totals. It stays apart until the next one, so a retry replaces it.
+
+        Summing before the join keeps a hot account out of it, which a join in the stream can't.
+        """
         customers = sales.groupBy("order_date", *CUSTOMER_KEY).agg(
             F.count("*").alias("line_count"), money.total("amount").alias("total_amount")
         )
@@ -91,8 +94,13 @@ class SegmentRevenue(StreamingJob):
         attributed = join_null_safe(customers, self.segments, CUSTOMER_KEY, "left").withColumn(
             "user_segment", F.coalesce("user_segment", fallback)
         )
-        totals = self._by_segment(attributed).withColumn("batch", F.lit(batch_id))
-        self.batches.overwrite_partitions(totals)
+        latest = self._by_segment(attributed).withColumn("batch", F.lit(batch_id).cast("bigint"))
+
+        def add(stored: DataFrame) -> DataFrame:
+            earlier = self._by_segment(stored.where(F.col("batch") < batch_id))
+            return latest.union(earlier.withColumn("batch", F.lit(batch_id - 1)))
+
+        self.totals.update(add)
 
     @staticmethod
     def _by_segment(rows: DataFrame) -> DataFrame:

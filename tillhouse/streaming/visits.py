@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse import schemas
 from tillhouse.functions import dates
 from tillhouse.operators import visits
-from tillhouse.session import cached
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.streaming.messages import dated_sales, once_each
 
@@ -28,6 +27,7 @@ class OrderSessions(StreamingJob):
         folders = schemas.MONTH | {"batch": "bigint"}
         self.activity = self.table("activity", visits.ACTIVITY | folders, tuple(folders))
         self.visits = self.table("visits", visits.VISIT | schemas.MONTH, tuple(schemas.MONTH))
+        self._reached = self.table("reach", {"customer_id": "bigint", "since": "timestamp_ntz"})
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sales = dated_sales(stream).where(F.isnotnull("customer_id"))
@@ -42,16 +42,18 @@ class OrderSessions(StreamingJob):
         self.activity.overwrite_partitions(visits.activity(sales).withColumns(folders))
         new_activity = self.activity.read().where(F.col("batch") == batch_id)
         self.visits.finish_update()
-        with cached(self._reach(new_activity)) as reach:
-            self._regroup(reach)
+        self._reached.overwrite(self._reach(new_activity))
+        self._regroup(self._reached.read())
 
     def _reach(self, new_activity: DataFrame) -> DataFrame:
         """For each customer in the batch, the time ``since`` which their visits may change."""
         firsts = new_activity.groupBy("customer_id").agg(F.min("invoice_date").alias("first_at"))
-        within_reach = F.expr(f"session_end >= first_at - INTERVAL {self.max_pause:d} MINUTES")
-        earliest_start = F.min(F.when(within_reach, F.col("session_start")))
+        horizon = F.expr(f"first_at - INTERVAL {self.max_pause:d} MINUTES")
+        end = F.col("session_end")
+        recent_visits = self.visits.read().where(end >= firsts.agg(F.min(horizon)).scalar())
+        earliest_start = F.min(F.when(end >= horizon, F.col("session_start")))
         return (
-            firsts.join(self.visits.read(), "customer_id", "left")
+            firsts.join(recent_visits, "customer_id", "left")
             .groupBy("customer_id")
             .agg(F.least(F.min("first_at"), earliest_start).alias("since"))
         )
@@ -61,8 +63,15 @@ class OrderSessions(StreamingJob):
         stored_months = self.activity.read().select("year", "month").distinct()
         months = stored_months.where(F.col("year") * 12 + F.col("month") >= first_month).collect()
 
-        reached = self.activity.read(months).join(reach, "customer_id")
-        fresh = visits.visits(reached.where("invoice_date >= since"), self.max_pause)
+        # Without the rebalance the grouping would rely on the join's partitions, which keeps
+        # Spark from splitting that of a hot account.
+        reached = (
+            self.activity.read(months)
+            .join(reach, "customer_id")
+            .where("invoice_date >= since")
+            .hint("rebalance", "customer_id")
+        )
+        fresh = visits.visits(reached, self.max_pause)
 
         def replace(stored: DataFrame) -> DataFrame:
             compared = stored.join(reach, "customer_id", "left")
