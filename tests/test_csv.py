@@ -64,6 +64,11 @@ def test_broken_records_are_quarantined_with_their_file(spark, tmp_path):
     assert ("_odd 100% a+b=c.csv", "END OF EXPORT", 1) in broken
 
 
+def test_an_empty_archive_is_not_a_missing_input(spark, tmp_path):
+    unpack_exports(export_of(spark, []), str(tmp_path))
+    assert read_exports(spark, str(tmp_path)).count() == 0
+
+
 @pytest.mark.parametrize("name", ["", "absent.csv", "*.csv"])
 def test_missing_exports_are_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError):

@@ -8,15 +8,16 @@ from tillhouse.queries.catalog import QUERIES, sql_definition
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, medium_dir):
-    def check(name):
-        rows = QUERIES[name](spark.newSession(), medium_dir).collect()
-        getattr(laws, name)(rows, medium_dir)
+def outcomes(request, spark, medium_dir, odd_dir):
+    def check(name, tables):
+        data_dir = medium_dir if tables == "medium" else odd_dir
+        getattr(laws, name)(QUERIES[name](spark.newSession(), data_dir).collect(), data_dir)
 
     with start_cases(request, check) as running:
         yield running
 
 
+@pytest.mark.parametrize("tables", ["medium", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_definition(name)])
-def test_query_keeps_its_laws(request, outcomes, name):
+def test_query_keeps_its_laws(request, outcomes, name, tables):
     outcomes[request.node.nodeid].result()

@@ -187,7 +187,8 @@ def test_the_command_line_answers_sql_and_runs_queries(built, small_dir, tmp_pat
     printed = capsys.readouterr().out
     assert "21.52" in printed and "monthly_trend: " in printed
 
-    options = ["--data-dir", small_dir, "--csv", str(tmp_path)]
+    options = ["--data-dir", small_dir, "--csv", str(tmp_path / "top")]
     assert cli.main(["query", "top_countries", *options]) == 0
-    [path] = tmp_path.glob("*.csv")
+    assert cli.main(["query", "return_lines", *options]) == cli.EXIT_BAD_INPUT
+    [path] = tmp_path.glob("top/*.csv")
     assert len(path.read_bytes().splitlines()) == 11

@@ -13,11 +13,12 @@ from tillhouse.models.rfm import rfm_values
 from tillhouse.models.segments import assign_segments
 from tillhouse.plans import build, gate
 from tillhouse.plans.figures import log_figures
-from tillhouse.plans.incremental import open_incremental_warehouse, open_warehouse
+from tillhouse.plans.incremental import IncrementalWarehouse, open_warehouse
 from tillhouse.plans.progress import UnfinishedLayerError
 from tillhouse.plans.warehouse import LAYERS
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.session import create_session
+from tillhouse.sources import files
 from tillhouse.sources.exports import stream_exports
 from tillhouse.sources.feed import stream_feed
 from tillhouse.sources.inputs import read_parquet
@@ -102,7 +103,7 @@ def _resume(arguments: Arguments) -> None:
 def _merge(arguments: Arguments) -> None:
     """Take a Parquet delivery of lines or corrections into an incremental warehouse."""
     spark = create_session()
-    warehouse = open_incremental_warehouse(spark, arguments.output)
+    warehouse = IncrementalWarehouse(spark, arguments.output)
     if arguments.corrections:
         rows = read_parquet(spark, arguments.corrections, schemas.CORRECTION)
         change = warehouse.correct(rows, arguments.name)
@@ -156,10 +157,13 @@ def _streaming_job(spark: SparkSession, arguments: Arguments) -> StreamingJob:
 
 
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
+    target = arguments.csv or arguments.parquet
+    if target and files.exists(rows.sparkSession, target):
+        raise FileExistsError(f"{target} already exists")
     if arguments.csv:
         write_spreadsheet(rows, arguments.csv)
     elif arguments.parquet:
-        rows.write.parquet(arguments.parquet, mode="overwrite")
+        rows.write.parquet(arguments.parquet)
     else:
         rows.show(arguments.show, truncate=False)
 
@@ -181,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     def report(name: str, run: Callable[[Arguments], None]) -> argparse.ArgumentParser:
         options = command(name, run)
         target = options.add_mutually_exclusive_group()
-        target.add_argument("--csv", metavar="FOLDER", help="overwrite this folder with the result")
+        target.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder")
         target.add_argument("--parquet", metavar="FOLDER", help="the same, as Parquet")
         target.add_argument("--show", type=int, default=20, metavar="ROWS", help="print some rows")
         return options

@@ -29,6 +29,9 @@ from tillhouse.sources.tables import Partition, Table
 
 _DELIVERY_FOLDERS = schemas.MONTH | {"delivery": "string"}
 
+# Names the delivery that is under way, if any. Only an incremental warehouse has this file.
+_DELIVERY_JOURNAL = "ods/_delivery.json"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -65,6 +68,12 @@ class IncrementalWarehouse(Warehouse):
     "history", and replaces all earlier deliveries of lines.
     """
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._journal = f"{root}/{_DELIVERY_JOURNAL}"
+        if self.has("ods_retail") and not files.exists(spark, self._journal):
+            raise FileExistsError(f"The warehouse in {root} wasn't built as an incremental one")
+
     def table(self, name: str) -> Table:
         table = super().table(name)
         if layer_of(name) == "ods":
@@ -80,7 +89,10 @@ class IncrementalWarehouse(Warehouse):
         return self._received("ods_corrections", schemas.CORRECTION)
 
     def store(self, name: str, rows: DataFrame) -> None:
-        super().store(name, _filed(rows, "history") if layer_of(name) == "ods" else rows)
+        if layer_of(name) == "ods":
+            files.write_json(self.spark, self._journal, {"unfinished": None})
+            rows = _filed(rows, "history")
+        super().store(name, rows)
 
     def derive(self, name: str) -> DataFrame:
         return self._detail(name) if layer_of(name) == "dwd" else super().derive(name)
@@ -171,36 +183,22 @@ class IncrementalWarehouse(Warehouse):
     @contextmanager
     def _delivering(self, delivery: str) -> Iterator[None]:
         """Only the touched months are derived, so all the others have to be in order already."""
-        path = f"{self.root}/ods/_delivery.json"
-        unfinished = files.read_json(self.spark, path).get("unfinished")
+        unfinished = files.read_json(self.spark, self._journal).get("unfinished")
         if unfinished not in (None, delivery):
             raise progress.UnfinishedLayerError(f"The delivery {unfinished} must be repeated first")
         if unfinished is None and self.has("ods_retail") and not progress.is_current(self, "dwd"):
             raise progress.UnfinishedLayerError(f"The build in {self.root} must be resumed first")
-        files.write_json(self.spark, path, {"unfinished": delivery})
+        files.write_json(self.spark, self._journal, {"unfinished": delivery})
         yield
-        files.write_json(self.spark, path, {"unfinished": None})
+        files.write_json(self.spark, self._journal, {"unfinished": None})
 
 
 def open_warehouse(spark: SparkSession, root: str, incremental: bool = False) -> Warehouse:
     """The warehouse in ``root``, whatever its layout. A new one can be made ``incremental``."""
-    if incremental or _is_filed_by_month(spark, root):
-        return open_incremental_warehouse(spark, root)
+    if incremental or files.exists(spark, f"{root}/{_DELIVERY_JOURNAL}"):
+        return IncrementalWarehouse(spark, root)
     return Warehouse(spark, root)
 
 
-def open_incremental_warehouse(spark: SparkSession, root: str) -> IncrementalWarehouse:
-    """The incremental warehouse in ``root``, or a new one. It refuses the other layout."""
-    if _is_filed_by_month(spark, root) is False:
-        raise FileExistsError(f"{root} holds a warehouse that wasn't built as an incremental one")
-    return IncrementalWarehouse(spark, root)
-
-
-def _is_filed_by_month(spark: SparkSession, root: str) -> bool | None:
-    """Whether the raw table has folders instead of files, or None if it was never stored."""
-    names = files.list_names(spark, Warehouse(spark, root).path("ods_retail")) - {"_temporary"}
-    return not any(name.endswith(".parquet") for name in names) if names else None
-
-
 def _filed(rows: DataFrame, delivery: str) -> DataFrame:
     return rows.withColumns({**dates.month_fields(), "delivery": F.lit(delivery)})

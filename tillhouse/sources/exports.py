@@ -20,7 +20,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"No CSV exports at {path}") from error
-    if not text.inputFiles():
+    if text.isEmpty() and not text.inputFiles():
         raise FileNotFoundError(f"No CSV exports at {path}")
     return _named_lines(text)
 

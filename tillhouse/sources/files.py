@@ -1,6 +1,7 @@
 """Small files and folder listings, on whatever file system the cluster uses."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -13,12 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> set[str]:
-    """The names in a folder, or none if it doesn't exist."""
+def data_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder that Spark doesn't hide, fetched from the JVM one at a time."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return set()
-    return {status.getPath().getName() for status in file_system.listStatus(location)}
+    listing = file_system.listStatus(location) if file_system.exists(location) else ()
+    names = (status.getPath().getName() for status in listing)
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

@@ -51,11 +51,14 @@ class Table:
 
         Those of ``partitions`` that get no row are overwritten with none.
         """
-        before = {path: files.list_names(self.spark, path) for path in map(self._path, partitions)}
+        old_files = {
+            folder: next(files.data_names(self.spark, folder), None)
+            for folder in map(self._path, partitions)
+        }
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for path, names in before.items():
-            if names and names == files.list_names(self.spark, path):
-                self._no_rows().drop(*self.partition_by).write.parquet(path, mode="overwrite")
+        for folder, name in old_files.items():
+            if name and files.exists(self.spark, f"{folder}/{name}"):
+                self._no_rows().drop(*self.partition_by).write.parquet(folder, mode="overwrite")
 
     def update(
         self,

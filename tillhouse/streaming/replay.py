@@ -4,7 +4,6 @@ Part of the input lands, and the job catches up and stops, just as under a sched
 lands and the job resumes from its checkpoints, which proves that it can.
 """
 
-import fnmatch
 import math
 
 from pyspark.sql import DataFrame
@@ -27,7 +26,7 @@ def replay_feed(job: StreamingJob, feed: DataFrame, deliveries: int = 3) -> Data
     for landed, delivery in enumerate(split_deliveries(feed, deliveries), start=1):
         delivery.write.parquet(inbox, mode="append")
         if landed >= deliveries - 1:
-            parts = fnmatch.filter(files.list_names(job.spark, inbox), "*.parquet")
+            parts = list(files.data_names(job.spark, inbox))
             stream = stream_feed(job.spark, inbox, files_per_batch=math.ceil(len(parts) / landed))
             job.run(stream, partitions=partitions)
     return job.result()
