@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # Lets the tests' many sessions share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving time, to prove that no result depends on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

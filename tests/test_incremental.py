@@ -47,7 +47,7 @@ def test_a_merge_rewrites_only_its_months_and_keeps_the_summaries_current(wareho
     assert progress.pending_layers(warehouse) == ("dws", "ads")
 
 
-def test_corrections_outlast_later_deliveries_even_interrupted_ones(spark, warehouse, monkeypatch):
+def test_corrections_outlast_later_deliveries_even_interrupted_ones(spark, warehouse):
     corrections = [
         (1, at("2024-03-01"), *line("2", time="2024-02-10", quantity=1)),
         (2, at("2024-03-01"), *line("C3", time="2024-02-11", quantity=-5)),
@@ -55,12 +55,11 @@ def test_corrections_outlast_later_deliveries_even_interrupted_ones(spark, wareh
     warehouse.correct(frame(spark, corrections, schemas.CORRECTION), "office")
     late = [line("2", time="2024-02-10", quantity=9), line("5", time="2024-02-12")]
 
-    def fail(*arguments):
+    def fail(change):
         raise OSError("the cluster is gone")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(IncrementalWarehouse, "publish", fail)
-        warehouse.merge(lines_of(spark, late), "monday")
+    with pytest.raises(OSError):
+        warehouse.merge(lines_of(spark, late), "monday", fail)
     with pytest.raises(progress.UnfinishedLayerError, match="monday"):
         warehouse.merge(lines_of(spark, HISTORY), "tuesday")
     warehouse.merge(lines_of(spark, late), "monday")

@@ -1,3 +1,4 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -26,22 +27,36 @@ def test_only_the_named_partitions_are_replaced_or_emptied(spark, table):
     assert stored_files(f"{table.path}/year=1") == untouched
 
 
-def test_an_update_that_stops_after_clearing_the_table_loses_nothing(table, monkeypatch):
+def raise_to_twenty(rows):
+    return rows.withColumn("value", F.greatest("value", F.lit(20)))
+
+
+@pytest.fixture
+def torn_table(table, monkeypatch):
+    """The table after an update that stopped when the old files were gone and no new one there."""
     overwrite = Table.overwrite
 
     def stop_midway(self, rows):
-        overwrite(self, rows.limit(0) if self == table else rows)
         if self == table:
+            shutil.rmtree(self.path)
             raise KeyboardInterrupt
-
-    def raise_to_twenty(rows):
-        return rows.withColumn("value", F.greatest("value", F.lit(20)))
+        overwrite(self, rows)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "overwrite", stop_midway)
         table.update(raise_to_twenty)
-    table.update(raise_to_twenty)
-    assert_same_rows(table.read(), [(1, 20), (2, 20), (None, 30)])
+    return table
+
+
+def test_repeating_a_stopped_update_loses_nothing(torn_table):
+    torn_table.update(raise_to_twenty)
+    assert_same_rows(torn_table.read(), [(1, 20), (2, 20), (None, 30)])
+
+
+def test_a_stopped_update_does_not_come_back_over_a_newer_table(spark, torn_table):
+    torn_table.overwrite(frame(spark, [(7, 1)], COLUMNS))
+    torn_table.update(raise_to_twenty)
+    assert_same_rows(torn_table.read(), [(7, 20)])
 
 
 def session_stub(master, settings):

@@ -104,15 +104,13 @@ def _merge(arguments: Arguments) -> None:
     """Take a Parquet delivery of lines or corrections into an incremental warehouse."""
     spark = create_session()
     warehouse = IncrementalWarehouse(spark, arguments.output)
+    refreshes = (warehouse.refresh_days_and_trend, warehouse.refresh_customers)
     if arguments.corrections:
         rows = read_parquet(spark, arguments.corrections, schemas.CORRECTION)
-        change = warehouse.correct(rows, arguments.name)
+        warehouse.correct(rows, arguments.name, *refreshes)
     else:
         rows = read_parquet(spark, arguments.lines, schemas.RAW_LINE)
-        change = warehouse.merge(rows, arguments.name)
-    warehouse.refresh_days(change)
-    warehouse.refresh_trend()
-    warehouse.refresh_customers(change)
+        warehouse.merge(rows, arguments.name, *refreshes)
 
 
 def _stream(arguments: Arguments) -> None:

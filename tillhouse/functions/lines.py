@@ -8,22 +8,24 @@ from tillhouse.functions import money
 # An invoice number that starts with this, in upper case, marks a return.
 RETURN_PREFIX = "C"
 
+# Spelling out the null tests keeps each rule true or false, and lets the scan apply it.
+_IS_RETURN = f"(invoice_no IS NOT NULL AND startswith(invoice_no, '{RETURN_PREFIX}'))"
+_IS_VALID = "(quantity IS NOT NULL AND quantity > 0 AND unit_price IS NOT NULL AND unit_price > 0)"
+
 
 def is_return() -> Column:
-    """Whether the line is a return. Never null: a line without an invoice number is none."""
-    invoice_no = F.col("invoice_no")
-    return invoice_no.isNotNull() & invoice_no.startswith(RETURN_PREFIX)
+    """Whether the line is a return. A line without an invoice number is none."""
+    return F.expr(_IS_RETURN)
 
 
 def is_sale() -> Column:
-    """Whether the line is no return and has a quantity and a price above 0. Never null."""
-    quantity, price = F.col("quantity"), F.col("unit_price")
-    return ~is_return() & quantity.isNotNull() & (quantity > 0) & price.isNotNull() & (price > 0)
+    """Whether the line is no return and has a quantity and a price above 0."""
+    return F.expr(f"NOT {_IS_RETURN} AND {_IS_VALID}")
 
 
 def is_rejected() -> Column:
     """Whether the line is neither a sale nor a return."""
-    return ~is_return() & ~is_sale()
+    return F.expr(f"NOT {_IS_RETURN} AND NOT {_IS_VALID}")
 
 
 def reject_reason() -> Column:

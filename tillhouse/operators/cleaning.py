@@ -53,7 +53,7 @@ def narrow(lines: DataFrame, *details: str) -> DataFrame:
     winning value of an earlier one. This keeps long text out of the scan and the shuffle.
     """
     depth = max((DETAILS.index(name) + 1 for name in details), default=0)
-    return lines.select(*LINE_KEY, "quantity", "unit_price", *DETAILS[:depth])
+    return lines.selectExpr(*LINE_KEY, "quantity", "unit_price", *DETAILS[:depth])
 
 
 def select_sales(lines: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def select_sales(lines: DataFrame) -> DataFrame:
     }
     standard = [name for name in schemas.SALE if name in derived or name in lines.columns]
     added = [name for name in lines.columns if name not in schemas.SALE | schemas.RAW_LINE]
-    return lines.where(is_sale()).withColumns(derived).select(*standard, *added)
+    return lines.where(is_sale()).withColumns(derived).selectExpr(*standard, *added)
 
 
 def select_returns(lines: DataFrame) -> DataFrame:

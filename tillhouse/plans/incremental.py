@@ -6,12 +6,12 @@ from it again. That makes each step idempotent and independent of the order of d
 stop, repeat the delivery under the same name.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
@@ -19,7 +19,6 @@ from tillhouse.functions import dates
 from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import LINE_KEY, select_returns, select_sales
 from tillhouse.operators.corrections import corrected_survivors, with_corrections
-from tillhouse.operators.metrics import monthly_trend
 from tillhouse.operators.relational import join_null_safe
 from tillhouse.plans import progress
 from tillhouse.plans.warehouse import Warehouse, layer_of, tables_of
@@ -56,9 +55,9 @@ class Change:
             frozenset((row.year, row.month) for row in periods),
         )
 
-    def touches_day(self) -> Column:
-        """Whether a row's ``order_date`` is one of the touched days. Never null."""
-        return dates.is_among("order_date", self.days)
+
+# A step that brings a summary up to date after a change. It must be safe to repeat.
+Refresh = Callable[[Change], None]
 
 
 class IncrementalWarehouse(Warehouse):
@@ -97,33 +96,39 @@ class IncrementalWarehouse(Warehouse):
     def derive(self, name: str) -> DataFrame:
         return self._detail(name) if layer_of(name) == "dwd" else super().derive(name)
 
-    def merge(self, lines: DataFrame, delivery: str) -> Change:
-        """Merge invoice lines into the stored sales and returns.
+    def merge(self, lines: DataFrame, delivery: str, *refreshes: Refresh) -> Change:
+        """Merge invoice lines into the stored sales and returns, then run the ``refreshes``.
 
-        ``delivery`` must name these rows and no others. The sender's fields may be absent.
+        ``delivery`` must name these rows and no others. It only counts as taken in once all steps
+        are done. The sender's fields may be absent.
         """
         absent = [
             f"CAST(NULL AS {kind}) AS {name}"
             for name, kind in schemas.SENDER_FIELDS.items()
             if name not in lines.columns
         ]
-        return self._take_in(self.table("ods_retail"), lines.selectExpr("*", *absent), delivery)
+        raw = self.table("ods_retail")
+        return self._take_in(raw, lines.selectExpr("*", *absent), delivery, refreshes)
 
-    def correct(self, corrections: DataFrame, delivery: str) -> Change:
-        """Upsert corrections into the stored sales and returns. The latest per line counts."""
-        return self._take_in(self.corrections, corrections, delivery)
+    def correct(self, corrections: DataFrame, delivery: str, *refreshes: Refresh) -> Change:
+        """Like ``merge``, for corrections. The latest per line replaces whatever was received."""
+        return self._take_in(self.corrections, corrections, delivery, refreshes)
 
     def refresh_days(self, change: Change) -> None:
         """Upsert the touched days into ``dws_daily``. A day left without sales loses its row."""
-        touched = change.touches_day()
+        if not self.has("dws_daily"):
+            self.rebuild("dws_daily")
+            return
+        touched = dates.is_among("order_date", change.days)
         sales = self.table("dwd_retail_detail").read(change.months).where(touched)
         fresh = summaries.summarise_days(sales)
         self.table("dws_daily").update(lambda stored: stored.where(~touched).unionByName(fresh))
         self.publish("dws_daily")
 
-    def refresh_trend(self) -> None:
-        """Bring ``ads_monthly_trend`` up to date with ``dws_daily``."""
-        self.store("ads_monthly_trend", monthly_trend(self.read("dws_daily")))
+    def refresh_days_and_trend(self, change: Change) -> None:
+        """``refresh_days``, and bring ``ads_monthly_trend`` up to date with them."""
+        self.refresh_days(change)
+        self.rebuild("ads_monthly_trend")
 
     def refresh_customers(self, change: Change) -> None:
         """Upsert the affected customers into ``dws_user``, and advance everyone's recency.
@@ -131,6 +136,9 @@ class IncrementalWarehouse(Warehouse):
         Affected is whoever is named on any received row with a touched key. That includes the
         customer who just lost a line, and stays true when the step is repeated.
         """
+        if not self.has("dws_user"):
+            self.rebuild("dws_user")
+            return
         received = self._rows_received(change.months)
         competing = join_null_safe(received, change.keys, LINE_KEY, "semi")
         # Once the list is stored Spark knows its size, and broadcasts it if it is short enough.
@@ -165,7 +173,9 @@ class IncrementalWarehouse(Warehouse):
             return select_sales(corrected_survivors(received, keep_together="invoice_no"))
         return select_returns(corrected_survivors(received)).withColumns(dates.month_fields())
 
-    def _take_in(self, table: Table, rows: DataFrame, delivery: str) -> Change:
+    def _take_in(
+        self, table: Table, rows: DataFrame, delivery: str, refreshes: Sequence[Refresh]
+    ) -> Change:
         def keep() -> None:
             table.overwrite_partitions(_filed(rows, delivery))
 
@@ -178,6 +188,7 @@ class IncrementalWarehouse(Warehouse):
                 change, _ = run_together(self.spark, [partial(Change.of, rows), keep])
             with progress.building(self, "dwd"):
                 run_together(self.spark, (partial(rewrite, name) for name in tables_of("dwd")))
+            run_together(self.spark, (partial(refresh, change) for refresh in refreshes))
         return change
 
     @contextmanager

@@ -11,7 +11,6 @@ ads  business reports: segments, monthly trend, top products, repurchase rate
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import money
@@ -139,11 +138,11 @@ class Warehouse:
     def _stock_take(self, name: str) -> DataFrame:
         rows = self.read(name)
         amounts = [column for column in ("amount", "total_amount", "m") if column in rows.columns]
-        revenue = F.sum(amounts[0]) if amounts else F.lit(None)
-        return rows.agg(
-            F.lit(layer_of(name)).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            revenue.cast(money.total_type()).alias("total_amount"),
+        revenue = f"sum({amounts[0]})" if amounts else "NULL"
+        return rows.selectExpr(
+            f"'{layer_of(name)}' AS layer",
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"{len(rows.columns)} AS column_count",
+            f"CAST({revenue} AS {money.total_type()}) AS total_amount",
         )

@@ -54,10 +54,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.rebuild("dws_daily")
     refreshed: set[str | None] = set()
     for name, lines in _deliveries(spark, data_dir, 2):
-        change = warehouse.merge(lines, name)
-        warehouse.refresh_days(change)
-        warehouse.refresh_trend()
-        refreshed |= change.days
+        refreshed |= warehouse.merge(lines, name, warehouse.refresh_days_and_trend).days
     days = warehouse.read("dws_daily")
     return days.withColumn("refreshed", dates.is_among("order_date", refreshed))
 
@@ -74,7 +71,7 @@ def customer_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_history(spark, data_dir)
     warehouse.rebuild("dws_user")
     for name, lines in _deliveries(spark, data_dir, 2):
-        warehouse.refresh_customers(warehouse.merge(lines, name))
+        warehouse.merge(lines, name, warehouse.refresh_customers)
     return warehouse.read("dws_user")
 
 

@@ -129,5 +129,8 @@ REPURCHASE_RATE = {
 
 def ddl(columns: Columns) -> str:
     """The schema as the DDL text that Spark's readers take."""
-    money_types = {AMOUNT: money.amount_type(), TOTAL: money.total_type()}
-    return ", ".join(f"`{name}` {money_types.get(kind, kind)}" for name, kind in columns.items())
+    money_types = {AMOUNT: money.amount_type, TOTAL: money.total_type}
+    return ", ".join(
+        f"`{name}` {money_types[kind]() if kind in money_types else kind}"
+        for name, kind in columns.items()
+    )

@@ -43,8 +43,10 @@ class Table:
         return reader.option("basePath", self.path).parquet(*stored).selectExpr(*self.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table, and with it any update that was left unfinished."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+        if files.exists(self.spark, self._journal):
+            files.write_json(self.spark, self._journal, {"pending": False})
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the other files alone.
@@ -86,7 +88,7 @@ class Table:
             self.overwrite(self._staged.read())
         else:
             self.overwrite_partitions(self._staged.read(), journal["partitions"])
-        files.write_json(self.spark, self._journal, {"pending": False})
+            files.write_json(self.spark, self._journal, {"pending": False})
 
     @property
     def _staged(self) -> "Table":

@@ -30,7 +30,7 @@ class LiveSales(StreamingJob):
         """Update what depends on the sales, after each batch. It must be safe to repeat."""
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        self.refresh(self.warehouse.merge(batch, f"batch-{batch_id}"))
+        self.warehouse.merge(batch, f"batch-{batch_id}", self.refresh)
 
 
 class LiveDailySummary(LiveSales):
