@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import line, lines_of
+from tillhouse.operators.cleaning import deduplicate
 from tillhouse.queries import cleaning, summaries, trends
 from tillhouse.queries.catalog import QUERIES
 
@@ -26,8 +29,14 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan_of(name))
 
 
-def test_copies_are_dropped_before_the_only_shuffle(plan_of):
-    after_shuffle, before_shuffle = plan_of("dedup_lines").split("Exchange")
+def test_deduplication_takes_one_shuffle_and_one_sort(plan_of):
+    assert re.findall(r"Sort|Exchange", plan_of("dedup_lines")) == ["Sort", "Exchange"]
+
+
+def test_copies_of_a_hot_line_are_dropped_before_their_shuffle(spark, capsys):
+    copies = lines_of(spark, [line()]).withColumn("copy", F.expr("explode(sequence(1, 50000))"))
+    deduplicate(copies, keep_together="invoice_no").explain()
+    *_, after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle
 
 

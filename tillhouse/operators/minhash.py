@@ -11,6 +11,7 @@ A ``member`` is any orderable value that identifies a set. Pairs come as ``(a, b
 import json
 import random
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,9 @@ class Buckets:
         generator = random.Random(0)
         orders = [generator.sample(range(HASHES), HASHES) for _ in range(bands)]
         pending = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        for width in WIDTHS:
-            members = _shared_buckets(pending, [order[:width] for order in orders])
+        pending = pending.withColumn("bucket", F.col("band"))
+        for read, width in pairwise((0, *WIDTHS)):
+            members = _split(pending, [order[read:width] for order in orders])
             self._small.append(members.where(F.col("count") <= bucket_size))
             crowded = members.where(F.col("count") > bucket_size)
             if crowded.isEmpty():
@@ -96,10 +98,11 @@ class Buckets:
         )
 
 
-def _shared_buckets(sets: DataFrame, positions_by_band: list[list[int]]) -> DataFrame:
+def _split(sets: DataFrame, positions_by_band: list[list[int]]) -> DataFrame:
+    """Split each ``bucket`` by the hashes at its band's positions. Lone members drop out."""
     positions = F.from_json(F.lit(json.dumps(positions_by_band)), "array<array<int>>")
     hashes = F.transform(positions[F.col("band")], lambda position: F.col("signature")[position])
-    members = sets.select(F.xxhash64("band", hashes).alias("bucket"), "member", "band")
+    members = sets.select(F.xxhash64("bucket", hashes).alias("bucket"), "member", "band")
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("count"), F.min("member").alias("leader")
     )

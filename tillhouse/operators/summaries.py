@@ -55,6 +55,11 @@ def summarise_customers(
     return with_recency(customer_totals(sales, by_country), as_of or latest_order_date(sales))
 
 
+def product_revenue(sales: DataFrame) -> DataFrame:
+    """Only the ``total_amount`` of each product, which is all that a ranking needs."""
+    return sales.groupBy("stock_code").agg(money.total("amount").alias("total_amount"))
+
+
 def product_totals(sales: DataFrame) -> DataFrame:
     """The product summary without descriptions."""
     return sales.groupBy("stock_code").agg(

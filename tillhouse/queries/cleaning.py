@@ -22,7 +22,7 @@ from tillhouse.sources.inputs import read_input
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unchanged raw row per invoice, product and time: the same one on every run."""
-    return cleaning.deduplicate(read_lines(spark, data_dir))
+    return cleaning.deduplicate(read_lines(spark, data_dir), keep_together="invoice_no")
 
 
 DEDUP_LINES_SQL = SURVIVORS_SQL

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import money
 from tillhouse.models import categories
 from tillhouse.operators import products, rankings
+from tillhouse.operators.summaries import product_revenue
 from tillhouse.queries._facts import (
     DATED_SALES_SQL,
     RETURNS_SQL,
@@ -18,9 +18,7 @@ from tillhouse.sources.scratch import checkpoint
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products as A (the first 80% of revenue), B (up to 95%) or C."""
-    sales = read_sales(spark, data_dir, by="stock_code")
-    revenue = sales.groupBy("stock_code").agg(money.total("amount").alias("total_amount"))
-    return rankings.abc_classes(revenue)
+    return rankings.abc_classes(product_revenue(read_sales(spark, data_dir, by="stock_code")))
 
 
 PRODUCT_ABC_CLASSES_SQL = f"""
@@ -56,10 +54,9 @@ FROM named GROUP BY stock_code
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category, learned from the names, with its own and the category's revenue."""
     sales = read_sales(spark, data_dir, "description", by="stock_code")
-    revenue = sales.groupBy("stock_code").agg(money.total("amount").alias("total_amount"))
     named = products.product_names(sales).select("stock_code", "product_name")
-    categorised = categories.categorise(checkpoint(named.join(revenue, "stock_code")))
-    return categories.with_category_totals(categorised)
+    named = checkpoint(named.join(product_revenue(sales), "stock_code"))
+    return categories.with_category_totals(categories.categorise(named))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,19 @@
 """The summaries and business metrics of the warehouse, straight from the raw lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import metrics, summaries
-from tillhouse.queries._facts import SALES_SQL, percent_sql, quotient_sql, read_sales, total_sql
+from tillhouse.operators.cleaning import clean_sales
+from tillhouse.operators.relational import join_null_safe
+from tillhouse.queries._facts import (
+    SALES_SQL,
+    percent_sql,
+    quotient_sql,
+    read_lines,
+    read_sales,
+    total_sql,
+)
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +103,12 @@ FROM ({DAILY_SUMMARY_SQL}) GROUP BY year, month
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the highest gross revenue, ranked."""
-    return metrics.top_products(product_summary(spark, data_dir))
+    revenue = summaries.product_revenue(read_sales(spark, data_dir, by="stock_code"))
+    best = F.broadcast(metrics.top_products(revenue).select("stock_code"))
+    # Descriptions and distinct counts are the costly part, and only these twenty need them.
+    lines = join_null_safe(read_lines(spark, data_dir), best, ["stock_code"], "semi")
+    sales = clean_sales(lines, keep_together=None)
+    return metrics.top_products(summaries.summarise_products(sales))
 
 
 TOP_PRODUCTS_SQL = f"""

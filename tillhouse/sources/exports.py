@@ -4,24 +4,21 @@ Exports mix two record layouts, repeat their headers and hold broken records, wh
 scan can't tell apart. ``operators.records`` sorts the lines out and parses the good ones.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.files import must_exist
+
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The ``(file_name, raw_line)`` rows of a file, a folder tree or a glob.
 
     Raises ``FileNotFoundError`` if there is no file, so a job can stop before it writes.
     """
-    try:
+    with must_exist(path):
         text = spark.read.option("recursiveFileLookup", True).text(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"No CSV exports at {path}") from error
     if text.isEmpty() and not text.inputFiles():
-        raise FileNotFoundError(f"No CSV exports at {path}")
+        raise FileNotFoundError(f"There is no file in {path}")
     return _named_lines(text)
 
 

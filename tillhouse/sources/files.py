@@ -2,9 +2,11 @@
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+@contextmanager
+def must_exist(path: str) -> Iterator[None]:
+    """Turn a reader's complaint that ``path`` is missing into ``FileNotFoundError``."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"There is no input at {path}") from error
+
+
 def data_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder that Spark doesn't hide, fetched from the JVM one at a time."""
     file_system, location = _locate(spark, folder)

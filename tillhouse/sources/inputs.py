@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.sources.files import must_exist
 
 INPUT_TABLES = {
     "invoice_lines": schemas.RAW_LINE,
@@ -25,4 +26,5 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
     """Read Parquet with a declared schema. Columns that the files lack are null."""
-    return spark.read.schema(schemas.ddl(columns)).parquet(path)
+    with must_exist(path):
+        return spark.read.schema(schemas.ddl(columns)).parquet(path)
