@@ -1,4 +1,4 @@
-"""Live revenue monitors: running totals in Spark's state, where a late message still counts."""
+"""Live revenue monitors, in which a line counts however late it is sent."""
 
 from collections.abc import Iterable
 from datetime import date, timedelta
@@ -151,8 +151,11 @@ class TrendingProducts(StreamingJob):
         covered = {start + offset for start in starts for offset in offsets}
         touched = dates.is_among("window_start", starts)
         every_start = F.sequence(F.date_sub("order_date", self.days - 1), "order_date")
+        # A product has one row per day, so it is shuffled before each is copied to its windows.
         windows = (
             self.daily.read(_months(covered))
+            .where(dates.is_among("order_date", covered))
+            .repartition("stock_code")
             .withColumn("window_start", F.explode(every_start))
             .where(touched)
             .groupBy("window_start", "stock_code")

@@ -14,9 +14,9 @@ from tillhouse.sources.exports import stream_exports, unpack_exports
 from tillhouse.sources.feed import split_deliveries, stream_feed
 from tillhouse.streaming.job import StreamingJob
 
-# A state partition has a fixed cost in every batch, so it should hold at least the first number of
-# messages. With more than the second it gets slow to restore.
-MESSAGES_PER_PARTITION = (20_000, 20_000_000)
+# A small state partition isn't worth its fixed cost per batch, and a large one is slow to restore.
+MIN_MESSAGES_PER_PARTITION = 20_000
+MAX_MESSAGES_PER_PARTITION = 20_000_000
 
 
 def replay_feed(job: StreamingJob, feed: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -46,5 +46,6 @@ def replay_exports(job: StreamingJob, archive: DataFrame) -> DataFrame:
 
 def _state_partitions(feed: DataFrame) -> int:
     messages = feed.count()
-    most, fewest = (math.ceil(messages / size) for size in MESSAGES_PER_PARTITION)
-    return max(1, fewest, min(most, feed.sparkSession.sparkContext.defaultParallelism))
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(messages / MIN_MESSAGES_PER_PARTITION))
+    return max(1, worthwhile, math.ceil(messages / MAX_MESSAGES_PER_PARTITION))

@@ -48,10 +48,10 @@ class OrderSessions(StreamingJob):
     def _reach(self, new_activity: DataFrame) -> DataFrame:
         """For each customer in the batch, the time ``since`` which their visits may change."""
         firsts = new_activity.groupBy("customer_id").agg(F.min("invoice_date").alias("first_at"))
-        horizon = F.expr(f"first_at - INTERVAL {self.max_pause:d} MINUTES")
+        reach_back = F.expr(f"first_at - INTERVAL {self.max_pause:d} MINUTES")
         end = F.col("session_end")
-        recent_visits = self.visits.read().where(end >= firsts.agg(F.min(horizon)).scalar())
-        earliest_start = F.min(F.when(end >= horizon, F.col("session_start")))
+        recent_visits = self.visits.read().where(end >= firsts.agg(F.min(reach_back)).scalar())
+        earliest_start = F.min(F.when(end >= reach_back, F.col("session_start")))
         return (
             firsts.join(recent_visits, "customer_id", "left")
             .groupBy("customer_id")
