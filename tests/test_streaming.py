@@ -12,10 +12,12 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tillhouse import cli, schemas
 from tillhouse.queries.catalog import sql_definition
 from tillhouse.queries.segments import rfm_assign
+from tillhouse.sources.exports import stream_exports
 from tillhouse.sources.feed import stream_feed
 from tillhouse.sources.inputs import input_path
 from tillhouse.streaming import live_tables, monitors
 from tillhouse.streaming.alerts import QuickReturns
+from tillhouse.streaming.ingest import ExportIngest
 from tillhouse.streaming.visits import OrderSessions
 
 JOBS = {
@@ -92,3 +94,29 @@ def test_a_horizon_expires_message_numbers_but_not_late_lines(spark, tmp_path):
     )
     state = spark.read.format("statestore").load(f"{root}/_progress/hours", operatorId=1)
     assert_same_rows(state.select("key.feed_id"), [(2,), (3,)])
+
+
+def test_a_running_ingest_loads_each_landing_file_once_across_a_stop(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = ExportIngest(spark, str(tmp_path / "job"))
+
+    def land(name):
+        # A made-up export with one good and one cut-off record, moved in whole as a sender must.
+        (tmp_path / name).write_text("1,MUG,,1,2024-01-02 09:00:00,2.5,1,UK\n2,MUG,CUT O\n")
+        (tmp_path / name).rename(inbox / name)
+
+    land("first.csv")
+    queries = job.start(stream_exports(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert job.result().count() == 1
+    finally:
+        for query in queries:
+            query.stop()
+    land("second.csv")
+    job.run(stream_exports(spark, str(inbox)))
+
+    for table in (job.raw, job.quarantine):
+        assert_same_rows(table.read().select("file_name"), [("first.csv",), ("second.csv",)])

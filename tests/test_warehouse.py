@@ -9,9 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import frame
+from tests.builders import arrow_table, at, frame, line
 from tests.comparison import assert_same_rows, stored_files
 from tillhouse import cli, schemas
+from tillhouse.models.segments import SEGMENT_NAMES
 from tillhouse.operators import metrics, summaries
 from tillhouse.plans import build, gate, progress, recipes
 from tillhouse.plans.figures import log_figures
@@ -180,6 +181,35 @@ def test_an_adopted_raw_table_is_never_overwritten(spark, built, tmp_path):
         warehouse.store("ods_retail", warehouse.read("ods_retail"))
 
 
+def test_a_failed_check_has_its_own_exit_status(spark, export, tmp_path):
+    limits = str(tmp_path / "limits.parquet")
+    pq.write_table(arrow_table([("ods_retail", 17, None)], schemas.ROW_LIMIT), limits)
+    options = ["--data-path", export, "--output", str(tmp_path), "--limits", limits]
+    assert cli.main(["build", *options]) == cli.EXIT_GATE_FAILED
+
+
+def test_the_segment_streams_start_from_the_nightly_warehouse(spark, built, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    messages = [
+        (number, at("2011-04-10"), *line(str(number), time="2011-04-10", customer=customer))
+        for number, customer in enumerate([1, 99, None])
+    ]
+    pq.write_table(arrow_table(messages, schemas.FEED_MESSAGE), inbox / "feed.parquet")
+    for job in ("segment-revenue", "segments", "segments"):
+        options = ["--inbox", str(inbox), "--output", str(tmp_path / job), "--partitions", "1"]
+        assert cli.main(["stream", job, "--warehouse", built.root, *options]) == 0
+
+    revenue = spark.read.parquet(f"{tmp_path}/segment-revenue/segment_revenue.parquet")
+    assert {row.user_segment for row in revenue.collect()} == {
+        SEGMENT_NAMES[0],
+        "unsegmented",
+        "anonymous",
+    }
+    steps = spark.read.parquet(f"{tmp_path}/segments/segment_centres.parquet")
+    assert_same_rows(steps.groupBy("step").sum("user_count"), [(0, 4), (1, 5)])
+
+
 def test_the_command_line_answers_sql_and_runs_queries(built, small_dir, tmp_path, capsys):
     question = "SELECT max(total_amount) FROM dws_country"
     assert cli.main(["sql", question, "--warehouse", built.root]) == 0

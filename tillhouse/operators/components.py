@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected two-column ``edges``, a label of its ``component``."""
     edges = checkpoint(edges.toDF("a", "b"))
     merges = [_merge_targets(edges, seed=0)]
-    while not (edges := _contract(edges, merges[-1])).isEmpty():
+    while not (edges := _merged_edges(edges, merges[-1])).isEmpty():
         merges.append(_merge_targets(edges, seed=len(merges)))
 
     labels = merges.pop()
@@ -38,7 +38,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return checkpoint(
         edges.join(targets.toDF("a", "new_a"), "a")
         .join(targets.toDF("b", "new_b"), "b")
