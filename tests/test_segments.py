@@ -63,6 +63,13 @@ def test_constant_measures_and_single_rows_score_zero(spark):
     assert standardise(rfm_of(spark, [(1, 2, 3)])).select(*Z_SCORES).collect() == [(0, 0, 0)]
 
 
+def test_refining_breaks_ties_downwards_and_leaves_unused_centres_alone(spark):
+    rows = [(0.0, 0.0, 0.0), (-2.0, 0.0, 0.0), (None, None, None)]
+    points = frame(spark, rows, dict.fromkeys(Z_SCORES, "double"))
+    centres = [(-1.0, 0.0, 0.0), (1.0, 0.0, 0.0)]
+    assert clustering.refine_centres(points, centres) == (centres, [2, 0])
+
+
 def test_more_clusters_than_distinct_points_are_skipped(spark):
     features = standardise(rfm_of(spark, [(1, 1, 1), (1, 1, 1), (9, 9, 9)]))
     rated = clustering.compare_cluster_counts(features, [2, 3])

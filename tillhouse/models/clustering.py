@@ -64,22 +64,26 @@ def fit_centres(
         return run_together(points.sparkSession, fits)
 
 
+def move_centres(features: DataFrame, centres: Sequence[Centre]) -> Clusters:
+    """One k-means step: move each centre to the mean of its nearest points, if it has any.
+
+    It is one scan, which shuffles a row per task and cluster.
+    """
+    moved = Clusters(list(centres), [0] * len(centres))
+    groups = features.where("z_r IS NOT NULL").groupBy(nearest_centre(centres))
+    for number, mean, size in groups.agg(F.array(*map(F.avg, Z_SCORES)), F.count("*")).collect():
+        moved.centres[number], moved.sizes[number] = tuple(mean), size
+    return moved
+
+
 def refine_centres(
     features: DataFrame, centres: Sequence[Centre], max_iterations: int = MAX_ITERATIONS
 ) -> Clusters:
-    """Run Lloyd's algorithm from the given centres, which keep their numbers.
-
-    It stops after an iteration that moves no point to another cluster. A centre without points
-    stays where it is. Each iteration is one scan that shuffles a row per task and cluster.
-    """
+    """Move the given centres, which keep their numbers, until no point changes its cluster."""
     clusters = Clusters(list(centres), [0] * len(centres))
-    summary = (F.array(*map(F.avg, Z_SCORES)), F.count("*"))
-    with cached(features.where(F.isnotnull("z_r")).select(*Z_SCORES)) as points:
+    with cached(features.select(*Z_SCORES)) as points:
         for _ in range(max_iterations):
-            before, clusters = clusters, Clusters(list(clusters.centres), [0] * len(centres))
-            groups = points.groupBy(nearest_centre(before.centres)).agg(*summary)
-            for number, mean, size in groups.collect():
-                clusters.centres[number], clusters.sizes[number] = tuple(mean), size
+            before, clusters = clusters, move_centres(points, clusters.centres)
             if clusters.has_members_of(before):
                 break
     return clusters
@@ -133,9 +137,8 @@ def compare_cluster_counts(
 
 
 def _fit(points: DataFrame, k: int, seed: int) -> list[Centre]:
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(
-        points.select(feature_vector(Z_SCORES))
-    )
+    vectors = points.select(feature_vector(Z_SCORES))
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors)
     found = [tuple(centre.tolist()) for centre in model.clusterCenters()]
     centres = [centre for centre, size in zip(found, model.summary.clusterSizes) if size]
 

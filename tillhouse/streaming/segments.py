@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
 from tillhouse.functions import money
-from tillhouse.models.clustering import CENTRE_COLUMNS, Centre, refine_centres
+from tillhouse.models.clustering import CENTRE_COLUMNS, Centre, move_centres
 from tillhouse.models.rfm import buyer_totals, rfm_values
 from tillhouse.models.segments import SegmentModel
 from tillhouse.operators.summaries import CUSTOMER_KEY, with_recency
@@ -91,6 +91,6 @@ class LiveSegments(StreamingJob):
         self, step: int, model: SegmentModel, rfm: DataFrame, centres: Sequence[Centre]
     ) -> None:
         if centres:
-            clusters = refine_centres(model.scaling.apply(rfm), centres, max_iterations=1)
+            clusters = move_centres(model.scaling.apply(rfm), centres)
             rows = model.name_clusters(clusters.to_frame(self.spark))
             self.steps.overwrite_partitions(rows.withColumn("step", F.lit(step)))
