@@ -13,7 +13,7 @@ period is worked out in sequence; all blocks find their slots in it by a join.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.shuffles import ROW_KEY, row_key, stored
+from tillhouse.llm.shuffles import ROW_KEY, keyed_rows, row_key, stored
 from tillhouse.operators.relational import join_null_safe
 from tillhouse.operators.running import with_preceding
 
@@ -103,12 +103,10 @@ def damped_schedule(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """The documents that begin inside the mix, whole, in its order and as often as it has them."""
-    beginnings = (
-        schedule.where("in_mix AND start = 0")
-        .select(F.struct(*ROW_KEY, "source").alias("key"), "position")
-    )
-    keyed = docs.select(F.struct(*row_key(), "source").alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(beginnings, "key").orderBy("position").select("row.*")
+    key = F.struct(*ROW_KEY, "source").alias("key")
+    beginnings = schedule.where("in_mix AND start = 0").select(key, "position")
+    rows = keyed_rows(docs, "source").dropDuplicates(["key"])
+    return rows.join(beginnings, "key").orderBy("position").select("row.*")
 
 
 def _cut_into_blocks(docs: DataFrame, block_size: int, epochs: int, seed: int) -> DataFrame:

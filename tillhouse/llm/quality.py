@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import quantiles
-from tillhouse.llm.shuffles import ROW_KEY, join_spread, row_key, stored
+from tillhouse.llm.shuffles import ROW_KEY, join_spread, keyed_rows, row_key, stored
 from tillhouse.operators.relational import join_null_safe
 
 GROUP = ["lang", "source"]
@@ -77,8 +77,7 @@ def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``judge_quality`` keeps under ``options``, with all their columns unchanged."""
     kept = judge_quality(docs, **options).where("kept")
     kept = kept.select(F.struct(*ROW_KEY, *GROUP).alias("key"))
-    keyed = docs.select(F.struct(*row_key(), *GROUP).alias("key"), F.struct("*").alias("row"))
-    return keyed.join(kept, "key", "left_semi").select("row.*")
+    return keyed_rows(docs, *GROUP).join(kept, "key", "left_semi").select("row.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:

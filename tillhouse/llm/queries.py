@@ -6,12 +6,16 @@ They report sizes and digests where the operators return texts, so that two runs
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import mixing, pieces, quality
+from tillhouse.llm import embeddings, mixing, pieces, quality, repeats
+from tillhouse.llm.jaccard import ShingleJoin
+from tillhouse.llm.language_id import LanguageIdentifier
+from tillhouse.llm.language_model import ContextTreeModel, WordModel
 from tillhouse.llm.piece_model import PieceModel
-from tillhouse.llm.shuffles import ROW_KEY
+from tillhouse.llm.shuffles import ROW_KEY, stored
+from tillhouse.llm.toxicity import SpanTagger
 from tillhouse.sources.inputs import input_path, read_parquet
 
 CORPUS_TABLES = {
@@ -73,3 +77,63 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "failed_rules",
     )
+
+
+def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A fifth of the labels is held out."""
+    docs, held_out = read_corpus(spark, data_dir), _fold(5) == 0
+    tagger = SpanTagger.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    tagged = tagger.tag(docs)
+    return tagged.select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 75% Jaccard similarity in five-word shingles."""
+    return ShingleJoin.build(read_corpus(spark, data_dir)).components().drop(*ROW_KEY)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group under a cosine of 0.98 within its label."""
+    return embeddings.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a context tree and a word baseline. A seventh is held out."""
+    docs, held_out = read_corpus(spark, data_dir), _fold(7) == 2
+    training = docs.where(~held_out)
+    words = WordModel.fit(training)
+    baseline = stored(words.score(docs).withColumnRenamed("score", "base_score"))
+    scores = ContextTreeModel.fit(training).score(docs).drop("doc_id").dropDuplicates(ROW_KEY)
+    return baseline.join(scores, ROW_KEY).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(words.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 200 bytes are removed."""
+    return repeats.remove_repeats(read_corpus(spark, data_dir)).select(
+        "row.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of the documents is held out."""
+    docs, held_out = read_corpus(spark, data_dir), _fold(3) == 1
+    found = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def _fold(n_folds: int) -> Column:
+    """A document's fold, which any other tool can work out from its id. A null id is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds, F.lit(-1))

@@ -10,6 +10,8 @@ from tillhouse.sources.scratch import scratch_table
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 ROW_KEY = ["row_id", "row_check"]
 
 
@@ -51,3 +53,18 @@ def join_spread(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Store ``table``, and mark it for broadcast if its ``row_bytes`` add up to little.
+
+    A larger table is left to a shuffle join, which gives the same rows.
+    """
+    table = stored(table)
+    n_bytes = table.agg(F.zeroifnull(F.sum(F.lit(row_bytes)))).first()[0]
+    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
+
+
+def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
+    """Each whole ``row``, whatever its columns are called, under a ``key`` that extends its row key."""
+    return docs.select(F.struct(*row_key(), *more).alias("key"), F.struct("*").alias("row"))

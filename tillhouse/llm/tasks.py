@@ -89,8 +89,7 @@ def stream_past(
 ) -> DataFrame:
     """Call ``meet`` with all residents of a ``shard`` and an iterator over its visitors.
 
-    This is a cogroup in which only one side has to fit in memory. Shards are numbered from 0, and
-    one without residents gives no rows.
+    This is a cogroup in which only one side has to fit in memory. Shards are numbered from 0.
     """
     resident_columns, visitor_columns = residents.columns, visitors.columns
 
@@ -102,7 +101,7 @@ def stream_past(
             if n_residents < batch.num_rows:
                 batches = itertools.chain([batch.slice(n_residents)], batches)
                 break
-        if any(batch.num_rows for batch in held):
+        if held:
             home = pa.concat_batches(held)
             held.clear()
             yield from meet(home, (batch.select(visitor_columns) for batch in batches))
