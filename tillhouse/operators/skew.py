@@ -1,15 +1,19 @@
-"""Keeping the work even: finding hot keys, and spreading rows that are small but costly."""
+"""Keeping the work even: finding hot keys, salting joins, and spreading small but costly rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.relational import join_null_safe
+
 SAMPLED_SHARE = 0.01
 
 # No task is held up by fewer rows than this, whatever their share.
 MIN_HOT_ROWS = 10_000
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def is_hot(rows: DataFrame, key: str) -> Column:
     """Whether a row's ``key`` would fill over half a shuffle partition by itself. Never null.
@@ -45,5 +49,36 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, where null is a key like any other.
+
+    A key's rows are salted by their ``spread_by`` column, and its table rows are copied only to the
+    salts that occur. A hot key is thus spread over all tasks, and a rare one is hardly copied.
+    ``rows`` are read twice, so they should be stored.
+    """
+    n_salts = 4 * _shuffle_partitions(rows)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``join_spread``, or a broadcast join if the stored ``table`` is measured to be small."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    if table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= _broadcast_limit(rows):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    return join_spread(rows, table, keys, spread_by, how)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    """A session that has turned Spark's own broadcasts off gets none from here either."""
+    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return -1 if turned_off else MAX_BROADCAST_BYTES
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
