@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.shuffles import join_spread, stored
+from tillhouse.llm.shuffles import stored
 from tillhouse.llm.tasks import Batches, flat_lists, list_column
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.running import with_preceding
+from tillhouse.operators.skew import join_spread
 
 SIGNATURE_BITS = 62
 

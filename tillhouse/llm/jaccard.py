@@ -25,14 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import offsets_of, owners_of, ranges, reduce_items
 from tillhouse.llm.prefixes import CLASS_LIMITS, prefix_signatures, shingle_sets
 from tillhouse.llm.recurrence import Entries, recurring_entries
-from tillhouse.llm.shuffles import (
-    ROW_KEY,
-    broadcast_if_small,
-    join_spread,
-    keyed_rows,
-    row_key,
-    stored,
-)
+from tillhouse.llm.shuffles import ROW_KEY, broadcast_if_small, keyed_rows, row_key, stored
 from tillhouse.llm.tasks import (
     Batches,
     flat_lists,
@@ -44,6 +37,7 @@ from tillhouse.llm.tasks import (
     text_slices,
 )
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.skew import join_spread
 
 # What a shard holds per shingle: the shingle and about one indexed signature.
 _BYTES_PER_SHINGLE = 32

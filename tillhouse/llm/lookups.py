@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import reduce_items, run_starts
-from tillhouse.llm.shuffles import ROW_KEY, join_spread, row_key, stored
+from tillhouse.llm.shuffles import ROW_KEY, row_key, stored
 from tillhouse.llm.tasks import Batches, list_column, text_bytes, text_slices
+from tillhouse.operators.skew import join_spread
 
 # Takes texts, and returns their signed 64-bit keys and each text's offsets into them.
 Extract = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]

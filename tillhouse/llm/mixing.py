@@ -30,14 +30,14 @@ def damped_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 200
     """A ``weight`` and a ``target`` size per ``source`` that keep large sources from dominating.
 
     A source of ``r`` times the mean size aims at ``r ** exponent`` times the mean, and one below the
-    mean at its own size. Weights are the targets' shares in parts of ``resolution``, at least 1.
+    mean at its own size. Weights are the targets' shares in parts of ``resolution``, rounded up.
     """
     sizes = stored(docs.groupBy("source").agg(F.sum(document_size()).alias("size")))
     mean = sizes.agg(F.avg("size")).scalar()
     damped = F.ceil(mean * F.pow(F.col("size") / mean, exponent))
     targets = sizes.select("source", F.least("size", damped).alias("target"))
-    parts = F.round(resolution * F.col("target") / targets.agg(F.sum("target")).scalar())
-    return targets.withColumn("weight", F.greatest(parts, F.lit(1)).cast("long"))
+    parts = F.ceil(resolution * F.col("target") / targets.agg(F.sum("target")).scalar())
+    return targets.withColumn("weight", parts)
 
 
 def schedule_sources(

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import quantiles
-from tillhouse.llm.shuffles import ROW_KEY, join_spread, keyed_rows, row_key, stored
+from tillhouse.llm.shuffles import ROW_KEY, keyed_rows, row_key, stored
 from tillhouse.operators.relational import join_null_safe
+from tillhouse.operators.skew import join_lookup
 
 GROUP = ["lang", "source"]
 
@@ -21,9 +22,6 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
-# Thresholds for more groups than this, at about 300 bytes each, are joined by a salted shuffle.
-MAX_BROADCAST_GROUPS = 50_000
-
 _WORD = r"[^\x20\x09-\x0D]+"
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -161,10 +159,7 @@ def apply_thresholds(
     """Add ``failed_rules`` and ``kept``. A value on a bound passes, as does one without bounds."""
     bounds = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
     by_group = stored(thresholds.groupBy(*GROUP).agg(bounds.alias("bounds")))
-    if by_group.count() <= MAX_BROADCAST_GROUPS:
-        joined = join_null_safe(measured, F.broadcast(by_group), GROUP, "left")
-    else:
-        joined = join_spread(measured, by_group, GROUP, "row_id", "left")
+    joined = join_lookup(measured, by_group, GROUP, "row_id", "left")
 
     def failure(rule: Rule) -> Column:
         own = F.try_element_at("bounds", F.lit(rule.name))

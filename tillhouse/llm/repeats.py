@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import SPREAD, hash_ranges, lanes, mix, offsets_of, ranges
 from tillhouse.llm.recurrence import Entries, recurring_entries
-from tillhouse.llm.shuffles import ROW_KEY, broadcast_if_small, join_spread, row_key, stored
+from tillhouse.llm.shuffles import ROW_KEY, broadcast_if_small, row_key, stored
 from tillhouse.llm.suffix_array import repeated_starts
 from tillhouse.llm.tasks import SLICE_BYTES, Batches, text_bytes, text_slices, whole_groups
 from tillhouse.llm.words import true_runs
+from tillhouse.operators.skew import join_spread
 
 MAX_WINDOW = 1 << 16
 MAX_ANCHOR_BYTES = 1 << 20

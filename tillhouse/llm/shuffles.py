@@ -1,17 +1,13 @@
-"""Stored intermediate results, and joins that stay even when one key has most of the rows."""
-
-from collections.abc import Sequence
+"""Storing intermediate results, and joining them back to their documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import join_null_safe
+from tillhouse.operators.skew import MAX_BROADCAST_BYTES
 from tillhouse.sources.scratch import scratch_table
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-MAX_BROADCAST_BYTES = 32 << 20
-
 ROW_KEY = ["row_id", "row_check"]
 
 
@@ -40,21 +36,6 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def join_spread(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, where null is a key like any other.
-
-    A key's rows are salted by their ``spread_by`` column, and its table row is copied only to the
-    salts that occur. A hot key is thus spread over all tasks, and a rare one is hardly copied.
-    ``rows`` are read twice, so they should be stored.
-    """
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
-    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Store ``table``, and mark it for broadcast if its ``row_bytes`` add up to little.
 
