@@ -14,9 +14,9 @@ from tillhouse.sources.scratch import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected two-column ``edges``, a label of its ``component``."""
     edges = checkpoint(edges.toDF("a", "b"))
-    merges = [_merge_targets(edges, seed=0)]
-    while not (edges := _merged_edges(edges, merges[-1])).isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+    merges = [merge_targets(edges, seed=0)]
+    while not (edges := merged_edges(edges, merges[-1])).isEmpty():
+        merges.append(merge_targets(edges, seed=len(merges)))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """One pass: the ``component`` into which each ``node`` of the edges ``(a, b)`` is merged."""
     ends = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
         for end in ("a", "b")
@@ -38,7 +39,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _merged_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def merged_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The edges that are left between the ``targets`` of a pass."""
     return checkpoint(
         edges.join(targets.toDF("a", "new_a"), "a")
         .join(targets.toDF("b", "new_b"), "b")
