@@ -1,10 +1,12 @@
 import math
+from itertools import pairwise
 
 import numpy as np
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import table
 from tillhouse.llm import embeddings
+from tillhouse.llm.unions import smallest_connected
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -52,3 +54,10 @@ def test_larger_labels_get_more_passes():
 
 def test_no_vectors_give_no_rows(spark):
     assert embeddings.near_duplicate_vectors(table(spark, [], VECTORS), count_links=False).isEmpty()
+
+
+def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
+    chain, leaves = np.random.default_rng(0).permutation(60).tolist(), range(101, 150)
+    edges = table(spark, [*pairwise(chain), *((999, leaf) for leaf in leaves)], "a long, b long")
+    found = smallest_connected(edges.select("a", "b"), edges_per_task=10)
+    assert_same_rows(found, [*((n, 0) for n in chain), *((n, 101) for n in (999, *leaves))])

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.shuffles import stored
 from tillhouse.llm.tasks import Batches, flat_lists, list_column
-from tillhouse.operators.components import connected_components
+from tillhouse.llm.unions import smallest_connected, smallest_roots
 from tillhouse.operators.running import with_preceding
-from tillhouse.operators.skew import join_spread
+from tillhouse.operators.skew import join_lookup
 
 SIGNATURE_BITS = 62
 
@@ -70,7 +70,7 @@ def near_duplicate_vectors(
 
     largest = nodes.groupBy(*_SPACE).count().agg(F.max("count")).first()[0]
     n_passes = passes_needed(largest or 0, threshold, window, recall)
-    found = connected_components(_sorted_passes(nodes, n_passes, window, threshold, seed))
+    found = smallest_connected(_sorted_passes(nodes, n_passes, window, threshold, seed))
     placed = stored(
         nodes.drop("embedding")
         .join(found, "node", "left")
@@ -79,13 +79,13 @@ def near_duplicate_vectors(
     totals = placed.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.count("*").alias("n_nodes")
     )
-    members = stored(join_spread(placed, totals, ["component"], "node"))
+    members = stored(join_lookup(placed, totals, ["component"], "node"))
 
     n_links = F.lit(None).cast("long")
     if count_links:
         members = members.join(_count_links(members, nodes, threshold), "node", "left")
         n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")
-    joined = join_spread(rows, members.drop("label"), ["fingerprint"], "vec_id", "left")
+    joined = join_lookup(rows, members.drop("label"), ["fingerprint"], "vec_id", "left")
     component_id = F.coalesce("component_id", "vec_id")
     return joined.select(
         "vec_id",
@@ -140,7 +140,7 @@ def _sorted_passes(
         )
 
     waves = map(run, itertools.batched(range(n_passes), PASSES_AT_ONCE))
-    return reduce(DataFrame.union, waves).distinct()
+    return reduce(DataFrame.union, waves)
 
 
 def _count_links(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -191,12 +191,7 @@ def _connect_neighbours(rows: pa.Table, window: int, threshold: float) -> pa.Tab
     rows = rows.sort_by("rank")
     vectors, nodes = _matrix(rows["embedding"].combine_chunks()), rows["node"].to_numpy()
     earlier, later = np.nonzero(np.tril(np.triu(_cosines(vectors, vectors) >= threshold, 1), window))
-    roots = np.arange(len(nodes))
-    while (apart := roots[earlier] != roots[later]).any():
-        earlier, later = roots[earlier[apart]], roots[later[apart]]
-        np.minimum.at(roots, np.maximum(earlier, later), np.minimum(earlier, later))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
+    roots = smallest_roots(len(nodes), earlier, later)
     tied = nodes[roots] != nodes
     return pa.table({"a": nodes[roots][tied], "b": nodes[tied]})
 
