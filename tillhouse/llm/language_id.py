@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import owners_of, ranges, reduce_items
 from tillhouse.llm.fitting import labelled_sample, minimise
-from tillhouse.llm.tasks import Batches, text_bytes, text_slices
+from tillhouse.llm.tasks import Batches, map_batches, text_bytes, text_slices
 from tillhouse.llm.words import folded_letters
 
 UNDETERMINED = "und"
@@ -120,7 +120,8 @@ class LanguageIdentifier:
                 )
 
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-        return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
+        schema = "doc_id long, lang_pred string, score double, ambiguous boolean"
+        return map_batches(texts, run, schema)
 
 
 def decode(margins: np.ndarray, trust: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import reduce_items, run_starts
 from tillhouse.llm.shuffles import ROW_KEY, row_key, stored
-from tillhouse.llm.tasks import Batches, list_column, text_bytes, text_slices
+from tillhouse.llm.tasks import Batches, list_column, map_batches, text_bytes, text_slices
 from tillhouse.operators.skew import join_spread
 
 # Takes texts, and returns their signed 64-bit keys and each text's offsets into them.
@@ -46,7 +46,7 @@ def count_keys(docs: DataFrame, extract: Extract) -> DataFrame:
         if n_held:
             yield counted(held)
 
-    partial_counts = docs.select(text_bytes()).mapInArrow(count, "key long, n long")
+    partial_counts = map_batches(docs.select(text_bytes()), count, "key long, n long")
     return stored(partial_counts.groupBy("key").agg(F.sum("n").alias("n")))
 
 
@@ -80,7 +80,7 @@ def sum_values(
 
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), text_bytes())
     schema = "doc_id long, row_id long, row_check int, n_keys long, total double, rare array<long>"
-    begun = texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
+    begun = map_batches(texts, look_up, schema).withColumn("row", F.monotonically_increasing_id())
     begun = stored(begun)
     rare = begun.select("row", F.explode("rare").alias("key"))
     values = stored(evaluate(rare.select("key").distinct().join(counts, "key", "left").fillna(0)))

@@ -19,6 +19,20 @@ DEFAULT_SHARD_BYTES = 16 << 20
 # Slices this small keep the intermediate arrays of a task in the processor's cache.
 SLICE_BYTES = 256 << 10
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for long rows. A session that has no limit of its own gets ``BATCH_BYTES``.
+
+    Each batch is copied several times outside the JVM's heap. At Spark's default size, those copies
+    would be most of a task's memory.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(work, schema)
+
 
 def text_bytes() -> Column:
     """The ``text`` column as UTF-8 bytes, with null as empty."""
@@ -44,12 +58,14 @@ def slices(batch: pa.RecordBatch, sizes: Iterable[int], limit: int = SLICE_BYTES
         yield batch.slice(start, end - start)
 
 
-def text_slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_slices(
+    batches: Batches, limit: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Small slices of batches that have ``text_bytes``, each with its texts."""
     for batch in batches:
         texts = batch["text"].to_pylist()
         remaining = iter(texts)
-        for rows in slices(batch, [len(text) + 1 for text in texts]):
+        for rows in slices(batch, [len(text) + 1 for text in texts], limit):
             yield rows, list(itertools.islice(remaining, rows.num_rows))
 
 
@@ -111,5 +127,5 @@ def stream_past(
         .unionByName(visitors.withColumn("visiting", F.lit(True)), allowMissingColumns=True)
         .repartitionById(n_shards, "shard")
         .sortWithinPartitions("visiting")
-        .mapInArrow(run, schema)
+        .transform(map_batches, run, schema)
     )

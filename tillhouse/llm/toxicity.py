@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import SPREAD, mix, offsets_of, owners_of, ranges, reduce_items
 from tillhouse.llm.chain import forward_backward
 from tillhouse.llm.fitting import labelled_sample, minimise
-from tillhouse.llm.tasks import Batches, list_column, text_bytes, text_slices
+from tillhouse.llm.tasks import Batches, list_column, map_batches, text_bytes, text_slices
 from tillhouse.llm.words import folded_letters, true_runs
 
 # Ranges of code points in one text, each from a start to an exclusive end.
@@ -150,7 +150,7 @@ class SpanTagger:
                 )
 
         schema = "doc_id long, score double, spans array<struct<start: long, end: long>>"
-        tagged = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(run, schema)
+        tagged = map_batches(docs.select(F.col("doc_id").cast("long"), text_bytes()), run, schema)
         return tagged.selectExpr("doc_id", "score", "int(score >= 0.5) AS predicted", "spans")
 
 
