@@ -47,6 +47,9 @@ def test_partitioning_and_order_do_not_change_even_arbitrary_segments(spark):
     [
         ([(1, 1, 1)] * 200 + [(1, 1, 2), (1, 1, 10**5), (1, 1, 10**10)], 4),
         ([(1, 1, 5), (1, 1, 5), (9, 1, 5)], 2),
+        ([(1, 1, 5)], 1),
+        ([(1, 1, 5), (9, 2, 50)], 2),
+        ([(1, 1, 5), (9, 2, 50), (4, 7, 20)], 3),
     ],
 )
 def test_as_many_segments_are_used_as_the_distinct_points_allow(spark, points, used):

@@ -138,7 +138,8 @@ def compare_cluster_counts(
 
 def _fit(points: DataFrame, k: int, seed: int) -> list[Centre]:
     vectors = points.select(feature_vector(Z_SCORES))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors)
+    # The block solver, which MLlib would pick, fails when it finds fewer than k distinct starts.
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, solver="row").fit(vectors)
     found = [tuple(centre.tolist()) for centre in model.clusterCenters()]
     centres = [centre for centre, size in zip(found, model.summary.clusterSizes) if size]
 
