@@ -3,6 +3,9 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
+import pytest
+
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tillhouse.operators.baskets import frequent_itemsets
@@ -40,7 +43,11 @@ def test_pairs_are_exact_with_giants_pieces_and_salted_products(spark):
     )
 
 
-def test_itemsets_equal_the_frequent_subsets_of_all_baskets(spark):
+@pytest.mark.parametrize("salted", [False, True])
+def test_itemsets_equal_the_frequent_subsets_of_all_baskets(spark, setting, monkeypatch, salted):
+    if salted:
+        setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr("tillhouse.operators.baskets.SUFFIXES_PER_TASK", 2)
     generator = random.Random(1)
     baskets = [sorted(generator.sample(CODES[:9], generator.randint(1, 7))) for _ in range(80)]
     counts = Counter(
@@ -59,7 +66,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(Counter(row.component for row in labels).values()) == [2, 100, 150]
 
 
-def test_neighbours_are_exact_with_copies_split_buckets_and_chunks(spark):
+def test_neighbours_are_exact_with_copies_tiled_buckets_and_chunks(spark):
     def codes(start, count):
         return {str(code) for code in range(start, start + count)}
 
@@ -79,4 +86,18 @@ def test_neighbours_are_exact_with_copies_split_buckets_and_chunks(spark):
 
     expected = [closest(customer) for customer in ranges if customer not in (2, 5)]
     sales = sales_of_ranges(spark, ranges)
-    assert_same_rows(similar_customers(sales, bucket_size=2, chunk_size=8), expected)
+    assert_same_rows(similar_customers(sales, tile_size=2, chunk_size=8), expected)
+
+
+def test_crowds_of_overlapping_ranges_keep_the_error_bound(spark):
+    generator = np.random.default_rng(0)
+    tastes = generator.random((8, 400)) < 0.05
+    bought = tastes[np.arange(2_000) % 8] & (generator.random((2_000, 400)) < 0.7)
+    bought = (bought | (generator.random((2_000, 400)) < 0.02)).astype(float)
+    sizes, shared = bought.sum(axis=1), bought @ bought.T
+    similarity = shared / (sizes[:, None] + sizes - shared) - np.eye(2_000)
+
+    ranges = {n: list(map(str, np.flatnonzero(row))) for n, row in enumerate(bought)}
+    rows = similar_customers(sales_of_ranges(spark, ranges), tile_size=32).collect()
+    assert all(row.similarity == similarity[row[:2]] for row in rows)
+    assert sum(row.neighbour_id == similarity[row.customer_id].argmax() for row in rows) >= 1_800

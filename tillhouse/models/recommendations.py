@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cooccurrence import PIECE_LENGTH, Baskets
 from tillhouse.operators.relational import top_per_group
 from tillhouse.operators.running import with_rank
-from tillhouse.operators.skew import spread
+from tillhouse.operators.skew import join_lookup, spread
 from tillhouse.operators.trends import dated
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import scratch_table
@@ -49,25 +49,24 @@ def recommend_products(sales: DataFrame, count: int = 10, holdout: int = 90) ->
         ],
     )
 
-    linked = purchases.join(links, "stock_code").selectExpr(
+    partners = popular.selectExpr("stock_code AS partner", "buyers")
+    links = links.join(partners, "partner")
+    linked = join_lookup(purchases, links, ["stock_code"], "customer_id").selectExpr(
         "customer_id",
         "partner AS stock_code",
+        "buyers",
         f"bigint(lines / all_lines * confidence * {_CERTAINTY}) AS affinity",
     )
     bought = purchases.select("customer_id", "stock_code", F.lit(True).alias("bought"))
-    candidates = (
+    popularity = F.max("buyers") / max(customer_count, 1)
+    score = F.zeroifnull(F.sum("affinity")) / _CERTAINTY + popularity * POPULARITY_WEIGHT
+    scored = (
         linked.unionByName(_popular_candidates(purchases, popular, count), allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
         .groupBy("customer_id", "stock_code")
-        .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("bought").alias("bought"))
+        .agg(score.alias("score"), F.count("bought").alias("bought"))
         .where("bought = 0")
     )
-
-    popularity = F.col("buyers") / max(customer_count, 1)
-    score = F.col("affinity") / _CERTAINTY + popularity * POPULARITY_WEIGHT
-    scored = candidates.join(popular, "stock_code").select(
-        "customer_id", "stock_code", score.alias("score")
-    )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("stock_code")], count)
     return best.select("customer_id", "rank", "stock_code", "score")
 
@@ -103,9 +102,9 @@ def _links(sales: DataFrame) -> DataFrame:
 def _popular_candidates(purchases: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Per customer, a top of the popularity list that is sure to hold ``count`` new products."""
     depths = (
-        purchases.join(popular, "stock_code")
+        join_lookup(purchases, popular, ["stock_code"], "customer_id")
         .groupBy("customer_id")
         .agg((F.count_if(F.col("rank") <= F.col("range_size") + count) + count).alias("depth"))
     )
     ranks = depths.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    return ranks.join(popular, "rank").select("customer_id", "stock_code")
+    return join_lookup(ranks, popular, ["rank"], "customer_id").drop("rank")

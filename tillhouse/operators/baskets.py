@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import Baskets
+from tillhouse.operators.skew import join_lookup, spread
 from tillhouse.sources.scratch import checkpoint, scratch_table
 
+# One task cuts at most this many suffixes from a basket. A longer one is shared among several.
+SUFFIXES_PER_TASK = 64
+
 
 def product_pairs(sales: DataFrame, min_orders: int = 10) -> DataFrame:
     """The pairs in at least ``min_orders`` baskets, with confidence in both directions and lift."""
@@ -71,7 +75,7 @@ def frequent_itemsets(
     """
     baskets = Baskets(sales, min_orders, min_share)
     # At most (mean basket length) / min_share products are frequent, which bounds these lists.
-    projections = (
+    projections = checkpoint(
         baskets.members()
         .groupBy("invoice_no")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
@@ -104,13 +108,21 @@ def frequent_itemsets(
 
 def _descend(projections: DataFrame) -> DataFrame:
     """Move each item in turn into the prefix, leaving the items after it as the rest."""
+    firsts = F.expr(f"sequence(0, size(rest) - 2, {SUFFIXES_PER_TASK})")
+    pieces = projections.where("size(rest) > 1").select(
+        "*", F.xxhash64("rest").alias("origin"), F.explode(firsts).alias("first")
+    )
+    is_long = F.size("rest") > SUFFIXES_PER_TASK
+    positions = F.expr(f"sequence(first, least(first + {SUFFIXES_PER_TASK}, size(rest) - 1) - 1)")
     return (
-        projections.select("*", F.posexplode("rest").alias("position", "item"))
-        .where("position + 1 < size(rest)")
+        pieces.where(~is_long)
+        .union(spread(pieces.where(is_long), "prefix", "origin", "first"))
+        .withColumn("position", F.explode(positions))
         .selectExpr(
-            "concat(prefix, array(item)) AS prefix",
+            "concat(prefix, array(rest[position])) AS prefix",
             "slice(rest, position + 2, size(rest)) AS rest",
             "weight",
+            "origin",
         )
     )
 
@@ -118,7 +130,7 @@ def _descend(projections: DataFrame) -> DataFrame:
 def _keep_extensions(projections: DataFrame, frequent: DataFrame) -> DataFrame:
     extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
     return (
-        projections.join(extensions.where("size(extensions) > 1"), "prefix")
+        join_lookup(projections, extensions.where("size(extensions) > 1"), ["prefix"], "origin")
         .groupBy("prefix", F.array_intersect("rest", "extensions").alias("rest"))
         .agg(F.sum("weight").alias("weight"))
         .where("size(rest) > 1")

@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import join_lookup
 from tillhouse.sources.scratch import scratch_table
 
 PIECE_LENGTH = 1_000
@@ -59,7 +60,8 @@ class Baskets:
 
     def members(self) -> DataFrame:
         """The frequent products of each basket, as ``(invoice_no, item)`` rows."""
-        return self.contents.join(self.products, "stock_code").select("invoice_no", "item")
+        items = self.products.select("stock_code", "item")
+        return join_lookup(self.contents, items, ["stock_code"], "invoice_no").drop("stock_code")
 
     def frequent_pairs(self, baskets_per_task: int = BASKETS_PER_TASK) -> DataFrame:
         """The pairs that share at least ``min_orders`` baskets, and that count as ``pair_orders``.
@@ -71,8 +73,7 @@ class Baskets:
         # Without a salt, a task has the whole count but for the giants, and can rule pairs out.
         promising = F.isnotnull("salt") | (F.col("count") >= self.min_orders - len(self._giants))
         counted = (
-            self._later_items()
-            .join(hot_items, "item", "left")
+            join_lookup(self._later_items(), hot_items, ["item"], "invoice_no", "left")
             .select("item", F.pmod(F.hash("invoice_no"), "tasks").alias("salt"), "later")
             .repartition("item", "salt")
             .select("item", "salt", F.explode("later").alias("partner"))

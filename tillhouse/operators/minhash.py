@@ -1,29 +1,25 @@
-"""MinHash buckets that propose similar sets without pairing up everyone in a crowded bucket.
+"""MinHash bands that propose similar sets.
 
-Each band reads the signature in its own order, and sets share a bucket if their first few hashes
-agree. A crowded bucket reads on, as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005), which
-keeps its most similar members together. That lowers the chance of meeting a less similar member,
-and ``miss_chance`` tells for whom it matters. Only those need to meet their whole crowd.
-
-A ``member`` is any orderable value that identifies a set. Pairs come as ``(a, b)`` with a < b.
+Each band reads three hashes of the signature, and sets share a bucket if those agree. Every two
+sets in a bucket are candidates, however large it is, unless their sizes alone rule them out.
 """
 
 import json
 import random
-from functools import reduce
-from itertools import pairwise
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import join_lookup, spread
 from tillhouse.sources.scratch import scratch_table
 
 HASHES = 96
 BANDS = 176
-BUCKET_SIZE = 128
+BAND_WIDTH = 3
 
-# How many hashes a band reads: at first, and for each time that its bucket is still crowded.
-WIDTHS = (3, 4, 6, 12, 32, HASHES)
+# A bucket is cut into tiles of about this many members, and each pair of tiles is a key of its own.
+TILE_SIZE = 256
 
 
 def signature(element_hash: str) -> Column:
@@ -32,78 +28,38 @@ def signature(element_hash: str) -> Column:
     return F.expr(f"array({', '.join(minima)})")
 
 
-class Buckets:
-    """The buckets of ``(member, signature)`` rows, split down to ``bucket_size`` members."""
-
-    def __init__(self, sets: DataFrame, bands: int = BANDS, bucket_size: int = BUCKET_SIZE) -> None:
-        self._bands = bands
-        self._bucket_size = bucket_size
-        self._small: list[DataFrame] = []
-        self._crowded: list[DataFrame] = []
-
-        generator = random.Random(0)
-        orders = [generator.sample(range(HASHES), HASHES) for _ in range(bands)]
-        pending = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        pending = pending.withColumn("bucket", F.col("band"))
-        for read, width in pairwise((0, *WIDTHS)):
-            members = _split(pending, [order[read:width] for order in orders])
-            self._small.append(members.where(F.col("count") <= bucket_size))
-            crowded = members.where(F.col("count") > bucket_size)
-            if crowded.isEmpty():
-                break
-            self._crowded.append(crowded)
-            pending = crowded.join(sets, "member")
-
-    @property
-    def has_crowds(self) -> bool:
-        """Whether any bucket had to be split."""
-        return bool(self._crowded)
+def candidate_pairs(
+    sets: DataFrame, min_similarity: Fraction, bands: int = BANDS, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The pairs ``a`` < ``b`` of ``(member, size, signature)`` rows that share a bucket.
 
-    def close_pairs(self) -> DataFrame:
-        """The pairs within the small buckets, and each member of a crowd with its ``leader``."""
-        small = reduce(DataFrame.union, self._small).select("bucket", "member")
-        pairs = small.toDF("bucket", "a").join(small.toDF("bucket", "b"), "bucket").drop("bucket")
-        stars = (crowded.select("leader", "member") for crowded in self._crowded)
-        return reduce(DataFrame.union, stars, pairs).where("a < b")
+    A pair comes with ``size_a`` and ``size_b``, once per bucket. ``tile_size`` only spreads the
+    work.
+    """
+    generator = random.Random(0)
+    choices = [generator.sample(range(HASHES), BAND_WIDTH) for _ in range(bands)]
 
-    def miss_chance(self, targets: DataFrame) -> DataFrame:
-        """Per member of a crowd: the ``chance`` of missing a set of its target ``similarity``."""
-        widths = (
-            crowded.select("member", "band", F.lit(width).alias("width"))
-            for crowded, width in zip(self._crowded, (*WIDTHS[1:], HASHES))
-        )
-        miss = "ln(1 - pow(least(similarity, 0.999), {}))"
-        split, whole = miss.format("width"), miss.format(WIDTHS[0])
-        return (
-            reduce(DataFrame.union, widths)
-            .groupBy("member", "band")
-            .agg(F.max("width").alias("width"))
-            .join(targets, "member")
-            .groupBy("member", "similarity")
-            .agg(F.expr(f"exp(sum({split}) + ({self._bands} - count(*)) * {whole}) AS chance"))
-        )
+    def bucket(positions: Column, band: Column) -> Column:
+        return F.xxhash64(band, F.transform(positions, lambda at: F.col("signature")[at]))
 
-    def crowd_pairs(self, members: DataFrame) -> DataFrame:
-        """Each of ``members`` with everyone in its unsplit buckets, a share of a crowd per task."""
-        shares = F.ceil(F.col("count") / self._bucket_size)
-        crowds = self._crowded[0]
-        share = F.pmod(F.hash("member"), shares).alias("share")
-        everyone = crowds.select("bucket", share, F.col("member").alias("other"))
-        return (
-            crowds.join(members, "member", "semi")
-            .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-            .join(everyone, ["bucket", "share"])
-            .selectExpr("least(member, other) AS a", "greatest(member, other) AS b")
-            .where("a < b")
-        )
-
-
-def _split(sets: DataFrame, positions_by_band: list[list[int]]) -> DataFrame:
-    """Split each ``bucket`` by the hashes at its band's positions. Lone members drop out."""
-    positions = F.from_json(F.lit(json.dumps(positions_by_band)), "array<array<int>>")
-    hashes = F.transform(positions[F.col("band")], lambda position: F.col("signature")[position])
-    members = sets.select(F.xxhash64("bucket", hashes).alias("bucket"), "member", "band")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.min("member").alias("leader")
+    buckets = F.transform(F.from_json(F.lit(json.dumps(choices)), "array<array<int>>"), bucket)
+    members = scratch_table(sets.select("member", "size", F.explode(buckets).alias("bucket")))
+    shared = members.groupBy("bucket").count().where("count > 1")
+    tiles = scratch_table(
+        shared.select("bucket", F.ceil(F.col("count") / tile_size).alias("tiles"))
     )
-    return scratch_table(members.join(buckets.where("count > 1"), "bucket"))
+    tiled = join_lookup(members, tiles, ["bucket"], "member").select(
+        "bucket",
+        F.pmod(F.hash("member"), "tiles"),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
+        "member",
+        "size",
+    )
+
+    cell = ["bucket", "tile_a", "tile_b"]
+    left = spread(tiled.toDF("bucket", "tile_a", "tile_b", "a", "size_a"), *cell)
+    right = spread(tiled.toDF("bucket", "tile_b", "tile_a", "b", "size_b"), *cell)
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    plausible = smaller * min_similarity.denominator >= larger * min_similarity.numerator
+    pairs = left.join(right, cell).where((F.col("a") < F.col("b")) & plausible)
+    return pairs.select("a", "b", "size_a", "size_b")

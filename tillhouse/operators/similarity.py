@@ -13,13 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import minhash
 from tillhouse.operators.relational import first_per_group
-from tillhouse.operators.skew import spread
+from tillhouse.operators.skew import join_lookup, spread
 from tillhouse.sources.scratch import scratch_table
 
-# A customer is compared with whole crowds if splitting them may have hidden a better neighbour
-# with more than this chance.
-MAX_MISS_CHANCE = 0.02
-
 # A wide range is compared in chunks of about this many products.
 CHUNK_SIZE = 4_096
 
@@ -29,7 +25,7 @@ def similar_customers(
     min_products: int = 10,
     min_similarity: Fraction = Fraction(3, 10),
     bands: int = minhash.BANDS,
-    bucket_size: int = minhash.BUCKET_SIZE,
+    tile_size: int = minhash.TILE_SIZE,
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Each customer's most similar neighbour, among ranges of at least ``min_products``.
@@ -42,28 +38,31 @@ def similar_customers(
     purchases = scratch_table(purchases.hint("rebalance", "customer_id"))
     ranges = scratch_table(_describe_ranges(purchases).where(F.col("size") >= min_products))
 
-    leaders = ranges.groupBy("size", "fingerprint").agg(F.min("customer_id").alias("leader"))
-    folded = ranges.join(leaders, ["size", "fingerprint"])
-    copies = folded.where("customer_id != leader").select("leader", "customer_id")
-    originals = folded.where("customer_id = leader").selectExpr("leader AS member", "signature")
-
-    def neighbours_among(pairs: DataFrame) -> DataFrame:
-        sizes = ranges.select("customer_id", "size")
-        return _neighbours(pairs, purchases, sizes, min_similarity, chunk_size)
-
-    buckets = minhash.Buckets(originals, bands, bucket_size)
-    closest = _closest(neighbours_among(buckets.close_pairs().union(copies)))
-    if not buckets.has_crowds:
-        return closest
+    key = ["size", "fingerprint"]
+    leaders = ranges.groupBy(*key).agg(F.min("customer_id").alias("leader"))
+    folded = join_lookup(ranges, leaders, key, "customer_id")
+    copies = folded.where("customer_id != leader").selectExpr(
+        "leader AS a", "customer_id AS b", "size AS shared_products", "size AS either"
+    )
+    originals = folded.where("customer_id = leader").withColumnRenamed("leader", "member")
 
-    closest = scratch_table(closest)
-    targets = (
-        originals.select("member")
-        .join(closest.selectExpr("customer_id AS member", "similarity"), "member", "left")
-        .fillna({"similarity": float(min_similarity)})
+    pairs = minhash.candidate_pairs(originals, min_similarity, bands, tile_size)
+    sized = purchases.join(ranges.select("customer_id", "size"), "customer_id")
+    compared = _count_shared(spread(pairs, "a", "b").distinct(), sized, chunk_size).selectExpr(
+        "a", "b", "shared_products", "size_a + size_b - shared_products AS either"
     )
-    unsure = buckets.miss_chance(targets).where(F.col("chance") > MAX_MISS_CHANCE)
-    return _closest(closest.union(neighbours_among(buckets.crowd_pairs(unsure))))
+    shared, either = F.col("shared_products"), F.col("either")
+    neighbours = (
+        compared.union(copies)
+        .where(shared * min_similarity.denominator >= either * min_similarity.numerator)
+        .select(
+            F.expr("stack(2, a, b, b, a) AS (customer_id, neighbour_id)"),
+            shared,
+            (shared / either).alias("similarity"),
+        )
+    )
+    order = [F.desc("similarity"), F.asc("neighbour_id")]
+    return first_per_group(neighbours, ["customer_id"], order)
 
 
 def _describe_ranges(purchases: DataFrame) -> DataFrame:
@@ -78,38 +77,6 @@ def _describe_ranges(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _closest(neighbours: DataFrame) -> DataFrame:
-    order = [F.desc("similarity"), F.asc("neighbour_id")]
-    return first_per_group(neighbours, ["customer_id"], order)
-
-
-def _neighbours(
-    pairs: DataFrame, purchases: DataFrame, sizes: DataFrame, minimum: Fraction, chunk_size: int
-) -> DataFrame:
-    """The ``pairs`` whose exact similarity reaches the ``minimum``, in both directions."""
-
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * minimum.denominator >= whole * minimum.numerator
-
-    plausible = (
-        pairs.join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
-        .where(reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
-        .transform(spread, "a", "b")
-        .distinct()
-    )
-    shared, either = F.col("shared_products"), F.expr("size_a + size_b - shared_products")
-    return (
-        _count_shared(plausible, purchases.join(sizes, "customer_id"), chunk_size)
-        .where(reaches(shared, either))
-        .select(
-            F.expr("stack(2, a, b, b, a) AS (customer_id, neighbour_id)"),
-            shared,
-            (shared / either).alias("similarity"),
-        )
-    )
-
-
 def _count_shared(pairs: DataFrame, purchases: DataFrame, chunk_size: int) -> DataFrame:
     def chunk_count(size: str) -> Column:
         # A power of two, so that each chunk of a wider range falls within one of a narrower range.
