@@ -1,9 +1,10 @@
+from datetime import timedelta
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, line, sales_of
+from tests.builders import at, frame, line, sales_of
 from tests.comparison import assert_same_rows
 from tillhouse.models import forecasts
 from tillhouse.models.categories import UNCATEGORISED, categorise
@@ -39,7 +40,20 @@ def test_a_short_history_falls_back_on_the_naive_forecasts(spark):
     assert forecasts.forecast_spend(sales).collect() == [(1, 8, 1, 8.0)]
 
 
-def test_linked_products_come_before_popular_ones_and_bought_ones_never(spark):
+def test_weekly_demand_follows_a_trend(spark):
+    rows = [
+        line(f"{week}-{order}", time=at("2024-01-01") + timedelta(weeks=week))
+        for week in range(12)
+        for order in range(20 + week)
+    ]
+    weeks = sorted(forecasts.forecast_demand(sales_of(spark, rows), holdout=0).collect())
+    rising = [weeks[0].baseline_quantity, *(week.predicted_quantity for week in weeks), 35]
+    assert rising == sorted(set(rising))
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_linked_products_come_first_and_bought_ones_never(spark, setting, broadcast_threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     rows = [line(f"{n}", code, customer=n) for n in range(5) for code in ("POT", "LID")]
     rows += [line(f"b{n}", "BAG", customer=n) for n in (*range(5), *range(10, 20))]
     rows += [line("99", "POT", customer=99)]
@@ -57,6 +71,7 @@ def test_categories_are_the_kinds_of_things_and_not_their_styles_or_colours(spar
         f"{style} {kind} {variant}": kind
         for style, kind, variant in product(styles, kinds, ["teal", "plum, boxed", '9"'])
     }
+    expected |= {f"{kind} teal, tapir range": kind for kind in kinds}
     expected |= {None: UNCATEGORISED, "🎁 42": UNCATEGORISED}
     names = frame(spark, [(name,) for name in expected], {"product_name": "string"})
     assert_same_rows(categorise(names), expected.items())

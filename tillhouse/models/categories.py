@@ -4,7 +4,8 @@ A name such as "WAXED BADGER LADLE TEAL, PAIR" has one word that says what the t
 before it describe it and can't close the phrase, while words after it only tell variants apart.
 So the model measures how often each word closes a phrase, which it does before punctuation, at the
 end of a name, or where the name parts from its nearest relative. The head words are those that
-close far more often than the words before them, and a product's best head word is its category.
+close far more often than the words before them, and a product's category is the best head word of
+its first phrase. Later phrases, as in ", TAPIR RANGE", only add to it.
 
 Clustering the words instead would group products by colour or motif as readily as by kind.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
+from tillhouse.operators.skew import join_lookup
 from tillhouse.sources.scratch import checkpoint
 
 UNCATEGORISED = "(uncategorised)"
@@ -43,10 +45,11 @@ def categorise(products: DataFrame, min_names: int = 2) -> DataFrame:
         .groupBy("word")
         .agg(F.round(F.sum(rise * F.col("count")) / F.sum("count"), 9).alias("score"))
     )
+    preference = F.struct(-F.col("phrase"), "score", "position")
     categories = (
-        words.join(scores, "word")
+        join_lookup(words, checkpoint(scores), ["word"], "product_name")
         .groupBy("product_name")
-        .agg(F.max_by("word", F.struct("score", "position")).alias("category"))
+        .agg(F.max_by("word", preference).alias("category"))
     )
     categorised = products.join(categories, "product_name", "left")
     return categorised.select(*products.columns, "category").fillna({"category": UNCATEGORISED})
@@ -59,9 +62,7 @@ def with_category_totals(products: DataFrame) -> DataFrame:
         F.count("*").alias("category_products"),
         money.total("total_amount").alias("category_amount"),
     )
-    return products.join(totals, "category").select(
-        *products.columns, "category_products", "category_amount"
-    )
+    return join_lookup(products, totals, ["category"], "stock_code")
 
 
 def _phrase_ends(names: DataFrame) -> DataFrame:
@@ -79,6 +80,7 @@ def _phrase_ends(names: DataFrame) -> DataFrame:
             "word",
             "get(words, position - 1) AS before",
             "position + 1 = size(words) OR marks[position] != '' AS is_last",
+            "size(array_remove(slice(marks, 1, position), '')) AS phrase",
             "xxhash64(slice(words, 1, position + 1)) AS stem",
             "xxhash64(words) AS wording",
         )
@@ -88,5 +90,5 @@ def _phrase_ends(names: DataFrame) -> DataFrame:
     parting = F.max(F.when(related, F.col("position"))).over(Window.partitionBy("product_name"))
     closes = F.col("is_last") | F.col("position").eqNullSafe(parting)
     return words.join(stems, "stem").select(
-        "product_name", "position", "word", "before", closes.alias("closes")
+        "product_name", "phrase", "position", "word", "before", closes.alias("closes")
     )

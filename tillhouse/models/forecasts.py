@@ -7,6 +7,7 @@ time is counted as ``age``: the days before the cut-off, negative after it.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ from tillhouse.session import cached
 from tillhouse.sources.scratch import checkpoint
 
 BASELINE_WEEKS = 8
+WEEKS_PER_YEAR = 52
+
+# A week's factor is this power of the change that trend and season suggest, within these bounds.
+DAMPING = 0.4
+FACTOR_BOUNDS = (0.75, 1.3)
 
 
 def predict_churn(sales: DataFrame, horizon: int = 90, holdout: int = 90) -> DataFrame:
@@ -88,10 +94,12 @@ def forecast_spend(sales: DataFrame, horizon: int = 90, holdout: int = 90) -> Da
 
 
 def forecast_demand(sales: DataFrame, weeks: int = 4, holdout: int = 28) -> DataFrame:
-    """Each product's units in each of the ``weeks`` after the cut-off, as one weekly level.
+    """Each product's units in each of the ``weeks`` after the cut-off.
 
-    It blends the mean of the last eight weeks with that of half a year, and with recent order
-    lines times the product's usual line size, which one bulk order can't distort.
+    A product's level blends the mean of the last eight weeks with that of half a year, and with
+    recent order lines times its usual line size, which one bulk order can't distort. Each week
+    scales that level by a damped factor from the whole shop's trend and season. A product that
+    sells in few weeks is drawn towards its typical week, which has no sale.
     """
     horizon = 7 * weeks
     days = sales.groupBy("stock_code", "order_date").agg(
@@ -113,19 +121,23 @@ def forecast_demand(sales: DataFrame, weeks: int = 4, holdout: int = 28) -> Data
         "month_of_lines": weekly("lines", 4) * line_size,
         "quarter_of_lines": weekly("lines", 13) * line_size,
     }
+    aged = _aged(days, "stock_code", holdout)
     snapshots = checkpoint(
-        _seen_from(_aged(days, "stock_code", holdout), [0, horizon, 2 * horizon, 3 * horizon])
+        _seen_from(aged, [0, horizon, 2 * horizon, 3 * horizon])
         .groupBy("origin", "stock_code")
         .agg(
             F.max("age").alias("tenure"),
             F.array(*actuals).alias("actuals"),
             _rate("quantity", _next(horizon), F.lit(weeks)).alias("mean_actual"),
+            (-F.expm1(-weekly("lines", BASELINE_WEEKS))).alias("chance_of_sale"),
             *(estimate.alias(name) for name, estimate in estimates.items()),
         )
         .where("tenure >= 0")
     )
     current = snapshots.where("origin = 0")
-    predicted = blend(list(estimates), "mean_actual", snapshots.where("origin > 0"), current)
+    level = blend(list(estimates), "mean_actual", snapshots.where("origin > 0"), current)
+    factor = F.lit(_weekly_factors(aged, weeks))[F.col("week")]
+    predicted = level * factor * (2 + F.col("chance_of_sale")) / 3
     return current.select("*", F.posexplode("actuals").alias("week", "actual_quantity")).select(
         "stock_code",
         (F.col("week") + 1).alias("week_no"),
@@ -135,6 +147,28 @@ def forecast_demand(sales: DataFrame, weeks: int = 4, holdout: int = 28) -> Data
     )
 
 
+def _weekly_factors(aged: DataFrame, weeks: int) -> list[float]:
+    """How the whole shop's lines in each coming week should compare with the last eight weeks.
+
+    The straight line through those weeks gives one answer. The same weeks of last year give
+    another, if the shop was trading then, and the two are averaged.
+    """
+    known = WEEKS_PER_YEAR + BASELINE_WEEKS
+    lines = np.zeros(known)
+    by_week = aged.where(_last(7 * known)).groupBy(F.expr("age div 7")).sum("lines")
+    for weeks_ago, count in by_week.collect():
+        lines[-1 - weeks_ago] = count
+    recent, year_before = lines[-BASELINE_WEEKS:], lines[:BASELINE_WEEKS]
+    if not recent.any():
+        return [1.0] * weeks
+
+    coming = BASELINE_WEEKS + np.arange(weeks)
+    changes = [np.polyval(np.polyfit(range(BASELINE_WEEKS), recent, 1), coming) / recent.mean()]
+    if year_before[0] and weeks <= WEEKS_PER_YEAR:
+        changes.append(lines[coming] / year_before.mean())
+    return np.clip(np.mean(changes, axis=0).clip(0) ** DAMPING, *FACTOR_BOUNDS).round(6).tolist()
+
+
 def _aged(days: DataFrame, subject: str, holdout: int) -> DataFrame:
     """The dated rows with a known ``subject``, and their age. All rows decide the cut-off."""
     days = checkpoint(dated(days).hint("rebalance", subject))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import categories
 from tillhouse.operators import products, rankings
+from tillhouse.operators.relational import join_null_safe
 from tillhouse.operators.summaries import product_revenue
 from tillhouse.queries._facts import (
     DATED_SALES_SQL,
@@ -55,7 +56,8 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category, learned from the names, with its own and the category's revenue."""
     sales = read_sales(spark, data_dir, "description", by="stock_code")
     named = products.product_names(sales).select("stock_code", "product_name")
-    named = checkpoint(named.join(product_revenue(sales), "stock_code"))
+    named = join_null_safe(product_revenue(sales), named, ["stock_code"], "left")
+    named = checkpoint(named.select("stock_code", "product_name", "total_amount"))
     return categories.with_category_totals(categories.categorise(named))
 
 
