@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import line, lines_of
 from tillhouse.operators.cleaning import deduplicate
-from tillhouse.queries import cleaning, summaries, trends
+from tillhouse.queries import baskets, cleaning, customers, products, returns, summaries, trends
 from tillhouse.queries.catalog import QUERIES
 
-TOPICS = {topic.__name__ for topic in (cleaning, summaries, trends)}
+TOPICS = {
+    topic.__name__ for topic in (baskets, cleaning, customers, products, returns, summaries, trends)
+}
 
 
 @pytest.fixture
@@ -25,7 +27,8 @@ def plan_of(spark, small_dir, setting, capsys):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if QUERIES[name].__module__ in TOPICS])
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
+def test_no_plan_pairs_all_rows_or_leaves_the_jvm(plan_of, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan_of(name))
 
 
@@ -55,3 +58,7 @@ def test_product_reports_reuse_the_shuffle_of_the_deduplication(plan_of):
 
 def test_the_top_list_is_cut_before_it_is_ranked(plan_of):
     assert "TakeOrderedAndProject(limit=20" in plan_of("top_products")
+
+
+def test_the_headline_figures_scan_the_lines_once(plan_of):
+    assert plan_of("summary_kpis").count("FileScan") == 1

@@ -40,4 +40,5 @@ def reject_reason() -> Column:
 
 def return_value() -> Column:
     """What a return gives back, whatever the sign of its quantity. 0 without a usable price."""
-    return F.coalesce(F.when(F.col("unit_price") > 0, F.abs(money.line_value())), F.lit(0))
+    value = F.abs(money.line_value(money.total_type()))
+    return F.coalesce(F.when(F.col("unit_price") > 0, value), F.lit(0))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 AMOUNT_DIGITS_SETTING = "spark.tillhouse.money.amountDigits"
 TOTAL_DIGITS_SETTING = "spark.tillhouse.money.totalDigits"
 
+# Holds any quantity times any price, for lines whose mistyped values may cancel each other out.
+RAW_VALUE_TYPE = "decimal(24,2)"
+
 
 def amount_type() -> str:
     """The type of line amounts and averages."""
@@ -22,13 +25,14 @@ def total_type() -> str:
     return f"decimal({SparkSession.active().conf.get(TOTAL_DIGITS_SETTING, '14')},2)"
 
 
-def line_value() -> Column:
+def line_value(sql_type: str | None = None) -> Column:
     """``quantity`` × ``unit_price`` as a decimal product, with half cents rounded away from zero.
 
-    Multiplying doubles would get 3 × 0.145 wrong. Spark turns a double into a decimal by way of
-    its text, which is slow, so the usual price of whole cents is multiplied as an integer.
+    Its type is that of a sale's amount, unless a wider ``sql_type`` is given. Multiplying doubles
+    would get 3 × 0.145 wrong. Spark turns a double into a decimal by way of its text, which is
+    slow, so the usual price of whole cents is multiplied as an integer.
     """
-    amount = amount_type()
+    amount = sql_type or amount_type()
     return F.expr(f"""
         CASE WHEN abs(unit_price) < 1e6 AND rint(unit_price * 100) / 100 = unit_price
         THEN CAST(CAST(quantity * bigint(rint(unit_price * 100)) AS decimal(18)) * 0.01 AS {amount})

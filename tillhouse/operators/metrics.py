@@ -1,10 +1,12 @@
 """Business reports that read the summaries instead of the sales."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.operators.relational import by_revenue, fill_calendar, top
+from tillhouse.operators.relational import by_revenue, top
+
+TOP_PRODUCTS = 20
 
 
 def monthly_trend(days: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def monthly_trend(days: DataFrame) -> DataFrame:
     )
 
 
-def top_products(products: DataFrame, count: int = 20) -> DataFrame:
+def top_products(products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The rows of the product summary with the highest revenue, ranked."""
     return top(products, by_revenue("stock_code"), count)
 
@@ -63,6 +65,38 @@ def headline_figures(
     )
 
 
+def headline_figures_of_sales(sales: DataFrame) -> DataFrame:
+    """The row of ``headline_figures`` in one pass over the sales, without the summaries."""
+    subjects = {
+        "customer": ["customer_id", "country", "invoice_no"],
+        "day": ["order_date"],
+        "product": ["stock_code"],
+    }
+    columns = [name for names in subjects.values() for name in names]
+    subject = F.coalesce(*(F.when(F.grouping(by[0]) == 0, name) for name, by in subjects.items()))
+    rows = (
+        sales.groupingSets(list(subjects.values()), *columns)
+        .agg(subject.alias("subject"), money.total("amount").alias("amount"))
+        .groupBy("subject", "customer_id", "country", "order_date", "stock_code")
+        .agg(F.count("invoice_no").alias("orders"), money.total("amount").alias("amount"))
+    )
+    is_buyer, is_day, is_product = (F.col("subject") == name for name in subjects)
+    is_user = F.isnotnull("customer_id")
+
+    def mean(measure: str, where: Column) -> Column:
+        return money.fraction(F.sum(F.when(where, F.col(measure))), F.count_if(where))
+
+    return rows.agg(
+        F.count_if(is_user).alias("user_count"),
+        mean("amount", is_user).alias("avg_user_amount"),
+        mean("orders", is_user).alias("avg_user_orders"),
+        F.count_if(is_day).alias("trading_days"),
+        mean("amount", is_day).alias("avg_daily_amount"),
+        F.count_if(is_product).alias("product_count"),
+        F.count_distinct(F.when(is_buyer, F.struct("country"))).alias("country_count"),
+    )
+
+
 def peak_month(months: DataFrame) -> DataFrame:
     """One row: the mean revenue of the dated months, and the best one, the earliest on a tie."""
     merit = F.struct("total_amount", -F.col("year"), -F.col("month"))
@@ -79,23 +113,3 @@ def peak_month(months: DataFrame) -> DataFrame:
         mean_amount.alias("avg_monthly_amount"),
         *(F.max_by(source, merit).alias(name) for name, source in peak_columns.items()),
     )
-
-
-def unusual_days(days: DataFrame, weeks: int = 8, factor: float = 2.0) -> DataFrame:
-    """The calendar days whose revenue is over ``factor`` times higher or lower than usual.
-
-    Usual is the median of the same weekday in the ``weeks`` before. A day that is missing from the
-    daily summary counts as 0, so it stands out unless the shop is closed on that weekday.
-    """
-    traded = days.where(F.isnotnull("order_date")).select("order_date", "total_amount")
-    before = Window.partitionBy(F.weekday("order_date")).orderBy("order_date")
-    before = before.rowsBetween(-weeks, -1)
-    amount, usual = F.col("total_amount"), F.col("usual_amount")
-    return (
-        fill_calendar(traded, "order_date", "day")
-        .withColumn("usual_amount", F.percentile(amount, 0.5).over(before))
-        .withColumn("weeks_known", F.count("*").over(before))
-        .where((F.col("weeks_known") == weeks) & ~amount.between(usual / factor, usual * factor))
-        .withColumn("direction", F.when(amount > usual, "high").otherwise("low"))
-        .drop("weeks_known")
-    )

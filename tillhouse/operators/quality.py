@@ -1,11 +1,14 @@
 """Data-quality reports: what arrived, what cleaning did with it and what it cost."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
 from tillhouse.functions.lines import is_rejected, is_return, is_sale
 from tillhouse.operators.cleaning import LINE_KEY, deduplicate, narrow
+from tillhouse.operators.relational import fill_calendar
 from tillhouse.operators.skew import in_one_shuffle
 
 # The padding that two spellings of one country may differ in.
@@ -16,6 +19,9 @@ AMOUNT_TOLERANCE = 0.005
 
 LATENESS_DAYS = (1, 7, 30)
 
+# A day counts as doubled from this many raw rows per line key.
+DOUBLED_ROWS_PER_KEY = 1.75
+
 
 def raw_monthly_volume(lines: DataFrame) -> DataFrame:
     """Raw rows per month and in all. The sender's year and month count where there are any."""
@@ -95,7 +101,7 @@ def source_field_audit(lines: DataFrame) -> DataFrame:
 def revenue_reconciliation(lines: DataFrame) -> DataFrame:
     """Per month: the value of the raw rows, split into duplicates, returns, rejects and sales."""
     month = [value.alias(name) for name, value in dates.month_fields().items()]
-    value = money.line_value().alias("value")
+    value = money.line_value(money.RAW_VALUE_TYPE).alias("value")
     fate = (
         F.when(is_return(), "return")
         .when(~is_sale(), "rejected")
@@ -109,7 +115,7 @@ def revenue_reconciliation(lines: DataFrame) -> DataFrame:
     def total(*fates: str) -> Column:
         return money.total("value", where=F.col("fate").isin(*fates))
 
-    surviving = total("return", "rejected", "sale", "anonymous")
+    removed = F.when(F.col("fate") == "raw", F.col("value")).otherwise(-F.col("value"))
     return (
         raw.unionByName(survivors)
         .groupBy("year", "month", "fate")
@@ -117,7 +123,7 @@ def revenue_reconciliation(lines: DataFrame) -> DataFrame:
         .groupBy("year", "month")
         .agg(
             total("raw").alias("raw_amount"),
-            money.as_total(total("raw") - surviving).alias("duplicate_amount"),
+            money.total(removed).alias("duplicate_amount"),
             total("return").alias("return_amount"),
             total("rejected").alias("rejected_amount"),
             total("sale", "anonymous").alias("sales_amount"),
@@ -149,11 +155,57 @@ def feed_lateness(feed: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(lines: DataFrame, as_of: date | None = None, weeks: int = 8) -> DataFrame:
+    """The days whose raw ``lines`` suggest a lost or doubled export, each with its ``finding``.
+
+    "doubled" means that most of the day's lines came twice. The other findings compare with the
+    same weekday in the ``weeks`` before. "missing" is a day without rows although the shop usually
+    trades. "high" and "low" are revenues beyond all of those weeks by a factor that grows with
+    their spread, and is at least 2. The calendar runs to ``as_of``, so that lost days at its end
+    are found too.
+    """
+    dated = narrow(lines).where(F.isnotnull("invoice_date"))
+    day = F.to_date("invoice_date").alias("order_date")
+    amount = F.when(is_sale(), money.line_value()).alias("amount")
+    survivors = deduplicate(dated, keep_together="invoice_no")
+    last_day = lines.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("order_date"))
+    days = (
+        survivors.select(day, amount, F.lit(1).alias("survivor"))
+        .unionByName(dated.select(day, F.lit(1).alias("raw")), allowMissingColumns=True)
+        .unionByName(last_day.dropna(), allowMissingColumns=True)
+        .groupBy("order_date")
+        .agg(
+            F.count("raw").alias("raw_rows"),
+            F.count("survivor").alias("line_keys"),
+            money.total("amount").alias("total_amount"),
+        )
+    )
+
+    before = Window.partitionBy(F.weekday("order_date")).orderBy("order_date")
+    before = before.rowsBetween(-weeks, -1)
+    quartiles = F.percentile("total_amount", [0.0, 0.25, 0.5, 0.75, 1.0]).over(before)
+    lowest, q1, median, q3, highest = (F.col("usual")[n] for n in range(5))
+    factor = F.greatest(F.pow(F.try_divide(q3, q1), 2), F.lit(2.0))
+    finding = (
+        F.when(F.try_divide("raw_rows", "line_keys") >= DOUBLED_ROWS_PER_KEY, "doubled")
+        .when(q1 == 0, None)
+        .when((F.col("raw_rows") == 0) & (q1 > 0), "missing")
+        .when(F.col("total_amount") > highest * factor, "high")
+        .when(F.col("total_amount") < lowest / factor, "low")
+    )
+    return (
+        fill_calendar(days, "order_date", "day")
+        .withColumn("usual", F.when(F.count("*").over(before) == weeks, quartiles))
+        .select(*days.columns, median.alias("usual_amount"), finding.alias("finding"))
+        .where(F.isnotnull("finding"))
+    )
+
+
 def _conflicts(lines: DataFrame) -> DataFrame:
     versions = (
         lines.groupBy(*LINE_KEY, "quantity", "unit_price")
         .count()
-        .withColumn("amount", F.when(is_sale(), money.line_value()).otherwise(0))
+        .withColumn("amount", F.when(is_sale(), money.line_value(money.total_type())).otherwise(0))
     )
     kept = F.max_by("amount", F.struct("quantity", "unit_price"))
     return (

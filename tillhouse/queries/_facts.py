@@ -33,7 +33,7 @@ LINE_KEY_SQL = "invoice_no, stock_code, invoice_date"
 LINE_COLUMNS_SQL = (
     "invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country"
 )
-LINE_VALUE_SQL = "round(quantity * unit_price::VARCHAR::DECIMAL(27, 15), 2)::DECIMAL(12, 2)"
+LINE_VALUE_SQL = "round(quantity * unit_price::VARCHAR::DECIMAL(27, 15), 2)::DECIMAL(24, 2)"
 IS_RETURN_SQL = "coalesce(invoice_no LIKE 'C%', false)"
 IS_SALE_SQL = f"coalesce(NOT {IS_RETURN_SQL} AND quantity > 0 AND unit_price > 0, false)"
 
@@ -71,7 +71,7 @@ SELECT invoice_no, stock_code, quantity, invoice_date, unit_price, customer_id,
     invoice_date::DATE AS order_date, year(invoice_date)::INT AS year,
     month(invoice_date)::INT AS month, quarter(invoice_date)::INT AS quarter,
     (dayofweek(invoice_date) + 1)::INT AS dayofweek, hour(invoice_date)::INT AS hour,
-    {LINE_VALUE_SQL} AS amount, trim(country, ' ') AS country,
+    {LINE_VALUE_SQL}::DECIMAL(12, 2) AS amount, trim(country, ' ') AS country,
     trim(description, ' ') AS description {more_columns}
 FROM ({lines}) WHERE {IS_SALE_SQL}
 """

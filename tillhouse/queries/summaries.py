@@ -143,12 +143,7 @@ FROM ({CUSTOMER_SUMMARY_SQL})
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: customers, mean spend and orders, trading days, products, countries."""
     sales = read_sales(spark, data_dir, "customer_id", "country")
-    return metrics.headline_figures(
-        summaries.summarise_customers(sales),
-        summaries.summarise_days(sales),
-        summaries.product_totals(sales),
-        summaries.summarise_countries(sales),
-    )
+    return metrics.headline_figures_of_sales(sales)
 
 
 SUMMARY_KPIS_SQL = f"""

@@ -1,16 +1,19 @@
 """Revenue over time: growth, rolling figures, the shape of the week and the sales cube."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import metrics, trends
+from tillhouse.operators import quality, trends
 from tillhouse.queries._facts import (
     DATED_SALES_SQL,
+    LINE_KEY_SQL,
     percent_sql,
     quotient_sql,
+    read_lines,
     read_sales,
     total_sql,
 )
-from tillhouse.queries.summaries import daily_summary
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,26 +59,37 @@ FROM compared GROUP BY year, month HAVING count(old_amount) > 0 AND count(new_am
 """
 
 
-def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days with under half or over twice their weekday's usual revenue, such as a lost export."""
-    return metrics.unusual_days(daily_summary(spark, data_dir))
+def unusual_days(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Days whose export seems doubled or lost, or whose revenue is far outside the usual spread."""
+    return quality.unusual_days(read_lines(spark, data_dir), as_of)
 
 
 UNUSUAL_DAYS_SQL = f"""
-WITH sales AS ({DATED_SALES_SQL}),
+WITH received AS (
+    SELECT invoice_date::DATE AS order_date, count(*) AS n, count(DISTINCT ({LINE_KEY_SQL})) AS keys
+    FROM invoice_lines WHERE invoice_date IS NOT NULL GROUP BY 1),
 calendar AS (
     SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
         AS order_date
-    FROM sales),
+    FROM received),
 days AS (
-    SELECT order_date, {total_sql("amount")} AS total_amount
-    FROM calendar LEFT JOIN sales USING (order_date) GROUP BY order_date)
-SELECT d.order_date, d.total_amount, median(e.total_amount::DOUBLE) AS usual_amount,
-    CASE WHEN d.total_amount > usual_amount THEN 'high' ELSE 'low' END AS direction
-FROM days d JOIN days e
-    ON d.order_date - e.order_date BETWEEN 7 AND 56 AND (d.order_date - e.order_date) % 7 = 0
-GROUP BY 1, 2
-HAVING count(*) = 8 AND d.total_amount NOT BETWEEN usual_amount / 2 AND usual_amount * 2
+    SELECT order_date, coalesce(n, 0) AS raw_rows, coalesce(keys, 0) AS line_keys,
+        {total_sql("amount")} AS total_amount
+    FROM calendar LEFT JOIN received USING (order_date)
+    LEFT JOIN ({DATED_SALES_SQL}) USING (order_date) GROUP BY 1, 2, 3),
+compared AS (
+    SELECT d.*, CASE WHEN count(*) = 8
+        THEN quantile_cont(e.total_amount::DOUBLE, [0, 0.25, 0.5, 0.75, 1]) END AS q
+    FROM days d LEFT JOIN days e
+        ON d.order_date - e.order_date BETWEEN 7 AND 56 AND (d.order_date - e.order_date) % 7 = 0
+    GROUP BY 1, 2, 3, 4)
+SELECT * EXCLUDE (q), q[3] AS usual_amount,
+    CASE WHEN raw_rows > 0 AND raw_rows >= 1.75 * line_keys THEN 'doubled'
+         WHEN coalesce(q[2], 0) = 0 THEN NULL
+         WHEN raw_rows = 0 THEN 'missing'
+         WHEN total_amount > q[5] * greatest((q[4] / q[2]) ** 2, 2) THEN 'high'
+         WHEN total_amount < q[1] / greatest((q[4] / q[2]) ** 2, 2) THEN 'low' END AS finding
+FROM compared WHERE finding IS NOT NULL
 """
 
 
