@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_shop
+from tests.builders import at, line
 from tillhouse.session import create_session
 
 # Each example is a Spark job, so the properties run on a few large examples, the same every time.
@@ -78,3 +79,15 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A shop that has sold nothing yet, and whose only export is a header."""
     rows = {"invoice_csv": [("empty.csv", 1, odd_shop.HEADER)]}
     return odd_shop.write_tables(tmp_path_factory.mktemp("empty"), rows)
+
+
+@pytest.fixture(scope="session")
+def one_sale_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A shop with a single sale in its history, its exports and its feed."""
+    export = [odd_shop.HEADER, "1,MUG,A MUG,1,2024-01-02 09:00:00,1.0,1,UK"]
+    rows = {
+        "invoice_lines": [line()],
+        "invoice_csv": [("one.csv", number, text) for number, text in enumerate(export, start=1)],
+        "invoice_feed": [(1, at("2024-01-03"), *line("2", time="2024-01-03", customer=2))],
+    }
+    return odd_shop.write_tables(tmp_path_factory.mktemp("one_sale"), rows)

@@ -14,8 +14,8 @@ from pyspark.sql import Row
 
 from tests.comparison import assert_same_rows, run_sql
 from tillhouse.models.segments import SEGMENT_NAMES, STANDARD_CENTRES
-from tillhouse.queries._facts import DATED_SALES_SQL, SALES_SQL, sales_sql
-from tillhouse.queries.incremental import CUSTOMER_SUMMARY_REFRESH_SQL
+from tillhouse.queries._facts import DATED_SALES_SQL, LINE_KEY_SQL, SALES_SQL
+from tillhouse.queries.incremental import CUSTOMER_SUMMARY_REFRESH_SQL, NIGHTLY_SALES_MERGE_SQL
 from tillhouse.queries.segments import RFM_FEATURES_SQL
 
 CENTRE = ("centre_r", "centre_f", "centre_m")
@@ -147,24 +147,18 @@ def rfm_model_scoring(rows: list[Row], data_dir: str) -> None:
 def stream_segment_learning(rows: list[Row], data_dir: str) -> None:
     _, values, _ = customers(data_dir)
     current = run_sql(
-        f"""
-        WITH sales AS (
-            SELECT *, 'history ' AS source FROM ({SALES_SQL})
-            UNION ALL
-            SELECT *, 'feed ' FROM ({sales_sql("SELECT DISTINCT * FROM invoice_feed")})
-            WHERE order_date IS NOT NULL)
-        SELECT (SELECT max(order_date) FROM sales) - max(order_date),
-            count(DISTINCT source || invoice_no), sum(amount)
-        FROM sales WHERE customer_id IS NOT NULL
-        GROUP BY customer_id, country HAVING count(order_date) > 0
-        """,
+        f"""SELECT recency_days, total_orders, total_amount
+        FROM ({CUSTOMER_SUMMARY_REFRESH_SQL}) WHERE recency_days IS NOT NULL""",
         data_dir,
     )
     points = z_scores(np.array(current, dtype=float), values)
-    steps = [[row for row in rows if row.step == step] for step in range(4)]
+    steps = [[row for row in sorted(rows) if row.step == step] for step in range(4)]
     assert all({row.user_segment for row in step} == set(SEGMENT_NAMES) for step in steps)
     assert len({(row.cluster, row.user_segment) for row in rows}) == 4
     assert sum(row.user_count for row in steps[-1]) == len(points)
+    labels = nearest(points, matrix(steps[-2], CENTRE))
+    for label in set(labels):
+        assert matrix(steps[-1], CENTRE)[label] == pytest.approx(points[labels == label].mean(0))
     costs = [squared_distances(points, matrix(step, CENTRE)).min(axis=1).sum() for step in steps]
     assert costs[-1] < costs[0]
 
@@ -314,16 +308,41 @@ def product_recommendations(rows: list[Row], data_dir: str) -> None:
 
 
 def product_categories(rows: list[Row], data_dir: str) -> None:
-    products = f"FROM ({SALES_SQL}) WHERE stock_code IS NOT NULL GROUP BY 1"
-    revenue = run_sql(f"SELECT stock_code, sum(amount) {products}", data_dir)
+    revenue = run_sql(f"SELECT stock_code, sum(amount) FROM ({SALES_SQL}) GROUP BY 1", data_dir)
     assert_same_rows([(row.stock_code, row.total_amount) for row in rows], revenue)
     categories = {(row.category, row.category_products, row.category_amount) for row in rows}
     assert sum(size for _, size, _ in categories) == len(rows)
     assert sum(amount for _, _, amount in categories) == sum(amount for _, amount in revenue)
     assert 5 <= len(categories) <= len(rows) / 5
+    assert "RANGE" not in {row.category for row in rows}
 
     # The model never sees the codes, yet the variants of one article should share a category.
     articles = defaultdict(set)
     for row in rows:
-        articles["".join(filter(str.isdigit, row.stock_code))].add(row.category)
+        articles["".join(filter(str.isdigit, row.stock_code or ""))].add(row.category)
     assert np.mean([len(found) == 1 for found in articles.values()]) >= 0.9
+
+
+def raw_compaction(rows: list[Row], data_dir: str) -> None:
+    months = f"""
+        SELECT year(invoice_date), month(invoice_date), count(*), count(DISTINCT ({LINE_KEY_SQL})),
+            coalesce(sum(quantity), 0), count(DISTINCT [sent_at::DATE]) AS files, 1, files > 1
+        FROM (FROM invoice_lines UNION ALL BY NAME FROM invoice_feed) GROUP BY 1, 2
+    """
+    assert_same_rows(rows, run_sql(months, data_dir))
+
+
+def star_schema_build(rows: list[Row], data_dir: str) -> None:
+    columns = f"{LINE_KEY_SQL}, customer_id, country, order_date, quantity, amount"
+    merged = run_sql(f"SELECT {columns} FROM ({NIGHTLY_SALES_MERGE_SQL})", data_dir)
+    assert_same_rows([row[:3] + row[6:] for row in rows], merged)
+    assert all(row.date_key == int(str(row.order_date or 0).replace("-", "")) for row in rows)
+
+    for key, names in {"product_key": "stock_code", "customer_key": "customer_id, country"}.items():
+        first = set(run_sql(f"SELECT {names} FROM ({SALES_SQL})", data_dir))
+        pairs = {(tuple(row[name] for name in names.split(", ")), row[key]) for row in rows}
+        keys = dict(pairs)
+        assert len(pairs) == len(keys) == len(set(keys.values()))
+        assert all(1 <= keys[member] <= len(first) for member in keys.keys() & first)
+        later = sorted(keys[member] - len(first) for member in keys.keys() - first)
+        assert later == list(range(1, len(later) + 1))

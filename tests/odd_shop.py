@@ -161,6 +161,10 @@ ROWS = {
     "line_corrections": CORRECTIONS,
     "invoice_csv": EXPORTS,
     "row_limits": [("ODS_RETAIL", 0, 0)],
+    "erasure_requests": [
+        (-number, at("2024-12-01"), customer)
+        for number, customer in enumerate([LINES[0].customer_id] * 2 + [None, -404], start=1)
+    ],
 }
 
 

@@ -6,8 +6,9 @@ import pytest
 from tests.builders import arrow_table, at, frame, line, lines_of
 from tests.comparison import assert_same_rows, stored_files
 from tillhouse import cli, schemas
+from tillhouse.operators.summaries import summarise_customers
 from tillhouse.plans import build, progress
-from tillhouse.plans.incremental import IncrementalWarehouse, open_warehouse
+from tillhouse.plans.incremental import DeliveryNameError, IncrementalWarehouse, open_warehouse
 
 HISTORY = [
     line("1", time="2024-01-10", quantity=2),
@@ -80,3 +81,36 @@ def test_the_two_layouts_are_never_mixed(spark, tmp_path):
     assert isinstance(open_warehouse(spark, by_month), IncrementalWarehouse)
     with pytest.raises(FileExistsError):
         open_warehouse(spark, plain, incremental=True)
+
+
+def test_a_name_stands_for_one_delivery(spark, warehouse):
+    rows = [line("7", time="2024-01-11"), line("8", time="2024-01-12")]
+    warehouse.merge(lines_of(spark, rows), "night")
+    before = stored_files(warehouse.root)
+    warehouse.merge(lines_of(spark, rows[::-1]), "night")
+    for name in ("night", "history", "../up"):
+        with pytest.raises(DeliveryNameError):
+            warehouse.merge(lines_of(spark, rows[:1]), name)
+    assert stored_files(warehouse.root) == before
+
+
+def test_the_customer_summary_survives_a_repeated_and_a_skipped_refresh(spark, warehouse):
+    def merge(number, *refreshes):
+        taken_over = line("2", time="2024-02-10", quantity=number, customer=number)
+        warehouse.merge(lines_of(spark, [taken_over]), f"night-{number}", *refreshes)
+
+    def fail(change):
+        raise OSError("the cluster is gone")
+
+    def assert_current():
+        fresh = summarise_customers(warehouse.read("dwd_retail_detail"))
+        assert_same_rows(warehouse.read("dws_user"), fresh)
+
+    warehouse.rebuild("dws_user")
+    with pytest.raises(OSError):
+        merge(3, warehouse.refresh_customers, fail)
+    merge(3, warehouse.refresh_customers)
+    assert_current()
+    merge(4)
+    merge(5, warehouse.refresh_customers)
+    assert_current()

@@ -1,4 +1,4 @@
-"""Every ready-made query against its SQL definition, on tables with odd rows and on empty ones."""
+"""Every ready-made query against its SQL definition, on odd rows, one sale and empty tables."""
 
 import pytest
 
@@ -10,18 +10,31 @@ CASES = [(name, "odd") for name in QUERIES if sql_definition(name)]
 CASES += [(name, "empty") for name in QUERIES]
 
 # The only query without SQL that has rows when nothing was sold: its four centres stay.
-ROWS_WHEN_EMPTY = {"rfm_refine_centres": 4}
+ROW_COUNTS = {("rfm_refine_centres", "empty"): 4}
+
+# The queries that fit centres, which is hardest on a single point.
+ROWS_OF_ONE_SALE = {
+    "rfm_segments": 1,
+    "rfm_log_segments": 1,
+    "rfm_choose_k": 0,
+    "rfm_cluster_profile": 1,
+    "rfm_model_scoring": 2,
+    "stream_segment_learning": 4,
+}
+BUILDS = ["ads_metrics", "warehouse_build", "warehouse_restart", "gated_nightly_build"]
+CASES += [(name, "one sale") for name in [*ROWS_OF_ONE_SALE, *BUILDS, "warehouse_sql_views"]]
+ROW_COUNTS |= {(name, "one sale"): count for name, count in ROWS_OF_ONE_SALE.items()}
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, odd_dir, empty_dir):
+def outcomes(request, spark, odd_dir, empty_dir, one_sale_dir):
     def compare(name, tables):
-        data_dir = odd_dir if tables == "odd" else empty_dir
+        data_dir = {"odd": odd_dir, "empty": empty_dir, "one sale": one_sale_dir}[tables]
         result = QUERIES[name](spark.newSession(), data_dir)
         if sql := sql_definition(name):
             assert_matches_sql(result, sql, data_dir)
         else:
-            assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+            assert len(result.collect()) == ROW_COUNTS.get((name, tables), 0)
 
     with start_cases(request, compare) as running:
         yield running

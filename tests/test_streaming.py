@@ -8,13 +8,14 @@ import pytest
 
 from tests.background import start_cases
 from tests.builders import arrow_table, at, line
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, stored_files
 from tillhouse import cli, schemas
 from tillhouse.queries.catalog import sql_definition
 from tillhouse.queries.segments import rfm_assign
 from tillhouse.sources.exports import stream_exports
 from tillhouse.sources.feed import stream_feed
 from tillhouse.sources.inputs import input_path
+from tillhouse.sources.tables import BUCKETS_SETTING
 from tillhouse.streaming import live_tables, monitors
 from tillhouse.streaming.alerts import QuickReturns
 from tillhouse.streaming.ingest import ExportIngest
@@ -49,6 +50,7 @@ def outcomes(request, spark, odd_dir, tmp_path_factory):
     def check(name):
         session, root = spark.newSession(), folder / name
         (root / "inbox").mkdir(parents=True)
+        session.conf.set(BUCKETS_SETTING, "2")
         segments = [rfm_assign(session, odd_dir)] if name == "stream_segment_revenue" else []
 
         def land_and_run(file_name, positions):
@@ -76,14 +78,14 @@ def test_arrival_and_crashes_do_not_change_the_result(request, outcomes, name):
     outcomes[request.node.nodeid].result()
 
 
-def test_a_horizon_expires_message_numbers_but_not_late_lines(spark, tmp_path):
+def test_an_old_message_that_was_never_seen_counts_exactly_once(spark, tmp_path):
     january = (1, at("2024-01-02 09:05"), *line(time="2024-01-02 09:00"))
     march = (2, at("2024-03-02 09:05"), *line(time="2024-03-02 09:00"))
     sent_late = (3, at("2024-03-02 09:10"), *line(time="2024-01-02 09:30"))
     inbox, root = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
-    options = ["--inbox", str(inbox), "--output", root, "--horizon", "7 days", "--partitions", "1"]
-    for name, messages in {"a": [january, march], "b": [january, march, sent_late]}.items():
+    options = ["--inbox", str(inbox), "--output", root, "--partitions", "1"]
+    for name, messages in {"a": [march], "b": [january, january, march, sent_late]}.items():
         pq.write_table(arrow_table(messages, schemas.FEED_MESSAGE), inbox / f"{name}.parquet")
         assert cli.main(["stream", "hourly-revenue", *options]) == 0
 
@@ -92,8 +94,47 @@ def test_a_horizon_expires_message_numbers_but_not_late_lines(spark, tmp_path):
         hours.select("window_start", "line_count", "late_lines"),
         [(at("2024-01-02 09:00"), 1, 1), (at("2024-03-02 09:00"), 1, 0)],
     )
-    state = spark.read.format("statestore").load(f"{root}/_progress/hours", operatorId=1)
-    assert_same_rows(state.select("key.feed_id"), [(2,), (3,)])
+
+
+def send(job, first_id, lines):
+    inbox = Path(job.root, "inbox")
+    inbox.mkdir(exist_ok=True)
+    messages = [(number, at("2024-06-01"), *own) for number, own in enumerate(lines, first_id)]
+    pq.write_table(arrow_table(messages, schemas.FEED_MESSAGE), inbox / f"{first_id}.parquet")
+    job.run(stream_feed(job.spark, str(inbox)), partitions=1)
+
+
+def files_of_day(job, day):
+    return {
+        path: time for path, time in stored_files(job.root).items() if f"day={day}" in path.parts
+    }
+
+
+def test_a_batch_rewrites_only_the_days_in_which_it_wins(spark, tmp_path):
+    job = live_tables.LiveSales(spark, str(tmp_path))
+    first, second = line("1", time="2024-01-02", quantity=2), line("2", time="2024-01-03")
+    send(job, 0, [first, second])
+    before = files_of_day(job, "2024-01-02")
+    losing, invalid_winner = first._replace(quantity=1), second._replace(quantity=5, unit_price=0.0)
+    send(job, 10, [losing, invalid_winner, line("C3", time="2024-01-03")])
+
+    assert before and files_of_day(job, "2024-01-02") == before
+    assert_same_rows(job.result().select("invoice_no", "quantity"), [("1", 2)])
+    assert_same_rows(job.returns.read().select("invoice_no"), [("C3",)])
+
+
+def test_a_late_line_joins_visits_across_midnight_without_touching_other_days(spark, tmp_path):
+    job = OrderSessions(spark, str(tmp_path))
+    times = ["2024-01-02 23:10", "2024-01-03 00:10", "2024-01-03 00:41"]
+    send(job, 0, [line("1", time=time) for time in times])
+    before = files_of_day(job, "2024-01-03")
+    send(job, 10, [line("2", time="2024-01-02 23:40")])
+
+    assert before and files_of_day(job, "2024-01-03") == before
+    assert_same_rows(
+        job.result().select("session_start", "session_end", "line_count", "order_count"),
+        [(at(times[0]), at(times[1]), 3, 2), (at(times[2]), at(times[2]), 1, 1)],
+    )
 
 
 def test_a_running_ingest_loads_each_landing_file_once_across_a_stop(spark, tmp_path):

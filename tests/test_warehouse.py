@@ -174,6 +174,13 @@ def test_a_failed_check_blocks_the_later_layers(spark, export, tmp_path):
     assert ("ads", "ads_rfm", None, None, 5, "blocked") in checks
     assert sorted(path.name for path in tmp_path.iterdir()) == ["dwd", "ods"]
 
+    output = ["--output", str(tmp_path)]
+    build.run_layer(Warehouse(spark, str(tmp_path)), "dwd")
+    for retry in (["resume"], ["layer", "dws"]):
+        assert cli.main([*retry, *output]) == cli.EXIT_GATE_FAILED
+    assert not (tmp_path / "dws").exists()
+    assert cli.main(["layer", "dws", "--accept-failed-checks", *output]) == 0
+
 
 def test_an_adopted_raw_table_is_never_overwritten(spark, built, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), raw_path=built.path("ods_retail"))

@@ -5,22 +5,28 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.models.rfm import rfm_values
 from tillhouse.models.segments import assign_segments
-from tillhouse.plans import build, gate
+from tillhouse.operators import history, quality
+from tillhouse.operators.metrics import TOP_PRODUCTS
+from tillhouse.plans import build, gate, progress
+from tillhouse.plans.compaction import ROWS_PER_FILE, RawArchive
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.figures import log_figures
-from tillhouse.plans.incremental import IncrementalWarehouse, open_warehouse
-from tillhouse.plans.progress import UnfinishedLayerError
+from tillhouse.plans.incremental import DeliveryNameError, IncrementalWarehouse, open_warehouse
+from tillhouse.plans.star import StarSchema
 from tillhouse.plans.warehouse import LAYERS
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.session import create_session
 from tillhouse.sources import files
 from tillhouse.sources.exports import stream_exports
 from tillhouse.sources.feed import stream_feed
+from tillhouse.sources.headed_exports import HeaderError
 from tillhouse.sources.inputs import read_parquet
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.spreadsheets import write_spreadsheet
@@ -36,6 +42,14 @@ Arguments = argparse.Namespace
 EXIT_BAD_INPUT = 1
 EXIT_GATE_FAILED = 3
 
+_BAD_INPUT = (
+    FileNotFoundError,
+    FileExistsError,
+    DeliveryNameError,
+    HeaderError,
+    progress.UnfinishedLayerError,
+)
+
 _STREAMING_JOBS = {
     "exports": ExportIngest,
     "sales": live_tables.LiveSales,
@@ -57,23 +71,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return arguments.run(arguments) or 0
-    except (FileNotFoundError, FileExistsError, UnfinishedLayerError) as error:
+    except (*_BAD_INPUT, progress.FailedCheckError) as error:
         print(f"tillhouse: {error}", file=sys.stderr)
-        return EXIT_BAD_INPUT
+        return EXIT_BAD_INPUT if isinstance(error, _BAD_INPUT) else EXIT_GATE_FAILED
 
 
 def _build(arguments: Arguments) -> int:
     """Build all four layers from CSV exports."""
-    spark = create_session()
+    spark, options = create_session(), _load_options(arguments)
     if arguments.limits:
         checks = gate.gated_build(
             open_warehouse(spark, arguments.output, arguments.incremental),
-            lambda warehouse: build.load_exports(warehouse, arguments.data_path),
+            lambda warehouse: build.load_exports(warehouse, arguments.data_path, **options),
             read_parquet(spark, arguments.limits, schemas.ROW_LIMIT),
         )
         return 0 if all(check.status == "passed" for check in checks) else EXIT_GATE_FAILED
     warehouse = build.build_warehouse(
-        spark, arguments.data_path, arguments.output, arguments.incremental
+        spark, arguments.data_path, arguments.output, arguments.incremental, **options
     )
     for layer in LAYERS:
         log_figures(warehouse, layer)
@@ -83,20 +97,25 @@ def _build(arguments: Arguments) -> int:
 def _load(arguments: Arguments) -> None:
     """Build only the raw layer from CSV exports."""
     warehouse = open_warehouse(create_session(), arguments.output, arguments.incremental)
-    build.load_exports(warehouse, arguments.data_path)
+    build.load_exports(warehouse, arguments.data_path, **_load_options(arguments))
     log_figures(warehouse, "ods")
 
 
 def _layer(arguments: Arguments) -> None:
     """Build one layer from the stored layer before it."""
     warehouse = open_warehouse(create_session(), arguments.output)
+    if arguments.accept_failed_checks:
+        progress.accept_failed_checks(warehouse)
     build.run_layer(warehouse, arguments.layer)
     log_figures(warehouse, arguments.layer)
 
 
 def _resume(arguments: Arguments) -> None:
     """Finish a build that stopped, without touching its finished layers."""
-    layers = build.resume(create_session(), arguments.output)
+    spark = create_session()
+    if arguments.accept_failed_checks:
+        progress.accept_failed_checks(open_warehouse(spark, arguments.output))
+    layers = build.resume(spark, arguments.output)
     print(f"Built: {', '.join(layers)}" if layers else "Nothing to do")
 
 
@@ -104,7 +123,9 @@ def _merge(arguments: Arguments) -> None:
     """Take a Parquet delivery of lines or corrections into an incremental warehouse."""
     spark = create_session()
     warehouse = IncrementalWarehouse(spark, arguments.output)
-    refreshes = (warehouse.refresh_days_and_trend, warehouse.refresh_customers)
+    refreshes = [warehouse.refresh_days_and_trend, warehouse.refresh_customers]
+    if (star := StarSchema(warehouse)).fact.exists():
+        refreshes.append(star.refresh)
     if arguments.corrections:
         rows = read_parquet(spark, arguments.corrections, schemas.CORRECTION)
         warehouse.correct(rows, arguments.name, *refreshes)
@@ -113,13 +134,43 @@ def _merge(arguments: Arguments) -> None:
         warehouse.merge(rows, arguments.name, *refreshes)
 
 
+def _erase(arguments: Arguments) -> None:
+    """Remove listed customers from an incremental warehouse, keeping their revenue as anonymous."""
+    spark = create_session()
+    requests = read_parquet(spark, arguments.customers, schemas.ERASURE_REQUEST)
+    print(f"Months rewritten: {len(erase_customers(spark, arguments.output, requests))}")
+
+
+def _star(arguments: Arguments) -> None:
+    """Store an incremental warehouse's sales as a star schema, which merges then keep current."""
+    StarSchema(IncrementalWarehouse(create_session(), arguments.output)).load()
+
+
+def _compact(arguments: Arguments) -> None:
+    """Merge the small files of raw lines that lie in folders by year and month."""
+    months = RawArchive(create_session(), arguments.table).compact(arguments.rows_per_file)
+    print(f"Months rewritten: {len(months)}")
+
+
+def _history(arguments: Arguments) -> None:
+    """Look up the customers' figures on a past day in a stored customer history."""
+    periods = read_parquet(create_session(), arguments.table, history.CUSTOMER_PERIOD)
+    _deliver(history.figures_on(periods, arguments.day), arguments)
+
+
+def _unusual_days(arguments: Arguments) -> None:
+    """List the days of a warehouse's raw layer that suggest a lost or doubled export."""
+    lines = open_warehouse(create_session(), arguments.warehouse).read("ods_retail")
+    _deliver(quality.unusual_days(lines, arguments.as_of), arguments)
+
+
 def _stream(arguments: Arguments) -> None:
     """Run a streaming job over the files that land in a folder."""
     spark = create_session()
     if arguments.job == "exports":
         stream = stream_exports(spark, arguments.inbox)
     else:
-        stream = stream_feed(spark, arguments.inbox, horizon=arguments.horizon)
+        stream = stream_feed(spark, arguments.inbox)
     _streaming_job(spark, arguments).run(stream, arguments.every, arguments.partitions)
 
 
@@ -145,15 +196,21 @@ def _streaming_job(spark: SparkSession, arguments: Arguments) -> StreamingJob:
         return kind(spark, arguments.output)
     if not arguments.warehouse:
         raise FileNotFoundError(f"The {arguments.job} job needs the nightly --warehouse")
-    customers = open_warehouse(spark, arguments.warehouse).read("dws_user")
+    nightly = open_warehouse(spark, arguments.warehouse)
     if kind is monitors.SegmentRevenue:
         # A copy, because the next nightly build replaces the table's files.
-        return kind(spark, arguments.output, assign_segments(checkpoint(rfm_values(customers))))
+        rfm = checkpoint(rfm_values(nightly.read("dws_user")))
+        return kind(spark, arguments.output, assign_segments(rfm))
     job = kind(spark, arguments.output)
-    job.initialise(customers)
+    job.initialise(nightly.read("ods_retail").select(*schemas.LINE))
     return job
 
 
+def _load_options(arguments: Arguments) -> dict:
+    exports = build.ExportFormat(arguments.match_headers, arguments.time_format or ())
+    return {"exports": exports, "top_count": arguments.top}
+
+
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
     target = arguments.csv or arguments.parquet
     if target and files.exists(rows.sparkSession, target):
@@ -192,12 +249,24 @@ def _parser() -> argparse.ArgumentParser:
         options = job(name, run)
         options.add_argument("--data-path", required=True, help="a CSV file, folder or glob")
         options.add_argument("--incremental", action="store_true", help="allow merges later on")
+        options.add_argument("--match-headers", action="store_true", help="find columns by name")
+        options.add_argument("--time-format", action="append", help="a Spark pattern; repeatable")
+        options.add_argument("--top", type=int, default=TOP_PRODUCTS, help="best products to list")
         return options
 
     loader("build", _build).add_argument("--limits", help="row limits to check, as Parquet")
     loader("load", _load)
-    job("layer", _layer).add_argument("layer", choices=build.DERIVED_LAYERS)
-    job("resume", _resume)
+    layer, resume = job("layer", _layer), job("resume", _resume)
+    layer.add_argument("layer", choices=build.DERIVED_LAYERS)
+    for options in (layer, resume):
+        options.add_argument("--accept-failed-checks", action="store_true", help="build on anyway")
+
+    job("erase", _erase).add_argument("--customers", required=True, help="Parquet with customer_id")
+    job("star", _star)
+
+    options = command("compact", _compact)
+    options.add_argument("--table", required=True, help="the folder that holds the years")
+    options.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     options = job("merge", _merge)
     options.add_argument("--name", required=True, help="the delivery's name; reuse it to retry")
@@ -209,7 +278,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=_STREAMING_JOBS)
     options.add_argument("--inbox", required=True, help="the folder in which the input lands")
     options.add_argument("--every", help='keep running, with a batch every e.g. "5 minutes"')
-    options.add_argument("--horizon", help='forget message numbers after e.g. "7 days"')
     options.add_argument("--partitions", type=int, help="state partitions, set at the first start")
     options.add_argument("--warehouse", help="the nightly warehouse, for the two segment jobs")
 
@@ -217,6 +285,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("text")
     options.add_argument("--warehouse", required=True, help="the folder of a built warehouse")
 
+    options = report("history", _history)
+    options.add_argument("day", type=date.fromisoformat)
+    options.add_argument("--table", required=True, help="the stored result of customer_history")
+
+    options = report("unusual-days", _unusual_days)
+    options.add_argument("--warehouse", required=True, help="the folder of a built warehouse")
+    options.add_argument(
+        "--as-of", type=date.fromisoformat, help="the last day that should be there"
+    )
+
     options = report("query", _query)
     options.add_argument("name", choices=QUERIES, metavar="NAME")
     options.add_argument("--data-dir", required=True, help="the folder of input tables")

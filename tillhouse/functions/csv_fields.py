@@ -5,6 +5,7 @@ checked against its written form first, and becomes null if it doesn't fit.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,10 +68,23 @@ def to_time(text: Column) -> Column:
     return F.coalesce(to_iso_time(text), us_time)
 
 
-def read_as(text: Column, sql_type: str) -> Column:
-    """A field read as one of the types that invoice lines use."""
+def to_formatted_time(text: Column, time_format: str) -> Column:
+    """A real time written in a Spark datetime pattern, such as ``dd.MM.yyyy HH:mm``."""
+    # Only zoned times can be parsed without failing, and UTC skips no hour in spring.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def read_as(text: Column, sql_type: str, time_formats: Sequence[str] = ()) -> Column:
+    """A field read as one of the types that invoice lines use.
+
+    A time is read by the first of the ``time_formats`` that fits, or without any by ``to_time``.
+    """
     if sql_type == "string":
         return text
+    if sql_type == "timestamp_ntz" and time_formats:
+        return F.coalesce(*(to_formatted_time(text, pattern) for pattern in time_formats))
     readers = {
         "int": to_int,
         "bigint": to_identifier,

@@ -49,3 +49,9 @@ def is_among(day: str, days: Collection[date | str | None]) -> Column:
     listed = ", ".join(sorted(f"DATE '{value}'" for value in days if value is not None))
     known = f"{day} IS NOT NULL AND {day} IN ({listed})" if listed else "false"
     return F.expr(f"{known} OR {day} IS NULL" if None in days else known)
+
+
+def months_of(days: Collection[date | str | None]) -> set[tuple[int | None, int | None]]:
+    """The years and months of some days, where None stands for null."""
+    known = (date.fromisoformat(str(day)) for day in days if day is not None)
+    return {(day.year, day.month) for day in known} | ({(None, None)} if None in days else set())

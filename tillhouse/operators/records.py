@@ -4,6 +4,8 @@ Empty lines and headers are skipped wherever they stand. A record with the 8 fie
 with those and the sender's 6, is loaded. Every other record is quarantined.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +32,26 @@ _INFERRED_TYPES = {
 }
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """The loadable records as ``file_name`` and the raw columns, with no cleaning.
 
     A value that doesn't fit its column's type becomes null, and its row stays.
     """
     records = _with_fields(lines.where(_is_loadable()))
-    return records.select("file_name", *(_typed(name).alias(name) for name in schemas.RAW_LINE))
+    typed = (_typed(name, time_formats).alias(name) for name in schemas.RAW_LINE)
+    return records.select("file_name", *typed)
 
 
 def quarantined_records(lines: DataFrame) -> DataFrame:
     """The records with a wrong number of fields, unchanged, so that they can be repaired."""
-    broken = lines.where(~_is_skipped() & ~_field_count().isin(*FIELD_COUNTS))
+    broken = lines.where(~is_skipped() & ~_field_count().isin(*FIELD_COUNTS))
     return broken.select("file_name", "raw_line", _field_count().alias("field_count"))
 
 
 def audit_load(lines: DataFrame) -> DataFrame:
     """Per file: the lines that are skipped, quarantined and loaded, and the unreadable values."""
     loaded = F.when(_is_loadable(), _split_fields())
-    judged = lines.select("file_name", _is_skipped().alias("skipped"), loaded.alias("fields"))
+    judged = lines.select("file_name", is_skipped().alias("skipped"), loaded.alias("fields"))
     return judged.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if("skipped").alias("skipped_lines"),
@@ -83,14 +86,15 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_skipped() -> Column:
+def is_skipped() -> Column:
+    """Whether a ``raw_line`` is empty or the usual header."""
     line = F.col("raw_line")
     marked_header = csv_fields.BYTE_ORDER_MARK + HEADER_START
     return (line == "") | line.startswith(HEADER_START) | line.startswith(marked_header)
 
 
 def _is_loadable() -> Column:
-    return ~_is_skipped() & _field_count().isin(*FIELD_COUNTS)
+    return ~is_skipped() & _field_count().isin(*FIELD_COUNTS)
 
 
 def _field_count() -> Column:
@@ -111,5 +115,5 @@ def _field(name: str) -> Column:
     return F.col(f"fields.{name}")
 
 
-def _typed(name: str) -> Column:
-    return csv_fields.read_as(_field(name), schemas.RAW_LINE[name])
+def _typed(name: str, time_formats: Sequence[str] = ()) -> Column:
+    return csv_fields.read_as(_field(name), schemas.RAW_LINE[name], time_formats)

@@ -1,5 +1,7 @@
 """Shopping visits: a customer's orders with no long pause between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,12 @@ def activity(sales: DataFrame) -> DataFrame:
 
 
 def visits(activity: DataFrame, max_pause: int = MAX_PAUSE_MINUTES) -> DataFrame:
-    """Group ``activity`` into visits. A pause of more than ``max_pause`` minutes starts a new one.
+    """Group ``activity`` into visits. A pause of more than ``max_pause`` minutes starts one."""
+    return summarise(with_session_start(activity, max_pause))
+
+
+def with_session_start(activity: DataFrame, max_pause: int, apart: Sequence[str] = ()) -> DataFrame:
+    """Add the start of each row's visit. Rows that differ in a column of ``apart`` never share one.
 
     Time is cut into slots as long as the pause, within which no visit can end. Only the slots go
     through the per-customer window, so the calendar bounds it even for the busiest account.
@@ -44,22 +51,24 @@ def visits(activity: DataFrame, max_pause: int = MAX_PAUSE_MINUTES) -> DataFrame
     elapsed = "invoice_date - TIMESTAMP_NTZ '0001-01-01 00:00:00'"
     slotted = activity.withColumn("slot", F.expr(f"({elapsed}) div INTERVAL {max_pause:d} MINUTES"))
 
-    history = Window.partitionBy("customer_id").orderBy("slot")
+    key = ["customer_id", *apart, "slot"]
+    history = Window.partitionBy("customer_id", *apart).orderBy("slot")
     pause = F.col("first_at") - F.lag("last_at").over(history)
     continues = F.coalesce(pause <= F.expr(f"INTERVAL {max_pause:d} MINUTES"), F.lit(False))
     slots = (
-        slotted.groupBy("customer_id", "slot")
+        slotted.groupBy(*key)
         .agg(F.min("invoice_date").alias("first_at"), F.max("invoice_date").alias("last_at"))
         .withColumn("opened_at", F.when(~continues, F.col("first_at")))
-        .select("customer_id", "slot", F.max("opened_at").over(history).alias("session_start"))
+        .select(*key, F.max("opened_at").over(history).alias("session_start"))
     )
-    return (
-        slotted.join(slots, ["customer_id", "slot"])
-        .groupBy("customer_id", "session_start")
-        .agg(
-            F.max("invoice_date").alias("session_end"),
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("invoice_no").alias("order_count"),
-            money.total("amount").alias("total_amount"),
-        )
+    return slotted.join(slots, key)
+
+
+def summarise(assigned: DataFrame) -> DataFrame:
+    """One row per visit of ``with_session_start``."""
+    return assigned.groupBy("customer_id", "session_start").agg(
+        F.max("invoice_date").alias("session_end"),
+        F.sum("line_count").alias("line_count"),
+        F.count_distinct("invoice_no").alias("order_count"),
+        money.total("amount").alias("total_amount"),
     )

@@ -4,45 +4,77 @@ import logging
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.metrics import TOP_PRODUCTS
 from tillhouse.operators.records import parse_records, quarantined_records
 from tillhouse.plans import progress
 from tillhouse.plans.incremental import open_warehouse
 from tillhouse.plans.warehouse import LAYERS, Warehouse, tables_of
 from tillhouse.session import run_together
 from tillhouse.sources.exports import read_exports
+from tillhouse.sources.headed_exports import HeadedExports
 
 log = logging.getLogger(__name__)
 
 DERIVED_LAYERS = LAYERS[1:]
 
 
+@dataclass(frozen=True)
+class ExportFormat:
+    """How exports are read. By default, columns go by position and times have the two usual forms.
+
+    ``match_headers`` finds the columns by each file's header instead. ``time_formats`` are Spark
+    datetime patterns that replace the usual forms.
+    """
+
+    match_headers: bool = False
+    time_formats: Sequence[str] = ()
+
+
 def build_warehouse(
-    spark: SparkSession, data_path: str, output: str, incremental: bool = False
+    spark: SparkSession,
+    data_path: str,
+    output: str,
+    incremental: bool = False,
+    exports: ExportFormat = ExportFormat(),
+    top_count: int = TOP_PRODUCTS,
 ) -> Warehouse:
     """Build all four layers in the folder ``output`` from the CSV exports at ``data_path``.
 
-    An ``incremental`` warehouse can take in deliveries and corrections afterwards.
+    An ``incremental`` warehouse can take in deliveries and corrections afterwards. ``top_count`` is
+    the length of the list of best products.
     """
     warehouse = open_warehouse(spark, output, incremental)
     with _timed("build"):
-        load_exports(warehouse, data_path)
+        load_exports(warehouse, data_path, exports, top_count)
         for layer in DERIVED_LAYERS:
             run_layer(warehouse, layer)
     return warehouse
 
 
-def load_exports(warehouse: Warehouse, data_path: str) -> None:
-    """Build the raw layer from CSV exports. If there are none, fail before writing anything."""
-    lines = read_exports(warehouse.spark, data_path)
+def load_exports(
+    warehouse: Warehouse,
+    data_path: str,
+    exports: ExportFormat = ExportFormat(),
+    top_count: int = TOP_PRODUCTS,
+) -> None:
+    """Start a build with the raw layer. Unusable exports fail before anything is written."""
+    if exports.match_headers:
+        headed = HeadedExports(warehouse.spark, data_path)
+        loadable, broken = headed.parsed(exports.time_formats), headed.quarantined()
+    else:
+        lines = read_exports(warehouse.spark, data_path)
+        loadable, broken = parse_records(lines, exports.time_formats), quarantined_records(lines)
     with _timed("ods"), progress.building(warehouse, "ods"):
+        warehouse.top_count = top_count
         run_together(
             warehouse.spark,
             [
-                lambda: warehouse.store("ods_retail", parse_records(lines)),
-                lambda: warehouse.quarantine.overwrite(quarantined_records(lines)),
+                lambda: warehouse.store("ods_retail", loadable),
+                lambda: warehouse.quarantine.overwrite(broken),
             ],
         )
 

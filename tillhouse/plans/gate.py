@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.plans import progress
 from tillhouse.plans.build import run_layer
 from tillhouse.plans.warehouse import LAYERS, TABLES, Warehouse, tables_of
 from tillhouse.session import run_together
@@ -33,6 +34,7 @@ def gated_build(
 
     ``row_limits`` has inclusive ``min_rows`` and ``max_rows`` per ``table_name``, where a null or
     a missing row sets no limit. A failure is reported in the result, which covers every table.
+    It is also stored with its layer, so that no retry builds on that by accident.
     """
     known = row_limits.where(F.col("table_name").isin(*TABLES)).collect()
     limits = {row.table_name: (row.min_rows, row.max_rows) for row in known}
@@ -53,6 +55,9 @@ def gated_build(
             check = Check(layer, name, count, lowest, highest, _status(count, lowest, highest))
             log.info("%s", check)
             checks.append(check)
+        if None not in counts:
+            failed = [check.table_name for check in checks if check.status == "failed"]
+            progress.record_check(warehouse, layer, failed)
     return checks
 
 

@@ -6,10 +6,12 @@ from it again. That makes each step idempotent and independent of the order of d
 stop, repeat the delivery under the same name.
 """
 
+import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,39 +23,48 @@ from tillhouse.operators.cleaning import LINE_KEY, select_returns, select_sales
 from tillhouse.operators.corrections import corrected_survivors, with_corrections
 from tillhouse.operators.relational import join_null_safe
 from tillhouse.plans import progress
+from tillhouse.plans.tallies import CustomerTallies
 from tillhouse.plans.warehouse import Warehouse, layer_of, tables_of
 from tillhouse.session import run_together
 from tillhouse.sources import files
-from tillhouse.sources.tables import Partition, Table
+from tillhouse.sources.tables import Partition, Table, checksum
 
 _DELIVERY_FOLDERS = schemas.MONTH | {"delivery": "string"}
 
-# Names the delivery that is under way, if any. Only an incremental warehouse has this file.
+# Names the full build, the latest finished step after it, and the delivery that is under way, if
+# any. Only an incremental warehouse has this file.
 _DELIVERY_JOURNAL = "ods/_delivery.json"
 
+# The delivery that a full build counts as.
+HISTORY = "history"
+
+
+class DeliveryNameError(ValueError):
+    """A delivery's name is malformed, reserved, or already taken by other rows."""
+
 
 @dataclass(frozen=True)
 class Change:
-    """What a delivery touched: its line keys, and their days and months. None means undated."""
+    """What a ``delivery`` touched: its line keys, and their days and months. None means undated.
 
+    ``content`` sums the rows up, so that a repetition can be told from another delivery.
+    """
+
+    delivery: str
+    content: str
     keys: DataFrame
     days: frozenset[str | None]
     months: frozenset[tuple[int | None, int | None]]
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "Change":
-        """Find the days of ``lines``, whose number the calendar bounds."""
-        periods = (
-            lines.selectExpr("date(invoice_date) AS day")
-            .distinct()
-            .selectExpr("string(day) AS day", "year(day) AS year", "month(day) AS month")
-            .collect()
-        )
-        return cls(
-            lines.select(*LINE_KEY).distinct(),
-            frozenset(row.day for row in periods),
-            frozenset((row.year, row.month) for row in periods),
-        )
+    def of(cls, delivery: str, rows: DataFrame) -> "Change":
+        """Find the days of ``rows``, whose number the calendar bounds."""
+        by_day = rows.groupBy(F.expr("string(date(invoice_date))"))
+        totals = by_day.agg(F.count("*"), checksum(rows.columns)).collect()
+        days, counts, checksums = zip(*totals) if totals else ((), (), ())
+        content = f"{sum(counts)} rows with checksum {sum(map(int, checksums))}"
+        keys = rows.select(*LINE_KEY).distinct()
+        return cls(delivery, content, keys, frozenset(days), frozenset(dates.months_of(days)))
 
 
 # A step that brings a summary up to date after a change. It must be safe to repeat.
@@ -87,33 +98,50 @@ class IncrementalWarehouse(Warehouse):
         """All corrections received. They keep their effect when their month is derived again."""
         return self._received("ods_corrections", schemas.CORRECTION)
 
+    @property
+    def tallies(self) -> CustomerTallies:
+        """What lets ``refresh_customers`` update distinct counts without reading all sales."""
+        return CustomerTallies(self.table("dws_user"), f"{self.root}/dws")
+
     def store(self, name: str, rows: DataFrame) -> None:
         if layer_of(name) == "ods":
-            files.write_json(self.spark, self._journal, {"unfinished": None})
-            rows = _filed(rows, "history")
+            build = uuid4().hex
+            files.write_json(self.spark, self._journal, {"build": build, "latest": build})
+            rows = _filed(rows, HISTORY)
         super().store(name, rows)
 
     def derive(self, name: str) -> DataFrame:
+        if name == "dws_user":
+            journal = files.read_json(self.spark, self._journal)
+            version = "" if journal.get("unfinished") else journal.get("latest", "")
+            self.tallies.reset(self.read("dwd_retail_detail"), version)
+            return self.tallies.full_summary()
         return self._detail(name) if layer_of(name) == "dwd" else super().derive(name)
 
     def merge(self, lines: DataFrame, delivery: str, *refreshes: Refresh) -> Change:
         """Merge invoice lines into the stored sales and returns, then run the ``refreshes``.
 
-        ``delivery`` must name these rows and no others. It only counts as taken in once all steps
-        are done. The sender's fields may be absent.
+        The ``delivery`` only counts as taken in once all steps are done, and repeating it after
+        that does nothing. Other rows under its name raise ``DeliveryNameError`` before anything is
+        written. The sender's fields may be absent.
         """
-        absent = [
-            f"CAST(NULL AS {kind}) AS {name}"
-            for name, kind in schemas.SENDER_FIELDS.items()
-            if name not in lines.columns
-        ]
         raw = self.table("ods_retail")
-        return self._take_in(raw, lines.selectExpr("*", *absent), delivery, refreshes)
+        return self._take_in(raw, schemas.with_sender_fields(lines), delivery, refreshes)
 
     def correct(self, corrections: DataFrame, delivery: str, *refreshes: Refresh) -> Change:
         """Like ``merge``, for corrections. The latest per line replaces whatever was received."""
         return self._take_in(self.corrections, corrections, delivery, refreshes)
 
+    def derive_months(self, months: Collection[Partition]) -> None:
+        """Derive the sales and returns of some months again from all that was received for them."""
+
+        def rewrite(name: str) -> None:
+            self.table(name).overwrite_partitions(self._detail(name, months), months)
+            self.publish(name)
+
+        with progress.building(self, "dwd"):
+            run_together(self.spark, (partial(rewrite, name) for name in tables_of("dwd")))
+
     def refresh_days(self, change: Change) -> None:
         """Upsert the touched days into ``dws_daily``. A day left without sales loses its row."""
         if not self.has("dws_daily"):
@@ -133,27 +161,23 @@ class IncrementalWarehouse(Warehouse):
     def refresh_customers(self, change: Change) -> None:
         """Upsert the affected customers into ``dws_user``, and advance everyone's recency.
 
-        Affected is whoever is named on any received row with a touched key. That includes the
-        customer who just lost a line, and stays true when the step is repeated.
+        The touched keys are decided with and without the delivery. The difference includes the
+        customer who just lost a line, and stays the same when the step is repeated. If an
+        earlier delivery went without this refresh, the summary is rebuilt instead.
         """
-        if not self.has("dws_user"):
+        journal = files.read_json(self.spark, self._journal)
+        version = _version(journal, change)
+        if not (self.has("dws_user") and self.tallies.version in {journal.get("latest"), version}):
             self.rebuild("dws_user")
             return
-        received = self._rows_received(change.months)
-        competing = join_null_safe(received, change.keys, LINE_KEY, "semi")
-        # Once the list is stored Spark knows its size, and broadcasts it if it is short enough.
-        listed = Table(self.spark, f"{self.root}/dws/_staged/affected", {"customer_id": "bigint"})
-        listed.overwrite(competing.select("customer_id").distinct())
-        affected = listed.read()
-        sales = self.table("dwd_retail_detail").read()
-        fresh = summaries.customer_totals(sales.join(affected, "customer_id", "semi"))
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            others = stored.join(affected, "customer_id", "anti").drop("recency_days")
-            latest = summaries.latest_order_date(sales)
-            return summaries.with_recency(others.unionByName(fresh), latest)
-
-        self.table("dws_user").update(upsert)
+        rivals = join_null_safe(self._rows_received(change.months), change.keys, LINE_KEY, "semi")
+        earlier = rivals.where(F.col("delivery") != change.delivery)
+        after, before = (
+            select_sales(corrected_survivors(rows.drop(*_DELIVERY_FOLDERS, *schemas.SENDER_FIELDS)))
+            for rows in (rivals, earlier)
+        )
+        signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+        self.tallies.apply(signed, version)
         self.publish("dws_user")
 
     def _received(self, name: str, columns: schemas.Columns) -> Table:
@@ -164,10 +188,10 @@ class IncrementalWarehouse(Warehouse):
         """The lines and the corrections of some months, or of all."""
         lines = self.table("ods_retail").read(months)
         corrections = self.corrections.read(months) if self.corrections.exists() else None
-        return with_corrections(lines, corrections).drop(*_DELIVERY_FOLDERS)
+        return with_corrections(lines, corrections)
 
     def _detail(self, name: str, months: Collection[Partition] | None = None) -> DataFrame:
-        received = self._rows_received(months)
+        received = self._rows_received(months).drop(*_DELIVERY_FOLDERS)
         if name == "dwd_retail_detail":
             received = received.drop(*schemas.SENDER_FIELDS)
             return select_sales(corrected_survivors(received, keep_together="invoice_no"))
@@ -176,32 +200,52 @@ class IncrementalWarehouse(Warehouse):
     def _take_in(
         self, table: Table, rows: DataFrame, delivery: str, refreshes: Sequence[Refresh]
     ) -> Change:
-        def keep() -> None:
-            table.overwrite_partitions(_filed(rows, delivery))
-
-        def rewrite(name: str) -> None:
-            self.table(name).overwrite_partitions(self._detail(name, change.months), change.months)
-            self.publish(name)
-
-        with self._delivering(delivery):
-            with progress.building(self, "ods"):
-                change, _ = run_together(self.spark, [partial(Change.of, rows), keep])
-            with progress.building(self, "dwd"):
-                run_together(self.spark, (partial(rewrite, name) for name in tables_of("dwd")))
-            run_together(self.spark, (partial(refresh, change) for refresh in refreshes))
+        if delivery == HISTORY or not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery, re.ASCII):
+            raise DeliveryNameError(
+                f"{delivery!r} is reserved, or not made of letters, digits and ._-"
+            )
+        rows = rows.select(*(name for name in table.columns if name not in _DELIVERY_FOLDERS))
+        change = Change.of(delivery, rows)
+        if not self._is_done(change):
+            with self._delivering(change, outlasts_builds=table == self.corrections):
+                with progress.building(self, "ods"):
+                    table.overwrite_partitions(_filed(rows, delivery))
+                self.derive_months(change.months)
+                run_together(self.spark, (partial(refresh, change) for refresh in refreshes))
         return change
 
+    def _is_done(self, change: Change) -> bool:
+        """Whether a delivery was taken in before. A full build voids the receipts for lines."""
+        journal = files.read_json(self.spark, self._journal)
+        receipt = files.read_json(self.spark, self._receipt(change.delivery))
+        if not receipt or not (
+            receipt["outlasts_builds"] or receipt["build"] == journal.get("build")
+        ):
+            return False
+        if receipt["content"] != change.content:
+            raise DeliveryNameError(f"{change.delivery} already names {receipt['content']}")
+        return journal.get("unfinished") != change.delivery
+
+    def _receipt(self, delivery: str) -> str:
+        return f"{self.root}/ods/_receipts/{delivery}.json"
+
     @contextmanager
-    def _delivering(self, delivery: str) -> Iterator[None]:
+    def _delivering(self, change: Change, outlasts_builds: bool) -> Iterator[None]:
         """Only the touched months are derived, so all the others have to be in order already."""
-        unfinished = files.read_json(self.spark, self._journal).get("unfinished")
-        if unfinished not in (None, delivery):
+        journal = files.read_json(self.spark, self._journal)
+        unfinished, build = journal.get("unfinished"), journal.get("build")
+        if unfinished not in (None, change.delivery):
             raise progress.UnfinishedLayerError(f"The delivery {unfinished} must be repeated first")
         if unfinished is None and self.has("ods_retail") and not progress.is_current(self, "dwd"):
             raise progress.UnfinishedLayerError(f"The build in {self.root} must be resumed first")
-        files.write_json(self.spark, self._journal, {"unfinished": delivery})
+        progress.require_passed(self, ("ods", "dwd", "dws"))
+
+        files.write_json(self.spark, self._journal, journal | {"unfinished": change.delivery})
+        receipt = {"content": change.content, "build": build, "outlasts_builds": outlasts_builds}
+        files.write_json(self.spark, self._receipt(change.delivery), receipt)
         yield
-        files.write_json(self.spark, self._journal, {"unfinished": None})
+        finished = {"build": build, "latest": _version(journal, change)}
+        files.write_json(self.spark, self._journal, finished)
 
 
 def open_warehouse(spark: SparkSession, root: str, incremental: bool = False) -> Warehouse:
@@ -213,3 +257,7 @@ def open_warehouse(spark: SparkSession, root: str, incremental: bool = False) ->
 
 def _filed(rows: DataFrame, delivery: str) -> DataFrame:
     return rows.withColumns({**dates.month_fields(), "delivery": F.lit(delivery)})
+
+
+def _version(journal: dict, change: Change) -> str:
+    return f"{journal.get('build')}/{change.delivery}"

@@ -2,10 +2,11 @@
 
 Each layer's folder has a small status file. It says "unfinished" from before the first table is
 touched until after the last one is stored, so files left from an earlier run can't make a
-half-written layer look complete.
+half-written layer look complete. It also lists the tables that failed their check, and nothing is
+built on such a layer until someone accepts it or its input is replaced.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import dropwhile
@@ -20,6 +21,31 @@ class UnfinishedLayerError(RuntimeError):
     """A layer was to be built on one that is missing or only partly written."""
 
 
+class FailedCheckError(RuntimeError):
+    """A layer was to be built on one that failed its check."""
+
+
+def record_check(warehouse: Warehouse, layer: str, failed_tables: Sequence[str]) -> None:
+    """Note which of a layer's tables failed their check, replacing an earlier outcome."""
+    status = _status(warehouse, layer)
+    if list(failed_tables) != status.get("failed_tables", []):
+        status["failed_tables"] = list(failed_tables)
+        files.write_json(warehouse.spark, _status_path(warehouse, layer), status)
+
+
+def accept_failed_checks(warehouse: Warehouse) -> None:
+    """Let later layers be built on the stored ones, whatever their checks said."""
+    for layer in LAYERS:
+        record_check(warehouse, layer, [])
+
+
+def require_passed(warehouse: Warehouse, layers: Sequence[str]) -> None:
+    """Raise ``FailedCheckError`` if any of the layers failed its check."""
+    for layer in layers:
+        if failed := _status(warehouse, layer).get("failed_tables"):
+            raise FailedCheckError(f"{', '.join(failed)} in {warehouse.root} failed the row check")
+
+
 def is_finished(warehouse: Warehouse, layer: str) -> bool:
     """Whether the layer's last run stored all its tables, and they are still there."""
     adopted = layer == "ods" and warehouse.raw_path is not None
@@ -44,7 +70,12 @@ def building(warehouse: Warehouse, layer: str, whole: bool = True) -> Iterator[N
     source = _layer_before(layer)
     if source and not is_finished(warehouse, source):
         raise UnfinishedLayerError(f"{layer} needs a finished {source} layer in {warehouse.root}")
+    require_passed(warehouse, LAYERS[: LAYERS.index(layer)])
     status = {"run": uuid4().hex, "source_run": _source_run(warehouse, layer)}
+    # The same input gives the same rows again, so building them again doesn't clear a failure.
+    before = _status(warehouse, layer)
+    if source and before.get("source_run") == status["source_run"]:
+        status["failed_tables"] = before.get("failed_tables", [])
     path = _status_path(warehouse, layer)
     files.write_json(warehouse.spark, path, status | {"finished": False})
     yield

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.functions import money
+from tillhouse.operators.metrics import TOP_PRODUCTS
 from tillhouse.plans.recipes import RECIPES
 from tillhouse.session import run_together
+from tillhouse.sources import files
 from tillhouse.sources.spreadsheets import read_spreadsheet, write_spreadsheet
 from tillhouse.sources.tables import Table
 
@@ -55,6 +57,11 @@ def tables_of(layer: str) -> list[str]:
     return [name for name in TABLES if layer_of(name) == layer]
 
 
+def revenue_column(table: str) -> str | None:
+    """The column that holds a table's revenue, if it has one."""
+    return next((name for name in ("amount", "total_amount", "m") if name in TABLES[table]), None)
+
+
 class Warehouse:
     """Reads, stores and publishes the tables under ``root``.
 
@@ -65,6 +72,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.raw_path = raw_path
+        self._options = f"{root}/ods/_options.json"
 
     def path(self, name: str, extension: str = "parquet") -> str:
         """The folder that holds a table in one format."""
@@ -81,6 +89,15 @@ class Warehouse:
         """The export records that couldn't be loaded."""
         return Table(self.spark, self.path("ods_quarantine"), schemas.QUARANTINED_LINE)
 
+    @property
+    def top_count(self) -> int:
+        """The length of ``ads_top_products``. It is stored, so that later rebuilds keep it."""
+        return files.read_json(self.spark, self._options).get("top_count", TOP_PRODUCTS)
+
+    @top_count.setter
+    def top_count(self, count: int) -> None:
+        files.write_json(self.spark, self._options, {"top_count": count})
+
     def has(self, name: str) -> bool:
         """Whether anything is stored for a table."""
         return self.table(name).exists()
@@ -110,7 +127,8 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """The rows that a table should hold, given what is stored before it."""
         source, recipe = RECIPES[name]
-        return recipe(self.read(source))
+        options = {"count": self.top_count} if name == "ads_top_products" else {}
+        return recipe(self.read(source), **options)
 
     def rebuild(self, *names: str) -> None:
         """Derive and store tables that don't depend on each other, all at the same time."""
@@ -137,8 +155,7 @@ class Warehouse:
 
     def _stock_take(self, name: str) -> DataFrame:
         rows = self.read(name)
-        amounts = [column for column in ("amount", "total_amount", "m") if column in rows.columns]
-        revenue = f"sum({amounts[0]})" if amounts else "NULL"
+        revenue = f"sum({revenue_column(name)})" if revenue_column(name) else "NULL"
         return rows.selectExpr(
             f"'{layer_of(name)}' AS layer",
             f"'{name}' AS table_name",

@@ -19,6 +19,7 @@ from tillhouse.queries import (
     streams,
     summaries,
     trends,
+    upkeep,
     warehouse,
 )
 
@@ -38,6 +39,7 @@ TOPICS = (
     estimates,
     incremental,
     streams,
+    upkeep,
 )
 
 QUERIES: dict[str, Query] = {
@@ -47,7 +49,7 @@ QUERIES: dict[str, Query] = {
     if inspect.isfunction(function)
     and function.__module__ == topic.__name__
     and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
 

@@ -6,6 +6,7 @@ from tillhouse import schemas
 from tillhouse.functions import dates
 from tillhouse.operators import corrections
 from tillhouse.operators.cleaning import DETAILS
+from tillhouse.plans import build
 from tillhouse.plans.incremental import IncrementalWarehouse
 from tillhouse.queries._facts import (
     LINE_KEY_SQL,
@@ -23,9 +24,11 @@ from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import scratch_folder
 
 
-def _warehouse_with_history(spark: SparkSession, data_dir: str) -> IncrementalWarehouse:
-    warehouse = IncrementalWarehouse(spark, scratch_folder(spark))
-    warehouse.merge(read_lines(spark, data_dir), "history")
+def with_history(lines: DataFrame) -> IncrementalWarehouse:
+    """A new incremental warehouse in a scratch folder, built from ``lines`` up to the detail."""
+    warehouse = IncrementalWarehouse(lines.sparkSession, scratch_folder(lines.sparkSession))
+    build.load_lines(warehouse, lines)
+    build.run_layer(warehouse, "dwd")
     return warehouse
 
 
@@ -36,7 +39,7 @@ def _deliveries(spark: SparkSession, data_dir: str, count: int) -> list[tuple[st
 
 def nightly_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored sales in three deliveries, the last twice as after a stop."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = with_history(read_lines(spark, data_dir))
     deliveries = _deliveries(spark, data_dir, 3)
     for name, lines in [*deliveries, deliveries[-1]]:
         warehouse.merge(lines, name)
@@ -50,7 +53,7 @@ NIGHTLY_SALES_MERGE_SQL = sales_sql(
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily summary and monthly trend current, redoing only each delivery's days."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = with_history(read_lines(spark, data_dir))
     warehouse.rebuild("dws_daily")
     refreshed: set[str | None] = set()
     for name, lines in _deliveries(spark, data_dir, 2):
@@ -68,7 +71,7 @@ FROM ({daily_summary_sql(NIGHTLY_SALES_MERGE_SQL)})
 
 def customer_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer summary current, redoing only affected customers and everyone's recency."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = with_history(read_lines(spark, data_dir))
     warehouse.rebuild("dws_user")
     for name, lines in _deliveries(spark, data_dir, 2):
         warehouse.merge(lines, name, warehouse.refresh_customers)
@@ -80,7 +83,7 @@ CUSTOMER_SUMMARY_REFRESH_SQL = customer_summary_sql(NIGHTLY_SALES_MERGE_SQL)
 
 def corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales after each line's latest correction has updated, inserted or voided it."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = with_history(read_lines(spark, data_dir))
     warehouse.correct(read_input(spark, data_dir, "line_corrections"), "back-office")
     return warehouse.read("dwd_retail_detail")
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries._facts import IS_RETURN_SQL, sales_sql, survivors_sql, total_sql
+from tillhouse.queries._facts import IS_RETURN_SQL, read_lines, sales_sql, survivors_sql, total_sql
 from tillhouse.queries.exports import PARSED_RECORDS_SQL
 from tillhouse.queries.segments import RFM_ASSIGN_SQL, rfm_assign
-from tillhouse.queries.summaries import customer_summary, customer_summary_sql, daily_summary_sql
+from tillhouse.queries.summaries import customer_summary_sql, daily_summary_sql
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming import live_tables, monitors
@@ -64,7 +64,7 @@ FROM ({customer_summary_sql(STREAM_CLEAN_SALES_SQL)})
 def stream_segment_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the four segment centres adapt as orders arrive, and list them after each batch."""
     job = LiveSegments(spark, scratch_folder(spark))
-    job.initialise(customer_summary(spark, data_dir))
+    job.initialise(read_lines(spark, data_dir))
     return _replay(job, data_dir)
 
 

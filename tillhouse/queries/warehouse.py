@@ -15,7 +15,7 @@ from tillhouse.sources.inputs import input_path, read_input
 from tillhouse.sources.scratch import scratch_folder
 
 # For each stored table: SQL with the same number of rows, and its column of revenue.
-_TABLE_SQL = {
+TABLE_SQL = {
     "ods_retail": ("SELECT * FROM invoice_lines", "NULL"),
     "dwd_retail_detail": (SALES_SQL, "amount"),
     "dwd_return_detail": (RETURNS_SQL, "NULL"),
@@ -35,7 +35,7 @@ _INVENTORY_SQL = " UNION ALL ".join(
         {len(TABLES[name])} AS column_count, sum({revenue})::DECIMAL(14, 2) AS total_amount
     FROM ({rows})
     """
-    for name, (rows, revenue) in _TABLE_SQL.items()
+    for name, (rows, revenue) in TABLE_SQL.items()
 )
 
 
@@ -96,7 +96,11 @@ FROM (
 
 def ads_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the four business reports as CSV, and list each row's item and two main figures."""
-    warehouse = _build_up_to(spark, data_dir, "ads")
+    return report_listing(_build_up_to(spark, data_dir, "ads"))
+
+
+def report_listing(warehouse: Warehouse) -> DataFrame:
+    """The rows of the four CSV reports, each as its item and two main figures."""
 
     def rows_of(name: str, item: str, tally: str, figure: str) -> DataFrame:
         return warehouse.read_report(name).select(

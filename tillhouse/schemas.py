@@ -6,6 +6,8 @@ stand for the two money types, whose width is a session setting (see ``functions
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+
 from tillhouse.functions import money
 
 Columns = Mapping[str, str]
@@ -40,6 +42,25 @@ CORRECTION = {"correction_id": "bigint", "corrected_at": "timestamp_ntz"} | LINE
 EXPORT_LINE = {"file_name": "string", "line_no": "bigint", "raw_line": "string"}
 QUARANTINED_LINE = {"file_name": "string", "raw_line": "string", "field_count": "int"}
 ROW_LIMIT = {"table_name": "string", "min_rows": "bigint", "max_rows": "bigint"}
+ERASURE_REQUEST = {"request_id": "bigint", "requested_at": "timestamp_ntz", "customer_id": "bigint"}
+
+# What the header of an export calls each raw column.
+EXPORT_NAMES = {
+    "invoice_no": "InvoiceNo",
+    "stock_code": "StockCode",
+    "description": "Description",
+    "quantity": "Quantity",
+    "invoice_date": "InvoiceDate",
+    "unit_price": "UnitPrice",
+    "customer_id": "CustomerID",
+    "country": "Country",
+    "src_amount": "Amount",
+    "src_year": "Year",
+    "src_month": "Month",
+    "src_day": "Day",
+    "src_hour": "Hour",
+    "src_weekday": "DayOfWeek",
+}
 
 MONTH = {"year": "int", "month": "int"}
 DAY = {"order_date": "date"} | MONTH | {"quarter": "int", "dayofweek": "int"}
@@ -134,3 +155,9 @@ def ddl(columns: Columns) -> str:
         f"`{name}` {money_types[kind]() if kind in money_types else kind}"
         for name, kind in columns.items()
     )
+
+
+def with_sender_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` with nulls for those of the sender's fields that they lack."""
+    absent = {name: kind for name, kind in SENDER_FIELDS.items() if name not in lines.columns}
+    return lines.selectExpr("*", *(f"CAST(NULL AS {absent[name]}) AS {name}" for name in absent))

@@ -11,7 +11,12 @@ from tillhouse.sources.files import must_exist
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The ``(file_name, raw_line)`` rows of a file, a folder tree or a glob.
+    """The ``(file_name, raw_line)`` rows of ``read_text``."""
+    return _named_lines(read_text(spark, path))
+
+
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, a folder tree or a glob.
 
     Raises ``FileNotFoundError`` if there is no file, so a job can stop before it writes.
     """
@@ -19,7 +24,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
         text = spark.read.option("recursiveFileLookup", True).text(path)
     if text.isEmpty() and not text.inputFiles():
         raise FileNotFoundError(f"There is no file in {path}")
-    return _named_lines(text)
+    return text
 
 
 def stream_exports(spark: SparkSession, folder: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
@@ -48,10 +53,10 @@ def unpack_exports(archive: DataFrame, folder: str) -> None:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(_export_name().alias("file_name"), F.col("value").alias("raw_line"))
+    return text.select(export_name().alias("file_name"), F.col("value").alias("raw_line"))
 
 
-def _export_name() -> Column:
+def export_name() -> Column:
     """The name in the folder of an unpacked export, or else the file's own name."""
     path = _unescape(F.col("_metadata.file_path"))
     folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)

@@ -7,26 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 
-# The sending time as an instant, which is what a watermark needs.
-WATERMARK_COLUMN = "sent_instant"
 
-
-def stream_feed(
-    spark: SparkSession, folder: str, files_per_batch: int = 1_000, horizon: str | None = None
-) -> DataFrame:
+def stream_feed(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The messages that land in ``folder`` as a stream. A large backlog comes in many batches.
 
-    By default any arrival order is right, and jobs remember every message number for good. If each
-    message is known to land within a ``horizon`` of its sending, such as "7 days", they can forget
-    the older ones and take whatever is that old for a redelivery. A line that is sent months after
-    its invoice counts either way.
+    There is no watermark, so a message counts however late it lands and in whatever order.
     """
     reader = spark.readStream.schema(schemas.ddl(schemas.FEED_MESSAGE))
-    messages = reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    if horizon is None:
-        return messages
-    sent = F.col("sent_at").cast("timestamp_ltz")
-    return messages.withColumn(WATERMARK_COLUMN, sent).withWatermark(WATERMARK_COLUMN, horizon)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def split_deliveries(feed: DataFrame, count: int) -> list[DataFrame]:

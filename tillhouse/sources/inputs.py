@@ -11,6 +11,7 @@ INPUT_TABLES = {
     "invoice_feed": schemas.FEED_MESSAGE,
     "line_corrections": schemas.CORRECTION,
     "row_limits": schemas.ROW_LIMIT,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 

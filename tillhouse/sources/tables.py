@@ -1,19 +1,26 @@
 """Snappy Parquet tables that jobs overwrite, whole or partition by partition."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.sources import files
 
 # The values of a table's first partition columns, such as (2024, 12) for a year and month.
-Partition = Sequence[int | None]
+Partition = Sequence[int | str | None]
 
 # The folder name that Spark gives to a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+BUCKETS_SETTING = "spark.tillhouse.buckets"
+
+
+class VerificationError(RuntimeError):
+    """What a job stored isn't what it should be."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -33,7 +40,7 @@ class Table:
 
         A table that was never written is empty.
         """
-        folders = [self.path] if partitions is None else map(self._path, partitions)
+        folders = [self.path] if partitions is None else map(self.folder, partitions)
         stored = [folder for folder in folders if files.exists(self.spark, folder)]
         if not stored:
             return self._no_rows()
@@ -55,7 +62,7 @@ class Table:
         """
         old_files = {
             folder: next(files.data_names(self.spark, folder), None)
-            for folder in map(self._path, partitions)
+            for folder in map(self.folder, partitions)
         }
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for folder, name in old_files.items():
@@ -90,6 +97,20 @@ class Table:
             self.overwrite_partitions(self._staged.read(), journal["partitions"])
             files.write_json(self.spark, self._journal, {"pending": False})
 
+    def clear_staged(self) -> None:
+        """Empty the working copy that the last update left, once that is finished."""
+        self.finish_update()
+        if self._staged.exists():
+            self._staged.overwrite(self._no_rows())
+
+    def folder(self, partition: Partition) -> str:
+        """Where a partition's files lie."""
+        folders = (
+            f"{name}={_NULL_FOLDER if value is None else value}"
+            for name, value in zip(self.partition_by, partition)
+        )
+        return "/".join((self.path, *folders))
+
     @property
     def _staged(self) -> "Table":
         folder, _, name = self.path.rpartition("/")
@@ -112,9 +133,18 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], schemas.ddl(self.columns)).limit(0)
 
-    def _path(self, partition: Partition) -> str:
-        folders = (
-            f"{name}={_NULL_FOLDER if value is None else value}"
-            for name, value in zip(self.partition_by, partition)
-        )
-        return "/".join((self.path, *folders))
+
+def bucket_count(table: Table) -> int:
+    """Into how many hash buckets a table is cut: ``BUCKETS_SETTING`` as it was at the first use."""
+    path = f"{table.path}.buckets.json"
+    if not (layout := files.read_json(table.spark, path)):
+        layout = {"buckets": int(table.spark.conf.get(BUCKETS_SETTING, "1"))}
+        files.write_json(table.spark, path, layout)
+    return layout["buckets"]
+
+
+def checksum(columns: Iterable[str]) -> Column:
+    """Aggregate: a sum of row hashes, which is the same for the same rows in any order."""
+    # The hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
+    values = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return F.sum(F.xxhash64(*values).cast("decimal(20,0)"))

@@ -1,58 +1,97 @@
 """Warehouse tables kept current from the feed, with the figures that a nightly build would give.
 
 A later message can win a line key and so take back an earlier sale, which streaming aggregates
-can't express. Each batch is therefore merged into an ``IncrementalWarehouse`` like a delivery.
+can't express. Each batch therefore competes with the stored ``Winners``, and the tables follow the
+rows that it changed.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
-from tillhouse.operators.summaries import CUSTOMER_KEY
-from tillhouse.plans.incremental import Change, IncrementalWarehouse
+from tillhouse.functions import dates
+from tillhouse.operators.cleaning import select_returns, select_sales
+from tillhouse.operators.summaries import CUSTOMER_KEY, summarise_days
+from tillhouse.plans.tallies import CustomerTallies
+from tillhouse.session import run_together
 from tillhouse.streaming.job import StreamingJob
+from tillhouse.streaming.winners import FOLDERS, Turnover, Winners
 
 
-class LiveSales(StreamingJob):
-    """Keep the cleaned sales and returns current."""
+class LiveTable(StreamingJob):
+    """A job whose tables depend on the surviving row of each line key."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.warehouse = IncrementalWarehouse(spark, root)
+        self.winners = Winners(spark, root)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"merge": stream.writeStream.foreachBatch(self._take_in)}
 
-    def result(self) -> DataFrame:
-        return self.warehouse.table("dwd_retail_detail").read().select(*schemas.SALE)
-
-    def refresh(self, change: Change) -> None:
-        """Update what depends on the sales, after each batch. It must be safe to repeat."""
+    @abstractmethod
+    def follow(self, turnover: Turnover, batch_id: int) -> None:
+        """Bring the job's tables up to date with a batch. It must be safe to repeat."""
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.merge(batch, f"batch-{batch_id}", self.refresh)
+        self.follow(self.winners.take_in(batch, batch_id), batch_id)
+
 
+class LiveSales(LiveTable):
+    """Keep the cleaned sales and returns current."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.sales = self.table("dwd_retail_detail", schemas.SALE | FOLDERS, tuple(FOLDERS))
+        returned = schemas.LINE | {"is_return": "int"} | FOLDERS
+        self.returns = self.table("dwd_return_detail", returned, tuple(FOLDERS))
+
+    def follow(self, turnover: Turnover, batch_id: int) -> None:
+        winners, folders = turnover.winners, turnover.folders
+        run_together(
+            self.spark,
+            [
+                lambda: self.sales.overwrite_partitions(select_sales(winners), folders),
+                lambda: self.returns.overwrite_partitions(select_returns(winners)),
+            ],
+        )
 
-class LiveDailySummary(LiveSales):
+    def result(self) -> DataFrame:
+        return self.sales.read().select(*schemas.SALE)
+
+
+class LiveDailySummary(LiveTable):
     """Keep the daily summary current, however late a line comes."""
 
-    def refresh(self, change: Change) -> None:
-        self.warehouse.refresh_days(change)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.days = self.table("dws_daily", schemas.DAILY_SUMMARY)
+
+    def follow(self, turnover: Turnover, batch_id: int) -> None:
+        winners = self.winners.table.read([(day,) for day in turnover.days])
+        fresh = summarise_days(select_sales(winners))
+        changed = dates.is_among("order_date", turnover.days)
+        self.days.update(lambda stored: stored.where(~changed).unionByName(fresh))
 
     def result(self) -> DataFrame:
-        return self.warehouse.table("dws_daily").read()
+        return self.days.read()
 
 
-class LiveCustomers(LiveSales):
+class LiveCustomers(LiveTable):
     """Keep the customer summary current. The result shows recency, frequency and spend."""
 
-    def refresh(self, change: Change) -> None:
-        self.warehouse.refresh_customers(change)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.customers = self.table("dws_user", schemas.CUSTOMER_SUMMARY)
+        self.tallies = CustomerTallies(self.customers, root)
+
+    def follow(self, turnover: Turnover, batch_id: int) -> None:
+        self.tallies.apply(turnover.signed_sales, f"batch-{batch_id}")
 
     def result(self) -> DataFrame:
         return (
-            self.warehouse.table("dws_user")
-            .read()
+            self.customers.read()
             .withColumnsRenamed({"recency_days": "r", "total_orders": "f", "total_amount": "m"})
             .select(*CUSTOMER_KEY, "last_order_date", "r", "f", "m")
         )

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import select_sales
-from tillhouse.sources.feed import WATERMARK_COLUMN
 
 
 def once_each(messages: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each message, without its redeliveries.
 
-    The state holds only the message numbers, and expires them if the stream has a horizon.
+    The state holds only the message numbers.
     """
-    key = [name for name in ("feed_id", WATERMARK_COLUMN) if name in messages.columns]
-    return messages.select(*dict.fromkeys([*key, *columns])).dropDuplicates(key).select(*columns)
+    wanted = messages.select(*dict.fromkeys(["feed_id", *columns]))
+    return wanted.dropDuplicates(["feed_id"]).select(*columns)
 
 
 def dated_sales(messages: DataFrame) -> DataFrame:

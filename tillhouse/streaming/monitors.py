@@ -1,7 +1,6 @@
 """Live revenue monitors, in which a line counts however late it is sent."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,9 +141,8 @@ class TrendingProducts(StreamingJob):
     def _rank(self, changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             days = {row[0] for row in changed.select("order_date").distinct().collect()}
-            self.daily.update(
-                lambda stored: upsert(stored, changed, ["order_date", "stock_code"]), _months(days)
-            )
+            key = ["order_date", "stock_code"]
+            self.daily.update(lambda stored: upsert(stored, changed, key), dates.months_of(days))
 
         offsets = [timedelta(offset) for offset in range(self.days)]
         starts = {day - offset for day in days for offset in offsets}
@@ -153,7 +151,7 @@ class TrendingProducts(StreamingJob):
         every_start = F.sequence(F.date_sub("order_date", self.days - 1), "order_date")
         # A product has one row per day, so it is shuffled before each is copied to its windows.
         windows = (
-            self.daily.read(_months(covered))
+            self.daily.read(dates.months_of(covered))
             .where(dates.is_among("order_date", covered))
             .repartition("stock_code")
             .withColumn("window_start", F.explode(every_start))
@@ -169,10 +167,6 @@ class TrendingProducts(StreamingJob):
         return [money.total(amount).alias("total_amount"), F.sum(quantity).alias("total_quantity")]
 
 
-def _months(days: Iterable[date]) -> set[tuple[int, int]]:
-    return {(day.year, day.month) for day in days}
-
-
 def _mirror(table: Table, totals: DataFrame) -> DataStreamWriter:
     """Overwrite a table with all totals after each batch, for totals that don't grow with trade."""
     writer = totals.writeStream.outputMode("complete")

@@ -33,11 +33,9 @@ def replay_feed(job: StreamingJob, feed: DataFrame, deliveries: int = 3) -> Data
 
 
 def replay_exports(job: StreamingJob, archive: DataFrame) -> DataFrame:
-    """Land all archived exports for ``job``, in two halves by name, and return its result."""
+    """Land all archived exports for ``job``, about half at a time, and return its result."""
     inbox = f"{job.root}/inbox"
-    names = archive.select("file_name").distinct()
-    middle = names.orderBy("file_name").offset(names.count() // 2).first()
-    in_first_half = F.col("file_name") < (middle.file_name if middle else "")
+    in_first_half = F.hash("file_name") < 0
     for landing in (archive.where(in_first_half), archive.where(~in_first_half)):
         unpack_exports(landing, inbox)
         job.run(stream_exports(job.spark, inbox))

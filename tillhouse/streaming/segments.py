@@ -4,19 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse import schemas
-from tillhouse.functions import money
+from tillhouse.functions import dates
 from tillhouse.models.clustering import CENTRE_COLUMNS, Centre, move_centres
-from tillhouse.models.rfm import buyer_totals, rfm_values
+from tillhouse.models.rfm import rfm_values
 from tillhouse.models.segments import SegmentModel
-from tillhouse.operators.summaries import CUSTOMER_KEY, with_recency
+from tillhouse.operators.cleaning import clean_sales
 from tillhouse.sources import files
-from tillhouse.streaming.job import StreamingJob
-from tillhouse.streaming.messages import dated_sales, once_each
-
-_ORDER = {name: schemas.SALE[name] for name in (*CUSTOMER_KEY, "invoice_no", "order_date")}
+from tillhouse.streaming.live_tables import LiveCustomers
+from tillhouse.streaming.winners import Turnover
 
 _STEP = {
     "step": "int",
@@ -27,65 +23,42 @@ _STEP = {
 }
 
 
-class LiveSegments(StreamingJob):
+class LiveSegments(LiveCustomers):
     """Move the centres by one k-means step after each batch, instead of refitting them.
 
-    The live orders are added to a snapshot of the customer summary, so the sales history is never
-    read. A message that repeats or contradicts an earlier line therefore counts on top of it.
-
-    Each step looks at all customers, since those who just bought would drag every centre to a
-    recency of 0. Scaling, cluster numbers and names stay those of the first fit.
+    The steps read the maintained customer summary, which has the figures that a nightly build would
+    give over history and feed together. Each looks at all customers, since those who just bought
+    would drag every centre to a recency of 0. Scaling, cluster numbers and names stay those of the
+    first fit.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        order_columns = _ORDER | {"amount": schemas.TOTAL, "batch": "bigint"}
         self.model_path = f"{root}/segment_model.json"
-        self.snapshot = self.table("customer_snapshot", schemas.CUSTOMER_SUMMARY)
-        self.orders = self.table("live_orders", order_columns, partition_by=("batch",))
         self.steps = self.table("segment_centres", _STEP, partition_by=("step",))
 
-    def initialise(self, customers: DataFrame) -> None:
-        """Before the first start: keep the customer summary and fit step 0 on it, unless done."""
+    def initialise(self, lines: DataFrame) -> None:
+        """Before the first start: keep the raw history and fit step 0 on it, unless done."""
         if files.read_json(self.spark, self.model_path):
             return
-        self.snapshot.overwrite(customers)
-        rfm = rfm_values(self.snapshot.read())
+        self.winners.history.overwrite(lines.withColumns(dates.month_fields()))
+        self.tallies.reset(clean_sales(lines))
+        self.customers.overwrite(self.tallies.full_summary())
+        rfm = rfm_values(self.customers.read())
         model = SegmentModel.fit(rfm)
         self._take_step(0, model, rfm, model.centres)
         model.save(self.spark, self.model_path)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        sales = once_each(dated_sales(stream), *_ORDER, "amount")
-        return {"centres": sales.writeStream.foreachBatch(self._learn)}
-
-    def result(self) -> DataFrame:
-        """One row per step and segment, with its centre and size."""
-        return self.steps.read()
-
-    def _learn(self, sales: DataFrame, batch_id: int) -> None:
-        orders = sales.groupBy(*_ORDER).agg(money.total("amount").alias("amount"))
-        self.orders.overwrite_partitions(orders.withColumn("batch", F.lit(batch_id)))
-
+    def follow(self, turnover: Turnover, batch_id: int) -> None:
+        super().follow(turnover, batch_id)
         model = SegmentModel.load(self.spark, self.model_path)
         previous = self.steps.read([(batch_id,)]).select("cluster", *CENTRE_COLUMNS).collect()
         centres = [row[1:] for row in sorted(previous)]
-        self._take_step(batch_id + 1, model, self._current_rfm(), centres)
+        self._take_step(batch_id + 1, model, rfm_values(self.customers.read()), centres)
 
-    def _current_rfm(self) -> DataFrame:
-        known = self.snapshot.read().selectExpr("*", "last_order_date + recency_days AS as_of")
-        live = buyer_totals(self.orders.read()).selectExpr("*", "last_order_date AS as_of")
-        both = known.select(*live.columns).union(live)
-        customers = (
-            both.where(F.isnotnull("customer_id"))
-            .groupBy(*CUSTOMER_KEY)
-            .agg(
-                F.max("last_order_date").alias("last_order_date"),
-                F.sum("total_orders").alias("total_orders"),
-                money.total("total_amount").alias("total_amount"),
-            )
-        )
-        return rfm_values(with_recency(customers, both.agg(F.max("as_of")).scalar()))
+    def result(self) -> DataFrame:
+        """One row per step and segment, with its centre and size."""
+        return self.steps.read()
 
     def _take_step(
         self, step: int, model: SegmentModel, rfm: DataFrame, centres: Sequence[Centre]

@@ -1,22 +1,24 @@
 """Shopping visits kept current from the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse import schemas
-from tillhouse.functions import dates
 from tillhouse.operators import visits
+from tillhouse.session import cached, run_together
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.streaming.messages import dated_sales, once_each
 
+_DAY = {"day": "date"}
+
 
 class OrderSessions(StreamingJob):
     """Group each customer's orders into visits, where a line of any age can join two of them.
 
-    Spark's session windows close for good behind a watermark and can't count distinct invoices.
-    So the activity is stored, and a batch regroups it for its own customers only, each from the
-    earliest visit that the batch reaches.
+    Spark's session windows close for good behind a watermark and can't count distinct invoices. So
+    the activity is stored by day, and a batch regroups only the days that it has lines for. A visit
+    that comes within a pause of midnight may go on in another day. Its activity is set aside as
+    ``overnight``, and those few are joined up when the result is read.
     """
 
     def __init__(
@@ -24,10 +26,9 @@ class OrderSessions(StreamingJob):
     ) -> None:
         super().__init__(spark, root)
         self.max_pause = max_pause
-        folders = schemas.MONTH | {"batch": "bigint"}
-        self.activity = self.table("activity", visits.ACTIVITY | folders, tuple(folders))
-        self.visits = self.table("visits", visits.VISIT | schemas.MONTH, tuple(schemas.MONTH))
-        self._reached = self.table("reach", {"customer_id": "bigint", "since": "timestamp_ntz"})
+        self.activity = self.table("activity", visits.ACTIVITY | {"batch": "int"} | _DAY, ("day",))
+        self.overnight = self.table("overnight", visits.ACTIVITY | _DAY, ("day",))
+        self.visits = self.table("visits", visits.VISIT | _DAY, ("day",))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sales = dated_sales(stream).where(F.isnotnull("customer_id"))
@@ -35,47 +36,29 @@ class OrderSessions(StreamingJob):
         return {"visits": sales.writeStream.foreachBatch(self._take_in)}
 
     def result(self) -> DataFrame:
-        return self.visits.read().select(*visits.VISIT)
+        joined_up = visits.visits(self.overnight.read(), self.max_pause)
+        return self.visits.read().select(*visits.VISIT).unionByName(joined_up)
 
     def _take_in(self, sales: DataFrame, batch_id: int) -> None:
-        folders = {**dates.month_fields(), "batch": F.lit(batch_id)}
-        self.activity.overwrite_partitions(visits.activity(sales).withColumns(folders))
-        new_activity = self.activity.read().where(F.col("batch") == batch_id)
-        self.visits.finish_update()
-        self._reached.overwrite(self._reach(new_activity))
-        self._regroup(self._reached.read())
-
-    def _reach(self, new_activity: DataFrame) -> DataFrame:
-        """For each customer in the batch, the time ``since`` which their visits may change."""
-        firsts = new_activity.groupBy("customer_id").agg(F.min("invoice_date").alias("first_at"))
-        reach_back = F.expr(f"first_at - INTERVAL {self.max_pause:d} MINUTES")
-        end = F.col("session_end")
-        recent_visits = self.visits.read().where(end >= firsts.agg(F.min(reach_back)).scalar())
-        earliest_start = F.min(F.when(end >= reach_back, F.col("session_start")))
-        return (
-            firsts.join(recent_visits, "customer_id", "left")
-            .groupBy("customer_id")
-            .agg(F.least(F.min("first_at"), earliest_start).alias("since"))
-        )
-
-    def _regroup(self, reach: DataFrame) -> None:
-        first_month = reach.agg(F.min(dates.month_number("since"))).scalar()
-        stored_months = self.activity.read().select("year", "month").distinct()
-        months = stored_months.where(F.col("year") * 12 + F.col("month") >= first_month).collect()
-
-        # Without the rebalance the grouping would rely on the join's partitions, which keeps
-        # Spark from splitting that of a hot account.
-        reached = (
-            self.activity.read(months)
-            .join(reach, "customer_id")
-            .where("invoice_date >= since")
-            .hint("rebalance", "customer_id")
-        )
-        fresh = visits.visits(reached, self.max_pause)
+        added = {"batch": F.lit(batch_id), "day": F.to_date("invoice_date")}
+        with cached(visits.activity(sales).withColumns(added)) as fresh:
+            days = fresh.selectExpr("string(day)").distinct().collect()
+            earlier = F.col("batch") != batch_id
+            self.activity.update(lambda stored: stored.where(earlier).unionByName(fresh), days)
 
-        def replace(stored: DataFrame) -> DataFrame:
-            compared = stored.join(reach, "customer_id", "left")
-            kept = compared.where("since IS NULL OR session_start < since").drop("since")
-            return kept.unionByName(fresh.withColumns(dates.month_fields("session_start")))
+        assigned = visits.with_session_start(self.activity.read(days), self.max_pause, ["day"])
+        found = visits.summarise(assigned).withColumn("day", F.to_date("session_start"))
+        with cached(found):
+            settled, open_ended = (found.where(self._near_midnight() == b) for b in (False, True))
+            overnight = assigned.join(open_ended, ["customer_id", "session_start"], "semi")
+            run_together(
+                self.spark,
+                [
+                    lambda: self.visits.overwrite_partitions(settled, days),
+                    lambda: self.overnight.overwrite_partitions(overnight),
+                ],
+            )
 
-        self.visits.update(replace, months)
+    def _near_midnight(self) -> Column:
+        pause = f"INTERVAL {self.max_pause:d} MINUTES"
+        return F.expr(f"date(session_start - {pause}) != date(session_end + {pause})")
