@@ -1,9 +1,9 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
-folder and read again, so losing an executor never reruns an earlier stage. Null and empty texts leave
-in the first stage and repeated rows in the second. Null ids, languages and sources pass through, extra
-columns are dropped, long texts stay whole, and no documents give an empty result.
+folder and read again, so losing an executor never reruns an earlier stage. Null and empty texts
+leave in the first stage and repeated rows in the second. Null ids, languages and sources pass
+through, extra columns are dropped, long texts stay whole, and no documents give an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at damped weights, leaving out what a large one has in excess."""
+    """Interleave the sources at damped weights, leaving out what a large one has in excess.
+
+    The rows are written in the order of the mix, so every file and every part of one is balanced.
+    """
     return mixing.mixed_documents(docs.select(*COLUMNS), mixing.damped_schedule(docs))
 
 
