@@ -43,8 +43,12 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(30, [1.0, 1.0], 0), (30, [1.0, 1.0], 0), (None, [1e300, 1e300], 0)]
     # Their cosine is 49 / 50, exactly the threshold.
     rows += [(40, [7.0, 1.0, 0.0], 4), (41, [7.0, 0.0, 1.0], 4)]
-    together = [(30, 2, 30, True)] * 2 + [(None, 2, 30, False), (40, 1, 40, True), (41, 1, 40, False)]
-    assert_same_rows(embeddings.near_duplicate_vectors(table(spark, rows, VECTORS)), alone + together)
+    together = [(30, 2, 30, True)] * 2 + [
+        (None, 2, 30, False), (40, 1, 40, True), (41, 1, 40, False)
+    ]
+    assert_same_rows(
+        embeddings.near_duplicate_vectors(table(spark, rows, VECTORS)), alone + together
+    )
 
 
 def test_larger_labels_get_more_passes():

@@ -58,8 +58,12 @@ def test_similar_sets_always_share_a_signature(percent, class_limits):
     found, ends = prefix_signatures(tokens, frequencies, offsets, percent, class_limits)
     signatures = [set(own.tolist()) for own in np.split(found, ends[1:-1])]
     as_early = [{signature | 1 for signature in own} for own in signatures]
-    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if linked(sets[a], sets[b], percent)]
-    assert pairs and all(signatures[a] & as_early[b] or signatures[b] & as_early[a] for a, b in pairs)
+    pairs = [
+        (a, b) for a, b in combinations(range(len(sets)), 2) if linked(sets[a], sets[b], percent)
+    ]
+    assert pairs and all(
+        signatures[a] & as_early[b] or signatures[b] & as_early[a] for a, b in pairs
+    )
 
 
 def test_components_equal_brute_force(docs, join):

@@ -44,12 +44,16 @@ def word_scores(training, docs):
     whole = counts.total() + len(counts) + 1
     for doc in docs:
         own = [counts[token] for token in tokens(doc.text)]
-        yield doc.doc_id, len(own), sum(map(bool, own)), sum(math.log10((n + 1) / whole) for n in own)
+        yield doc.doc_id, len(own), sum(map(bool, own)), sum(
+            math.log10((n + 1) / whole) for n in own
+        )
 
 
 def test_the_tree_predicts_by_the_ratio_of_weighted_probabilities(spark):
     training = [Doc(n, prose(n, 12, "abé")) for n in range(6)] + [Doc(9, "abab" * 9), Doc(10, None)]
-    scored = [Doc(1, "AB éa"), Doc(1, "AB éa"), Doc(2, "new ☃"), Doc(None, "abababab"), Doc(4, None)]
+    scored = [
+        Doc(1, "AB éa"), Doc(1, "AB éa"), Doc(2, "new ☃"), Doc(None, "abababab"), Doc(4, None)
+    ]
     trees = defaultdict(list)
     for doc in training:
         for path, *event in decisions(doc.text):

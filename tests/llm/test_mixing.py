@@ -27,7 +27,9 @@ def earliest_deadline_first(weights, n_slots):
 
 def test_the_schedule_is_earliest_deadline_first_and_fills_every_slot(spark):
     docs = [Doc(n, "x" * (n % 37), source=source) for source in WEIGHTS for n in range(40)]
-    docs += [*(doc for doc in ODD_DOCS if len(doc.text or "") < 999), Doc(1, "y", source="unlisted")]
+    docs += [
+        *(doc for doc in ODD_DOCS if len(doc.text or "") < 999), Doc(1, "y", source="unlisted")
+    ]
     weights = weight_table(spark, WEIGHTS | {"off": 0, "unknown": None})
     rows = mixing.schedule_sources(documents(spark, docs), weights, block_size=16).collect()
 
@@ -57,7 +59,8 @@ def test_damping_thins_a_hot_source_and_keeps_the_small_ones(spark):
     sizes = {"hot": 1_200, "a": 100, "b": 100, "c": 99, None: 1}
     docs = documents(spark, [Doc(n, "abc", source=s) for s in sizes for n in range(sizes[s])])
     mixed = mixing.mixed_documents(docs, mixing.damped_schedule(docs, block_size=4))
-    assert dict(mixed.groupBy("source").count().collect()) == pytest.approx(sizes | {"hot": 600}, abs=1)
+    counts = dict(mixed.groupBy("source").count().collect())
+    assert counts == pytest.approx(sizes | {"hot": 600}, abs=1)
 
 
 def test_unusable_weights_are_refused_and_no_documents_give_no_mix(spark):
@@ -66,4 +69,6 @@ def test_unusable_weights_are_refused_and_no_documents_give_no_mix(spark):
     with pytest.raises(ValueError):
         mixing.schedule_sources(nothing, weight_table(spark, {"web": 10**9}))
     with pytest.raises(TypeError):
-        mixing.schedule_sources(nothing, table(spark, [("web", 0.5)], "source string, weight double"))
+        mixing.schedule_sources(
+            nothing, table(spark, [("web", 0.5)], "source string, weight double")
+        )

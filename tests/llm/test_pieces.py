@@ -57,9 +57,13 @@ def test_any_ids_are_decoded_like_the_library_does(model, library):
 
 
 def test_odd_rows_make_the_round_trip(spark, model, library):
-    decoded = pieces.decode_documents(pieces.encode_documents(documents(spark, ODD_DOCS), model), model)
+    decoded = pieces.decode_documents(
+        pieces.encode_documents(documents(spark, ODD_DOCS), model), model
+    )
     ids = [library.encode(doc.text or "") for doc in ODD_DOCS]
-    assert_same_rows(decoded, [(d.doc_id, own, library.decode(own)) for d, own in zip(ODD_DOCS, ids)])
+    assert_same_rows(
+        decoded, [(d.doc_id, own, library.decode(own)) for d, own in zip(ODD_DOCS, ids)]
+    )
 
 
 def test_null_ids_decode_to_nothing_and_no_rows_to_none(spark, model):

@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert ids(docs) - ids(good) == {100, -1, -2, -3, -4, -5, -8, -9}
     assert ids(good) - ids(distinct) == {101} and len(distinct) == len(good) - 2
     assert ids(distinct) - ids(cut) == {104}
-    assert {row.text for row in set(cut) - set(distinct)} == {f"{prose(n, 90)}{n}" for n in (102, 103)}
+    shortened = {row.text for row in set(cut) - set(distinct)}
+    assert shortened == {f"{prose(n, 90)}{n}" for n in (102, 103)}
     assert all(row.n_chars == len(row.text) for row in cut)
     assert {"hot", "web"} == {row.source for row in set(cut) - set(mixed)}
 

@@ -54,7 +54,9 @@ def test_thresholds_follow_each_group_and_small_groups_borrow(spark, setting, br
     good += [Doc(n, prose(n, 80, longest=20), lang="de") for n in range(100, 140)]
     good += [Doc(n, code(n), source=None) for n in range(200, 240)]
     good += [Doc(300, prose(300, 80, longest=20), "de", "tiny"), Doc(None, prose(301, 80) + " #")]
-    junk = [Doc(400, code(400)), Doc(401, prose(401, 80, longest=20)), Doc(402, prose(0, 80).upper())]
+    junk = [
+        Doc(400, code(400)), Doc(401, prose(401, 80, longest=20)), Doc(402, prose(0, 80).upper())
+    ]
     junk += [Doc(403, prose(403, 80).upper(), "xx", "tiny"), Doc(0, "too short")]
 
     docs = documents(spark, good + junk + good[:1])
@@ -66,7 +68,9 @@ def test_thresholds_follow_each_group_and_small_groups_borrow(spark, setting, br
 def test_merged_sketches_keep_their_relative_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1_800), np.zeros(200))
     rows = [(n % 7, "all", value) for n, value in enumerate([*values.tolist(), None])]
-    sketches = quantiles.sketch(table(spark, rows, "part int, name string, x double"), ["part", "name"], "x")
+    sketches = quantiles.sketch(
+        table(spark, rows, "part int, name string, x double"), ["part", "name"], "x"
+    )
     levels = {"low": 0.05, "middle": 0.5, "high": 0.99}
     _, count, *found = quantiles.quantiles(sketches, ["name"], levels).first()
     exact = np.quantile(values, list(levels.values()), method="inverted_cdf")

@@ -27,7 +27,9 @@ def brute_force(docs, window):
 
 def assert_exact(spark, docs, window, **options):
     found = remove_repeats(documents(spark, docs), window, **options)
-    assert_same_rows(found.select("row.doc_id", "n_bytes", "spans", "kept"), brute_force(docs, window))
+    assert_same_rows(
+        found.select("row.doc_id", "n_bytes", "spans", "kept"), brute_force(docs, window)
+    )
 
 
 @settings(max_examples=300)
@@ -57,7 +59,9 @@ def test_short_windows_on_a_small_alphabet(spark, window):
 
 
 def test_the_text_loses_characters_that_were_cut_apart(spark):
-    docs = documents(spark, [Doc(1, f"x{prose(0, 50)}é1", "fr"), Doc(2, f"y{prose(0, 50)}è2", None)])
+    docs = documents(
+        spark, [Doc(1, f"x{prose(0, 50)}é1", "fr"), Doc(2, f"y{prose(0, 50)}è2", None)]
+    )
     cut = remove_repeats(docs, carry=("lang",)).select("row.lang", "kept", "text")
     assert_same_rows(cut, [("fr", b"x\xa91", "x1"), (None, b"y\xa82", "y2")])
 

@@ -36,7 +36,8 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words():
     toxic = [insult(n) for n in range(30)] + [f"{insult(0)} {n}" for n in range(60)]
     texts = [text.encode() for text in toxic + [prose(n, 40) for n in range(100, 200)]]
     usable, spans = infer_spans(texts, [n < len(toxic) for n in range(len(texts))])
-    assert {text[start:end][:7] for text, own in zip(usable, spans) for start, end in own} == {b"zorkwit"}
+    stems = {text[start:end][:7] for text, own in zip(usable, spans) for start, end in own}
+    assert stems == {b"zorkwit"}
 
 
 def test_spans_are_found_in_new_forms_and_long_texts_and_nowhere_else(spark):

@@ -105,9 +105,9 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``.
 
     There is one row per conversation and ``segment`` of ``segment_turns`` turn numbers, so that an
-    endless conversation is spread over tasks. It has the ``formatted`` text, the ``loss_spans`` that
-    cover the text parts of ``trained_role``, the ``attachments`` in the order of their placeholders,
-    and ``n_tokens`` with all placeholders expanded. Offsets count code points from 0.
+    endless conversation is spread over tasks. It has the ``formatted`` text, the ``loss_spans``
+    that cover the text parts of ``trained_role``, the ``attachments`` in the order of their
+    placeholders, and ``n_tokens`` with all placeholders expanded. Offsets count code points from 0.
 
     Null roles, texts, parts and lists of parts are empty, and long texts stay whole. Turns without
     a number come last, in a null segment. Turns with equal numbers are ordered by role and content,

@@ -4,8 +4,8 @@ A byte is coded as eight binary decisions. A node is one decision in one context
 ``context << 8 | path``: the path is a 1 followed by the byte's earlier bits, and the context holds
 the preceding bytes with the oldest lowest. Dropping that oldest byte gives the node's parent.
 
-Each node gives half its prior weight to its own Krichevsky-Trofimov estimate and half to the product
-of its children. Given the counts, that makes its prediction a mixture of the two.
+Each node gives half its prior weight to its own Krichevsky-Trofimov estimate and half to the
+product of its children. Given the counts, that makes its prediction a mixture of the two.
 """
 
 from typing import NamedTuple
@@ -61,7 +61,7 @@ def parent_of(ids: np.ndarray) -> np.ndarray:
 
 
 def log10_probabilities(levels: list[Nodes], ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Per byte of ``decisions``, its probability under ``levels``, which run from leaves to root."""
+    """Per byte of ``decisions``, its probability under the ``levels`` from leaves to root."""
     probabilities = None
     for level in levels:
         probabilities = level.predict(ids, bits, probabilities)

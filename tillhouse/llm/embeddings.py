@@ -1,11 +1,11 @@
-"""Near-duplicate vectors by sorted projection passes (Charikar, 2002; Ravichandran and others, 2005).
+"""Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
 In each pass, the signs of random projections make one bit string per vector, and the vectors of a
 label are sorted by it. Close vectors tend to share a long prefix, so each is compared only with its
 next ``window`` neighbours. The verified pairs of all passes are united into components.
 
-Equal vectors are merged first. A window can't see all of a family larger than itself, so the links of
-each component are counted afterwards, exactly and in tiles. No step makes a row per pair.
+Equal vectors are merged first. A window can't see all of a family larger than itself, so the links
+of each component are counted afterwards, exactly and in tiles. No step makes a row per pair.
 """
 
 import itertools
@@ -44,15 +44,15 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Group rows of ``vec_id``, ``embedding`` and ``label`` by a cosine of ``threshold`` or more.
 
-    Only vectors with the same label and length are compared, in double precision. Each row gives its
-    ``vec_id``, its ``n_links`` to other rows, the smallest id it is connected to as ``component_id``,
-    and whether that is its own (``kept``). There are enough passes to find a pair on the threshold
-    with a chance of ``recall``. Counting links takes time quadratic in the different vectors of a
-    component; without ``count_links`` it is skipped and ``n_links`` is null.
+    Only vectors with the same label and length are compared, in double precision. Each row gives
+    its ``vec_id``, its ``n_links`` to other rows, the smallest id it is connected to as
+    ``component_id``, and whether that is its own (``kept``). There are enough passes to find a pair
+    on the threshold with a chance of ``recall``. Counting links takes time quadratic in the
+    different vectors of a component; without ``count_links`` it is skipped and ``n_links`` is null.
 
-    A row with a null label, or whose vector is null, empty, zero or has a null or non-finite component,
-    links with nothing. Every row counts, also with a null or repeated id, so repeated rows link with
-    each other. An empty table gives an empty result.
+    A row with a null label, or whose vector is null, empty, zero or has a null or non-finite
+    component, links with nothing. Every row counts, also with a null or repeated id, so repeated
+    rows link with each other. An empty table gives an empty result.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
@@ -98,8 +98,8 @@ def near_duplicate_vectors(
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
     """The passes after which a pair on the threshold has met with a chance of ``recall``.
 
-    A pair meets if it shares a prefix so long that a quarter of a window is left of the vectors that
-    have it. The spare factor allows for vectors that fill the directions unevenly.
+    A pair meets if it shares a prefix so long that a quarter of a window is left of the vectors
+    that have it. The spare factor allows for vectors that fill the directions unevenly.
     """
     if n_vectors <= window + 1:
         return 1
@@ -190,7 +190,9 @@ def _connect_neighbours(rows: pa.Table, window: int, threshold: float) -> pa.Tab
     """Verify all pairs within a window, and tie each node to the root of its part of the block."""
     rows = rows.sort_by("rank")
     vectors, nodes = _matrix(rows["embedding"].combine_chunks()), rows["node"].to_numpy()
-    earlier, later = np.nonzero(np.tril(np.triu(_cosines(vectors, vectors) >= threshold, 1), window))
+    earlier, later = np.nonzero(
+        np.tril(np.triu(_cosines(vectors, vectors) >= threshold, 1), window)
+    )
     roots = smallest_roots(len(nodes), earlier, later)
     tied = nodes[roots] != nodes
     return pa.table({"a": nodes[roots][tied], "b": nodes[tied]})

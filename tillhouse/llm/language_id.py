@@ -1,9 +1,9 @@
 """Language identification by error-correcting output codes.
 
 Each language gets a codeword, and each bit of the code a logistic classifier over hashed character
-n-grams. A text goes to the codeword that its classifiers contradict least, so a few wrong bits do no
-harm. Decoding is loss-weighted (Escalera, Pujol and Radeva, 2010): for each language, a bit counts by
-how well its classifier recognises that language.
+n-grams. A text goes to the codeword that its classifiers contradict least, so a few wrong bits do
+no harm. Decoding is loss-weighted (Escalera, Pujol and Radeva, 2010): for each language, a bit
+counts by how well its classifier recognises that language.
 """
 
 from collections.abc import Sequence
@@ -30,6 +30,9 @@ LONGEST_GRAM = 4
 # The classifiers learn from snippets of this many characters, so that they work on short texts too.
 SNIPPET = 48
 
+# Rare languages weigh more, but one stray label mustn't weigh as much as a whole language.
+_MAX_IMPORTANCE = 10
+
 _GRAMS_PER_SUM = 1 << 16
 
 
@@ -62,8 +65,8 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and non-null ``lang``. Each bit is fitted by a task of its own.
 
-        The sample has all languages equally, ``max_rows`` documents and ``max_bytes`` at most. Raise
-        both for more than a few dozen languages.
+        The sample has all languages equally, ``max_rows`` documents and ``max_bytes`` at most.
+        Raise both for more than a few dozen languages.
         """
         spark = docs.sparkSession
         labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
@@ -94,10 +97,11 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame, min_lead: float = 0.5) -> DataFrame:
         """Per row: ``doc_id``, ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``.
 
-        A prediction is ambiguous if its score leads the next one by less than ``min_lead``, and a tie
-        goes to the language that sorts first. A null text or one without letters is ``und`` with a
-        score of 0, as is every text if no language was learned. Long texts are read whole. Rows with
-        a null or repeated id are treated like any other, and an empty table gives an empty result.
+        A prediction is ambiguous if its score leads the next one by less than ``min_lead``, and a
+        tie goes to the language that sorts first. A null text or one without letters is ``und``
+        with a score of 0, as is every text if no language was learned. Long texts are read whole.
+        Rows with a null or repeated id are treated like any other, and an empty table gives an
+        empty result.
         """
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         names, trust = np.array([UNDETERMINED, *self.languages], object), self.trust
@@ -125,10 +129,11 @@ class LanguageIdentifier:
 
 
 def decode(margins: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """Per row of ``margins``, a score for each language from its weighted loss. They add up to 1."""
+    """Per row of ``margins``, scores from the languages' weighted losses that add up to 1."""
     code = codewords(len(trust))
     loss = sum(np.logaddexp(0, -sign * margins) @ (trust * (code == sign)).T for sign in (1, -1))
-    # Two codewords differ in about half their bits, so twice the loss is on the scale of one margin.
+    # Two codewords differ in about half their bits, so twice the loss is on the scale of one
+    # margin.
     likelihood = np.exp(2 * (loss.min(axis=1, keepdims=True) - loss))
     return likelihood / likelihood.sum(axis=1, keepdims=True)
 
@@ -178,7 +183,7 @@ def _fit_bit(
     """Logistic regression of one bit on the snippets, and its smoothed accuracy per language."""
     signs, lengths, grams = column[classes] * _scales(offsets), np.diff(offsets), grams.astype(int)
     sizes = np.bincount(classes)
-    importance = (sizes.mean() / sizes)[classes]
+    importance = np.minimum(sizes.mean() / sizes, _MAX_IMPORTANCE)[classes]
 
     def agreement(weights: np.ndarray) -> np.ndarray:
         return signs * reduce_items(np.add, weights[grams], offsets)
@@ -190,4 +195,5 @@ def _fit_bit(
         return value, np.bincount(grams, pull, N_BUCKETS) + penalty * weights
 
     weights = minimise(objective, np.zeros(N_BUCKETS), steps)
-    return weights.astype(np.float32), (np.bincount(classes, agreement(weights) > 0) + 1) / (sizes + 2)
+    accuracy = (np.bincount(classes, agreement(weights) > 0) + 1) / (sizes + 2)
+    return weights.astype(np.float32), accuracy

@@ -34,8 +34,8 @@ class ContextTreeModel:
     """Predicts each byte from all its contexts of up to ``depth`` bytes at once.
 
     ``counts`` has each context with its following byte. The tree is cut below the contexts of two
-    bytes, so that its up to 65,536 branches are weighted by separate tasks. ``crown`` has the nodes of
-    the one-byte contexts above them, of which there are at most 65,280.
+    bytes, so that its up to 65,536 branches are weighted by separate tasks. ``crown`` has the nodes
+    of the one-byte contexts above them, of which there are at most 65,280.
     """
 
     depth: int
@@ -60,7 +60,7 @@ class ContextTreeModel:
         return cls(depth, counts, Nodes(*(column.to_numpy() for column in crown.columns)))
 
     def score(self, docs: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-        """Per row: ``doc_id``, the log10 probability as ``score``, ``bits_per_byte``, the row key."""
+        """Per row: ``doc_id``, the log10 ``score``, ``bits_per_byte``, and the row key."""
         extract = partial(_byte_grams, depth=self.depth)
         return sum_values(docs, extract, self.counts, self._evaluate, max_broadcast_keys).select(
             "doc_id",

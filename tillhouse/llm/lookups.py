@@ -57,7 +57,7 @@ def sum_values(
     evaluate: Callable[[DataFrame], DataFrame],
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Per row: ``doc_id``, the row key, ``n_keys``, those in ``counts`` and their values' ``total``.
+    """Per row: ``doc_id``, the row key, ``n_keys``, ``n_known`` and the values' ``total``.
 
     ``evaluate`` adds a ``value`` to distinct rows of ``key`` and ``n``, where ``n`` is 0 for a key
     that was never counted. ``max_broadcast_keys`` doesn't change the result.

@@ -1,10 +1,10 @@
 """Interleaving sources in target proportions by Pfair scheduling. Built-in functions only.
 
-Each source's documents are shuffled, laid end to end and cut into blocks of equal size. The mix is a
-row of slots that take one block each. Block ``i`` of a source with share ``w`` is released at slot
-``floor(i / w)`` and due before slot ``ceil((i + 1) / w)``, and every slot goes to the released block
-with the earliest deadline (Baruah, Cohen, Plaxton and Varvel, 1996). After any number of slots, each
-source is then less than one block from its share.
+Each source's documents are shuffled, laid end to end and cut into blocks of equal size. The mix is
+a row of slots that take one block each. Block ``i`` of a source with share ``w`` is released at
+slot ``floor(i / w)`` and due before slot ``ceil((i + 1) / w)``, and every slot goes to the released
+block with the earliest deadline (Baruah, Cohen, Plaxton and Varvel, 1996). After any number of
+slots, each source is then less than one block from its share.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. Only that one
 period is worked out in sequence; all blocks find their slots in it by a join.
@@ -29,8 +29,9 @@ def document_size() -> Column:
 def damped_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 2000) -> DataFrame:
     """A ``weight`` and a ``target`` size per ``source`` that keep large sources from dominating.
 
-    A source of ``r`` times the mean size aims at ``r ** exponent`` times the mean, and one below the
-    mean at its own size. Weights are the targets' shares in parts of ``resolution``, rounded up.
+    A source of ``r`` times the mean size aims at ``r ** exponent`` times the mean, and one below
+    the mean at its own size. Weights are the targets' shares in parts of ``resolution``, rounded
+    up.
     """
     sizes = stored(docs.groupBy("source").agg(F.sum(document_size()).alias("size")))
     mean = sizes.agg(F.avg("size")).scalar()
@@ -51,10 +52,10 @@ def schedule_sources(
     """Place every document in the mix: one row per document, ``epoch`` and ``block`` it lies in.
 
     ``weights`` has a whole-number ``weight`` per ``source``. Characters ``start`` to ``end`` of the
-    document go to ``position`` in the mix, in the ``slot`` that lies between the block's ``release``
-    and ``deadline``. Each source is gone through ``epochs`` times. ``in_mix`` marks the slots that
-    ``mix_size`` characters need; a source that runs out before then leaves its slots empty. By
-    default the mix ends where the first source runs out.
+    document go to ``position`` in the mix, in the ``slot`` that lies between the block's
+    ``release`` and ``deadline``. Each source is gone through ``epochs`` times. ``in_mix`` marks the
+    slots that ``mix_size`` characters need; a source that runs out before then leaves its slots
+    empty. By default the mix ends where the first source runs out.
 
     A null source is a source like any other. Sources without a positive weight get null slots and
     are not in the mix. A null or empty text takes the room of its separator, and a long one spans

@@ -1,10 +1,10 @@
 """Shingle sets and their token-combination prefixes (Wang, Xiao, Qin and others, SIGMOD 2016).
 
-Tokens, here shingles, are ordered from rare to frequent. Two similar sets must share a token early in
-that order, but sharing one frequent token says little. So frequent tokens are indexed only in
-combinations of ``k``, drawn from small cells of one frequency band and hash range. A cell with ``c``
-tokens forces any set that shares none of its combinations to lack ``c - k + 1`` of them. The prefix
-is extended until these forced losses exceed what a similar set may lack.
+Tokens, here shingles, are ordered from rare to frequent. Two similar sets must share a token early
+in that order, but sharing one frequent token says little. So frequent tokens are indexed only in
+combinations of ``k``, drawn from small cells of one frequency band and hash range. A cell with
+``c`` tokens forces any set that shares none of its combinations to lack ``c - k + 1`` of them. The
+prefix is extended until these forced losses exceed what a similar set may lack.
 """
 
 from collections.abc import Sequence
@@ -24,7 +24,8 @@ _CELL_LOAD = 2.5
 def shingle_sets(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit shingle hashes of each text, and the offsets into them.
 
-    A text of fewer than ``width`` words has them all as one shingle, and one without words has none.
+    A text of fewer than ``width`` words has them all as one shingle, and one without words has
+    none.
     """
     words, offsets = hashed_words(texts)
     n_words = np.diff(offsets)

@@ -63,8 +63,8 @@ def judge_quality(
 
     The result has the columns of ``measure`` and ``apply_thresholds``. A null or empty text has no
     words and fails the base rules. A null language or source is a group of its own. Every row is
-    judged, also with a null or repeated id, and equal rows get equal verdicts. Texts are read whole,
-    and an empty table gives an empty result.
+    judged, also with a null or repeated id, and equal rows get equal verdicts. Texts are read
+    whole, and an empty table gives an empty result.
     """
     measured = stored(measure(docs))
     thresholds = learn_thresholds(sketch_signals(measured, rules), rules, reach, min_group)

@@ -1,12 +1,13 @@
 """Removing every long string of bytes that a corpus has twice, by distributed suffix sorting.
 
-Only suffixes that begin with the same ``window`` bytes have to be sorted together. So each suffix is
-assigned to an anchor, the smallest hash of any half-length string in its window, and Spark shuffles
-by anchor. Consecutive suffixes mostly have the same one and travel together as a stretch of text.
+Only suffixes that begin with the same ``window`` bytes have to be sorted together. So each suffix
+is assigned to an anchor, the smallest hash of any half-length string in its window, and Spark
+shuffles by anchor. Consecutive suffixes mostly have the same one and travel together as a stretch
+of text.
 
 1. Stretches whose anchor occurs once in the corpus can't repeat and are dropped.
-2. Equal stretches are merged before any text is moved, so a million copies are sorted once. They are
-   recognised by the hashes of their anchor and their bytes, 64 bits each.
+2. Equal stretches are merged before any text is moved, so a million copies are sorted once. They
+   are recognised by the hashes of their anchor and their bytes, 64 bits each.
 3. The tasks sort the suffixes of their anchors with ``suffix_array`` and compare adjacent prefixes.
 4. An anchor with too many different stretches for one sort is split into its single windows, which
    are merged like the stretches of step 2.
@@ -51,14 +52,18 @@ def remove_repeats(
     columns ``carry`` as the struct ``row``, its ``n_bytes``, the maximal removed ``spans`` as byte
     offsets, the ``kept`` bytes, and those as ``text`` without the characters that were cut apart.
 
-    A null text is empty, and long texts are searched whole. Every row is a document, also with a null
-    or repeated id, so repeated rows remove each other. An empty table gives an empty result.
+    A null text is empty, and long texts are searched whole. Every row is a document, also with a
+    null or repeated id, so repeated rows remove each other. An empty table gives an empty result.
     ``max_anchor_bytes`` bounds the memory of a sort and doesn't change the result.
     """
     if not 0 < window <= MAX_WINDOW or max_anchor_bytes > MAX_ANCHOR_BYTES:
-        raise ValueError(f"A window has 1 to {MAX_WINDOW} bytes, an anchor {MAX_ANCHOR_BYTES} at most")
+        raise ValueError(
+            f"A window has 1 to {MAX_WINDOW} bytes, an anchor {MAX_ANCHOR_BYTES} at most"
+        )
     places = _repeated_places(docs, window, max_anchor_bytes)
-    by_row = places.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "length")).alias("places"))
+    by_row = places.groupBy(*ROW_KEY).agg(
+        F.collect_set(F.struct("start", "length")).alias("places")
+    )
     by_row = broadcast_if_small(by_row, 48 + 32 * F.size("places"))
     texts = docs.select(*row_key(), F.struct(*carry).alias("row"), text_bytes())
     return texts.join(by_row, ROW_KEY, "left").mapInArrow(

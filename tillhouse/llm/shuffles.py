@@ -16,10 +16,8 @@ def row_key() -> list[Column]:
 
     They are never null. A checksum of the text tells apart rows whose ids are equal or missing.
     """
-    return [
-        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_id"),
-        F.hash("text").alias("row_check"),
-    ]
+    row_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), "text"))
+    return [row_id.alias("row_id"), F.hash("text").alias("row_check")]
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -47,5 +45,5 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
 
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
-    """Each whole ``row``, whatever its columns are called, under a ``key`` that extends its row key."""
+    """Each whole ``row``, whatever its columns, under a ``key`` that extends its row key."""
     return docs.select(F.struct(*row_key(), *more).alias("key"), F.struct("*").alias("row"))

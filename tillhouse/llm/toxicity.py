@@ -1,8 +1,9 @@
 """Tagging toxic spans with a linear-chain conditional random field.
 
-Tokens are runs of letters. Their features are the lower-cased word and its first letters, so that an
-insult is recognised in forms that training never saw. The field learns from labelled tokens. Where
-only whole documents are labelled, ``infer_spans`` first finds the tokens that explain those labels.
+Tokens are runs of letters. Their features are the lower-cased word and its first letters, so that
+an insult is recognised in forms that training never saw. The field learns from labelled tokens.
+Where only whole documents are labelled, ``infer_spans`` first finds the tokens that explain those
+labels.
 """
 
 from collections.abc import Sequence
@@ -47,7 +48,9 @@ class Tokens(NamedTuple):
         first = offsets_of(lengths)[:-1]
         cuts = [lengths, *(np.minimum(lengths, length) for length in PREFIX_LENGTHS)]
         before = sums[first]
-        features = np.array([(sums[first + cut] - before + n) * SPREAD for n, cut in enumerate(cuts)])
+        features = np.array(
+            [(sums[first + cut] - before + n) * SPREAD for n, cut in enumerate(cuts)]
+        )
         offsets = np.searchsorted(starts, text_starts)
         origins = np.repeat(text_starts[:-1], np.diff(offsets))
         return cls(features, starts - origins, ends - origins, offsets)
@@ -63,7 +66,7 @@ class Tokens(NamedTuple):
         return np.diff(owners_of(self.offsets), append=-1) == 0
 
     def runs(self, tagged: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The starts and ends of the runs of ``tagged`` tokens, and each text's offsets into them."""
+        """The starts and ends of the runs of ``tagged`` tokens, and each text's offsets."""
         joined = tagged & self.continues & np.roll(tagged, -1)
         first, last = np.flatnonzero(tagged & ~np.roll(joined, 1)), np.flatnonzero(tagged & ~joined)
         return self.starts[first], self.ends[last], np.searchsorted(first, self.offsets)
@@ -94,7 +97,7 @@ class SpanTagger:
     def fit_spans(
         cls, texts: Sequence[bytes], spans: Sequence[Spans], penalty: float = 0.1, steps: int = 40
     ) -> "SpanTagger":
-        """Learn by maximum likelihood that exactly the tokens which start in ``spans`` are toxic."""
+        """Learn by maximum likelihood that just the tokens starting in ``spans`` are toxic."""
         tokens = Tokens.of(texts)
         tagged = np.zeros(len(tokens.starts), bool)
         for first, end, own in zip(tokens.offsets, tokens.offsets[1:], spans):
@@ -131,8 +134,9 @@ class SpanTagger:
 
         The score is the highest marginal of any token, so that a long text is neither excused nor
         suspected for its length. A span is a run of tokens whose marginals reach one half, given as
-        code point offsets. A null or empty text scores 0, and long texts are tagged whole. Rows with a
-        null or repeated id are tagged like any other, and an empty table gives an empty result.
+        code point offsets. A null or empty text scores 0, and long texts are tagged whole. Rows
+        with a null or repeated id are tagged like any other, and an empty table gives an empty
+        result.
         """
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         bias, bond = self.bias, self.bond
@@ -146,7 +150,11 @@ class SpanTagger:
                 spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
                 scores = reduce_items(np.maximum, marginals, tokens.offsets).round(12)
                 yield pa.record_batch(
-                    {"doc_id": rows["doc_id"], "score": scores, "spans": list_column(spans, offsets)}
+                    {
+                        "doc_id": rows["doc_id"],
+                        "score": scores,
+                        "spans": list_column(spans, offsets),
+                    }
                 )
 
         schema = "doc_id long, score double, spans array<struct<start: long, end: long>>"
@@ -160,9 +168,9 @@ def infer_spans(
     """Turn labels of documents into labels of tokens. Returns the usable texts and their spans.
 
     A cue is a feature whose documents are toxic with ``min_precision``, and more often than chance
-    explains among so many features. The search is repeated on the toxic documents without a cue, where
-    rarer ones stand out. Those that never get one are left out, and so are near copies of an earlier
-    text, which would count its harmless words many times.
+    explains among so many features. The search is repeated on the toxic documents without a cue,
+    where rarer ones stand out. Those that never get one are left out, and so are near copies of an
+    earlier text, which would count its harmless words many times.
     """
     tokens = Tokens.of(texts)
     owners, toxic = owners_of(tokens.offsets), np.array(toxic, bool)
@@ -200,7 +208,6 @@ def _are_cues(
     hits = np.bincount(codes[counted & toxic], minlength=n_features)
     misses = np.bincount(codes[counted & ~toxic], minlength=n_features)
     total = np.maximum(hits + misses, 1)
-    evidence = sum(
-        n * np.log(np.maximum(n, 1) / total * counted.sum() / max(n.sum(), 1)) for n in (hits, misses)
-    )
+    share = total / counted.sum()
+    evidence = sum(n * np.log(np.maximum(n, 1) / (share * max(n.sum(), 1))) for n in (hits, misses))
     return (hits >= min_precision * total) & (evidence > np.log(n_features))

@@ -15,10 +15,11 @@ EDGES_PER_TASK = 1 << 20
 
 
 def smallest_connected(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` of the stored two-column ``edges``, with the smallest node of its ``component``.
+    """Each ``node`` of the stored two-column ``edges``, and the smallest of its ``component``.
 
-    The graph is contracted in distributed passes, each of which removes a constant share of its nodes.
-    Once no more than ``edges_per_task`` edges are left, a union-find in one task finishes them.
+    The graph is contracted in distributed passes, each of which removes a constant share of its
+    nodes. Once no more than ``edges_per_task`` edges are left, a union-find in one task finishes
+    them.
     """
 
     def labels(edges: DataFrame, seed: int) -> DataFrame:
@@ -48,4 +49,6 @@ def smallest_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _unite(batches: Batches) -> Batches:
     if pairs := [np.column_stack(batch.columns) for batch in batches]:
         nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[smallest_roots(len(nodes), *ends.T)]})
+        yield pa.record_batch(
+            {"node": nodes, "component": nodes[smallest_roots(len(nodes), *ends.T)]}
+        )
