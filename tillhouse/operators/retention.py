@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import dates, money
 from tillhouse.operators.relational import fill_calendar
 from tillhouse.operators.summaries import latest_order_date
+from tillhouse.sources.scratch import checkpoint
 
 
 def cohort_summary(sales: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def cohort_summary(sales: DataFrame) -> DataFrame:
 
 def repurchase_by_cohort(sales: DataFrame, horizons: Sequence[int] = (30, 60, 90)) -> DataFrame:
     """Per month of first purchase: how many came back on a later day, and after how many days."""
-    cohorts = _first_visits(sales).groupBy(F.trunc("order_date", "month").alias("cohort_month"))
+    first_visits = _first_visits(_buyer_days(sales))
+    cohorts = first_visits.groupBy(F.trunc("order_date", "month").alias("cohort_month"))
     return cohorts.agg(
         F.count("*").alias("cohort_size"),
         F.count("wait").alias("repeat_customers"),
@@ -55,11 +57,12 @@ def repurchase_curve(sales: DataFrame) -> DataFrame:
     Someone who hasn't come back counts as waiting only for the days that the data covers, so
     recent customers don't drag the curve down. There is a row for each wait that occurs.
     """
-    observed = F.coalesce("wait", F.datediff(latest_order_date(sales), "order_date"))
+    days = checkpoint(_buyer_days(sales))
+    observed = F.coalesce("wait", F.datediff(latest_order_date(days), "order_date"))
     waiting = F.sum("customers").over(Window.orderBy(F.desc("days")))
     still_away = F.product(F.expr("1 - returning / waiting")).over(Window.orderBy("days"))
     return (
-        _first_visits(sales)
+        _first_visits(days)
         .withColumn("days", observed)
         .groupBy("days")
         .agg(F.count("*").alias("customers"), F.count("wait").alias("returning"))
@@ -99,8 +102,9 @@ def overdue_customers(
 ) -> DataFrame:
     """Regulars absent for over ``min_absence`` days and ``gap_factor`` times their median gap."""
     history = Window.partitionBy("customer_id").orderBy("order_date")
+    days = checkpoint(_buyer_days(sales))
     return (
-        _customer_days(sales)
+        days.where(F.isnotnull("customer_id"))
         .withColumn("gap", F.datediff("order_date", F.lag("order_date").over(history)))
         .groupBy("customer_id")
         .agg(
@@ -114,7 +118,7 @@ def overdue_customers(
             "order_days",
             "median_gap",
             "last_order_date",
-            F.datediff(latest_order_date(sales), "last_order_date").alias("recency_days"),
+            F.datediff(latest_order_date(days), "last_order_date").alias("recency_days"),
             "total_amount",
         )
         .where(F.col("order_days") >= min_order_days)
@@ -123,10 +127,10 @@ def overdue_customers(
     )
 
 
-def _first_visits(sales: DataFrame) -> DataFrame:
+def _first_visits(days: DataFrame) -> DataFrame:
     """Each customer's first ``order_date``, and the ``wait`` in days for their second, if any."""
     history = Window.partitionBy("customer_id").orderBy("order_date")
-    visits = _customer_days(sales).select(
+    visits = days.where(F.isnotnull("customer_id")).select(
         "order_date",
         F.row_number().over(history).alias("visit"),
         F.datediff(F.lead("order_date").over(history), "order_date").alias("wait"),
@@ -134,9 +138,10 @@ def _first_visits(sales: DataFrame) -> DataFrame:
     return visits.where("visit = 1").drop("visit")
 
 
-def _customer_days(sales: DataFrame) -> DataFrame:
-    known = sales.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    return known.groupBy("customer_id", "order_date").agg(money.total("amount").alias("amount"))
+def _buyer_days(sales: DataFrame) -> DataFrame:
+    """One row per customer and day. Anonymous buyers stay in, since they can set the latest day."""
+    dated = sales.where(F.isnotnull("order_date"))
+    return dated.groupBy("customer_id", "order_date").agg(money.total("amount").alias("amount"))
 
 
 def _customer_months(sales: DataFrame) -> DataFrame:

@@ -170,17 +170,33 @@ def weekday_hour_profile(sales: DataFrame) -> DataFrame:
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
-    """Exact totals by month, quarter, year and overall, per country and for all countries."""
+    """Exact totals by month, quarter, year and overall, per country and for all countries.
+
+    Each invoice and each customer is brought to one task, with a row per month and country. Its
+    cells are then made distinct in place, so only their counts are shuffled.
+    """
     month_start = F.trunc("order_date", "month").alias("month_start")
-    orders = order_totals(dated(sales), month_start, "country")
+    member = ["invoice_no", "customer_id"]
+    cell = ["grain", "period_start", "all_countries", "country"]
+    sums = [F.sum("quantity").alias("quantity"), money.total("amount").alias("amount")]
+    apart = "stack(2, invoice_no, NULL, quantity, amount, NULL, customer_id, NULL, NULL)"
+    members = (
+        order_totals(dated(sales), month_start, "country")
+        .select("month_start", "country", F.expr(apart).alias(*member, "quantity", "amount"))
+        .groupBy("month_start", "country", *member)
+        .agg(*sums)
+        .repartition(*member)
+    )
     return (
-        with_periods(orders, "month_start", ("month", "quarter", "year", "all"))
+        with_periods(members, "month_start", ("month", "quarter", "year", "all"))
         .withColumn("all_countries", F.explode(F.lit([False, True])))
         .withColumn("country", F.when(~F.col("all_countries"), F.col("country")))
-        .groupBy("grain", "period_start", "all_countries", "country")
+        .groupBy(*cell, *member)
+        .agg(*sums)
+        .groupBy(*cell)
         .agg(
-            F.count_distinct("invoice_no").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            F.count("invoice_no").alias("order_count"),
+            F.count("customer_id").alias("customer_count"),
             F.sum("quantity").alias("total_quantity"),
             money.total("amount").alias("total_amount"),
         )
