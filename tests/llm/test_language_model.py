@@ -64,12 +64,12 @@ def test_the_tree_predicts_by_the_ratio_of_weighted_probabilities(spark):
         return sum(log_weighted([*t, event]) - log_weighted(t) for t, event in steps) / math.log(10)
 
     model = ContextTreeModel.fit(documents(spark, training), DEPTH)
-    found = sorted_rows(model.score(documents(spark, scored), 20).select("doc_id", "score"))
+    found = sorted_rows(model.score(documents(spark, scored), 100).select("doc_id", "score"))
     expected = sorted_rows((doc.doc_id, score(doc.text)) for doc in scored)
     assert [row[1] for row in found] == pytest.approx([row[1] for row in expected], rel=1e-7)
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+@pytest.mark.parametrize("max_broadcast_keys", [1, 100_000])
 def test_word_scores_equal_brute_force_on_odd_rows(spark, max_broadcast_keys):
     training = ODD_DOCS[::2]
     model = WordModel.fit(documents(spark, training))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import reduce_items, run_starts
@@ -20,8 +20,8 @@ from tillhouse.operators.skew import join_spread
 # Takes texts, and returns their signed 64-bit keys and each text's offsets into them.
 Extract = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
-# At 16 bytes each.
-MAX_BROADCAST_KEYS = 1_500_000
+# At 16 bytes each. Natural text stays far below this, since its common keys take most of the share.
+MAX_BROADCAST_KEYS = 4_000_000
 
 _KEYS_PER_COUNT = 1 << 22
 
@@ -99,9 +99,6 @@ def sum_values(
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` keys, cut at a count that a histogram of a few hundred steps gives."""
-    step = F.floor(8 * F.log2("n"))
-    histogram = counts.groupBy(step.alias("step")).count()
-    reached = histogram.withColumn("keys", F.sum("count").over(Window.orderBy(F.desc("step"))))
-    lowest = reached.where(F.col("keys") <= limit).agg(F.min("step")).first()[0]
-    return counts.where(step >= F.lit(lowest))
+    """The keys with a share of 1 / ``limit`` or more, of which there are ``limit`` at most."""
+    total = counts.agg(F.zeroifnull(F.sum("n"))).first()[0]
+    return counts.where(F.col("n") >= total / limit)

@@ -53,9 +53,9 @@ def schedule_sources(
 
     ``weights`` has a whole-number ``weight`` per ``source``. Characters ``start`` to ``end`` of the
     document go to ``position`` in the mix, in the ``slot`` that lies between the block's
-    ``release`` and ``deadline``. Each source is gone through ``epochs`` times. ``in_mix`` marks the
-    slots that ``mix_size`` characters need; a source that runs out before then leaves its slots
-    empty. By default the mix ends where the first source runs out.
+    ``release`` and ``deadline``. Each source is gone through ``epochs`` times. ``in_mix`` marks
+    each source's share of ``mix_size`` characters, rounded up to whole blocks; a source that runs
+    out leaves its slots empty. By default the mix ends where the first source runs out.
 
     A null source is a source like any other. Sources without a positive weight get null slots and
     are not in the mix. A null or empty text takes the room of its separator, and a long one spans
@@ -76,8 +76,9 @@ def schedule_sources(
     if mix_size is None:
         first_unfilled = F.max(F.expr("slot - phase + next_phase")).alias("slot")
         n_slots = placed.groupBy("source").agg(first_unfilled).agg(F.min("slot")).scalar()
+        in_mix = F.col("slot") < n_slots
     else:
-        n_slots = F.lit(-(-mix_size // block_size))
+        in_mix = F.col("block") * block_size < F.expr("weight / period") * mix_size
     return placed.select(
         "doc_id",
         "source",
@@ -90,7 +91,7 @@ def schedule_sources(
         F.expr("((block + 1) * period + weight - 1) div weight").alias("deadline"),
         "slot",
         (F.col("slot") * block_size + F.col("place")).alias("position"),
-        F.coalesce(F.col("slot") < n_slots, F.lit(False)).alias("in_mix"),
+        F.coalesce(in_mix, F.lit(False)).alias("in_mix"),
         *ROW_KEY,
     )
 
@@ -98,7 +99,8 @@ def schedule_sources(
 def damped_schedule(docs: DataFrame, **options) -> DataFrame:
     """``schedule_sources`` under ``options``, for the weights and size of ``damped_weights``."""
     weights = stored(damped_weights(docs))
-    mix_size = weights.agg(F.zeroifnull(F.sum("target"))).first()[0]
+    reaches_every_target = F.expr("ceil(max(target / weight) * sum(weight))")
+    mix_size = weights.agg(F.zeroifnull(reaches_every_target)).first()[0]
     return schedule_sources(docs, weights, mix_size, **options)
 
 
