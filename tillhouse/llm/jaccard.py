@@ -36,8 +36,8 @@ from tillhouse.llm.tasks import (
     text_bytes,
     text_slices,
 )
-from tillhouse.operators.components import connected_components
-from tillhouse.operators.skew import join_spread
+from tillhouse.llm.unions import smallest_connected
+from tillhouse.operators.skew import join_lookup
 
 # What a shard holds per shingle: the shingle and about one indexed signature.
 _BYTES_PER_SHINGLE = 32
@@ -84,7 +84,7 @@ class ShingleJoin:
             .withColumn("set_id", F.monotonically_increasing_id())
             .withColumn("shard", F.pmod(F.hash("fingerprint"), n_shards))
         )
-        signed = stored(_sign(sets, n_shards, min_percent, class_limits))
+        signed = stored(_sign(sets, min_percent, class_limits))
         return cls(shingled.drop("shingles"), signed, n_shards, min_percent)
 
     def components(self) -> DataFrame:
@@ -95,9 +95,9 @@ class ShingleJoin:
         groups = self.sets.select("set_id", F.col("set_id").alias("group"))
         groups = _merge(groups, self._compare(groups, self._pivot_visits()))
         groups = _merge(groups, self._compare(groups, self._open_visits(groups)))
-        grouped = self.sets.select("set_id", "fingerprint", "first").join(groups, "set_id")
+        grouped = stored(self.sets.select("set_id", "fingerprint", "first").join(groups, "set_id"))
         firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
-        by_set = join_spread(grouped.drop("first"), firsts, ["group"], "set_id")
+        by_set = join_lookup(grouped.drop("first"), firsts, ["group"], "set_id")
         is_first = F.struct(*ROW_KEY) == F.struct(*(f"first.{name}" for name in ROW_KEY))
         return self._members_with(by_set).select(
             "doc_id",
@@ -128,7 +128,7 @@ class ShingleJoin:
 
     def _members_with(self, sets: DataFrame) -> DataFrame:
         firsts = sets.select("fingerprint", "first")
-        return join_spread(self.members, firsts, ["fingerprint"], "row_id", "left")
+        return join_lookup(self.members, firsts, ["fingerprint"], "row_id", "left")
 
     def _pivot_visits(self) -> DataFrame:
         """Each signature is carried by its holder with the fewest shingles of its own."""
@@ -147,32 +147,30 @@ class ShingleJoin:
         )
 
     def _open_visits(self, groups: DataFrame) -> DataFrame:
-        """Each set carries the signatures that it shares with a lower group."""
+        """Each set carries its signatures to the shards in which a lower group has them."""
         postings = _postings(self.sets.join(groups, "set_id"))
         whole = Window.partitionBy("bucket")
-        lowest, highest = F.min("lowest").over(whole), F.max("highest").over(whole)
+        shards = F.collect_list(F.struct("shard", "lowest", "lowest_early")).over(whole)
         open_buckets = (
             postings.groupBy("bucket", "shard")
-            .agg(F.min("group"), F.max("group"), F.bool_or("early"))
-            .toDF("bucket", "shard", "lowest", "highest", "any_early")
-            .withColumns({"lowest": lowest, "highest": highest})
-            .where("lowest < highest")
-            .select(
-                "bucket",
-                "shard",
-                "lowest",
-                F.collect_list("shard").over(whole).alias("shards"),
-                F.collect_list(F.expr("IF(any_early, shard, NULL)")).over(whole).alias("with_early"),
+            .agg(F.min("group"), F.expr("min(group) FILTER (WHERE early)"), F.max("group"))
+            .toDF("bucket", "shard", "lowest", "lowest_early", "highest")
+            .withColumns(
+                {"lead": F.min("lowest").over(whole), "last": F.max("highest").over(whole)}
             )
+            .where("lead < last")
+            .select("bucket", "shard", "lead", shards.alias("shards"))
         )
-        targets = F.flatten(F.collect_set(F.expr("IF(early, shards, with_early)")))
+        targets = F.expr("filter(shards, s -> if(early, s.lowest, s.lowest_early) < group).shard")
         return (
             postings.join(open_buckets, ["bucket", "shard"])
-            .where("group > lowest")
+            .where("group > lead")
             .groupBy("set_id", "group")
-            .agg(F.collect_list("signature").alias("signatures"), targets.alias("shard"))
-            .withColumn("shard", F.explode(F.array_distinct("shard")))
-            .withColumn("below", F.col("group"))
+            .agg(
+                F.collect_list("signature").alias("signatures"), F.collect_set(targets).alias("to")
+            )
+            .withColumn("shard", F.explode(F.array_distinct(F.flatten("to"))))
+            .select("set_id", "group", "shard", "signatures", F.col("group").alias("below"))
         )
 
     def _compare(self, groups: DataFrame, visits: DataFrame) -> DataFrame:
@@ -238,27 +236,26 @@ def _shingle(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _sign(
-    sets: DataFrame, n_shards: int, min_percent: int, class_limits: Sequence[int]
-) -> DataFrame:
+def _sign(sets: DataFrame, min_percent: int, class_limits: Sequence[int]) -> DataFrame:
     """Add ``signatures``, and as ``centrality`` the mean log frequency of a set's shingles.
 
     Each shard is told a shingle's frequency once, however many of its sets have that shingle.
     """
 
-    def sign(counted: pa.RecordBatch, batches: Batches) -> Batches:
-        known = pd.Index(counted["shingle"].to_numpy())
-        frequencies = np.append(counted["frequency"].to_numpy(), 1)
-        for batch in batches:
-            for rows in slices(batch, np.diff(batch["shingles"].offsets)):
-                shingles, offsets = flat_lists(rows["shingles"])
-                own = frequencies[known.get_indexer(shingles)]
-                signatures, ends = prefix_signatures(
-                    shingles.view(np.uint64), own, offsets, min_percent, class_limits
-                )
-                centrality = reduce_items(np.add, np.log(own), offsets) / np.diff(offsets)
-                rows = rows.append_column("centrality", pa.array(centrality))
-                yield rows.append_column("signatures", list_column(signatures.view(np.int64), ends))
+    def sign(rows: pa.RecordBatch, known: pd.Index, counts: np.ndarray) -> pa.RecordBatch:
+        shingles, offsets = flat_lists(rows["shingles"])
+        frequencies = counts[known.get_indexer(shingles)]
+        signatures, ends = prefix_signatures(
+            shingles.view(np.uint64), frequencies, offsets, min_percent, class_limits
+        )
+        centrality = reduce_items(np.add, np.log(frequencies), offsets) / np.diff(offsets)
+        rows = rows.append_column("centrality", pa.array(centrality))
+        return rows.append_column("signatures", list_column(signatures.view(np.int64), ends))
+
+    def sign_shard(shard: pa.Table, counted: pa.Table) -> pa.Table:
+        known, counts = pd.Index(counted["shingle"].to_numpy()), np.append(counted["frequency"], 1)
+        parts = (slices(batch, np.diff(batch["shingles"].offsets)) for batch in shard.to_batches())
+        return pa.Table.from_batches(sign(rows, known, counts) for part in parts for rows in part)
 
     frequency = F.sum("count").over(Window.partitionBy("shingle")).alias("frequency")
     counted = (
@@ -269,7 +266,7 @@ def _sign(
         .where("frequency > 1")
     )
     schema = f"{sets.schema.toDDL()}, centrality double, signatures array<long>"
-    return stream_past(counted, sets, n_shards, sign, schema)
+    return sets.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(sign_shard, schema)
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -317,9 +314,6 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Unite linked groups. A group is named after its smallest set."""
     if links.isEmpty():
         return groups
-    united = connected_components(links.select("visitor", "resident"))
-    united = stored(united.toDF("group", "component"))
-    names = united.groupBy("component").agg(F.min("group").alias("name"))
-    renamed = join_spread(united, names, ["component"], "group")
-    joined = join_spread(groups, renamed, ["group"], "set_id", "left")
+    united = smallest_connected(links.select("visitor", "resident")).toDF("group", "name")
+    joined = join_lookup(groups, united, ["group"], "set_id", "left")
     return stored(joined.select("set_id", F.coalesce("name", "group").alias("group")))

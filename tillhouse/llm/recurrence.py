@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import mix, run_starts
 from tillhouse.llm.shuffles import ROW_KEY, row_key
-from tillhouse.llm.tasks import Batches, text_bytes, text_shard_count, text_slices
+from tillhouse.llm.tasks import Batches, map_batches, text_bytes, text_shard_count, text_slices
 
-ENTRIES_PER_SEND = 1 << 19
+ENTRIES_PER_SEND = 1 << 18
 
 _NUMPY_TYPES = {"int": np.int32, "long": np.int64}
 
@@ -68,13 +68,16 @@ def recurring_entries(
                 buffer += b"".join(batch[name].to_pylist())
         columns = {name: np.frombuffer(buffers[name], kind) for name, kind in packed_types.items()}
         recurs = columns["known"] | pd.Index(columns["tag"]).duplicated(keep=False)
-        yield pa.record_batch({name: columns[name][recurs] for name in types})
+        for start in range(0, len(recurs), ENTRIES_PER_SEND):
+            chosen = start + np.flatnonzero(recurs[start : start + ENTRIES_PER_SEND])
+            yield pa.record_batch({name: columns[name][chosen] for name in types})
 
+    packed_schema = ", ".join(["bucket int", *(f"{name} binary" for name in packed_types)])
     # The detours depend on the order of rows, so a task that is run again must see the same order.
     return (
         docs.select(*row_key(), text_bytes())
         .sortWithinPartitions(*ROW_KEY)
-        .mapInArrow(send, ", ".join(["bucket int", *(f"{name} binary" for name in packed_types)]))
+        .transform(map_batches, send, packed_schema)
         .repartitionById(n_buckets, "bucket")
         .mapInArrow(receive, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     )
