@@ -44,6 +44,8 @@ class PieceModel:
         (trainer,) = messages("trainer", _TRAINER)
         (normalizer,) = messages("normalizer", _NORMALIZER)
         kinds = tuple(piece.get("kind", NORMAL) for piece in pieces)
+        texts = tuple(piece["text"].decode() for piece in pieces)
+        ordinary = {text for text, kind in zip(texts, kinds) if kind == NORMAL}
         obstacles = {
             "is not of the merge type": trainer.get("model_type") != _MERGE_TYPE,
             "has no byte fallback": not trainer.get("byte_fallback"),
@@ -52,11 +54,12 @@ class PieceModel:
             "collapses spaces": normalizer.get("collapse_spaces", True),
             "leaves spaces unmarked": not normalizer.get("mark_spaces", True),
             "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "merges characters that it lacks": set("".join(ordinary)) - ordinary,
         }
         if reasons := [reason for reason, applies in obstacles.items() if applies]:
             raise ValueError(f"The model {path} {' and '.join(reasons)}")
         return cls(
-            texts=tuple(piece["text"].decode() for piece in pieces),
+            texts=texts,
             scores=tuple(struct.unpack("<f", piece.get("score", bytes(4)))[0] for piece in pieces),
             kinds=kinds,
             leading_space=bool(normalizer.get("leading_space", True)),

@@ -6,23 +6,44 @@ compatible with the one before it, and backtracks when it finds none. Only one v
 can end at a given position, so a position that has failed once is never tried again.
 """
 
+import itertools
+import math
 import re
-from array import array
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.arrays import offsets_of, ranges
 from tillhouse.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-from tillhouse.llm.tasks import Batches, list_column, slices, text_bytes, text_slices
+from tillhouse.llm.tasks import (
+    Batches,
+    flat_lists,
+    list_column,
+    map_batches,
+    slices,
+    text_bytes,
+    text_slices,
+)
 
-# How many words and pairs of pieces a task remembers, at about 150 bytes each.
-MEMO_ENTRIES = 400_000
+# The more text is encoded at once, the more of its words are repeats.
+BYTES_AT_ONCE = 8 << 20
+
+# How many compatibility checks a task remembers, at about 150 bytes each.
+REMEMBERED_PAIRS = 1 << 19
+
+# SentencePiece allows this character in no piece.
+_SEPARATOR = "\0"
+_NO_PIECE = -1
+
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 # Python's stand-ins for bytes that aren't valid UTF-8.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -34,17 +55,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has no ids. Texts are encoded whole, in time linear in their length. Rows
     with a null or repeated id are encoded like any other, and an empty table gives an empty result.
     """
-
-    def encode(batches: Batches) -> Batches:
-        encoder = None
-        for rows, texts in text_slices(batches):
-            encoder = encoder or BacktrackingEncoder(model)
-            encoded = [encoder.encode(_to_text(text)) for text in texts]
-            ids = list_column(np.concatenate(encoded), offsets_of(list(map(len, encoded))))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
-
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return map_batches(_texts(docs), partial(_encoded, model), _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -53,89 +64,131 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Control ids, null ids and null lists decode to nothing, and each byte that isn't valid UTF-8 to
     U+FFFD. An id outside the vocabulary is an error.
     """
+    ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return map_batches(ids, partial(_decoded, model), _DECODED)
 
-    def decode(batches: Batches) -> Batches:
-        decoder = None
-        for batch in batches:
-            decoder = decoder or Decoder(model)
-            for rows in slices(batch, pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()):
-                yield rows.append_column("text", pa.array(decoder.decode(rows["ids"]), pa.string()))
 
-    ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return ids.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python process per task, not two."""
+    return map_batches(_texts(docs), lambda rows: _decoded(model, _encoded(model, rows)), _DECODED)
 
 
 class BacktrackingEncoder:
-    """Encodes texts word by word. Pieces are held with a plain space for the space mark."""
+    """Encodes many texts at once.
+
+    They are cut into words wherever no piece spans two neighbouring bytes. Each distinct word is
+    encoded once, and all words take their steps together. Pieces are held with a plain space for
+    the space mark, and one id beyond the vocabulary stands for any character that has no piece.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self._prefix = " " if model.leading_space else ""
-        numbered = list(enumerate(zip(model.texts, model.kinds)))
-        self._ids = {t.replace(SPACE_MARK, " "): n for n, (t, kind) in numbered if kind == NORMAL}
-        self._byte_ids = {_byte_value(t): n for n, (t, kind) in numbered if kind == BYTE}
+        self._texts = [*(text.replace(SPACE_MARK, " ") for text in model.texts), _SEPARATOR]
+        self._unknown = len(model.texts)
+        self._ids = {self._texts[n]: n for n, kind in enumerate(model.kinds) if kind == NORMAL}
         self._scores = {piece: model.scores[n] for piece, n in self._ids.items()}
+        self._byte_ids = np.array([model.texts.index(f"<0x{value:02X}>") for value in range(256)])
+        self._sizes = np.array([len(text) for text in self._texts])
+        self._shorter = np.array([self._longest_prefix(text) for text in self._texts])
+        self._is_compatible = lru_cache(REMEMBERED_PAIRS)(self._survives_merging)
 
-        self._matcher = ahocorasick.Automaton()
-        for piece in self._ids:
+        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for piece, n in self._ids.items():
             if len(piece) > 1:
-                self._matcher.add_word(piece, piece)
+                self._matcher.add_word(piece, n)
         self._matcher.make_automaton()
 
-        pieces_span_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._split = re.compile("(?s).+" if pieces_span_words else " +[^ ]*|[^ ]+").findall
-        self._packed_ids = _Memo(self._encode_word)
-        self._compatible = _Memo(self._survives_merging)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        words = self._split(self._prefix + text.replace(SPACE_MARK, " ")) if text else ()
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, words)), np.int32)
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self._backtrack(word):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._byte_ids[value] for value in piece.encode())
-        return ids.tobytes()
-
-    def _backtrack(self, word: str) -> list[str]:
-        longest = list(word)
-        for last, match in self._matcher.iter(word):
-            longest[last + 1 - len(match)] = match
-
-        failed = bytearray(len(word) // 8 + 1)
-        pieces: list[str] = []
-        at, piece = 0, longest[0]
-        while True:
-            end = at + len(piece)
-            is_open = not failed[end >> 3] >> (end & 7) & 1
-            if is_open and (not pieces or self._compatible[pieces[-1], piece]):
-                if end < len(word):
-                    pieces.append(piece)
-                    at, piece = end, longest[end]
-                    continue
-                if pieces or self._compatible[(piece,)]:
-                    return [*pieces, piece]
-            while len(piece) == 1:
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = pieces.pop()
-                at -= len(piece)
-            piece = piece[:-1]
-            while len(piece) > 1 and piece not in self._ids:
-                piece = piece[:-1]
-
-    def _survives_merging(self, pieces: tuple[str, ...]) -> bool:
-        """Whether merging the characters of ``pieces``, best and leftmost first, restores them."""
-        parts, score, never = list("".join(pieces)), self._scores.get, -np.inf
-        while len(parts) > 1:
-            scores = [score(left + right, never) for left, right in zip(parts, parts[1:])]
-            if (best := max(scores)) == never:
-                break
+        # Two bytes stay together if a piece has them, or if the second continues a character.
+        self._together = np.arange(1 << 16) >> 14 == 2
+        pairs = _byte_pairs(_SEPARATOR.join(self._ids).encode())
+        self._together[pairs[(pairs & 255 > 0) & (pairs >> 8 > 0)]] = True
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text."""
+        texts = [(self._prefix + t.replace(SPACE_MARK, " ")).encode() if t else b"" for t in texts]
+        data, text_starts = b"".join(texts), offsets_of([len(text) for text in texts])
+        is_cut = np.append(True, ~self._together[_byte_pairs(data)])
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        ids, offsets = flat_lists(self._encode_words(words.dictionary).take(words.indices))
+        return list_column(ids, offsets[np.searchsorted(cuts, text_starts)])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        text = _SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""])
+        starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        ends, pieces = self._backtrack(self._longest_matches(text), starts[:-1], starts[1:] - 1)
+
+        # A character without a piece is spelled out in bytes.
+        data = np.frombuffer(text.encode(), np.uint8)
+        byte_starts = np.flatnonzero(data >> 6 != 2)
+        spelled = pieces == self._unknown
+        n_ids = np.where(spelled, byte_starts[ends] - byte_starts[ends - 1], 1)
+        ids = np.repeat(pieces, n_ids)
+        spelled_bytes = data[ranges(byte_starts[ends[spelled] - 1], n_ids[spelled])]
+        ids[ids == self._unknown] = self._byte_ids[spelled_bytes]
+        return list_column(ids, offsets_of(n_ids)[np.searchsorted(ends, starts)])
+
+    def _longest_matches(self, text: str) -> np.ndarray:
+        """The longest piece that starts at each character."""
+        places, points = pd.factorize(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+        singles = [self._ids.get(chr(point), self._unknown) for point in points]
+        longest = np.array(singles, np.int64)[places]
+        matches = np.fromiter(itertools.chain.from_iterable(self._matcher.iter(text)), np.int32)
+        last, pieces = matches.reshape(-1, 2).T
+        sizes = self._sizes[pieces]
+        np.maximum.at(longest, last + 1 - sizes, sizes << 32 | pieces)
+        return longest & 0xFFFFFFFF
+
+    def _backtrack(
+        self, longest: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ends and the ids of the pieces that lead from each start to its stop."""
+        failed = np.zeros(len(longest) // 8 + 1, np.uint8)
+        ending = np.full(len(longest), _NO_PIECE, np.int32)
+        ending[starts] = self._unknown
+        at, trying = starts, longest[starts]
+        while len(at):
+            end = at + self._sizes[trying]
+            fits = (failed[end >> 3] >> (end & 7) & 1 == 0) & self._compatible(ending[at], trying)
+            ending[end[fits]] = trying[fits]
+            at = np.where(fits, end, at)
+            trying = np.where(fits, longest[end], self._shorter[trying])
+            while len(stuck := np.flatnonzero(trying == _NO_PIECE)):
+                dead_end = at[stuck]
+                np.bitwise_or.at(failed, dead_end >> 3, (1 << (dead_end & 7)).astype(np.uint8))
+                undone, ending[dead_end] = ending[dead_end], _NO_PIECE
+                at[stuck], trying[stuck] = dead_end - self._sizes[undone], self._shorter[undone]
+            going = at < stops
+            at, trying, stops = at[going], trying[going], stops[going]
+        ending[starts] = _NO_PIECE
+        ends = np.flatnonzero(ending != _NO_PIECE)
+        return ends, ending[ends]
+
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        places, pairs = pd.factorize(left.astype(np.int64) * len(self._texts) + right)
+        return np.fromiter(map(self._is_compatible, pairs.tolist()), bool)[places]
+
+    def _survives_merging(self, pair: int) -> bool:
+        """Whether merging the characters of two pieces, best and leftmost first, restores them."""
+        pieces = [self._texts[n] for n in divmod(pair, len(self._texts))]
+        parts, score, never = list("".join(pieces)), self._scores.get, -math.inf
+        scores = [score(left + right, never) for left, right in itertools.pairwise(parts)]
+        while scores and (best := max(scores)) > never:
             at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts) == pieces
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at > 0:
+                scores[at - 1] = score(parts[at - 1] + parts[at], never)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], never)
+        return parts == pieces
+
+    def _longest_prefix(self, piece: str) -> int:
+        while (piece := piece[:-1]) and piece not in self._ids:
+            pass
+        return self._ids.get(piece, _NO_PIECE)
 
 
 class Decoder:
@@ -157,7 +210,7 @@ class Decoder:
 
     def _surface(self, text: str, kind: int) -> bytes:
         if kind == BYTE:
-            return bytes([_byte_value(text)])
+            return bytes([int(text.strip("<>"), 16)])
         special = {CONTROL: "", UNKNOWN: self._model.unknown_surface}
         return special.get(kind, text.replace(SPACE_MARK, " ")).encode()
 
@@ -168,22 +221,29 @@ class Decoder:
         return model.leading_space and model.texts[first].startswith(SPACE_MARK)
 
 
-class _Memo(dict):
-    """Remembers the results of a function, and starts afresh when it is full."""
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_bytes())
+
+
+def _encoded(model: PieceModel, batches: Batches) -> Batches:
+    encoder = None
+    for rows, texts in text_slices(batches, BYTES_AT_ONCE):
+        encoder = encoder or BacktrackingEncoder(model)
+        ids = encoder.encode([_to_text(text) for text in texts])
+        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 
-    def __init__(self, compute: Callable) -> None:
-        super().__init__()
-        self._compute = compute
 
-    def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        self[key] = value = self._compute(key)
-        return value
+def _decoded(model: PieceModel, batches: Batches) -> Batches:
+    decoder = None
+    for batch in batches:
+        decoder = decoder or Decoder(model)
+        for rows in slices(batch, pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()):
+            yield rows.append_column("text", pa.array(decoder.decode(rows["ids"]), pa.string()))
 
 
-def _byte_value(piece: str) -> int:
-    return int(piece.strip("<>"), 16)
+def _byte_pairs(data: bytes) -> np.ndarray:
+    """Each byte with the next one above it."""
+    return np.ndarray((len(data),), "<u2", data + bytes(2), strides=(1,))
 
 
 def _to_text(data: bytes) -> str:

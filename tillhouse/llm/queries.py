@@ -1,6 +1,7 @@
 """Ready-made ``(spark, data_dir)`` queries that apply each operator to a whole table.
 
-They report sizes and digests where the operators return texts, so that two runs are easy to compare.
+They report sizes and digests where the operators return texts, so that two runs are easy to
+compare.
 """
 
 import os
@@ -55,7 +56,7 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     The model is ``PIECE_MODEL_FILE`` in ``tokenizer_dir``, by default in ``$TOKENIZER_DIR``.
     """
     model = PieceModel.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    return pieces.decode_documents(pieces.encode_documents(docs, model), model).select(
+    return pieces.round_trip(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

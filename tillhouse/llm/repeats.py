@@ -24,9 +24,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import SPREAD, hash_ranges, lanes, mix, offsets_of, ranges
 from tillhouse.llm.recurrence import Entries, recurring_entries
-from tillhouse.llm.shuffles import ROW_KEY, broadcast_if_small, row_key, stored
+from tillhouse.llm.shuffles import ROW_KEY, row_key, stored
 from tillhouse.llm.suffix_array import repeated_starts
-from tillhouse.llm.tasks import SLICE_BYTES, Batches, text_bytes, text_slices, whole_groups
+from tillhouse.llm.tasks import (
+    SLICE_BYTES,
+    Batches,
+    map_batches,
+    text_bytes,
+    text_slices,
+    whole_groups,
+)
 from tillhouse.llm.words import true_runs
 from tillhouse.operators.skew import join_spread
 
@@ -61,12 +68,11 @@ def remove_repeats(
             f"A window has 1 to {MAX_WINDOW} bytes, an anchor {MAX_ANCHOR_BYTES} at most"
         )
     places = _repeated_places(docs, window, max_anchor_bytes)
-    by_row = places.groupBy(*ROW_KEY).agg(
-        F.collect_set(F.struct("start", "length")).alias("places")
-    )
-    by_row = broadcast_if_small(by_row, 48 + 32 * F.size("places"))
+    by_row = places.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "length")))
+    by_row = stored(by_row.toDF(*ROW_KEY, "places"))
     texts = docs.select(*row_key(), F.struct(*carry).alias("row"), text_bytes())
-    return texts.join(by_row, ROW_KEY, "left").mapInArrow(
+    return map_batches(
+        texts.join(by_row, ROW_KEY, "left"),
         _cut,
         f"{texts.select('row').schema.toDDL()}, n_bytes long,"
         " spans array<struct<start: int, end: int>>, kept binary, text string",
@@ -119,7 +125,7 @@ def _copied(stretches: DataFrame, variants: DataFrame) -> DataFrame:
 
 def _with_bytes(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("anchor", "crowded", "start", "length")).alias("wanted")
-    by_row = broadcast_if_small(stretches.groupBy(*ROW_KEY).agg(wanted), 48 + 48 * F.size("wanted"))
+    by_row = stored(stretches.groupBy(*ROW_KEY).agg(wanted))
     excerpts = F.transform(
         "wanted", lambda s: s.withField("bytes", F.substring("text", s["start"] + 1, s["length"]))
     )
