@@ -1,3 +1,4 @@
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -43,6 +44,27 @@ def test_counts_equal_brute_force_on_odd_rows_and_boundaries(spark):
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+def test_counts_equal_brute_force_in_any_script_and_with_overlapping_repeats(spark):
+    rng = np.random.default_rng(0)
+    vocabulary = ["a", "ab", "b", "Éa", "e\u0301", "Жук", "語", "\U0001d400#", "x\u00a0y", "7|"]
+    gaps = [" ", " ", "  ", "\t", "\n", "\r\n", "\x0b", "\x0c"]
+
+    def scrambled(n_words):
+        words = rng.choice(rng.choice(vocabulary, 2), n_words)
+        return "".join(word + gap for word, gap in zip(words, rng.choice(gaps, n_words)))
+
+    def letter_counts(text):
+        categories = [unicodedata.category(character) for character in text]
+        return sum(category[0] in "LM" for category in categories), categories.count("Lu")
+
+    docs = [Doc(n, scrambled(n)) for n in range(150)]
+    measured = quality.measure(documents(spark, docs))
+    assert_same_rows(
+        measured.select("doc_id", *BASE, "n_letters", "n_capitals"),
+        [(doc[0], *base_counts(doc.text), *letter_counts(doc.text)) for doc in docs],
+    )
+
+
 @pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
 def test_thresholds_follow_each_group_and_small_groups_borrow(spark, setting, broadcast_threshold):
     setting("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)

@@ -7,6 +7,7 @@ quartiles of its own group. Unlike a cut at a percentile, that rejects nothing i
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,23 +87,26 @@ def measure(docs: DataFrame) -> DataFrame:
     are too short or too repetitive in any language.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
     split = docs.select(
         "doc_id",
         *GROUP,
         *row_key(),
-        text.alias("text"),
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
-    )
+    ).withColumn("packed", F.concat_ws("", "words"))
+    # Character classes are slow to match, so they only see what isn't a space or one of a to z.
+    others = F.regexp_extract_all("packed", F.lit("[^a-z]+"), 0)
+    split = split.withColumn("others", F.concat_ws("", others))
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
+        "word_chars": F.length("packed"),
+        "n_symbols": F.regexp_count("others", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _bind(F.col("words"), _repeated_words),
         "n_lines": F.size("lines"),
-        "n_letters": F.length("text") - F.regexp_count("text", F.lit(r"[^\p{L}\p{M}]")),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
+        "n_letters": F.length("packed") - F.regexp_count("others", F.lit(r"[^\p{L}\p{M}]")),
+        "n_capitals": F.regexp_count("others", F.lit(r"\p{Lu}")),
     }
     measured = split.select(
         "doc_id", *GROUP, *ROW_KEY, *(n.cast("long").alias(name) for name, n in counts.items())
@@ -172,8 +176,7 @@ def apply_thresholds(
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    hashes = _window_hashes(words)
 
     def covered(windows: Column) -> Column:
         placed = F.transform(windows, lambda h, at: F.struct(h.alias("hash"), at.alias("at")))
@@ -184,6 +187,21 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WINDOW, _bind(hashes, covered)).otherwise(0)
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of each whole window of ``words``, built from parts of doubling length."""
+
+    def widened(parts: Column, step: int) -> Column:
+        later = F.slice(parts, step + 1, F.size(parts))
+        return F.zip_with(parts, later, lambda left, right: F.xxhash64(left, right))
+
+    hashes, width = words, 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        hashes = _bind(hashes, partial(widened, step=step))
+        width += step
+    return F.slice(hashes, 1, F.size(words) - REPEAT_WINDOW + 1)
+
+
 def _starts_with_an_equal_neighbour(ordered: Column) -> Column:
     def has_twin(window: Column, index: Column) -> Column:
         before, after = (F.get(ordered, index + step)["hash"] for step in (-1, 1))
@@ -201,4 +219,4 @@ def _words_under_windows(starts: Column) -> Column:
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
