@@ -35,6 +35,20 @@ def test_pairs_chains_and_a_family_larger_than_the_window_are_found(spark, monke
     assert_same_rows(found, brute_force(rows))
 
 
+def test_links_in_a_dense_group_of_different_vectors_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE_ROWS", 100)
+    monkeypatch.setattr(embeddings, "MIN_WAVE_ROWS", 30_000)
+    rng = np.random.default_rng(0)
+    # The group's cosines are about 0.95, so its vectors sort together but hardly ever link.
+    group = 1 + rng.normal(size=(900, 64)) * 0.22
+    family = group[0] + rng.normal(size=(250, 64)) * 0.03
+    twins = np.concatenate([group[:200], family[:50]]) + rng.normal(size=(250, 64)) * 0.2
+    rows = [(n, v, 0) for n, v in enumerate(np.concatenate([group, family, twins]).tolist())]
+    rows += [(5_000 + n, vector, 1) for n, vector in enumerate(twins.tolist())]
+    found = embeddings.near_duplicate_vectors(table(spark, rows, VECTORS), window=4)
+    assert_same_rows(found, brute_force(rows))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(unusable)]

@@ -4,6 +4,9 @@ In each pass, the signs of random projections make one bit string per vector, an
 label are sorted by it. Close vectors tend to share a long prefix, so each is compared only with its
 next ``window`` neighbours. The verified pairs of all passes are united into components.
 
+In a dense group, more vectors share a prefix than a window holds. Such runs are measured in every
+pass and compared in full, in tiles, so the recall doesn't depend on how the vectors are spread.
+
 Equal vectors are merged first. A window can't see all of a family larger than itself, so the links
 of each component are counted afterwards, exactly and in tiles. No step makes a row per pair.
 """
@@ -14,7 +17,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.shuffles import stored
@@ -30,8 +33,12 @@ PASSES_AT_ONCE = 3
 
 TILE_ROWS = 1024
 
+# Tiles are shuffled in waves as large as those of the passes, or of this many rows if that is more.
+MIN_WAVE_ROWS = 1 << 19
+
 _WINDOWS_PER_BLOCK = 4
 _SPACE = ["label", "dimensions"]
+_RUN = ["pass", *_SPACE, "prefix"]
 
 
 def near_duplicate_vectors(
@@ -49,6 +56,7 @@ def near_duplicate_vectors(
     ``component_id``, and whether that is its own (``kept``). There are enough passes to find a pair
     on the threshold with a chance of ``recall``. Counting links takes time quadratic in the
     different vectors of a component; without ``count_links`` it is skipped and ``n_links`` is null.
+    A dense group of vectors that are similar but not connected takes quadratic time either way.
 
     A row with a null label, or whose vector is null, empty, zero or has a null or non-finite
     component, links with nothing. Every row counts, also with a null or repeated id, so repeated
@@ -68,9 +76,12 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    largest = nodes.groupBy(*_SPACE).count().agg(F.max("count")).first()[0]
-    n_passes = passes_needed(largest or 0, threshold, window, recall)
-    found = smallest_connected(_sorted_passes(nodes, n_passes, window, threshold, seed))
+    largest = nodes.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
+    n_passes = passes_needed(largest, threshold, window, recall)
+    ranks = _rank(nodes, n_passes, math.floor(_prefix_bits(largest, window)), seed)
+    found = smallest_connected(_sorted_passes(nodes, ranks, n_passes, window, threshold))
+    if missed := _crowded_runs(nodes, ranks, found, window, threshold):
+        found = smallest_connected(reduce(DataFrame.union, missed, found.toDF("a", "b")))
     placed = stored(
         nodes.drop("embedding")
         .join(found, "node", "left")
@@ -99,19 +110,21 @@ def passes_needed(n_vectors: int, threshold: float, window: int, recall: float)
     """The passes after which a pair on the threshold has met with a chance of ``recall``.
 
     A pair meets if it shares a prefix so long that a quarter of a window is left of the vectors
-    that have it. The spare factor allows for vectors that fill the directions unevenly.
+    that have it, were they spread evenly. Where more than a window have it, they meet in tiles.
     """
     if n_vectors <= window + 1:
         return 1
     same_bit = 1 - math.acos(threshold) / math.pi
-    meets = min(same_bit ** math.log2(4 * n_vectors / window), recall)
+    meets = min(same_bit ** _prefix_bits(n_vectors, window), recall)
     return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
-def _sorted_passes(
-    nodes: DataFrame, n_passes: int, window: int, threshold: float, seed: int
-) -> DataFrame:
-    """Edges that connect the same nodes as the verified pairs of all passes do."""
+def _prefix_bits(n_vectors: int, window: int) -> float:
+    return math.log2(max(4 * n_vectors / window, 1))
+
+
+def _rank(nodes: DataFrame, n_passes: int, prefix_bits: int, seed: int) -> DataFrame:
+    """Per ``node`` and ``pass``, its ``rank`` by signature and that signature's ``prefix``."""
     signed = nodes.select("node", "fingerprint", *_SPACE, "embedding")
     schema = f"{signed.drop('embedding').schema.toDDL()}, signatures array<long>"
     signatures = signed.mapInArrow(partial(_sign, n_passes=n_passes, seed=seed), schema).select(
@@ -119,8 +132,14 @@ def _sorted_passes(
     )
     order = ["signature", "fingerprint"]
     ranks = with_preceding(signatures, order, within=["pass", *_SPACE], sums={"rank": F.lit(1)})
-    ranks = stored(ranks.select("node", "pass", "rank"))
+    prefix = F.shiftright("signature", SIGNATURE_BITS - prefix_bits)
+    return stored(ranks.withColumn("prefix", prefix).select("node", *_RUN, "rank"))
+
 
+def _sorted_passes(
+    nodes: DataFrame, ranks: DataFrame, n_passes: int, window: int, threshold: float
+) -> DataFrame:
+    """Edges that connect the same nodes as the verified pairs of all passes do."""
     # The first window of each block is also sent to the block before it.
     size = _WINDOWS_PER_BLOCK * window
     blocks = F.expr(f"sequence(greatest(rank - {window}, 0) div {size}, rank div {size})")
@@ -143,6 +162,70 @@ def _sorted_passes(
     return reduce(DataFrame.union, waves)
 
 
+def _crowded_runs(
+    nodes: DataFrame, ranks: DataFrame, found: DataFrame, window: int, threshold: float
+) -> list[DataFrame]:
+    """Tables of edges between ``found`` components, from runs of a prefix that exceed a window.
+
+    The largest component of a run gets tiles of its own, which only meet those of the rest, so a
+    family that the windows have connected isn't compared with itself again.
+    """
+    placed = ranks.join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    n_main, n_rest = F.max("count"), F.sum("count") - F.max("count")
+    main_tiles, rest_tiles = F.ceil(n_main / TILE_ROWS), F.ceil(n_rest / TILE_ROWS)
+    runs = stored(
+        placed.groupBy(*_RUN, "component")
+        .count()
+        .groupBy(*_RUN)
+        .agg(
+            F.sum("count").alias("n_nodes"),
+            F.max_by("component", "count").alias("main"),
+            main_tiles.alias("main_tiles"),
+            rest_tiles.alias("rest_tiles"),
+            (n_main * rest_tiles + n_rest * (rest_tiles + main_tiles)).alias("n_sent"),
+        )
+        .where(f"n_nodes > {window + 1} AND rest_tiles > 0")
+        .withColumn("run", F.monotonically_increasing_id())
+    )
+    n_sent = runs.agg(F.sum("n_sent")).first()[0]
+    if not n_sent:
+        return []
+    n_waves = math.ceil(n_sent / max(PASSES_AT_ONCE * nodes.count(), MIN_WAVE_ROWS))
+
+    def place(tile: str, n_others: str) -> Column:
+        return F.struct("run", F.expr(tile).alias("tile"), F.expr(n_others).alias("n_others"))
+
+    in_main = place("rest_tiles + pmod(xxhash64(node), main_tiles)", "rest_tiles")
+    in_rest = place("pmod(xxhash64(node), rest_tiles)", "rest_tiles + main_tiles")
+    places = F.collect_list(F.when(F.expr("component = main"), in_main).otherwise(in_rest))
+    tiled = stored(
+        join_lookup(placed, runs, _RUN, "node")
+        .groupBy("node", "component")
+        .agg(places.alias("places"))
+        .join(nodes.select("node", "embedding"), "node")
+    )
+
+    def connect(rows: pa.Table) -> pa.Table:
+        return _connect_tiles(rows, threshold)
+
+    def compare(wave: int) -> DataFrame:
+        # Two tiles meet in the wave that their sum picks, so both know it without listing the rest.
+        first = F.expr(f"pmod({wave} - tile - hash(run), {n_waves})")
+        others = F.sequence(first, F.col("n_others") - 1, F.lit(n_waves))
+        return stored(
+            tiled.select("component", "embedding", F.inline("places"))
+            .where(first < F.col("n_others"))
+            .withColumn("other", F.explode(others))
+            .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+            .groupBy("run", "low", "high")
+            .applyInArrow(connect, "a long, b long")
+        )
+
+    return [compare(wave) for wave in range(n_waves)]
+
+
 def _count_links(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Per ``node``, how many rows with another vector are ``linked`` to it."""
 
@@ -198,6 +281,17 @@ def _connect_neighbours(rows: pa.Table, window: int, threshold: float) -> pa.Tab
     return pa.table({"a": nodes[roots][tied], "b": nodes[tied]})
 
 
+def _connect_tiles(rows: pa.Table, threshold: float) -> pa.Table:
+    """Verify all pairs across two tiles, and tie each component to the root of those it reaches."""
+    vectors = _matrix(rows["embedding"].combine_chunks())
+    components, owners = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    low, high = (np.flatnonzero(np.equal(rows["tile"], rows[end])) for end in ("low", "high"))
+    left, right = np.nonzero(_cosines(vectors[low], vectors[high]) >= threshold)
+    roots = components[smallest_roots(len(components), owners[low[left]], owners[high[right]])]
+    tied = roots != components
+    return pa.table({"a": roots[tied], "b": components[tied]})
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors as rows of doubles, each scaled by a power of two so that no square overflows."""
     matrix = flat_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
