@@ -87,6 +87,22 @@ def test_thresholds_follow_each_group_and_small_groups_borrow(spark, setting, br
     assert_same_rows(kept.select(*Doc._fields), good + good[:1])
 
 
+def test_margins_come_from_the_group_and_the_length_of_the_document(spark):
+    def listing(seed, n_repeats):
+        ends = ["more"] * (n_repeats + 1) + list("abcdefghi")
+        return "\n".join(f"{prose(10 * seed + n, 20)}\n{ends[n]}" for n in range(10))
+
+    good = [Doc(n, listing(n, 0)) for n in range(40)]
+    good += [Doc(n, listing(n, n % 5), source="forum") for n in range(100, 140)]
+    good += [Doc(200, listing(200, 8), source="forum"), Doc(201, listing(201, 3) + " # # #")]
+    # Made-up junk: 8 of 20 lines repeated, and a symbol on every tenth word.
+    junk = [Doc(300, listing(200, 8)), Doc(301, listing(301, 0).replace(" ", "# ", 21))]
+
+    rejected = quality.judge_quality(documents(spark, good + junk)).where("NOT kept").collect()
+    failures = {row.doc_id: row.failed_rules for row in rejected}
+    assert failures == {300: ["duplicate_lines"], 301: ["symbols"]}
+
+
 def test_merged_sketches_keep_their_relative_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1_800), np.zeros(200))
     rows = [(n % 7, "all", value) for n, value in enumerate([*values.tolist(), None])]

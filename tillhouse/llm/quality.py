@@ -29,16 +29,11 @@ _QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 @dataclass(frozen=True)
 class Rule:
-    """Bounds on the ratio of two counts of ``measure``.
-
-    ``min_spread`` stands in for the interquartile range of a group that hardly varies, so that one
-    stray symbol doesn't fail a document among others that have none.
-    """
+    """Bounds on the ratio of two counts of ``measure``."""
 
     name: str
     numerator: str
     denominator: str
-    min_spread: float
     bounded_below: bool = False
     bounded_above: bool = True
 
@@ -47,13 +42,22 @@ class Rule:
         """The ratio, which is null for a document that has nothing to divide by."""
         return F.try_divide(self.numerator, self.denominator)
 
+    def slack(self, usual: Column, reach: Column) -> Column:
+        """How far chance may move a document's ratio from the ``usual`` one.
+
+        A count varies by the root of what is expected, and by one at least. So one stray symbol
+        doesn't fail a document among others that have none, and a longer text has less slack.
+        """
+        deviation = F.sqrt(F.greatest(usual * F.col(self.denominator), F.lit(1)))
+        return F.try_divide(reach * deviation, self.denominator)
+
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.6, bounded_below=True),
-    Rule("symbols", "n_symbols", "n_words", 0.04),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Rule("letters", "n_letters", "word_chars", 0.07, bounded_below=True, bounded_above=False),
-    Rule("capitals", "n_capitals", "n_letters", 0.06),
+    Rule("word_length", "word_chars", "n_words", bounded_below=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("letters", "n_letters", "word_chars", bounded_below=True, bounded_above=False),
+    Rule("capitals", "n_capitals", "n_letters"),
 )
 
 
@@ -131,7 +135,8 @@ def learn_thresholds(
     """Per group and rule, the ``low`` and ``high`` bound, ``reach`` spreads beyond the quartiles.
 
     A group of fewer than ``min_group`` documents takes the merged sketches of its language, or else
-    of the corpus. A bound that a rule doesn't have is null.
+    of the corpus. A bound that a rule doesn't have is null. The spread is the range from ``q1`` to
+    ``q3``, which are given with the ``reach`` to work out each document's slack.
     """
     sketches = stored(sketches)
 
@@ -145,8 +150,7 @@ def learn_thresholds(
         groups = join_null_safe(groups, quartiles(keys, name), keys, "inner")
 
     chosen, rule = F.coalesce("own", "language", "corpus"), F.col("rule")
-    min_spread = F.coalesce(*(F.when(rule == r.name, r.min_spread) for r in rules))
-    margin = reach * F.greatest(chosen["q3"] - chosen["q1"], min_spread)
+    margin = reach * (chosen["q3"] - chosen["q1"])
     has_low = rule.isin([r.name for r in rules if r.bounded_below])
     has_high = rule.isin([r.name for r in rules if r.bounded_above])
     return groups.select(
@@ -154,20 +158,28 @@ def learn_thresholds(
         "rule",
         F.when(has_low, chosen["q1"] - margin).alias("low"),
         F.when(has_high, chosen["q3"] + margin).alias("high"),
+        *(chosen[name].alias(name) for name in _QUARTILES),
+        F.lit(reach).alias("reach"),
     )
 
 
 def apply_thresholds(
     measured: DataFrame, thresholds: DataFrame, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """Add ``failed_rules`` and ``kept``. A value on a bound passes, as does one without bounds."""
-    bounds = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
+    """Add ``failed_rules`` and ``kept``, with the bounds widened by each document's ``Rule.slack``.
+
+    A value on a bound passes, as does one without bounds.
+    """
+    learnt = F.struct("low", "high", *_QUARTILES, "reach")
+    bounds = F.map_from_entries(F.collect_list(F.struct("rule", learnt)))
     by_group = stored(thresholds.groupBy(*GROUP).agg(bounds.alias("bounds")))
     joined = join_lookup(measured, by_group, GROUP, "row_id", "left")
 
     def failure(rule: Rule) -> Column:
         own = F.try_element_at("bounds", F.lit(rule.name))
-        return F.when((rule.value < own["low"]) | (rule.value > own["high"]), rule.name)
+        low = own["low"] - rule.slack(own["q1"], own["reach"])
+        high = own["high"] + rule.slack(own["q3"], own["reach"])
+        return F.when((rule.value < low) | (rule.value > high), rule.name)
 
     failed = F.array_compact(F.array(*map(failure, rules)))
     return joined.select(*measured.columns, failed.alias("failed_rules")).withColumn(
