@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from tillhouse.operators import similarity as look_alikes
 from tillhouse.operators.baskets import frequent_itemsets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import Baskets
@@ -101,3 +102,37 @@ def test_crowds_of_overlapping_ranges_keep_the_error_bound(spark):
     rows = similar_customers(sales_of_ranges(spark, ranges), tile_size=32).collect()
     assert all(row.similarity == similarity[row[:2]] for row in rows)
     assert sum(row.neighbour_id == similarity[row.customer_id].argmax() for row in rows) >= 1_800
+
+
+def test_sharing_a_few_best_sellers_sends_no_pair_to_be_compared(spark, monkeypatch):
+    compared, count_shared = [], look_alikes._count_shared
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return count_shared(pairs, *arguments)
+
+    monkeypatch.setattr(look_alikes, "_count_shared", counting)
+    ranges = {n: [*"abcd", *(f"{n}/{own}" for own in range(8))] for n in range(300)}
+    assert similar_customers(sales_of_ranges(spark, ranges)).isEmpty()
+    assert compared == [0]
+
+
+def test_no_neighbour_is_missed_among_narrow_and_wide_ranges(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    generator = random.Random(2)
+    codes, weights = list(map(str, range(3_000))), [1 / rank**1.2 for rank in range(1, 3_001)]
+    ranges = {}
+    for n in range(0, 400, 2):
+        ranges[n] = set(generator.choices(codes, weights, k=generator.choice([16, 24, 90, 900])))
+        kept = generator.sample(sorted(ranges[n]), round(len(ranges[n]) * 0.46))
+        ranges[n + 1] = {*kept, *generator.sample(codes, len(ranges[n]) - len(kept))}
+
+    wide = {n: own for n, own in ranges.items() if len(own) >= 10}
+    expected = []
+    for n, own in wide.items():
+        others = ((m, len(own & wide[m]), len(own | wide[m])) for m in wide if m != n)
+        share, other, shared = max((Fraction(both, either), -m, both) for m, both, either in others)
+        if share >= Fraction(3, 10):
+            expected.append((n, -other, shared, float(share)))
+    assert len(expected) > 200
+    assert_same_rows(similar_customers(sales_of_ranges(spark, ranges), tile_size=16), expected)
