@@ -9,6 +9,7 @@ from tillhouse.operators.cleaning import (
     DETAILS,
     LINE_KEY,
     deduplicate,
+    deduplicate_by_month,
     select_sales,
     survivor_order,
 )
@@ -26,14 +27,14 @@ def with_corrections(lines: DataFrame, corrections: DataFrame | None) -> DataFra
     return rows if corrections is None else rows.unionByName(corrections, allowMissingColumns=True)
 
 
-def corrected_survivors(rows: DataFrame, keep_together: str | None = None) -> DataFrame:
+def corrected_survivors(rows: DataFrame, by_month: bool = False) -> DataFrame:
     """One row per line key of ``with_corrections``: its latest correction or its usual survivor.
 
     ``corrected`` tells which. Corrections simply compete in the deduplication, ahead of all
-    received lines, so they cost no join.
+    received lines, so they cost no join. ``by_month`` lays them out for storing by month.
     """
     order = [*map(F.desc_nulls_last, _VERSION), *survivor_order(rows)]
-    survivors = deduplicate(rows, order, keep_together)
+    survivors = deduplicate_by_month(rows, order) if by_month else deduplicate(rows, order)
     return survivors.withColumn("corrected", F.isnotnull("correction_id")).drop(*_VERSION)
 
 

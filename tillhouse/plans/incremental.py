@@ -87,11 +87,11 @@ class IncrementalWarehouse(Warehouse):
     def table(self, name: str) -> Table:
         table = super().table(name)
         if layer_of(name) == "ods":
-            return self._received(name, table.columns)
+            return self._received(name, table.columns).in_place
         if layer_of(name) == "dwd":
             columns = {**table.columns, **schemas.MONTH, "corrected": "boolean"}
-            return replace(table, columns=columns, partition_by=tuple(schemas.MONTH))
-        return table
+            table = replace(table, columns=columns, partition_by=tuple(schemas.MONTH))
+        return table.in_place if name == "dwd_retail_detail" else table
 
     @property
     def corrections(self) -> Table:
@@ -194,7 +194,7 @@ class IncrementalWarehouse(Warehouse):
         received = self._rows_received(months).drop(*_DELIVERY_FOLDERS)
         if name == "dwd_retail_detail":
             received = received.drop(*schemas.SENDER_FIELDS)
-            return select_sales(corrected_survivors(received, keep_together="invoice_no"))
+            return select_sales(corrected_survivors(received, by_month=True))
         return select_returns(corrected_survivors(received)).withColumns(dates.month_fields())
 
     def _take_in(
@@ -209,7 +209,8 @@ class IncrementalWarehouse(Warehouse):
         if not self._is_done(change):
             with self._delivering(change, outlasts_builds=table == self.corrections):
                 with progress.building(self, "ods"):
-                    table.overwrite_partitions(_filed(rows, delivery))
+                    # A delivery's late lines would else leave many tiny files in old months.
+                    replace(table, rebalanced=True).overwrite_partitions(_filed(rows, delivery))
                 self.derive_months(change.months)
                 run_together(self.spark, (partial(refresh, change) for refresh in refreshes))
         return change

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.operators.relational import join_null_safe
 from tillhouse.operators.running import with_rank
-from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.skew import is_hot, is_small
+from tillhouse.operators.slices import Slices
 from tillhouse.plans.incremental import Change, IncrementalWarehouse
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Partition, Table, VerificationError
@@ -45,7 +46,7 @@ class StarSchema:
 
     def __init__(self, warehouse: IncrementalWarehouse) -> None:
         self.warehouse = warehouse
-        self.fact = self._table("fact_sales", FACT, tuple(schemas.MONTH))
+        self.fact = self._table("fact_sales", FACT, tuple(schemas.MONTH)).in_place
         self.dimensions = {
             key: self._table(name, {key: FACT[key], **{c: schemas.SALE[c] for c in columns}})
             for key, (name, columns) in DIMENSIONS.items()
@@ -58,10 +59,10 @@ class StarSchema:
         """
         spark = self.warehouse.spark
         sales = self.warehouse.table("dwd_retail_detail").read(months)
-        sales = sales.withColumns({"date_key": _date_key(), "_line": _line_hash("stock_code")})
+        sales = sales.withColumn("date_key", _date_key())
         run_together(spark, (partial(self._extend, key, sales) for key in DIMENSIONS))
-        for key in _NUMBERED:
-            sales = join_lookup(sales, self.dimensions[key].read(), DIMENSIONS[key][1], "_line")
+        lookups = [(self.dimensions[key].read(), DIMENSIONS[key][1]) for key in _NUMBERED]
+        sales = _in_slices(sales, "stock_code").join(*lookups)
         if months is None:
             self.fact.overwrite(sales)
         else:
@@ -74,10 +75,15 @@ class StarSchema:
 
     def sales(self) -> DataFrame:
         """The facts with the members that their keys stand for."""
-        rows = self.fact.read().drop(*schemas.MONTH).withColumn("_line", _line_hash("product_key"))
-        for key, dimension in self.dimensions.items():
-            rows = join_lookup(rows, dimension.read(), [key], "_line")
-        return rows.drop("_line")
+        rows = self.fact.read().drop(*schemas.MONTH)
+        members = {key: dimension.read() for key, dimension in self.dimensions.items()}
+        columns = [*rows.columns, *(name for _, own in DIMENSIONS.values() for name in own)]
+        if large := [key for key in members if not is_small(members[key])]:
+            rows = _in_slices(rows, "product_key").join(*((members[key], [key]) for key in large))
+        for key in members:
+            if key not in large:
+                rows = rows.join(F.broadcast(members[key]), key)
+        return rows.select(*columns)
 
     def _extend(self, key: str, sales: DataFrame) -> None:
         _, columns = DIMENSIONS[key]
@@ -106,5 +112,7 @@ def _date_key() -> Column:
     return F.expr("nvl(year(order_date) * 10000 + month(order_date) * 100 + day(order_date), 0)")
 
 
-def _line_hash(product: str) -> Column:
-    return F.xxhash64("invoice_no", product, "invoice_date")
+def _in_slices(lines: DataFrame, product: str) -> Slices:
+    """Keep each invoice together, so that its customer goes to one slice. Hot ones are spread."""
+    line = F.when(is_hot(lines, "invoice_no"), F.xxhash64(product, "invoice_date"))
+    return Slices.by_month(lines, "invoice_no", line)
