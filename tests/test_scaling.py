@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests import odd_shop
 from tests.builders import line, lines_of
 from tests.comparison import assert_same_rows
 from tillhouse.plans.star import StarSchema
+from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.incremental import with_history
 
 LINES = [
@@ -28,6 +30,20 @@ def writes(monkeypatch):
     return lambda text: [plan for path, plan in plans if text in path]
 
 
+@pytest.fixture
+def busy_dir(tmp_path_factory, monkeypatch):
+    """A shop with the lines for about twenty tasks."""
+    monkeypatch.setattr("tillhouse.operators.skew.ROWS_PER_TASK", 1_000, raising=False)
+    lines = [line(str(n // 2), f"P{n % 10}", customer=n // 40) for n in range(20_000)]
+    return odd_shop.write_tables(tmp_path_factory.mktemp("busy"), {"invoice_lines": lines})
+
+
+def fixed_tasks(plan, key):
+    """The tasks of a plan's shuffle by ``key``, or 0 if they may be merged by their bytes."""
+    counts = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    return min(map(int, counts), default=0)
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -48,3 +64,8 @@ def test_facts_stay_in_their_slices_when_dimensions_are_large(spark, setting, mo
     columns = ("invoice_no", "stock_code", "customer_id", "country", "order_date", "amount")
     sales = star.warehouse.read("dwd_retail_detail")
     assert_same_rows(star.sales().select(*columns), sales.select(*columns))
+
+
+def test_conflicts_are_found_in_tasks_of_bounded_size(spark, busy_dir):
+    plan = plan_of(QUERIES["duplicate_conflicts"](spark, busy_dir))
+    assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
