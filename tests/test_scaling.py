@@ -7,7 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests import odd_shop
 from tests.builders import line, lines_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, stored_files
+from tillhouse.operators.summaries import summarise_customers
 from tillhouse.plans.star import StarSchema
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.incremental import with_history
@@ -69,3 +70,18 @@ def test_facts_stay_in_their_slices_when_dimensions_are_large(spark, setting, mo
 def test_conflicts_are_found_in_tasks_of_bounded_size(spark, busy_dir):
     plan = plan_of(QUERIES["duplicate_conflicts"](spark, busy_dir))
     assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
+
+
+def test_a_refresh_rewrites_the_tallies_only_now_and_then(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.plans.tallies.MAX_APPENDED_CHANGES", 1, raising=False)
+    warehouse = with_history(lines_of(spark, LINES))
+    warehouse.rebuild("dws_user")
+    bucket = warehouse.tallies.table.folder((0,))
+    first = stored_files(bucket).items()
+    for quantity, untouched in ((2, True), (3, False)):
+        taken_over = lines_of(spark, [LINES[0]._replace(quantity=quantity, customer_id=quantity)])
+        warehouse.merge(taken_over, f"night-{quantity}", warehouse.refresh_customers)
+        assert (first <= stored_files(bucket).items()) == untouched
+        fresh = summarise_customers(warehouse.read("dwd_retail_detail")).collect()
+        assert_same_rows(warehouse.read("dws_user"), fresh)
+    assert_same_rows(warehouse.tallies.full_summary(), fresh)

@@ -21,11 +21,11 @@ from tillhouse.functions import dates
 from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import LINE_KEY, select_returns, select_sales
 from tillhouse.operators.corrections import corrected_survivors, with_corrections
-from tillhouse.operators.relational import join_null_safe
+from tillhouse.operators.skew import matching
 from tillhouse.plans import progress
 from tillhouse.plans.tallies import CustomerTallies
 from tillhouse.plans.warehouse import Warehouse, layer_of, tables_of
-from tillhouse.session import run_together
+from tillhouse.session import cached, run_together
 from tillhouse.sources import files
 from tillhouse.sources.tables import Partition, Table, checksum
 
@@ -170,14 +170,16 @@ class IncrementalWarehouse(Warehouse):
         if not (self.has("dws_user") and self.tallies.version in {journal.get("latest"), version}):
             self.rebuild("dws_user")
             return
-        rivals = join_null_safe(self._rows_received(change.months), change.keys, LINE_KEY, "semi")
+        received = self._rows_received(change.months).drop("description", *schemas.SENDER_FIELDS)
+        rivals = matching(received, change.keys, LINE_KEY)
         earlier = rivals.where(F.col("delivery") != change.delivery)
         after, before = (
-            select_sales(corrected_survivors(rows.drop(*_DELIVERY_FOLDERS, *schemas.SENDER_FIELDS)))
+            select_sales(corrected_survivors(rows.drop(*_DELIVERY_FOLDERS)))
             for rows in (rivals, earlier)
         )
         signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
-        self.tallies.apply(signed, version)
+        with cached(rivals):
+            self.tallies.apply(signed, version)
         self.publish("dws_user")
 
     def _received(self, name: str, columns: schemas.Columns) -> Table:

@@ -4,21 +4,26 @@ Distinct counts can't be added up. So the number of lines is kept for each of a
 invoices and products, and one of those counts for as long as it has any.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import money
-from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.skew import in_one_shuffle, join_lookup
 from tillhouse.operators.summaries import CUSTOMER_KEY, with_recency
 from tillhouse.session import cached
 from tillhouse.sources import files
-from tillhouse.sources.tables import Table, bucket_count
+from tillhouse.sources.tables import Partition, Table, bucket_count
 
 _FACET = {"customer_id": "bigint", "country": "string", "kind": "string", "value": "string"}
 _SUMS = {"lines": "bigint", "quantity": "bigint", "amount": schemas.TOTAL}
 _ANONYMOUS_BUCKET = (None,)
 
+# Changes are appended to the tallies, and summed into them once there are this many.
+MAX_APPENDED_CHANGES = 16
+
 
 class CustomerTallies:
     """The tallies behind a stored customer ``summary``, in buckets by customer under ``folder``."""
@@ -40,34 +45,34 @@ class CustomerTallies:
         files.write_json(self.table.spark, f"{self.table.path}.json", {"version": name})
 
     def reset(self, sales: DataFrame, version: str = "") -> None:
-        """Start over from all ``sales``."""
-        tallies = self._tally(sales.withColumn("sign", F.lit(1)))
+        """Start over from all stored ``sales``."""
+        tallies = self._by_customer(
+            sales, lambda rows: self._tally(rows.withColumn("sign", F.lit(1)))
+        )
         self.version = ""
-        self.table.overwrite(tallies.withColumn("change", F.lit(None).cast("string")))
+        self.table.in_place.overwrite(tallies.withColumn("change", F.lit(None).cast("string")))
         self.version = version
 
     def full_summary(self) -> DataFrame:
         """The summary of all customers, from the tallies alone."""
-        return self._with_recency(_totals(self.table.read()))
+        tallies = self.table.read()
+        if not tallies.where(F.isnotnull("change")).isEmpty():
+            tallies = self._by_customer(tallies, _net)
+        return self._with_recency(_totals(tallies))
 
     def apply(self, signed_sales: DataFrame, change: str) -> None:
         """Add the sales with a ``sign`` of 1, take back those with -1, and upsert their customers.
 
-        Only those customers' buckets are read and rewritten. The rows of the latest ``change`` stay
-        apart from the others, so applying it again replaces them.
+        Only those customers' buckets are read, and they are rewritten only now and then. The rows
+        of the latest ``change`` stay apart from the others, so applying it again replaces them.
         """
         self.version = change
         with cached(self._tally(signed_sales)) as tallies:
             buckets = tallies.select("bucket").distinct().collect()
-
-            def add(stored: DataFrame) -> DataFrame:
-                earlier = _net(stored.where(~F.col("change").eqNullSafe(change)))
-                latest = tallies.withColumn("change", F.lit(change))
-                return earlier.unionByName(latest, allowMissingColumns=True)
-
-            self.table.update(add, buckets)
+            self._add(tallies.withColumn("change", F.lit(change)), change, buckets)
             affected = tallies.select("customer_id").distinct()
             own = join_lookup(self.table.read(buckets), affected, ["customer_id"], "value", "semi")
+            own = self._by_customer(own, _net)
 
             def upsert(stored: DataFrame) -> DataFrame:
                 others = stored.join(affected, "customer_id", "anti").drop("recency_days")
@@ -75,6 +80,21 @@ class CustomerTallies:
 
             self.summary.update(upsert)
 
+    def _add(self, latest: DataFrame, change: str, buckets: list[Partition]) -> None:
+        def fold(stored: DataFrame) -> DataFrame:
+            earlier = self._by_customer(stored.where(~F.col("change").eqNullSafe(change)), _net)
+            return earlier.unionByName(latest, allowMissingColumns=True)
+
+        self.table.finish_update()
+        appended = self.table.read(buckets).select("change").dropna().distinct().collect()
+        if (change,) in appended or len(appended) >= MAX_APPENDED_CHANGES:
+            self.table.update(fold, buckets)
+        else:
+            self.table.append(latest)
+
+    def _by_customer(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return in_one_shuffle(rows, "customer_id", work, bucket_count(self.table))
+
     def _tally(self, sales: DataFrame) -> DataFrame:
         """Anonymous sales only matter for the latest day, and have a bucket of their own."""
         buckets = bucket_count(self.table)
@@ -105,11 +125,13 @@ def _net(tallies: DataFrame) -> DataFrame:
 
 
 def _totals(tallies: DataFrame) -> DataFrame:
+    """The customer totals of ``tallies`` that have one row per day, invoice and product."""
+
     def of(kind: str, column: str = "value") -> Column:
         return F.when(F.col("kind") == kind, F.col(column))
 
     return (
-        _net(tallies.where(F.isnotnull("customer_id")))
+        tallies.where(F.isnotnull("customer_id"))
         .groupBy(*CUSTOMER_KEY)
         .agg(
             F.min(of("day").cast("date")).alias("first_order_date"),
