@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import odd_shop
-from tests.builders import line, lines_of
+from tests.builders import frame, line, lines_of
 from tests.comparison import assert_same_rows, stored_files
 from tillhouse.operators.summaries import summarise_customers
+from tillhouse.plans import build
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.star import StarSchema
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.incremental import with_history
@@ -85,3 +87,15 @@ def test_a_refresh_rewrites_the_tallies_only_now_and_then(spark, monkeypatch):
         fresh = summarise_customers(warehouse.read("dwd_retail_detail")).collect()
         assert_same_rows(warehouse.read("dws_user"), fresh)
     assert_same_rows(warehouse.tallies.full_summary(), fresh)
+
+
+def test_an_erasure_copies_the_lines_of_other_customers_without_a_shuffle(spark, writes):
+    rivals = [line(customer=0), line(customer=9, country="FR", description="UNE TASSE")]
+    warehouse = with_history(lines_of(spark, [*LINES, *rivals]))
+    build.run_layer(warehouse, "dws")
+    erase_customers(spark, warehouse.root, frame(spark, [(0,)], {"customer_id": "bigint"}))
+    assert not shuffles(writes("ods/ods_retail")[-1] + writes("dwd/dwd_retail_detail")[-1])
+    assert warehouse.read("dwd_retail_detail").where("customer_id = 9").count() == 1
+    for name in ("dwd_retail_detail", "dws_product", "dws_daily", "dws_country"):
+        stored = warehouse.read(name)
+        assert_same_rows(stored, warehouse.derive(name).select(*stored.columns))

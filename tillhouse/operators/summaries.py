@@ -72,10 +72,14 @@ def product_totals(sales: DataFrame) -> DataFrame:
 
 
 def summarise_products(sales: DataFrame) -> DataFrame:
-    """Units, revenue, orders, buyers and the unweighted mean price of each product.
+    """Units, revenue, orders, buyers, the unweighted mean price and the name of each product."""
+    return with_descriptions(product_totals(sales), sales).select(*schemas.PRODUCT_SUMMARY)
 
-    The description is the product's most frequent one that isn't empty. It is picked separately,
-    since aggregating text would force the distinct counts into a sort.
+
+def with_descriptions(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Set each product's ``description`` to its most frequent one that isn't empty.
+
+    It is picked separately, since aggregating text would force the distinct counts into a sort.
     """
     preference = F.struct(F.expr("nvl(description, '') = ''"), -F.col("count"), "description")
     descriptions = (
@@ -84,8 +88,13 @@ def summarise_products(sales: DataFrame) -> DataFrame:
         .groupBy("stock_code")
         .agg(F.min(preference)["description"].alias("description"))
     )
-    products = join_null_safe(product_totals(sales), descriptions, ["stock_code"])
-    return products.select(*schemas.PRODUCT_SUMMARY)
+    return join_null_safe(products.drop("description"), descriptions, ["stock_code"])
+
+
+def recount_customers(summary: DataFrame, sales: DataFrame, key: str) -> DataFrame:
+    """A ``summary`` per ``key`` with its ``customer_count`` taken from ``sales`` again."""
+    counts = sales.groupBy(key).agg(F.count_distinct("customer_id").alias("customer_count"))
+    return join_null_safe(summary.drop("customer_count"), counts, [key])
 
 
 def summarise_days(sales: DataFrame) -> DataFrame:

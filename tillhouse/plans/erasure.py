@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.summaries import recount_customers, with_descriptions
 from tillhouse.plans import build, progress
 from tillhouse.plans.incremental import IncrementalWarehouse
 from tillhouse.plans.star import StarSchema
 from tillhouse.plans.warehouse import TABLES
-from tillhouse.session import cached, run_together
+from tillhouse.session import cached, preferring, run_together
 from tillhouse.sources import files
-from tillhouse.sources.tables import Table, VerificationError
+from tillhouse.sources.tables import TASK_SIZES, Table, VerificationError
 
 Month = tuple[int | None, int | None]
 
@@ -36,6 +37,7 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> set[
     if not months and not progress.is_current(warehouse, "dwd"):
         raise progress.UnfinishedLayerError(f"The build in {root} must be resumed first")
 
+    summaries_were_current = not months and progress.is_current(warehouse, "dws")
     star = StarSchema(warehouse)
     members = star.dimensions["customer_key"]
     received = [warehouse.table("ods_retail"), warehouse.corrections]
@@ -48,8 +50,11 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> set[
                 for table, own in zip(received, folders):
                     if own:
                         table.update(partial(_anonymise, listed=listed), own)
-            warehouse.derive_months(months)
-            build.run_layer(warehouse, "dws")
+            warehouse.derive_months(months, partial(_split_listed, listed=listed))
+            if summaries_were_current:
+                _update_summaries(warehouse)
+            else:
+                build.run_layer(warehouse, "dws")
             build.run_layer(warehouse, "ads")
             if star.fact.exists():
                 star.load(months)
@@ -63,6 +68,21 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> set[
     return months
 
 
+def _update_summaries(warehouse: IncrementalWarehouse) -> None:
+    """Every sale keeps its key, quantity and price, so products and days keep their totals."""
+    sales = warehouse.read("dwd_retail_detail")
+
+    def products(stored: DataFrame) -> DataFrame:
+        return recount_customers(with_descriptions(stored, sales), sales, "stock_code")
+
+    with progress.building(warehouse, "dws"), preferring(warehouse.spark, TASK_SIZES):
+        warehouse.rebuild("dws_user", "dws_country")
+        warehouse.table("dws_product").update(products)
+        days = partial(recount_customers, sales=sales, key="order_date")
+        warehouse.table("dws_daily").update(days)
+        warehouse.publish("dws_product", "dws_daily")
+
+
 def _marked(rows: DataFrame, listed: DataFrame) -> DataFrame:
     rows = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
     marks = listed.withColumn("listed", F.lit(True))
@@ -79,6 +99,12 @@ def _anonymise(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return _marked(rows, listed).withColumn("customer_id", F.expr("if(listed, NULL, customer_id)"))
 
 
+def _split_listed(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Losing its customer never makes a row win its line key, so only listed survivors change."""
+    marked = _marked(rows, listed)
+    return marked.where("listed"), marked.where("listed IS NULL")
+
+
 def _clear_and_verify(table: Table, listed: DataFrame) -> None:
     table.clear_staged()
     if not table.read().select("customer_id").distinct().join(listed, "customer_id").isEmpty():

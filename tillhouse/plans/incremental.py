@@ -70,6 +70,9 @@ class Change:
 # A step that brings a summary up to date after a change. It must be safe to repeat.
 Refresh = Callable[[Change], None]
 
+# Splits stored rows into those that may have changed and those that can't have.
+Doubted = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 class IncrementalWarehouse(Warehouse):
     """A warehouse whose raw and detail tables lie in folders by year and month.
@@ -132,11 +135,23 @@ class IncrementalWarehouse(Warehouse):
         """Like ``merge``, for corrections. The latest per line replaces whatever was received."""
         return self._take_in(self.corrections, corrections, delivery, refreshes)
 
-    def derive_months(self, months: Collection[Partition]) -> None:
-        """Derive the sales and returns of some months again from all that was received for them."""
+    def derive_months(self, months: Collection[Partition], doubted: Doubted | None = None) -> None:
+        """Derive the sales and returns of some months again from all that was received for them.
+
+        If only some stored rows can have changed, ``doubted`` picks them out. Only their line keys
+        are then decided again, and the other rows are copied.
+        """
+
+        def replace_doubted(name: str, stored: DataFrame) -> DataFrame:
+            changed, kept = doubted(stored)
+            fresh = self._detail(name, months, changed).hint("rebalance", *schemas.MONTH)
+            return kept.select(*stored.columns).unionByName(fresh.select(*stored.columns))
 
         def rewrite(name: str) -> None:
-            self.table(name).overwrite_partitions(self._detail(name, months), months)
+            if doubted:
+                self.table(name).in_place.update(partial(replace_doubted, name), months)
+            else:
+                self.table(name).overwrite_partitions(self._detail(name, months), months)
             self.publish(name)
 
         with progress.building(self, "dwd"):
@@ -192,11 +207,15 @@ class IncrementalWarehouse(Warehouse):
         corrections = self.corrections.read(months) if self.corrections.exists() else None
         return with_corrections(lines, corrections)
 
-    def _detail(self, name: str, months: Collection[Partition] | None = None) -> DataFrame:
+    def _detail(
+        self, name: str, months: Collection[Partition] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         received = self._rows_received(months).drop(*_DELIVERY_FOLDERS)
+        if keys is not None:
+            received = matching(received, keys, LINE_KEY)
         if name == "dwd_retail_detail":
             received = received.drop(*schemas.SENDER_FIELDS)
-            return select_sales(corrected_survivors(received, by_month=True))
+            return select_sales(corrected_survivors(received, by_month=keys is None))
         return select_returns(corrected_survivors(received)).withColumns(dates.month_fields())
 
     def _take_in(
