@@ -14,6 +14,7 @@ from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.star import StarSchema
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.incremental import with_history
+from tillhouse.streaming.segments import LiveSegments
 
 LINES = [
     line(str(n // 4), f"P{n % 7}", f"2024-0{1 + n // 20}-10", customer=n // 8) for n in range(40)
@@ -99,3 +100,13 @@ def test_an_erasure_copies_the_lines_of_other_customers_without_a_shuffle(spark,
     for name in ("dwd_retail_detail", "dws_product", "dws_daily", "dws_country"):
         stored = warehouse.read(name)
         assert_same_rows(stored, warehouse.derive(name).select(*stored.columns))
+
+
+def test_live_segments_shuffle_only_the_history_that_a_batch_contests(spark, tmp_path, writes):
+    job = LiveSegments(spark, str(tmp_path))
+    blank = line(None, None, None)
+    job.initialise(lines_of(spark, [*LINES, blank]))
+    turnover = job.winners.take_in(lines_of(spark, [LINES[0], blank._replace(quantity=2)]), 0)
+    assert not shuffles(writes("history.parquet")[0])
+    assert re.search(r"BroadcastHashJoin \[pmod\(xxhash64.*LeftSemi", writes("contest.parquet")[0])
+    assert_same_rows(turnover.signed_sales.select("quantity", "sign"), [(1, -1), (2, 1)])

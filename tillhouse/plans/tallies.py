@@ -17,6 +17,9 @@ from tillhouse.session import cached
 from tillhouse.sources import files
 from tillhouse.sources.tables import Partition, Table, bucket_count
 
+# The columns of a sale that the tallies read.
+TALLIED = (*CUSTOMER_KEY, "order_date", "invoice_no", "stock_code", "quantity", "amount")
+
 _FACET = {"customer_id": "bigint", "country": "string", "kind": "string", "value": "string"}
 _SUMS = {"lines": "bigint", "quantity": "bigint", "amount": schemas.TOTAL}
 _ANONYMOUS_BUCKET = (None,)

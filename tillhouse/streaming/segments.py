@@ -9,8 +9,11 @@ from tillhouse.functions import dates
 from tillhouse.models.clustering import CENTRE_COLUMNS, Centre, move_centres
 from tillhouse.models.rfm import rfm_values
 from tillhouse.models.segments import SegmentModel
-from tillhouse.operators.cleaning import clean_sales
+from tillhouse.operators.cleaning import clean_sales, narrow
+from tillhouse.operators.summaries import CUSTOMER_KEY
+from tillhouse.plans.tallies import TALLIED
 from tillhouse.sources import files
+from tillhouse.sources.scratch import scratch_table
 from tillhouse.streaming.live_tables import LiveCustomers
 from tillhouse.streaming.winners import Turnover
 
@@ -41,8 +44,9 @@ class LiveSegments(LiveCustomers):
         """Before the first start: keep the raw history and fit step 0 on it, unless done."""
         if files.read_json(self.spark, self.model_path):
             return
-        self.winners.history.overwrite(lines.withColumns(dates.month_fields()))
-        self.tallies.reset(clean_sales(lines))
+        self.winners.history.in_place.overwrite(lines.withColumns(dates.month_fields()))
+        sales = clean_sales(narrow(lines, *CUSTOMER_KEY))
+        self.tallies.reset(scratch_table(sales.select(*TALLIED)))
         self.customers.overwrite(self.tallies.full_summary())
         rfm = rfm_values(self.customers.read())
         model = SegmentModel.fit(rfm)

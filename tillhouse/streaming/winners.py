@@ -13,6 +13,7 @@ from tillhouse import schemas
 from tillhouse.functions import dates
 from tillhouse.operators.cleaning import LINE_KEY, deduplicate, select_sales, survivor_order
 from tillhouse.operators.relational import join_null_safe
+from tillhouse.operators.skew import matching
 from tillhouse.session import cached
 from tillhouse.sources import files
 from tillhouse.sources.tables import Partition, Table, bucket_count
@@ -83,9 +84,7 @@ class Winners:
         if self.history.exists():
             days = {day for day, _ in folders}
             past = self._filed(self.history.read(dates.months_of(days)).select(*schemas.LINE))
-            past = join_null_safe(
-                past.where(dates.is_among("day", days)), arrivals, LINE_KEY, "semi"
-            )
+            past = matching(past.where(dates.is_among("day", days)), arrivals, LINE_KEY)
             holders = deduplicate(holders.unionByName(past))
 
         is_new = F.col("is_new")
