@@ -1,13 +1,17 @@
 """How often jobs move their rows, and how many one task gets, on made-up lines."""
 
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import odd_shop
-from tests.builders import frame, line, lines_of
+from tests.builders import frame, line, lines_of, sales_of
 from tests.comparison import assert_same_rows, stored_files
+from tillhouse.models.recommendations import recommend_products
 from tillhouse.operators.summaries import summarise_customers
 from tillhouse.plans import build
 from tillhouse.plans.erasure import erase_customers
@@ -110,3 +114,27 @@ def test_live_segments_shuffle_only_the_history_that_a_batch_contests(spark, tmp
     assert not shuffles(writes("history.parquet")[0])
     assert re.search(r"BroadcastHashJoin \[pmod\(xxhash64.*LeftSemi", writes("contest.parquet")[0])
     assert_same_rows(turnover.signed_sales.select("quantity", "sign"), [(1, -1), (2, 1)])
+
+
+def test_recommendations_are_scored_where_the_customer_lies(spark, setting, monkeypatch, writes):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("tillhouse.models.recommendations.PIECE_LENGTH", 8)
+    generator, codes = random.Random(0), [f"P{n}" for n in range(30)]
+    baskets = [{*generator.choices(codes, [1 / n for n in range(1, 31)], k=4)} for _ in range(120)]
+    rows = [line(str(n), code, customer=n % 40) for n, own in enumerate(baskets) for code in own]
+    together = Counter(pair for basket in baskets for pair in product(basket, basket))
+    buyers = Counter(code for _, code in {(row.customer_id, row.stock_code) for row in rows})
+
+    def score(own, new):
+        linked = (old for old in own if together[old, new] >= 5)
+        chances = (own[c] / own.total() * (together[c, new] / together[c, c]) for c in linked)
+        return sum(int(chance * 10**9) for chance in chances) / 10**9 + buyers[new] / 40 * 0.1
+
+    expected = []
+    for customer in range(40):
+        own = Counter(row.stock_code for row in rows if row.customer_id == customer)
+        best = sorted((-score(own, new), new) for new in buyers if new not in own)[:10]
+        expected += [(customer, n, new, -value) for n, (value, new) in enumerate(best, start=1)]
+    assert_same_rows(recommend_products(sales_of(spark, rows), holdout=0), expected)
+    in_place = r"HashAggregate.*\n.*HashAggregate.*partial_sum.*all_lines"
+    assert any(re.search(in_place, plan) for plan in writes("rows.parquet"))

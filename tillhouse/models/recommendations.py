@@ -6,13 +6,16 @@ differ only in popularity, so the most popular of them stand for all the rest. T
 is therefore exact without scoring every product for every customer.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import PIECE_LENGTH, Baskets
 from tillhouse.operators.relational import top_per_group
 from tillhouse.operators.running import with_rank
-from tillhouse.operators.skew import join_lookup, spread
+from tillhouse.operators.skew import in_one_shuffle, join_lookup, task_count
+from tillhouse.operators.slices import SLICE, Slices
 from tillhouse.operators.trends import dated
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import scratch_table
@@ -26,6 +29,11 @@ POPULARITY_WEIGHT = 0.1
 # Chances are summed as whole parts of this, since sums of doubles depend on their order.
 _CERTAINTY = 10**9
 
+# So many candidates cost a task about as much memory as one invoice line.
+_CANDIDATES_PER_LINE = 4
+
+_LINK = ("pair_orders", "buyers", "item")
+
 
 def recommend_products(sales: DataFrame, count: int = 10, holdout: int = 90) -> DataFrame:
     """Each customer's ``count`` best products among those that they haven't bought.
@@ -40,71 +48,134 @@ def recommend_products(sales: DataFrame, count: int = 10, holdout: int = 90) ->
 
     purchases = _purchases(learning)
     buyers = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-    links, popular, customer_count = run_together(
+    links, products, customer_count = run_together(
         sales.sparkSession,
         [
             lambda: scratch_table(_links(learning)),
-            lambda: scratch_table(with_rank(buyers, [F.desc("buyers"), "stock_code"])),
+            lambda: scratch_table(_number_products(buyers)),
             purchases.select("customer_id").distinct().count,
         ],
     )
+    popularity = F.col("buyers") / max(customer_count, 1) * POPULARITY_WEIGHT
+    linked = _linked_candidates(purchases, _partner_lists(links, products), popularity, count)
+    popular = _popular_candidates(purchases, products, count)
 
-    partners = popular.selectExpr("stock_code AS partner", "buyers")
-    links = links.join(partners, "partner")
-    linked = join_lookup(purchases, links, ["stock_code"], "customer_id").selectExpr(
-        "customer_id",
-        "partner AS stock_code",
-        "buyers",
-        f"bigint(lines / all_lines * confidence * {_CERTAINTY}) AS affinity",
-    )
-    bought = purchases.select("customer_id", "stock_code", F.lit(True).alias("bought"))
-    popularity = F.max("buyers") / max(customer_count, 1)
-    score = F.zeroifnull(F.sum("affinity")) / _CERTAINTY + popularity * POPULARITY_WEIGHT
+    # A popular product that is linked too has its full score here, or is beaten by enough others.
     scored = (
-        linked.unionByName(_popular_candidates(purchases, popular, count), allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer_id", "stock_code")
-        .agg(score.alias("score"), F.count("bought").alias("bought"))
-        .where("bought = 0")
+        linked.union(popular.select("customer_id", "item", popularity))
+        .repartition(task_count(linked, 2 * count * customer_count), "customer_id")
+        .groupBy("customer_id", "item")
+        .agg(F.max("score").alias("score"))
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("stock_code")], count)
-    return best.select("customer_id", "rank", "stock_code", "score")
+    best = scratch_table(_best(scored, ["customer_id"], count))
+    named = join_lookup(best, products.select("item", "stock_code"), ["item"], "customer_id")
+    return named.select("customer_id", "rank", "stock_code", "score")
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
-    """Each customer's ``lines`` per product, beside their ``range_size`` and ``all_lines``.
+    """Each customer's ``lines`` per product, beside their ``range_size`` and ``all_lines``."""
 
-    A customer's rows lie together, so that their candidates are summed before any shuffle. A very
-    wide range is cut into pieces.
-    """
-    purchases = sales.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines"))
+    def count_lines(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines"))
+
+    purchases = scratch_table(in_one_shuffle(sales, "customer_id", count_lines))
     customers = purchases.groupBy("customer_id").agg(
         F.count("*").alias("range_size"), F.sum("lines").alias("all_lines")
     )
-    piece = F.pmod(F.hash("stock_code"), F.ceil(F.col("range_size") / PIECE_LENGTH))
-    return scratch_table(spread(purchases.join(customers, "customer_id"), "customer_id", piece))
+    return scratch_table(purchases.join(customers, "customer_id"))
+
+
+def _number_products(buyers: DataFrame) -> DataFrame:
+    """Add each product's number in code order as ``item``, and its ``rank`` by popularity."""
+    numbered = with_rank(buyers, ["stock_code"]).withColumnRenamed("rank", "item")
+    return with_rank(numbered, [F.desc("buyers"), "stock_code"])
 
 
 def _links(sales: DataFrame) -> DataFrame:
-    """Links in both directions, with the share of a product's baskets that hold its partner."""
+    """Links in both directions, with a product's ``orders`` and those that hold its partner."""
     pairs = Baskets(sales, MIN_SHARED_ORDERS).frequent_pairs()
     return (
         pairs.where(F.expr("pair_orders / sqrt(first.orders) / sqrt(second.orders)") >= MIN_COSINE)
         .selectExpr("stack(2, first, second, second, first) AS (own, other)", "pair_orders")
-        .selectExpr(
-            "own.stock_code",
-            "other.stock_code AS partner",
-            "pair_orders / own.orders AS confidence",
+        .selectExpr("own.stock_code", "other.stock_code AS partner", "own.orders", "pair_orders")
+    )
+
+
+def _partner_lists(links: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's links as arrays of numbers. It is its own partner, with 0 ``pair_orders``.
+
+    The least cosine bounds a list by a multiple of the length of the product's baskets.
+    """
+    partners = products.selectExpr("stock_code AS partner", "item", "buyers")
+    itself = products.selectExpr("stock_code", "item", "buyers", "0L AS pair_orders")
+    return scratch_table(
+        links.join(partners, "partner")
+        .unionByName(itself, allowMissingColumns=True)
+        .groupBy("stock_code")
+        .agg(
+            F.max("orders").alias("orders"),
+            F.sort_array(F.collect_list(F.struct(*_LINK))).alias("links"),
         )
+        .select("stock_code", "orders", *(F.col("links")[name].alias(name) for name in _LINK))
     )
 
 
-def _popular_candidates(purchases: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Per customer, a top of the popularity list that is sure to hold ``count`` new products."""
-    depths = (
-        join_lookup(purchases, popular, ["stock_code"], "customer_id")
-        .groupBy("customer_id")
-        .agg((F.count_if(F.col("rank") <= F.col("range_size") + count) + count).alias("depth"))
+def _linked_candidates(
+    purchases: DataFrame, lists: DataFrame, popularity: Column, count: int
+) -> DataFrame:
+    """Each customer's ``count`` best new products among those linked to their purchases.
+
+    The lists travel to the customers and are unpacked there, so candidates are summed and cut
+    without a shuffle. Only a very wide range is summed in pieces first.
+    """
+    weight = (lists.agg(F.avg(F.size("item"))).first()[0] or 0) / _CANDIDATES_PER_LINE + 1
+    affinity = F.expr(f"bigint(lines / all_lines * (pair_orders / orders) * {_CERTAINTY})")
+
+    def best_of(slices: Slices, *customer: str) -> DataFrame:
+        scored = (
+            slices.join((lists, ["stock_code"]))
+            .select(*customer, "lines", "all_lines", "orders", F.inline(F.arrays_zip(*_LINK)))
+            .groupBy(*customer, "item", "buyers")
+            .agg(F.sum(affinity).alias("affinity"), F.min("pair_orders").alias("pair_orders"))
+            .where("pair_orders > 0")
+            .withColumn("score", F.col("affinity") / _CERTAINTY + popularity)
+        )
+        return _best(scored, customer, count).select("customer_id", "item", "score")
+
+    is_wide = F.col("range_size") > PIECE_LENGTH
+    usual = Slices.by_key(purchases.where(~is_wide), "customer_id", weight=weight)
+    wide = Slices.by_key(purchases.where(is_wide), "customer_id", _piece(), weight=weight)
+    return best_of(usual, SLICE, "customer_id").union(best_of(wide, "customer_id"))
+
+
+def _piece() -> Column:
+    return F.pmod(F.hash("stock_code"), F.ceil(F.col("range_size") / PIECE_LENGTH))
+
+
+def _best(scored: DataFrame, customer: Sequence[str], count: int) -> DataFrame:
+    return top_per_group(scored, customer, [F.desc("score"), F.asc("item")], count)
+
+
+def _popular_candidates(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Per customer, the ``count`` most popular products that they haven't bought."""
+    ranked = Slices.by_key(purchases, "customer_id").join(
+        (products.select("stock_code", "rank"), ["stock_code"])
+    )
+    # The gaps between a customer's own ranks hold the new products, and so does all that follows.
+    own = Window.partitionBy(SLICE, "customer_id").orderBy("rank")
+    place, rank = F.row_number().over(own), F.col("rank")
+    gaps = ranked.select(
+        "customer_id",
+        rank.alias("bought"),
+        F.when(place == 1, 1).otherwise(rank + 1).alias("first"),
+        F.least(F.lead(rank).over(own) - 1, place + count).alias("last"),
+    )
+    ranks = (
+        gaps.where("first <= last")
+        .select("customer_id", "bought", F.explode(F.sequence("first", "last")).alias("rank"))
+        .where("rank != bought")
+        .drop("bought")
     )
-    ranks = depths.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    return join_lookup(ranks, popular, ["rank"], "customer_id").drop("rank")
+    ranks = scratch_table(ranks)
+    offered = products.join(ranks.select("rank").distinct(), "rank", "semi").drop("stock_code")
+    return join_lookup(ranks, scratch_table(offered), ["rank"], "customer_id")
