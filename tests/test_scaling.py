@@ -138,3 +138,9 @@ def test_recommendations_are_scored_where_the_customer_lies(spark, setting, monk
     assert_same_rows(recommend_products(sales_of(spark, rows), holdout=0), expected)
     in_place = r"HashAggregate.*\n.*HashAggregate.*partial_sum.*all_lines"
     assert any(re.search(in_place, plan) for plan in writes("rows.parquet"))
+
+
+def test_the_cube_is_summed_in_tasks_of_bounded_size(spark, busy_dir):
+    plan = plan_of(QUERIES["sales_cube"](spark, busy_dir))
+    assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
+    assert fixed_tasks(plan, r"invoice_no#\w+, customer_id") == 8

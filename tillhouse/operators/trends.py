@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.operators.relational import by_revenue, fill_calendar, top_per_group
+from tillhouse.operators.skew import spread
 from tillhouse.operators.summaries import order_totals
 
 
@@ -185,10 +186,9 @@ def sales_cube(sales: DataFrame) -> DataFrame:
         .select("month_start", "country", F.expr(apart).alias(*member, "quantity", "amount"))
         .groupBy("month_start", "country", *member)
         .agg(*sums)
-        .repartition(*member)
     )
     return (
-        with_periods(members, "month_start", ("month", "quarter", "year", "all"))
+        with_periods(spread(members, *member), "month_start", ("month", "quarter", "year", "all"))
         .withColumn("all_countries", F.explode(F.lit([False, True])))
         .withColumn("country", F.when(~F.col("all_countries"), F.col("country")))
         .groupBy(*cell, *member)
