@@ -144,3 +144,10 @@ def test_the_cube_is_summed_in_tasks_of_bounded_size(spark, busy_dir):
     plan = plan_of(QUERIES["sales_cube"](spark, busy_dir))
     assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
     assert fixed_tasks(plan, r"invoice_no#\w+, customer_id") == 8
+
+
+def test_itemsets_are_counted_in_tasks_of_bounded_size(spark, busy_dir, writes):
+    assert QUERIES["frequent_itemsets"](spark, busy_dir).count() == 5
+    plans = "".join(writes("rows.parquet"))
+    assert 15 <= fixed_tasks(plans, "invoice_no") <= 25
+    assert fixed_tasks(plans, r"item#\w+, salt") == 2

@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.skew import join_lookup, task_count
 from tillhouse.sources.scratch import scratch_table
 
 PIECE_LENGTH = 1_000
@@ -27,6 +27,9 @@ BASKETS_PER_TASK = 200_000
 
 _MASK_BITS = 62
 
+# So many pairs cost a task about as much memory as one invoice line.
+_PAIRS_PER_LINE = 6
+
 
 class Baskets:
     """The invoices of some sales, indexed for a support of ``min_orders`` and ``min_share``.
@@ -48,8 +51,14 @@ class Baskets:
     ) -> None:
         self.contents = scratch_table(sales.select("invoice_no", "stock_code").dropna().distinct())
         pieces = F.ceil(F.count("*") / piece_length).alias("pieces")
-        baskets = self.contents.groupBy("invoice_no").agg(pieces)
-        self.count, long_count = baskets.selectExpr("count(*)", "count_if(pieces > 1)").first()
+        baskets = self.contents.groupBy("invoice_no").agg(pieces, F.count("*").alias("length"))
+        self.count, long_count, pair_count = baskets.selectExpr(
+            "count(*)",
+            "count_if(pieces > 1)",
+            f"nvl(sum(length * least(length - 1, {piece_length:d}) / 2), 0)",
+        ).first()
+        self._counting_tasks = task_count(baskets, pair_count / _PAIRS_PER_LINE)
+        baskets = baskets.drop("length")
         self.min_orders = max(min_orders, math.ceil(min_share * self.count), 1)
 
         giant_count = min(long_count, self.min_orders - 1, _MASK_BITS)
@@ -75,7 +84,7 @@ class Baskets:
         counted = (
             join_lookup(self._later_items(), hot_items, ["item"], "invoice_no", "left")
             .select("item", F.pmod(F.hash("invoice_no"), "tasks").alias("salt"), "later")
-            .repartition("item", "salt")
+            .repartition(self._counting_tasks, "item", "salt")
             .select("item", "salt", F.explode("later").alias("partner"))
             .groupBy("item", "salt", "partner")
             .count()
