@@ -16,10 +16,13 @@ from tillhouse.operators.summaries import summarise_customers
 from tillhouse.plans import build
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.star import StarSchema
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.incremental import with_history
 from tillhouse.streaming.segments import LiveSegments
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 LINES = [
     line(str(n // 4), f"P{n % 7}", f"2024-0{1 + n // 20}-10", customer=n // 8) for n in range(40)
 ]
@@ -46,6 +49,19 @@ def busy_dir(tmp_path_factory, monkeypatch):
     return odd_shop.write_tables(tmp_path_factory.mktemp("busy"), {"invoice_lines": lines})
 
 
+@pytest.fixture
+def split_sizes(monkeypatch):
+    """The size of a scan's tasks at the time when each table of a warehouse was stored."""
+    sizes, store = {}, Warehouse.store
+
+    def recording(warehouse, name, rows):
+        sizes[name] = warehouse.spark.conf.get(SPLIT_SIZE, None)
+        store(warehouse, name, rows)
+
+    monkeypatch.setattr(Warehouse, "store", recording)
+    return sizes
+
+
 def fixed_tasks(plan, key):
     """The tasks of a plan's shuffle by ``key``, or 0 if they may be merged by their bytes."""
     counts = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
@@ -151,3 +167,12 @@ def test_itemsets_are_counted_in_tasks_of_bounded_size(spark, busy_dir, writes):
     plans = "".join(writes("rows.parquet"))
     assert 15 <= fixed_tasks(plans, "invoice_no") <= 25
     assert fixed_tasks(plans, r"item#\w+, salt") == 2
+
+
+def test_summaries_read_small_splits_unless_the_session_has_its_own(spark, setting, split_sizes):
+    warehouse = with_history(lines_of(spark, LINES))
+    warehouse.rebuild("dws_daily")
+    assert spark.conf.get(SPLIT_SIZE, None) is None
+    setting(SPLIT_SIZE, "1g")
+    warehouse.rebuild("dws_country")
+    assert (split_sizes["dws_daily"], split_sizes["dws_country"]) == ("24m", "1g")

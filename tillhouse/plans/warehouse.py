@@ -16,10 +16,10 @@ from tillhouse import schemas
 from tillhouse.functions import money
 from tillhouse.operators.metrics import TOP_PRODUCTS
 from tillhouse.plans.recipes import RECIPES
-from tillhouse.session import run_together
+from tillhouse.session import preferring, run_together
 from tillhouse.sources import files
 from tillhouse.sources.spreadsheets import read_spreadsheet, write_spreadsheet
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import TASK_SIZES, Table
 
 LAYERS = ("ods", "dwd", "dws", "ads")
 
@@ -136,7 +136,8 @@ class Warehouse:
         def rebuild_one(name: str) -> None:
             self.store(name, self.derive(name))
 
-        run_together(self.spark, (partial(rebuild_one, name) for name in names))
+        with preferring(self.spark, TASK_SIZES):
+            run_together(self.spark, (partial(rebuild_one, name) for name in names))
 
     def publish(self, *names: str) -> None:
         """Create or replace the session views of some tables, by default of all stored ones."""
