@@ -176,3 +176,9 @@ def test_summaries_read_small_splits_unless_the_session_has_its_own(spark, setti
     setting(SPLIT_SIZE, "1g")
     warehouse.rebuild("dws_country")
     assert (split_sizes["dws_daily"], split_sizes["dws_country"]) == ("24m", "1g")
+
+
+def test_a_restarted_build_runs_in_tasks_of_bounded_size(spark, busy_dir, writes, split_sizes):
+    QUERIES["warehouse_restart"](spark, busy_dir)
+    assert 15 <= fixed_tasks(writes("dwd/dwd_retail_detail")[0], "invoice_no") <= 25
+    assert split_sizes["dws_product"] == "24m"
