@@ -182,3 +182,8 @@ def test_a_restarted_build_runs_in_tasks_of_bounded_size(spark, busy_dir, writes
     QUERIES["warehouse_restart"](spark, busy_dir)
     assert 15 <= fixed_tasks(writes("dwd/dwd_retail_detail")[0], "invoice_no") <= 25
     assert split_sizes["dws_product"] == "24m"
+
+
+def test_customers_are_summarised_in_tasks_of_bounded_size(spark, busy_dir):
+    plan = plan_of(QUERIES["customer_summary"](spark, busy_dir))
+    assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
