@@ -19,6 +19,7 @@ from tillhouse.plans.star import StarSchema
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.incremental import with_history
+from tillhouse.sources.headed_exports import HeadedExports
 from tillhouse.streaming.segments import LiveSegments
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -187,3 +188,10 @@ def test_a_restarted_build_runs_in_tasks_of_bounded_size(spark, busy_dir, writes
 def test_customers_are_summarised_in_tasks_of_bounded_size(spark, busy_dir):
     plan = plan_of(QUERIES["customer_summary"](spark, busy_dir))
     assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
+
+
+def test_headers_are_found_without_sorting_the_exports(spark, tmp_path, writes):
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    (tmp_path / "a.csv").write_text(f"\n{header}\n1,MUG,A MUG,1,2024-01-02 09:00:00,1.0,1,UK\n")
+    assert HeadedExports(spark, str(tmp_path)).parsed().count() == 1
+    assert "Sort" not in writes("rows.parquet")[0]

@@ -32,10 +32,8 @@ class HeadedExports:
             F.col("value").alias("raw_line"),
         )
         headers = scratch_table(
-            lines.where("block = 0 AND raw_line != ''")
-            .withColumn("place", F.monotonically_increasing_id())
-            .groupBy("path")
-            .agg(_plain(F.min_by("raw_line", "place")).alias("header"))
+            _first_lines(lines.where("block = 0 AND raw_line != ''"))
+            .select("path", _plain(F.col("raw_line")).alias("header"))
             .withColumn("width", csv_fields.field_count(F.col("header")))
         )
         self._widest = headers.agg(F.max("width")).first()[0] or 1
@@ -79,5 +77,19 @@ class HeadedExports:
         return F.transform(F.array(fields), lambda parsed: F.array(*(parsed[n] for n in names)))[0]
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """The first ``raw_line`` of each ``path``.
+
+    Picking text alone makes Spark sort all lines by path. Beside a collected set, here the file's
+    one block, it keeps a running first line per file instead.
+    """
+    return (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("path")
+        .agg(F.min_by("raw_line", "place").alias("raw_line"), F.collect_set("block").alias("read"))
+        .where(F.array_contains("read", 0))
+    )
+
+
 def _plain(header: Column) -> Column:
     return F.lower(F.ltrim(header, F.lit(csv_fields.BYTE_ORDER_MARK)))
