@@ -195,3 +195,10 @@ def test_headers_are_found_without_sorting_the_exports(spark, tmp_path, writes):
     (tmp_path / "a.csv").write_text(f"\n{header}\n1,MUG,A MUG,1,2024-01-02 09:00:00,1.0,1,UK\n")
     assert HeadedExports(spark, str(tmp_path)).parsed().count() == 1
     assert "Sort" not in writes("rows.parquet")[0]
+
+
+def test_a_merge_shuffles_its_months_once_and_gives_a_small_one_one_file(spark, writes):
+    warehouse = with_history(lines_of(spark, LINES))
+    warehouse.merge(lines_of(spark, [line("late", time="2024-02-11")]), "night")
+    assert [len(shuffles(plan)) for plan in writes("dwd/dwd_retail_detail")] == [1, 1]
+    assert len(warehouse.read("dwd_retail_detail").inputFiles()) == 2
