@@ -202,3 +202,8 @@ def test_a_merge_shuffles_its_months_once_and_gives_a_small_one_one_file(spark,
     warehouse.merge(lines_of(spark, [line("late", time="2024-02-11")]), "night")
     assert [len(shuffles(plan)) for plan in writes("dwd/dwd_retail_detail")] == [1, 1]
     assert len(warehouse.read("dwd_retail_detail").inputFiles()) == 2
+
+
+def test_the_customer_history_is_built_in_tasks_of_bounded_size(spark, busy_dir, writes):
+    QUERIES["customer_history"](spark, busy_dir)
+    assert 15 <= fixed_tasks(writes("customer_history.parquet")[0], "invoice_no") <= 25
