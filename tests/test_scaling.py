@@ -207,3 +207,14 @@ def test_a_merge_shuffles_its_months_once_and_gives_a_small_one_one_file(spark,
 def test_the_customer_history_is_built_in_tasks_of_bounded_size(spark, busy_dir, writes):
     QUERIES["customer_history"](spark, busy_dir)
     assert 15 <= fixed_tasks(writes("customer_history.parquet")[0], "invoice_no") <= 25
+
+
+def test_refreshed_days_are_exact_over_several_slices_of_a_month(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.skew.ROWS_PER_TASK", 8, raising=False)
+    warehouse = with_history(lines_of(spark, LINES))
+    warehouse.rebuild("dws_daily")
+    late = lines_of(spark, [line("late", "P0", "2024-02-10", customer=4)])
+    warehouse.merge(late, "night", warehouse.refresh_days)
+    assert len(warehouse.table("dwd_retail_detail").read([(2024, 2)]).inputFiles()) > 1
+    days = warehouse.read("dws_daily").select("month", "order_count", "customer_count")
+    assert_same_rows(days, [(1, 5, 3), (2, 6, 3)])
