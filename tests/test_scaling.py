@@ -218,3 +218,8 @@ def test_refreshed_days_are_exact_over_several_slices_of_a_month(spark, monkeypa
     assert len(warehouse.table("dwd_retail_detail").read([(2024, 2)]).inputFiles()) > 1
     days = warehouse.read("dws_daily").select("month", "order_count", "customer_count")
     assert_same_rows(days, [(1, 5, 3), (2, 6, 3)])
+
+
+def test_compacted_line_keys_are_counted_in_tasks_of_bounded_size(spark, busy_dir):
+    plan = plan_of(QUERIES["raw_compaction"](spark, busy_dir))
+    assert 15 <= fixed_tasks(plan, "invoice_no") <= 25

@@ -9,6 +9,7 @@ from tillhouse import schemas
 from tillhouse.functions import dates, money
 from tillhouse.operators import history
 from tillhouse.operators.cleaning import LINE_KEY
+from tillhouse.operators.skew import in_one_shuffle
 from tillhouse.plans import build
 from tillhouse.plans.compaction import RawArchive, per_group
 from tillhouse.plans.erasure import erase_customers
@@ -96,10 +97,16 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     before = archive.file_counts()
     rewritten = archive.compact()
 
+    def per_line_key(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*schemas.MONTH, *LINE_KEY).agg(
+            F.count("*").alias("copies"), F.sum("quantity").alias("quantity")
+        )
+
     month = F.array(*schemas.MONTH)
-    months = archive.table.read().groupBy(*schemas.MONTH).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*LINE_KEY)).alias("line_keys"),
+    keys = in_one_shuffle(archive.table.read(), "invoice_no", per_line_key)
+    months = keys.groupBy(*schemas.MONTH).agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("line_keys"),
         F.zeroifnull(F.sum("quantity")).alias("total_quantity"),
     )
     return months.withColumns(
