@@ -223,3 +223,8 @@ def test_refreshed_days_are_exact_over_several_slices_of_a_month(spark, monkeypa
 def test_compacted_line_keys_are_counted_in_tasks_of_bounded_size(spark, busy_dir):
     plan = plan_of(QUERIES["raw_compaction"](spark, busy_dir))
     assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
+
+
+def test_days_are_summarised_in_tasks_of_bounded_size(spark, busy_dir):
+    plan = plan_of(QUERIES["daily_summary"](spark, busy_dir))
+    assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
