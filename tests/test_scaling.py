@@ -228,3 +228,9 @@ def test_compacted_line_keys_are_counted_in_tasks_of_bounded_size(spark, busy_di
 def test_days_are_summarised_in_tasks_of_bounded_size(spark, busy_dir):
     plan = plan_of(QUERIES["daily_summary"](spark, busy_dir))
     assert 15 <= fixed_tasks(plan, "invoice_no") <= 25
+
+
+def test_published_tables_are_built_in_tasks_of_bounded_size(spark, busy_dir, writes, split_sizes):
+    assert QUERIES["warehouse_sql_views"](spark, busy_dir).count() == 10
+    assert 15 <= fixed_tasks(writes("dwd/dwd_retail_detail")[0], "invoice_no") <= 25
+    assert set(split_sizes.values()) == {"24m"}
