@@ -23,6 +23,7 @@ from tillhouse.sources.headed_exports import HeadedExports
 from tillhouse.streaming.segments import LiveSegments
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 LINES = [
     line(str(n // 4), f"P{n % 7}", f"2024-0{1 + n // 20}-10", customer=n // 8) for n in range(40)
@@ -69,6 +70,11 @@ def fixed_tasks(plan, key):
     return min(map(int, counts), default=0)
 
 
+def grouping_tasks(plan):
+    """The fewest partitions of the shuffles that Spark adds to a plan by itself."""
+    return min(map(int, re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plan)))
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -234,3 +240,10 @@ def test_published_tables_are_built_in_tasks_of_bounded_size(spark, busy_dir, wr
     assert QUERIES["warehouse_sql_views"](spark, busy_dir).count() == 10
     assert 15 <= fixed_tasks(writes("dwd/dwd_retail_detail")[0], "invoice_no") <= 25
     assert set(split_sizes.values()) == {"24m"}
+
+
+def test_a_restarted_build_groups_in_more_tasks_as_the_sales_grow(spark, busy_dir, writes):
+    QUERIES["warehouse_restart"](spark, busy_dir)
+    for name in ("dws_user", "dws_product", "dws_daily", "dws_country"):
+        assert grouping_tasks(writes(f"dws/{name}")[-1]) == 20
+    assert spark.conf.get(FIRST_PARTITIONS, None) is None

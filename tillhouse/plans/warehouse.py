@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.functions import money
 from tillhouse.operators.metrics import TOP_PRODUCTS
+from tillhouse.operators.skew import shuffle_settings
 from tillhouse.plans.recipes import RECIPES
 from tillhouse.session import preferring, run_together
 from tillhouse.sources import files
@@ -136,7 +137,9 @@ class Warehouse:
         def rebuild_one(name: str) -> None:
             self.store(name, self.derive(name))
 
-        with preferring(self.spark, TASK_SIZES):
+        sources = {RECIPES[name][0] for name in names}
+        size = max((self.table(source).read().count() for source in sources), default=0)
+        with preferring(self.spark, TASK_SIZES | shuffle_settings(self.spark, size)):
             run_together(self.spark, (partial(rebuild_one, name) for name in names))
 
     def publish(self, *names: str) -> None:
