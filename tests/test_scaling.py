@@ -25,6 +25,8 @@ from tillhouse.streaming.segments import LiveSegments
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+CUSTOMER_AND_PRODUCT = r"customer_id#\w+, country#\w+, stock_code"
+
 LINES = [
     line(str(n // 4), f"P{n % 7}", f"2024-0{1 + n // 20}-10", customer=n // 8) for n in range(40)
 ]
@@ -247,3 +249,24 @@ def test_a_restarted_build_groups_in_more_tasks_as_the_sales_grow(spark, busy_di
     for name in ("dws_user", "dws_product", "dws_daily", "dws_country"):
         assert grouping_tasks(writes(f"dws/{name}")[-1]) == 20
     assert spark.conf.get(FIRST_PARTITIONS, None) is None
+
+
+def test_a_customers_products_are_counted_in_tasks_of_bounded_size(spark, busy_dir):
+    summary = QUERIES["customer_summary"](spark, busy_dir)
+    assert 15 <= fixed_tasks(plan_of(summary), CUSTOMER_AND_PRODUCT) <= 25
+    assert not fixed_tasks(plan_of(summary.drop("product_count")), CUSTOMER_AND_PRODUCT)
+    assert_same_rows(summary.select("total_orders", "product_count"), [(20, 10)] * 500)
+
+
+def test_product_counts_cover_hot_and_missing_products_and_missing_countries(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.skew.SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr("tillhouse.operators.skew.MIN_HOT_ROWS", 10)
+    hot = [line(str(n), "HOT", customer=n % 2, country=None) for n in range(40)]
+    rare = [line("a", "RARE", country=None), line("b", None), line("c", "HOT", country="FR")]
+    sales = sales_of(spark, [*hot, *rare])
+    assert_same_rows(
+        summarise_customers(sales).select("customer_id", "country", "product_count"),
+        [(0, None, 1), (1, None, 2), (1, "UK", 0), (1, "FR", 1)],
+    )
+    whole = summarise_customers(sales, by_country=False)
+    assert_same_rows(whole.select("total_orders", "product_count"), [(20, 1), (23, 2)])

@@ -2,8 +2,12 @@
 
 Distinct counts are exact. Spark shuffles them by group and value, so a country or an account with
 most of the rows is still spread over all tasks.
+
+Where a summary takes ``lines``, they are the stored rows that its sales are cleaned from. They only
+serve to size its tasks, and are needless if the sales are stored themselves.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions import dates, money
 from tillhouse.operators.relational import join_null_safe
+from tillhouse.operators.skew import per_value
 
 # Someone who buys from two countries counts as two customers, unless a report says otherwise.
 CUSTOMER_KEY = ("customer_id", "country")
@@ -22,11 +27,15 @@ def latest_order_date(sales: DataFrame) -> Column:
     return sales.agg(F.max("order_date")).scalar()
 
 
-def customer_totals(sales: DataFrame, by_country: bool = True) -> DataFrame:
+def customer_totals(
+    sales: DataFrame, by_country: bool = True, lines: DataFrame | None = None
+) -> DataFrame:
     """The customer summary without recency, which is its only column that depends on others."""
-    return (
-        sales.where(F.isnotnull("customer_id"))
-        .groupBy(*(CUSTOMER_KEY if by_country else ["customer_id"]))
+    keys = CUSTOMER_KEY if by_country else ("customer_id",)
+    known = sales.where(F.isnotnull("customer_id"))
+    totals = (
+        order_totals(known, *keys[1:], "order_date")
+        .groupBy(*keys)
         .agg(
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
@@ -34,10 +43,28 @@ def customer_totals(sales: DataFrame, by_country: bool = True) -> DataFrame:
             F.count_distinct("invoice_no").alias("total_orders"),
             F.sum("quantity").alias("total_quantity"),
             money.total("amount").alias("total_amount"),
-            F.count_distinct("stock_code").alias("product_count"),
         )
-        .withColumn("avg_order_amount", money.average("total_amount", "total_orders"))
     )
+    average = money.average("total_amount", "total_orders")
+    return with_product_count(totals, known, keys, lines).withColumn("avg_order_amount", average)
+
+
+def with_product_count(
+    summary: DataFrame, sales: DataFrame, keys: Sequence[str], lines: DataFrame | None = None
+) -> DataFrame:
+    """Add each group's ``product_count`` to a ``summary`` of the ``sales`` per ``keys``.
+
+    It is counted separately, since it is the one figure that needs the lines and not just orders.
+    """
+    # Structs match their nulls, and let Spark drop the join for a report that ignores the count.
+    group = F.struct(*keys)
+    counts = (
+        per_value(sales, keys, "stock_code", F.count("*"), lines)
+        .groupBy(group.alias("_group"))
+        .agg(F.count("stock_code").alias("product_count"))
+    )
+    counted = summary.join(counts, group == F.col("_group"), "left")
+    return counted.select(*summary.columns, F.zeroifnull("product_count").alias("product_count"))
 
 
 def with_recency(customers: DataFrame, as_of: Column | date | None) -> DataFrame:
@@ -46,13 +73,17 @@ def with_recency(customers: DataFrame, as_of: Column | date | None) -> DataFrame
 
 
 def summarise_customers(
-    sales: DataFrame, by_country: bool = True, as_of: date | None = None
+    sales: DataFrame,
+    by_country: bool = True,
+    as_of: date | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Orders, spend and recency of each known customer, by default per country.
 
     Recency counts back from ``as_of``, or else from the latest sale, anonymous ones included.
     """
-    return with_recency(customer_totals(sales, by_country), as_of or latest_order_date(sales))
+    totals = customer_totals(sales, by_country, lines)
+    return with_recency(totals, as_of or latest_order_date(sales))
 
 
 def product_revenue(sales: DataFrame) -> DataFrame:

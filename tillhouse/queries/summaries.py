@@ -18,7 +18,8 @@ from tillhouse.queries._facts import (
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, spend and recency per customer and country: the base for segments."""
-    return summaries.summarise_customers(read_sales(spark, data_dir, "customer_id", "country"))
+    sales = read_sales(spark, data_dir, "customer_id", "country")
+    return summaries.summarise_customers(sales, lines=read_lines(spark, data_dir))
 
 
 def customer_summary_sql(sales: str) -> str:
