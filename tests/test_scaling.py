@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import odd_shop
-from tests.builders import frame, line, lines_of, sales_of
+from tests.builders import at, frame, line, lines_of, sales_of
 from tests.comparison import assert_same_rows, stored_files
+from tillhouse import schemas
 from tillhouse.models.recommendations import recommend_products
+from tillhouse.operators.slices import Slices
 from tillhouse.operators.summaries import summarise_customers
 from tillhouse.plans import build
 from tillhouse.plans.erasure import erase_customers
@@ -53,6 +55,21 @@ def busy_dir(tmp_path_factory, monkeypatch):
     return odd_shop.write_tables(tmp_path_factory.mktemp("busy"), {"invoice_lines": lines})
 
 
+@pytest.fixture
+def large_months(spark, monkeypatch):
+    """A warehouse whose months all count as large, and the lines that each later step shuffles."""
+    monkeypatch.setattr("tillhouse.plans.incremental.MIN_COPIED_SALES", 1, raising=False)
+    warehouse = with_history(lines_of(spark, [*LINES, line(None, None, None)]))
+    shuffled, dealt = [], Slices.dealt
+
+    def recording(slices):
+        shuffled.append(slices.rows.count())
+        return dealt(slices)
+
+    monkeypatch.setattr(Slices, "dealt", recording)
+    return warehouse, shuffled
+
+
 @pytest.fixture
 def split_sizes(monkeypatch):
     """The size of a scan's tasks at the time when each table of a warehouse was stored."""
@@ -270,3 +287,37 @@ def test_product_counts_cover_hot_and_missing_products_and_missing_countries(spa
     )
     whole = summarise_customers(sales, by_country=False)
     assert_same_rows(whole.select("total_orders", "product_count"), [(20, 1), (23, 2)])
+
+
+def test_a_merge_shuffles_only_the_lines_that_compete_with_it(spark, large_months):
+    warehouse, shuffled = large_months
+    rivals = [
+        LINES[0]._replace(quantity=5),
+        LINES[1]._replace(quantity=5, unit_price=0.0),
+        LINES[20],
+        line(None, None, None, quantity=3, price=None),
+    ]
+    new = [line("late", time="2024-02-11"), line("next", time="2024-03-01")]
+    warehouse.merge(lines_of(spark, [*rivals, *new]), "monday")
+    warehouse.merge(lines_of(spark, [LINES[1]._replace(quantity=2)]), "tuesday")
+    voided = (1, at("2024-04-01"), *LINES[2]._replace(quantity=0))
+    warehouse.correct(frame(spark, [voided], schemas.CORRECTION), "office")
+    assert shuffled == [10, 3, 2]
+    sales = warehouse.read("dwd_retail_detail")
+    assert sales.count() == 40
+    assert_same_rows(sales, warehouse.derive("dwd_retail_detail").select(*sales.columns))
+
+
+def test_a_merge_copies_nothing_from_months_that_a_stop_left_half_written(spark, large_months):
+    warehouse, shuffled = large_months
+    sales, late = warehouse.table("dwd_retail_detail"), [line("late", time="2024-02-11")]
+
+    def lose_february(change):
+        sales.overwrite_partitions(sales.read([]), change.months)
+        raise OSError("the cluster is gone")
+
+    with pytest.raises(OSError):
+        warehouse.merge(lines_of(spark, late), "night", lose_february)
+    warehouse.merge(lines_of(spark, late), "night")
+    assert shuffled == [1, 21]
+    assert sales.read([(2024, 2)]).count() == 21

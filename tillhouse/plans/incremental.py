@@ -3,7 +3,8 @@
 The invoice time is part of the line key, so rows only ever compete within one month. Everything
 received is kept, by month and delivery, and the sales and returns of a touched month are derived
 from it again. That makes each step idempotent and independent of the order of deliveries: after a
-stop, repeat the delivery under the same name.
+stop, repeat the delivery under the same name. In a large month, the sales that a delivery can't
+have changed are copied instead.
 """
 
 import re
@@ -21,7 +22,7 @@ from tillhouse.functions import dates
 from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import LINE_KEY, select_returns, select_sales
 from tillhouse.operators.corrections import corrected_survivors, with_corrections
-from tillhouse.operators.skew import matching
+from tillhouse.operators.skew import key_bitmap, matching, may_broadcast, sift
 from tillhouse.plans import progress
 from tillhouse.plans.tallies import CustomerTallies
 from tillhouse.plans.warehouse import Warehouse, layer_of, tables_of
@@ -38,6 +39,9 @@ _DELIVERY_JOURNAL = "ods/_delivery.json"
 # The delivery that a full build counts as.
 HISTORY = "history"
 
+# A month with fewer sales is derived whole, which costs little and leaves it in one file.
+MIN_COPIED_SALES = 50_000
+
 
 class DeliveryNameError(ValueError):
     """A delivery's name is malformed, reserved, or already taken by other rows."""
@@ -214,10 +218,38 @@ class IncrementalWarehouse(Warehouse):
         if keys is not None:
             received = matching(received, keys, LINE_KEY)
         if name == "dwd_retail_detail":
-            received = received.drop(*schemas.SENDER_FIELDS)
-            return select_sales(corrected_survivors(received, by_month=keys is None))
+            return _sales_among(received, by_month=keys is None)
         return select_returns(corrected_survivors(received)).withColumns(dates.month_fields())
 
+    def _merge_months(self, change: Change) -> None:
+        """``derive_months`` for a delivery, given that the stored sales lack only that one.
+
+        In large months, only the lines that may compete with it are shuffled and decided again.
+        """
+        sales, returns = self.table("dwd_retail_detail"), self.table("dwd_return_detail")
+        sizes = sales.read(change.months).groupBy(*schemas.MONTH).count()
+        large = {(year, month) for year, month, size in sizes.collect() if size >= MIN_COPIED_SALES}
+        if not large or not may_broadcast(sizes):
+            self.derive_months(change.months)
+            return
+        received = self._rows_received(large)
+        bitmap = key_bitmap(received.where(F.col("delivery") == change.delivery), LINE_KEY)
+
+        def merge_sales() -> None:
+            whole = self._rows_received(change.months - large)
+            rivals = sift(received, bitmap, LINE_KEY).unionByName(whole)
+            fresh = _sales_among(rivals.drop(*_DELIVERY_FOLDERS)).select(*sales.columns)
+            kept = sift(sales.read(large), bitmap, LINE_KEY, marked=False)
+            sales.overwrite_partitions(kept.unionByName(fresh), change.months)
+
+        def derive_returns() -> None:
+            fresh = self._detail("dwd_return_detail", change.months)
+            returns.overwrite_partitions(fresh, change.months)
+
+        with progress.building(self, "dwd"), cached(bitmap):
+            run_together(self.spark, [merge_sales, derive_returns])
+            self.publish(*tables_of("dwd"))
+
     def _take_in(
         self, table: Table, rows: DataFrame, delivery: str, refreshes: Sequence[Refresh]
     ) -> Change:
@@ -228,11 +260,16 @@ class IncrementalWarehouse(Warehouse):
         rows = rows.select(*(name for name in table.columns if name not in _DELIVERY_FOLDERS))
         change = Change.of(delivery, rows)
         if not self._is_done(change):
+            stopped = files.read_json(self.spark, self._journal).get("unfinished")
             with self._delivering(change, outlasts_builds=table == self.corrections):
                 with progress.building(self, "ods"):
                     # A delivery's late lines would else leave many tiny files in old months.
                     replace(table, rebalanced=True).overwrite_partitions(_filed(rows, delivery))
-                self.derive_months(change.months)
+                if stopped:
+                    # The stop may have left these months half written, so nothing is copied.
+                    self.derive_months(change.months)
+                else:
+                    self._merge_months(change)
                 run_together(self.spark, (partial(refresh, change) for refresh in refreshes))
         return change
 
@@ -277,6 +314,10 @@ def open_warehouse(spark: SparkSession, root: str, incremental: bool = False) ->
     return Warehouse(spark, root)
 
 
+def _sales_among(received: DataFrame, by_month: bool = True) -> DataFrame:
+    return select_sales(corrected_survivors(received.drop(*schemas.SENDER_FIELDS), by_month))
+
+
 def _filed(rows: DataFrame, delivery: str) -> DataFrame:
     return rows.withColumns({**dates.month_fields(), "delivery": F.lit(delivery)})
 
