@@ -321,3 +321,9 @@ def test_a_merge_copies_nothing_from_months_that_a_stop_left_half_written(spark,
     warehouse.merge(lines_of(spark, late), "night")
     assert shuffled == [1, 21]
     assert sales.read([(2024, 2)]).count() == 21
+
+
+def test_first_purchases_are_found_in_tasks_of_bounded_size(spark, busy_dir, writes):
+    history = QUERIES["customer_history"](spark, busy_dir)
+    assert 15 <= fixed_tasks(writes("customer_history.parquet")[0], CUSTOMER_AND_PRODUCT) <= 25
+    assert_same_rows(history.select("total_orders", "product_count"), [(20, 10)] * 500)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import money
-from tillhouse.operators.summaries import CUSTOMER_KEY
+from tillhouse.operators.skew import per_value
+from tillhouse.operators.summaries import CUSTOMER_KEY, order_totals
 
 CUSTOMER_PERIOD = {
     "customer_id": "bigint",
@@ -23,29 +24,29 @@ CUSTOMER_PERIOD = {
 }
 
 
-def customer_history(sales: DataFrame) -> DataFrame:
+def customer_history(sales: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Each customer's figures after every day on which they bought, valid until the next such day.
 
     An invoice or a product counts on the day it is first seen, so running distinct counts become
     running sums. Those go over one row per day, which the calendar bounds for any account.
+    Unless the sales are stored, name the ``lines`` that they are cleaned from, to size the tasks.
     """
     known = sales.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    known = known.withColumn("day", F.col("order_date"))
-    facets = ("day", "invoice_no", "stock_code")
+    first_day = F.min("order_date").over(Window.partitionBy(*CUSTOMER_KEY, "invoice_no"))
+    orders = order_totals(known, "country", "order_date").withColumn(
+        "is_new", F.isnotnull("invoice_no") & (F.col("order_date") == first_day)
+    )
+    first_bought = F.min("order_date").alias("order_date")
+    products = per_value(known, CUSTOMER_KEY, "stock_code", first_bought, lines)
     days = (
-        known.groupingSets([[*CUSTOMER_KEY, facet] for facet in facets], *CUSTOMER_KEY, *facets)
+        orders.unionByName(products, allowMissingColumns=True)
+        .groupBy(*CUSTOMER_KEY, F.col("order_date").alias("valid_from"))
         .agg(
-            F.min("order_date").alias("valid_from"),
+            F.count_if("is_new").alias("new_orders"),
+            F.count("stock_code").alias("new_products"),
             F.sum("quantity").alias("quantity"),
             money.total("amount").alias("amount"),
         )
-        .groupBy(*CUSTOMER_KEY, "valid_from")
-        .agg(
-            F.count("invoice_no").alias("new_orders"),
-            F.count("stock_code").alias("new_products"),
-            F.sum(F.when(F.isnotnull("day"), F.col("quantity"))).alias("quantity"),
-            money.total("amount", where=F.isnotnull("day")).alias("amount"),
-        )
     )
     periods = Window.partitionBy(*CUSTOMER_KEY).orderBy("valid_from")
 

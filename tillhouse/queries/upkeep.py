@@ -122,7 +122,8 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's figures as periods of validity, for looking up any past day."""
     path = f"{scratch_folder(spark)}/customer_history.parquet"
     table = Table(spark, path, history.CUSTOMER_PERIOD)
-    table.overwrite(history.customer_history(read_sales(spark, data_dir, "customer_id", "country")))
+    sales = read_sales(spark, data_dir, "customer_id", "country")
+    table.overwrite(history.customer_history(sales, read_lines(spark, data_dir)))
     return table.read()
 
 
