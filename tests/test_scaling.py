@@ -327,3 +327,13 @@ def test_first_purchases_are_found_in_tasks_of_bounded_size(spark, busy_dir, wri
     history = QUERIES["customer_history"](spark, busy_dir)
     assert 15 <= fixed_tasks(writes("customer_history.parquet")[0], CUSTOMER_AND_PRODUCT) <= 25
     assert_same_rows(history.select("total_orders", "product_count"), [(20, 10)] * 500)
+
+
+def test_days_are_refreshed_without_shuffling_their_whole_months(spark, large_months):
+    warehouse, shuffled = large_months
+    warehouse.rebuild("dws_daily")
+    late = [line("late", "NEW", "2024-02-10", customer=9), line(None, None, None, 2, price=0.0)]
+    warehouse.merge(lines_of(spark, late), "night", warehouse.refresh_days_and_trend)
+    assert shuffled == [3]
+    days = warehouse.read("dws_daily").select("month", "order_count", "product_count")
+    assert_same_rows(days, [(1, 5, 7), (2, 6, 8)])
