@@ -337,3 +337,11 @@ def test_days_are_refreshed_without_shuffling_their_whole_months(spark, large_mo
     assert shuffled == [3]
     days = warehouse.read("dws_daily").select("month", "order_count", "product_count")
     assert_same_rows(days, [(1, 5, 7), (2, 6, 8)])
+
+
+def test_a_days_products_are_counted_in_tasks_of_bounded_size(spark, busy_dir):
+    days, key = QUERIES["daily_summary"](spark, busy_dir), r"order_date#\w+, stock_code"
+    assert 15 <= fixed_tasks(plan_of(days), key) <= 25
+    assert not fixed_tasks(plan_of(QUERIES["monthly_trend"](spark, busy_dir)), key)
+    counts = days.select("order_count", "product_count", "customer_count")
+    assert_same_rows(counts, [(10_000, 10, 500)])

@@ -128,15 +128,16 @@ def recount_customers(summary: DataFrame, sales: DataFrame, key: str) -> DataFra
     return join_null_safe(summary.drop("customer_count"), counts, [key])
 
 
-def summarise_days(sales: DataFrame) -> DataFrame:
+def summarise_days(sales: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Orders, revenue, units, products and buyers of each trading day. Undated sales form a row."""
-    totals = sales.groupBy("order_date").agg(
+    orders = order_totals(sales, "order_date")
+    totals = orders.groupBy("order_date").agg(
         F.count_distinct("invoice_no").alias("order_count"),
         money.total("amount").alias("total_amount"),
         F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("stock_code").alias("product_count"),
         F.count_distinct("customer_id").alias("customer_count"),
     )
+    totals = with_product_count(totals, sales, ["order_date"], lines)
     return totals.withColumns(dates.calendar_fields("order_date")).select(*schemas.DAILY_SUMMARY)
 
 

@@ -60,7 +60,8 @@ FROM sales GROUP BY stock_code
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, units, products and buyers per trading day."""
-    return summaries.summarise_days(read_sales(spark, data_dir, "customer_id"))
+    sales = read_sales(spark, data_dir, "customer_id")
+    return summaries.summarise_days(sales, read_lines(spark, data_dir))
 
 
 def daily_summary_sql(sales: str) -> str:
