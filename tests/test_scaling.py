@@ -345,3 +345,12 @@ def test_a_days_products_are_counted_in_tasks_of_bounded_size(spark, busy_dir):
     assert not fixed_tasks(plan_of(QUERIES["monthly_trend"](spark, busy_dir)), key)
     counts = days.select("order_count", "product_count", "customer_count")
     assert_same_rows(counts, [(10_000, 10, 500)])
+
+
+def test_published_tables_are_grouped_in_more_tasks_unless_the_session_has_its_own(
+    spark, busy_dir, setting, writes
+):
+    assert QUERIES["warehouse_sql_views"](spark, busy_dir).count() == 10
+    setting(FIRST_PARTITIONS, "12")
+    QUERIES["dws_aggregate"](spark, busy_dir)
+    assert [grouping_tasks(plan) for plan in writes("dws/dws_product")] == [20, 12]
