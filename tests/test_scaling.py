@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -22,6 +23,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.incremental import with_history
 from tillhouse.sources.headed_exports import HeadedExports
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.segments import LiveSegments
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -354,3 +356,38 @@ def test_published_tables_are_grouped_in_more_tasks_unless_the_session_has_its_o
     setting(FIRST_PARTITIONS, "12")
     QUERIES["dws_aggregate"](spark, busy_dir)
     assert [grouping_tasks(plan) for plan in writes("dws/dws_product")] == [20, 12]
+
+
+def test_a_build_by_month_shuffles_only_rivals_and_small_months(spark, large_months, monkeypatch):
+    warehouse, shuffled = large_months
+    monkeypatch.setattr("tillhouse.plans.incremental.MIN_COPIED_SALES", 2)
+    rivals = [
+        LINES[0]._replace(quantity=5),
+        LINES[1]._replace(quantity=5, unit_price=0.0),
+        LINES[20],
+        line(None, None, None),
+        line(None, None, None, quantity=3),
+    ]
+    alone = [line("C1"), line("free", price=0.0), line("small", time="2024-03-01")]
+    corrections = [
+        (1, at("2024-04-01"), *LINES[2]._replace(quantity=0)),
+        (2, at("2024-04-01"), *line("new", time="2024-02-11")),
+        (3, at("2024-04-01"), *line("newer", time="2024-04-01")),
+    ]
+    warehouse.correct(frame(spark, corrections, schemas.CORRECTION), "office")
+    build.load_lines(warehouse, lines_of(spark, [*LINES, *rivals, *alone]))
+    build.run_layer(warehouse, "dwd")
+    assert shuffled[1:] == [5 * 2 + 2]
+    sales = warehouse.read("dwd_retail_detail")
+    assert (sales.count(), sales.where("corrected").count()) == (42, 2)
+    assert_same_rows(sales, warehouse.derive("dwd_retail_detail").select(*sales.columns))
+
+
+def test_a_file_spells_out_each_description_of_a_wide_range_once(spark, tmp_path):
+    texts = spark.range(0, 300_000, numPartitions=1).selectExpr(
+        "sha2(string(pmod(hash(id), 30000)), 256) AS description"
+    )
+    table = Table(spark, str(tmp_path / "texts"), {"description": "string"})
+    table.overwrite(texts)
+    assert table.read().count() == 300_000
+    assert sum(file.stat().st_size for file in Path(table.path).glob("*.parquet")) < 2 * 30_000 * 64

@@ -35,6 +35,11 @@ def corrected_survivors(rows: DataFrame, by_month: bool = False) -> DataFrame:
     """
     order = [*map(F.desc_nulls_last, _VERSION), *survivor_order(rows)]
     survivors = deduplicate_by_month(rows, order) if by_month else deduplicate(rows, order)
+    return mark_corrected(survivors)
+
+
+def mark_corrected(survivors: DataFrame) -> DataFrame:
+    """Rows of ``with_corrections`` that have won their line key, with ``corrected`` set."""
     return survivors.withColumn("corrected", F.isnotnull("correction_id")).drop(*_VERSION)
 
 

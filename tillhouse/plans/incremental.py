@@ -4,7 +4,7 @@ The invoice time is part of the line key, so rows only ever compete within one m
 received is kept, by month and delivery, and the sales and returns of a touched month are derived
 from it again. That makes each step idempotent and independent of the order of deliveries: after a
 stop, repeat the delivery under the same name. In a large month, the sales that a delivery can't
-have changed are copied instead.
+have changed are copied instead, and a full build shuffles only the lines that may have a rival.
 """
 
 import re
@@ -21,8 +21,8 @@ from tillhouse import schemas
 from tillhouse.functions import dates
 from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import LINE_KEY, select_returns, select_sales
-from tillhouse.operators.corrections import corrected_survivors, with_corrections
-from tillhouse.operators.skew import key_bitmap, matching, may_broadcast, sift
+from tillhouse.operators.corrections import corrected_survivors, mark_corrected, with_corrections
+from tillhouse.operators.skew import key_bitmap, matching, may_broadcast, repeated_key_bitmap, sift
 from tillhouse.plans import progress
 from tillhouse.plans.tallies import CustomerTallies
 from tillhouse.plans.warehouse import Warehouse, layer_of, tables_of
@@ -221,15 +221,29 @@ class IncrementalWarehouse(Warehouse):
             return _sales_among(received, by_month=keys is None)
         return select_returns(corrected_survivors(received)).withColumns(dates.month_fields())
 
+    def _rebuild_one(self, name: str) -> None:
+        """In large months, a line that is alone with its key wins it without being shuffled."""
+        sizes = _month_sizes(self._rows_received(None)) if name == "dwd_retail_detail" else {}
+        large = {month for month, size in sizes.items() if size >= MIN_COPIED_SALES}
+        if not large or not may_broadcast(received := self._rows_received(large)):
+            super()._rebuild_one(name)
+            return
+        with cached(repeated_key_bitmap(received, LINE_KEY)) as bitmap:
+            whole = self._rows_received(sizes.keys() - large)
+            rivals = sift(received, bitmap, LINE_KEY).unionByName(whole)
+            decided = _sales_among(rivals.drop(*_DELIVERY_FOLDERS))
+            alone = sift(received, bitmap, LINE_KEY, marked=False).drop(*_DELIVERY_FOLDERS)
+            self.store(name, select_sales(mark_corrected(alone)).unionByName(decided))
+
     def _merge_months(self, change: Change) -> None:
         """``derive_months`` for a delivery, given that the stored sales lack only that one.
 
         In large months, only the lines that may compete with it are shuffled and decided again.
         """
         sales, returns = self.table("dwd_retail_detail"), self.table("dwd_return_detail")
-        sizes = sales.read(change.months).groupBy(*schemas.MONTH).count()
-        large = {(year, month) for year, month, size in sizes.collect() if size >= MIN_COPIED_SALES}
-        if not large or not may_broadcast(sizes):
+        stored = sales.read(change.months)
+        large = {month for month, size in _month_sizes(stored).items() if size >= MIN_COPIED_SALES}
+        if not large or not may_broadcast(stored):
             self.derive_months(change.months)
             return
         received = self._rows_received(large)
@@ -318,6 +332,11 @@ def _sales_among(received: DataFrame, by_month: bool = True) -> DataFrame:
     return select_sales(corrected_survivors(received.drop(*schemas.SENDER_FIELDS), by_month))
 
 
+def _month_sizes(rows: DataFrame) -> dict[Partition, int]:
+    sizes = rows.groupBy(*schemas.MONTH).count().collect()
+    return {(year, month): size for year, month, size in sizes}
+
+
 def _filed(rows: DataFrame, delivery: str) -> DataFrame:
     return rows.withColumns({**dates.month_fields(), "delivery": F.lit(delivery)})
 

@@ -133,14 +133,10 @@ class Warehouse:
 
     def rebuild(self, *names: str) -> None:
         """Derive and store tables that don't depend on each other, all at the same time."""
-
-        def rebuild_one(name: str) -> None:
-            self.store(name, self.derive(name))
-
         sources = {RECIPES[name][0] for name in names}
         size = max((self.table(source).read().count() for source in sources), default=0)
         with preferring(self.spark, TASK_SIZES | shuffle_settings(self.spark, size)):
-            run_together(self.spark, (partial(rebuild_one, name) for name in names))
+            run_together(self.spark, (partial(self._rebuild_one, name) for name in names))
 
     def publish(self, *names: str) -> None:
         """Create or replace the session views of some tables, by default of all stored ones."""
@@ -157,6 +153,9 @@ class Warehouse:
         """One row per stored table: its rows, its columns and the revenue in it, if any."""
         return reduce(DataFrame.union, map(self._stock_take, filter(self.has, TABLES)))
 
+    def _rebuild_one(self, name: str) -> None:
+        self.store(name, self.derive(name))
+
     def _stock_take(self, name: str) -> DataFrame:
         rows = self.read(name)
         revenue = f"sum({revenue_column(name)})" if revenue_column(name) else "NULL"
