@@ -14,8 +14,9 @@ from tests.builders import at, frame, line, lines_of, sales_of
 from tests.comparison import assert_same_rows, stored_files
 from tillhouse import schemas
 from tillhouse.models.recommendations import recommend_products
+from tillhouse.operators.skew import is_hot
 from tillhouse.operators.slices import Slices
-from tillhouse.operators.summaries import summarise_customers
+from tillhouse.operators.summaries import summarise_customers, summarise_products
 from tillhouse.plans import build
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.star import StarSchema
@@ -391,3 +392,28 @@ def test_a_file_spells_out_each_description_of_a_wide_range_once(spark, tmp_path
     table.overwrite(texts)
     assert table.read().count() == 300_000
     assert sum(file.stat().st_size for file in Path(table.path).glob("*.parquet")) < 2 * 30_000 * 64
+
+
+def test_a_products_orders_and_buyers_are_counted_in_tasks_of_bounded_size(spark, busy_dir, writes):
+    QUERIES["warehouse_sql_views"](spark, busy_dir)
+    [stored], direct = writes("dws/dws_product"), QUERIES["product_summary"](spark, busy_dir)
+    assert 30 <= fixed_tasks(stored, "stock_code") <= 50
+    assert not [keys for keys in shuffles(stored + plan_of(direct)) if "customer_id" in keys]
+    for products in (spark.table("dws_product"), direct):
+        assert_same_rows(products.select("order_count", "customer_count"), [(2_000, 500)] * 10)
+
+
+def test_a_product_that_fills_a_task_is_spread_whatever_its_share(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.skew.SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr("tillhouse.operators.skew.MIN_HOT_ROWS", 10)
+    monkeypatch.setattr("tillhouse.operators.skew.ROWS_PER_TASK", 40)
+    best = [line(str(n), "BEST", price=1.0 + n % 2, customer=n % 3) for n in range(22)]
+    again = line("0", "BEST", "2024-05-05", price=1.5, customer=7)
+    blanks = [line(None, code, price=1.5, customer=None) for code in ("BEST", None)]
+    sales = sales_of(spark, [*best, again, *blanks, *(line("1", f"P{n}") for n in range(400))])
+    assert sales.where(is_hot(sales, "stock_code")).count() == 24
+    products = summarise_products(sales, stored=True).where("avg_unit_price = 1.5")
+    assert_same_rows(
+        products.select("stock_code", "total_quantity", "order_count", "customer_count"),
+        [("BEST", 24, 22, 4), (None, 1, 0, 0)],
+    )

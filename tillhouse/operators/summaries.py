@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions import dates, money
 from tillhouse.operators.relational import join_null_safe
-from tillhouse.operators.skew import per_value
+from tillhouse.operators.skew import in_one_shuffle, per_value
 
 # Someone who buys from two countries counts as two customers, unless a report says otherwise.
 CUSTOMER_KEY = ("customer_id", "country")
@@ -92,19 +92,47 @@ def product_revenue(sales: DataFrame) -> DataFrame:
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
-    """The product summary without descriptions."""
-    return sales.groupBy("stock_code").agg(
-        F.sum("quantity").alias("total_quantity"),
-        money.total("amount").alias("total_amount"),
-        F.count_distinct("invoice_no").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.avg("unit_price").alias("avg_unit_price"),
+    """The product summary without descriptions. Sales that lie together by product stay in place.
+
+    Each line is listed under its invoice, with its figures, and again under its customer. For two
+    distinct counts Spark would make three copies of it, and shuffle them wherever they lay.
+    """
+    by_invoice = F.col("_by_invoice")
+    listed = sales.withColumn("_by_invoice", F.explode(F.lit([True, False]))).select(
+        "stock_code",
+        F.when(~by_invoice, F.col("customer_id")).alias("customer_id"),
+        *(
+            F.when(by_invoice, F.col(name)).alias(name)
+            for name in ("invoice_no", "quantity", "amount", "unit_price")
+        ),
+    )
+    return (
+        listed.groupBy("stock_code", "invoice_no", "customer_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("quantity", "amount", "unit_price")),
+            F.count("unit_price").alias("prices"),
+        )
+        .groupBy("stock_code")
+        .agg(
+            F.sum("quantity").alias("total_quantity"),
+            money.total("amount").alias("total_amount"),
+            F.count("invoice_no").alias("order_count"),
+            F.count("customer_id").alias("customer_count"),
+            money.fraction(F.sum("unit_price"), F.sum("prices")).alias("avg_unit_price"),
+        )
     )
 
 
-def summarise_products(sales: DataFrame) -> DataFrame:
-    """Units, revenue, orders, buyers, the unweighted mean price and the name of each product."""
-    return with_descriptions(product_totals(sales), sales).select(*schemas.PRODUCT_SUMMARY)
+def summarise_products(sales: DataFrame, stored: bool = False) -> DataFrame:
+    """Units, revenue, orders, buyers, the unweighted mean price and the name of each product.
+
+    Sales that are ``stored`` are first dealt by product into tasks of bounded size.
+    """
+    if stored:
+        totals = in_one_shuffle(sales, "stock_code", product_totals, weight=2)
+    else:
+        totals = product_totals(sales)
+    return with_descriptions(totals, sales).select(*schemas.PRODUCT_SUMMARY)
 
 
 def with_descriptions(products: DataFrame, sales: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """How each table of the warehouse follows from a table of the layer before it."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ RECIPES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "dwd_retail_detail": ("ods_retail", cleaning.clean_sales),
     "dwd_return_detail": ("ods_retail", cleaning.clean_returns),
     "dws_user": ("dwd_retail_detail", summaries.summarise_customers),
-    "dws_product": ("dwd_retail_detail", summaries.summarise_products),
+    "dws_product": ("dwd_retail_detail", partial(summaries.summarise_products, stored=True)),
     "dws_daily": ("dwd_retail_detail", summaries.summarise_days),
     "dws_country": ("dwd_retail_detail", summaries.summarise_countries),
     "ads_rfm": ("dws_user", lambda customers: segment_report(rfm_values(customers))),
